@@ -1,0 +1,26 @@
+"""Turn a folder of raw CSV exports into a typed table."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from riskframe.reporting import report_shape
+from riskframe.sources.csv_files import DATA, HEADER, LOAN_LAYOUT, MALFORMED, CsvLayout, read_files
+
+
+def load_csv(
+    spark: SparkSession, csv_path: str, output_path: str, layout: CsvLayout = LOAN_LAYOUT
+) -> tuple[DataFrame, DataFrame]:
+    """Write and return the typed rows, and the malformed records with their file name.
+
+    The files are parsed once; the two results are the partitions of one new table.
+    """
+    records = read_files(spark.read, csv_path, layout).where(F.col("record_kind") != HEADER)
+    typed = records.select(*layout.typed_columns(), "file_name", "record_text", "record_kind")
+    typed.write.partitionBy("record_kind").parquet(output_path)
+
+    written = spark.read.schema(typed.schema).parquet(output_path)
+    rows = written.where(F.col("record_kind") == DATA).drop("file_name", "record_text", "record_kind")
+    malformed = written.where(F.col("record_kind") == MALFORMED).select("file_name", "record_text")
+    report_shape("Loaded", rows)
+    report_shape("Set aside as malformed", malformed)
+    return rows, malformed
