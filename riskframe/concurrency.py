@@ -16,3 +16,8 @@ def map_concurrently(spark: SparkSession, job: Callable, items: Iterable, parall
             return [future.result() for future in futures]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], object]) -> list:
+    """The results of a few jobs that all run at once."""
+    return map_concurrently(spark, lambda job: job(), jobs, len(jobs))

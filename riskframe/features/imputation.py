@@ -1,15 +1,17 @@
 """Filling missing numbers."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.features.scaling import Extent
-from riskframe.functions.columns import nan_to_null, present, quote
+from riskframe.functions.columns import nan_to_null, quote
 from riskframe.functions.text import as_number
 from riskframe.operators.joins import Lookup, attach
 from riskframe.operators.statistics import group_means
+from riskframe.storage import read_json, write_json
 
 
 def mean_filled(df: DataFrame, extents: Mapping[str, Extent]) -> list[Column]:
@@ -17,11 +19,34 @@ def mean_filled(df: DataFrame, extents: Mapping[str, Extent]) -> list[Column]:
     return [own.fill(as_number(df, name)).alias(f"{name}_imputed") for name, own in extents.items()]
 
 
-def fill_from_group(df: DataFrame, columns: Sequence[str], by: str) -> DataFrame:
-    """Fill missing counts with the mean of their group, rounded to a whole number, halves to even.
+@dataclass(frozen=True)
+class GroupMeans:
+    """The fitted means of some count columns for every value of a grouping column."""
 
-    A value stays null if its row has no group or the group has no values. All NaN become null.
-    """
-    means = Lookup.measured(group_means(df, by, columns).drop("n_rows"), [by])
-    filled = {name: F.coalesce(present(df, name), F.bround(quote(f"mean_{name}"))) for name in columns}
-    return attach(nan_to_null(df), means).withColumns(filled).select(*map(quote, df.columns))
+    columns: Sequence[str]
+    means: Lookup
+
+    @classmethod
+    def fit(cls, df: DataFrame, columns: Sequence[str], by: str) -> "GroupMeans":
+        return cls(columns, Lookup.measured(group_means(df, by, columns).drop("n_rows"), [by]))
+
+    def fill(self, df: DataFrame) -> DataFrame:
+        """Fill missing counts with the mean of their group, rounded to a whole number, halves to even.
+
+        A value stays null if its row has no group or the group has no values. All NaN become null.
+        """
+        filled = {name: F.coalesce(quote(name), F.bround(quote(f"mean_{name}"))) for name in self.columns}
+        joined = attach(nan_to_null(df), self.means)
+        return joined.withColumns(filled).selectExpr(*map(quote, df.columns))
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Write the means to a new folder."""
+        self.means.table.write.parquet(f"{folder}/means")
+        summary = {"columns": self.columns, "on": self.means.on, "n_bytes": self.means.n_bytes}
+        write_json(spark, f"{folder}/summary.json", summary)
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "GroupMeans":
+        summary = read_json(spark, f"{folder}/summary.json")
+        means = Lookup(spark.read.parquet(f"{folder}/means"), summary["on"], summary["n_bytes"])
+        return cls(summary["columns"], means)

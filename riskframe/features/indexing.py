@@ -1,7 +1,8 @@
 """Replacing text by its frequency rank, however many distinct values there are.
 
 MLlib's ``StringIndexer`` gathers every vocabulary in one process, which fails on columns such as
-addresses. Here the vocabularies stay a distributed table and are applied by joins.
+addresses. Here the vocabularies stay a distributed table. Each is applied in the cheapest way that
+its measured size allows: as a constant in the plan, by a broadcast join or by a salted shuffle join.
 """
 
 from collections.abc import Sequence
@@ -10,13 +11,16 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import col, quote
+from riskframe.functions.columns import col, constant_array, quote
 from riskframe.operators.frequencies import count_by
 from riskframe.operators.joins import Lookup, attach, row_bytes
 from riskframe.operators.ordering import number_rows
 from riskframe.operators.reshaping import literal_table, melt
 from riskframe.storage import read_json, scratch_table, write_json
 
+# A vocabulary of up to this many values is searched in place instead of being joined.
+MAX_INLINE_VALUES = 64
+
 _SCHEMA = "column_name string, value string, index bigint"
 
 
@@ -33,11 +37,19 @@ def rank_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The measures of one column's values. ``size`` is also the index of null and unseen text."""
+    """The measures of one column's values.
+
+    ``size`` is also the index of null and unseen text. ``leaders`` are the most frequent values.
+    """
 
     size: int = 0
     has_null: bool = False
     n_bytes: int = 0
+    leaders: Sequence[str] = ()
+
+    @property
+    def is_inline(self) -> bool:
+        return len(self.leaders) == self.size
 
     @property
     def highest_seen(self) -> int:
@@ -57,20 +69,34 @@ class StringIndex:
         if not columns:
             return cls(literal_table(df.sparkSession, [], _SCHEMA), {})
         table = scratch_table(rank_values(df, columns).drop("n_rows"), "vocabulary")
+        is_leader = f"index < {MAX_INLINE_VALUES} AND value IS NOT NULL"
         measures = table.groupBy("column_name").agg(
-            F.count("value"), F.bool_or(F.col("value").isNull()), F.sum(row_bytes(table))
+            F.count("value"),
+            F.bool_or(F.isnull("value")),
+            F.sum(row_bytes(table)),
+            F.expr(f"sort_array(collect_list((index, value)) FILTER (WHERE {is_leader})).value"),
         )
         found = {name: Vocabulary(*values) for name, *values in measures.collect()}
         return cls(table, {name: found.get(name, Vocabulary()) for name in columns})
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``<column>_indexed`` for every fitted column."""
-        indexes = (
-            F.coalesce(self.indexed(name), F.lit(vocabulary.size)).alias(f"{name}_indexed")
-            for name, vocabulary in self.vocabularies.items()
-        )
-        joined = attach(df, *map(self._lookup, self.vocabularies))
-        return joined.select(*map(quote, df.columns), *indexes)
+
+        def index(name: str, vocabulary: Vocabulary) -> Column:
+            if not vocabulary.is_inline:
+                return F.coalesce(self.indexed(name), F.lit(vocabulary.size))
+            place = F.zeroifnull(F.array_position(constant_array(vocabulary.leaders, "string"), col(name)))
+            # Places count from 1, and the 0 of a value that is not found wraps round to the size.
+            return F.pmod(place - 1, vocabulary.size + 1)
+
+        lookups = (self._lookup(name) for name, own in self.vocabularies.items() if not own.is_inline)
+        indexes = {f"{name}_indexed": index(name, own) for name, own in self.vocabularies.items()}
+        return attach(df, *lookups).withColumns(indexes).selectExpr(*map(quote, [*df.columns, *indexes]))
+
+    def restricted_to(self, columns: Sequence[str]) -> "StringIndex":
+        """The same index for only some of its columns."""
+        table = self.table.where(F.col("column_name").isin(*columns))
+        return StringIndex(table, {name: self.vocabularies[name] for name in columns})
 
     @staticmethod
     def indexed(name: str) -> Column:
@@ -80,16 +106,16 @@ class StringIndex:
     def count_unseen(self) -> Column:
         """How many texts of a transformed row did not occur in training."""
         unseen = (
-            (col(name).isNotNull() & (self.indexed(name) == vocabulary.size)).cast("int")
+            f"int({quote(name)} IS NOT NULL AND {quote(f'{name}_indexed')} = {vocabulary.size})"
             for name, vocabulary in self.vocabularies.items()
         )
-        return sum(unseen, F.lit(0))
+        return F.expr(" + ".join(["0", *unseen]))
 
-    def write(self, path: str) -> None:
+    def write(self, spark: SparkSession, path: str) -> None:
         """Write the index to a new folder."""
         self.table.write.parquet(f"{path}/values")
         measures = {name: asdict(vocabulary) for name, vocabulary in self.vocabularies.items()}
-        write_json(self.table.sparkSession, f"{path}/columns.json", measures)
+        write_json(spark, f"{path}/columns.json", measures)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "StringIndex":

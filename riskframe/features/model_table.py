@@ -1,4 +1,4 @@
-"""The hand-made features of the loan history, and the scaled inputs that models are compared on."""
+"""The hand-made features of the loan history: recoded, filled, complete and encoded."""
 
 from collections import Counter
 from dataclasses import dataclass
@@ -6,18 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.features.imputation import fill_from_group
+from riskframe.concurrency import run_concurrently
+from riskframe.features.imputation import GroupMeans
 from riskframe.features.one_hot import OneHotEncoder
-from riskframe.features.scaling import scale_vectors
 from riskframe.functions.columns import nan_to_null
 from riskframe.functions.recoding import flag_at_least_one, flag_nonzero, map_values, merge_categories
 from riskframe.functions.text import lowercase, parse_month, suffix
-from riskframe.lending import LOAN_COLUMNS, LOAN_ID, STATUS, TERM_MONTHS, repaid_label
-from riskframe.operators.cleaning import drop_incomplete, within_bounds
-from riskframe.operators.frequencies import segment_counts
-from riskframe.operators.profiling import missing_report
-from riskframe.operators.splits import DEFAULT_SEED, SPLIT, TEST, TRAIN, exact_split
-from riskframe.reporting import report_shape, report_table
+from riskframe.lending import LOAN_COLUMNS, LOAN_ID, TERM_MONTHS, repaid_label
+from riskframe.operators.profiling import count_missing
+from riskframe.reporting import log
+from riskframe.sources.tables import spread
 from riskframe.storage import scratch_table
 
 # Too varied to encode, unrelated to the outcome, and a free-text copy of the purpose.
@@ -50,30 +48,33 @@ CATEGORY_FEATURES = (
     "home_ownership",
     "zip_code",
 )
-OUTLIER = "outlier"
+PLAIN_COLUMNS = (LOAN_ID, "label", *NUMBER_FEATURES)
 
 
-def recode(loans: DataFrame) -> DataFrame:
-    """Recode loans row by row and add ``zip_code``, ``earliest_cr_year`` and ``label`` (1 is repaid).
+def recodings() -> dict[str, Column]:
+    """The recoded fields of a loan, and its new ``zip_code``, ``earliest_cr_year`` and ``label``.
 
     Months become dates, titles lower case, rare kinds of ownership ``OTHER``, and the three credit
-    record counts yes-or-no flags. NaN becomes null.
+    record counts yes-or-no flags. Label 1 is a repaid loan.
     """
     earliest_month = parse_month(F.col("earliest_cr_line"))
-    return nan_to_null(loans).withColumns(
-        {
-            "home_ownership": merge_categories(F.col("home_ownership"), ("ANY", "NONE"), "OTHER"),
-            "issue_d": parse_month(F.col("issue_d")),
-            "title": lowercase(F.col("title")),
-            "earliest_cr_line": earliest_month,
-            "pub_rec": flag_nonzero(F.col("pub_rec")).cast("double"),
-            "mort_acc": flag_at_least_one(F.col("mort_acc")),
-            "pub_rec_bankruptcies": flag_at_least_one(F.col("pub_rec_bankruptcies")),
-            "zip_code": suffix(F.col("address"), 5),
-            "earliest_cr_year": F.year(earliest_month),
-            "label": repaid_label(),
-        }
-    )
+    return {
+        "home_ownership": merge_categories(F.col("home_ownership"), ("ANY", "NONE"), "OTHER"),
+        "issue_d": parse_month(F.col("issue_d")),
+        "title": lowercase(F.col("title")),
+        "earliest_cr_line": earliest_month,
+        "pub_rec": flag_nonzero(F.col("pub_rec")).cast("double"),
+        "mort_acc": flag_at_least_one(F.col("mort_acc")),
+        "pub_rec_bankruptcies": flag_at_least_one(F.col("pub_rec_bankruptcies")),
+        "zip_code": suffix(F.col("address"), 5),
+        "earliest_cr_year": F.year(earliest_month),
+        "label": repaid_label(),
+    }
+
+
+def recode(loans: DataFrame) -> DataFrame:
+    """The loans with their :func:`recodings`, and with NaN as null."""
+    return nan_to_null(loans).withColumns(recodings())
 
 
 def term_months() -> Column:
@@ -83,7 +84,7 @@ def term_months() -> Column:
 
 def complete_rows(loans: DataFrame) -> DataFrame:
     """Keep the loans that have every field but the weak ones, and drop the weak and spent columns."""
-    return drop_incomplete(loans.drop(*WEAK_COLUMNS)).drop(*SPENT_COLUMNS)
+    return loans.drop(*WEAK_COLUMNS).dropna().drop(*SPENT_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -94,69 +95,59 @@ class ModelTable:
     """
 
     rows: DataFrame
+    mortgages: GroupMeans
     encoder: OneHotEncoder
 
     @classmethod
     def build(cls, loans: DataFrame) -> "ModelTable":
-        report_shape("Raw loans", loans)
-        recoded = recode(loans.select(*LOAN_COLUMNS)).drop(STATUS)
-        report_table("Missing values before mortgages are filled", missing_report(recoded))
-        filled = fill_from_group(recoded, ["mort_acc"], by="total_acc")
-        report_table("Missing values after mortgages are filled", missing_report(filled))
-
-        complete = complete_rows(filled).withColumn("term", term_months())
-        columns = (LOAN_ID, "label", *NUMBER_FEATURES, *CATEGORY_FEATURES)
-        rows = scratch_table(complete.select(*columns), "model-table")
-        table = cls(rows, OneHotEncoder.fit(rows, CATEGORY_FEATURES))
-        report_shape("Model table", table.wide())
-        return table
-
-    @property
-    def feature_sources(self) -> list[str]:
-        """The field behind each entry of the ``features`` of :meth:`inputs`."""
-        return [*NUMBER_FEATURES, *self.encoder.sources]
+        """Recode, fill and filter raw loans, and report their gaps and size on the way."""
+        raw = loans.select(*LOAN_COLUMNS)
+        recoded = recode(raw)
+        mortgages = GroupMeans.fit(recoded, ["mort_acc"], by="total_acc")
+        filled = mortgages.fill(recoded)
+        # The year stands in for the month of the first credit line: they are missing together.
+        complete = complete_rows(filled.drop("earliest_cr_line")).withColumn("term", term_months())
+        stored, (n_raw, before), (_, unfilled) = run_concurrently(
+            loans.sparkSession,
+            lambda: scratch_table(complete.select(*PLAIN_COLUMNS, *CATEGORY_FEATURES), "model-table"),
+            lambda: count_missing(raw),
+            lambda: count_missing(filled.select("mort_acc")),
+        )
+        encoder = OneHotEncoder.fit(stored, CATEGORY_FEATURES)
+
+        log.info("Raw loans: %d rows, %d columns", n_raw, len(raw.columns))
+        log.info("Missing values before the fill: %s", before)
+        log.info("Missing values after the fill: %s", {**before, "mort_acc": 0, **unfilled})
+        log.info("Model table: %d rows, %d columns", stored.count(), len(PLAIN_COLUMNS) + len(encoder.names))
+        return cls(stored, mortgages, encoder)
 
     def compact(self) -> DataFrame:
         """The table with the names of each loan's ``indicators`` in one array."""
         names = self.encoder.active_names().alias("indicators")
-        return self.rows.select(LOAN_ID, "label", *NUMBER_FEATURES, names)
+        return self.rows.select(*PLAIN_COLUMNS, names)
 
     def wide(self) -> DataFrame:
         """The table with a 0/1 column per indicator.
 
         Spark's column names ignore case, so a name that differs only in case gets a number.
         """
-        plain = (LOAN_ID, "label", *NUMBER_FEATURES)
         seen, names = Counter(), []
         for name in self.encoder.names:
             seen[name.lower()] += 1
             names.append(name if seen[name.lower()] == 1 else f"{name}#{seen[name.lower()]}")
-        encoded = self.rows.withColumn("indicators", self.encoder.indicators())
-        entries = (f"indicators[{i}]" for i in range(len(names)))
-        return encoded.selectExpr(*plain, *entries).toDF(*plain, *names)
-
-    def vectors(self) -> DataFrame:
-        """The loans whose term is readable, with their numbers and indicators as ``features``."""
-        features = F.concat(F.array(*NUMBER_FEATURES), self.encoder.indicators())
-        return self.rows.where(F.col("term").isNotNull()).withColumn("features", features)
+        placed = self.rows.withColumns(self.encoder.positions())
+        flags = (
+            f"int({name} = {position})"
+            for name, levels in self.encoder.levels.items()
+            for position in range(1, len(levels) + 1)
+        )
+        return placed.selectExpr(*PLAIN_COLUMNS, *flags).toDF(*PLAIN_COLUMNS, *names)
 
-    def inputs(self, test_share: float = 0.33, seed: int = DEFAULT_SEED) -> DataFrame:
-        """The :meth:`vectors` with a ``split_name``, as 32-bit floats scaled by the ranges of the train rows.
+    def usable_rows(self) -> DataFrame:
+        """The loans that a model can learn from: those whose term is readable."""
+        return self.rows.where("term IS NOT NULL")
 
-        Outliers are set aside from train only, so that the test rows stay like real applications.
-        """
-        usable, split = self.vectors(), F.col(SPLIT)
-        set_aside = F.when((split == TRAIN) & ~within_bounds(usable), OUTLIER).otherwise(split)
-        rows = exact_split(usable, LOAN_ID, test_share, seed).select(
-            LOAN_ID, "label", set_aside.alias(SPLIT), "features"
-        )
-        groups = {
-            "repaid": F.col("label") == 1,
-            "charged off": F.col("label") == 0,
-            "test": split == TEST,
-            "train": split != TEST,
-            "train without outliers": split == TRAIN,
-        }
-        report_table("Classes and splits", segment_counts(rows, groups).drop("sort_pos"))
-        scaled = scale_vectors(rows.where(split == TRAIN), "features")
-        return rows.withColumn("features", scaled.cast("array<float>"))
+    def vectors(self) -> DataFrame:
+        """The usable loans with their unscaled numbers and indicators as ``features``."""
+        features = F.concat(F.array(*NUMBER_FEATURES), self.encoder.indicators()).cast("array<float>")
+        return spread(self.usable_rows()).select(LOAN_ID, "label", features.alias("features"))

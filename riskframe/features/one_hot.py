@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import col
+from riskframe.functions.columns import col, constant_array
 from riskframe.operators.reshaping import melt
 
 # Each level widens every row, so columns with more belong in a StringIndex.
@@ -45,24 +45,28 @@ class OneHotEncoder:
 
     def indicators(self) -> Column:
         """All indicators of a row as one array."""
+        return F.concat(*map(self.indicators_of, self.levels))
 
-        def of_column(name: str, width: int) -> Column:
-            # A window over zeros with a single 1, moved so that the 1 lands on the value's position.
-            zeros = F.array_repeat(F.lit(0), width)
-            strip = F.concat(zeros, F.array(F.lit(1)), zeros)
-            return F.slice(strip, width + 2 - self._position(name), width)
-
-        return F.concat(*(of_column(name, len(levels)) for name, levels in self.levels.items()))
+    def indicators_of(self, name: str) -> Column:
+        """The indicators of one column as an array."""
+        width = len(self.levels[name])
+        # A window over zeros with a single 1, moved so that the 1 lands on the value's position.
+        strip = F.expr(f"concat(array_repeat(0, {width}), array(1), array_repeat(0, {width}))")
+        return F.slice(strip, width + 2 - self.position(name), width)
 
     def active_names(self) -> Column:
         """The names of a row's indicators that are 1, in order."""
         names = (
-            F.when(self._position(name) > 0, F.concat(F.lit(f"{name}_"), col(name)))
+            F.when(self.position(name) > 0, F.concat(F.lit(f"{name}_"), col(name)))
             for name in self.levels
         )
         return F.array_compact(F.array(*names))
 
-    def _position(self, name: str) -> Column:
+    def positions(self) -> dict[str, Column]:
+        """The :meth:`position` of every column."""
+        return {name: self.position(name) for name in self.levels}
+
+    def position(self, name: str) -> Column:
         """The place of a row's value among its column's levels, from 1; 0 if it has none."""
-        levels = F.lit(self.levels[name]).cast("array<string>")
+        levels = constant_array(self.levels[name], "string")
         return F.zeroifnull(F.array_position(levels, col(name))).cast("int")

@@ -1,13 +1,14 @@
 """Preparing any table for learning by the types of its columns."""
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.concurrency import run_concurrently
 from riskframe.features.indexing import StringIndex
 from riskframe.features.scaling import Extent, fit_extents
-from riskframe.functions.columns import col, is_text, quote
+from riskframe.functions.columns import col, is_text
 from riskframe.functions.text import as_number
 from riskframe.operators.profiling import ColumnRoles
 from riskframe.storage import VersionedFolder, read_json, write_json
@@ -29,9 +30,12 @@ class Preprocessor:
     @classmethod
     def fit(cls, df: DataFrame, roles: ColumnRoles) -> "Preprocessor":
         """Fit on a table. A numeric column without any value is left out."""
-        extents = fit_extents(df, roles.numeric)
-        numbers = {name: extent for name, extent in extents.items() if extent.mean is not None}
-        return cls(numbers, StringIndex.fit(df, roles.categorical))
+        extents, texts = run_concurrently(
+            df.sparkSession,
+            lambda: fit_extents(df, roles.numeric),
+            lambda: StringIndex.fit(df, roles.categorical),
+        )
+        return cls({name: own for name, own in extents.items() if own.mean is not None}, texts)
 
     @property
     def input_types(self) -> dict[str, str]:
@@ -54,26 +58,26 @@ class Preprocessor:
             for name, vocabulary in self.texts.vocabularies.items()
         ]
         return self.texts.transform(df.withColumns(retyped)).select(
-            *map(quote, df.columns),
+            "*",
             F.array(*(raw for raw, _ in entries)).alias("features_raw"),
             F.array(*(extent.scale(raw, CONSTANT_FEATURE) for raw, extent in entries)).alias("features"),
             self.texts.count_unseen().alias("n_unseen"),
         )
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Save to a folder, superseding any earlier save there."""
-        with VersionedFolder(self.texts.table.sparkSession, path).new_version() as version:
-            self.write(version)
+        with VersionedFolder(spark, path).new_version() as version:
+            self.write(spark, version)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Preprocessor":
         return cls.read(spark, VersionedFolder(spark, path).latest())
 
-    def write(self, path: str) -> None:
+    def write(self, spark: SparkSession, path: str) -> None:
         """Write to a new folder, as a part of a larger save."""
-        self.texts.write(f"{path}/texts")
+        self.texts.write(spark, f"{path}/texts")
         numbers = {name: asdict(extent) for name, extent in self.numbers.items()}
-        write_json(self.texts.table.sparkSession, f"{path}/numbers.json", numbers)
+        write_json(spark, f"{path}/numbers.json", numbers)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "Preprocessor":
@@ -84,8 +88,9 @@ class Preprocessor:
 
 def preprocess(df: DataFrame, target: str, key: str | None = None) -> tuple[DataFrame, Preprocessor]:
     """Fit on a table and transform it, with the target's frequency rank as ``label``."""
-    preprocessor = Preprocessor.fit(df, ColumnRoles.of(df, exclude=(target, key)))
-    classes = df.withColumn(target, col(target).cast("string"))
-    labelled = StringIndex.fit(classes, [target]).transform(classes)
-    features = preprocessor.transform(labelled.withColumnRenamed(f"{target}_indexed", "_label"))
-    return features.withColumn("label", F.col("_label")).drop("_label"), preprocessor
+    table, roles = df.withColumn(target, col(target).cast("string")), ColumnRoles.of(df, (target, key))
+    # The target is ranked in the same scan as the text features.
+    fitted = Preprocessor.fit(table, replace(roles, categorical=(*roles.categorical, target)))
+    preprocessor = replace(fitted, texts=fitted.texts.restricted_to(roles.categorical))
+    prepared = preprocessor.transform(fitted.texts.restricted_to([target]).transform(table))
+    return prepared.withColumn("label", StringIndex.indexed(target)).drop(f"{target}_indexed"), preprocessor

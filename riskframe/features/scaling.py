@@ -35,28 +35,13 @@ class Extent:
 
 def fit_extents(df: DataFrame, columns: Sequence[str]) -> dict[str, Extent]:
     """The extents of the columns, skipping null and NaN. One scan."""
-    vector = F.array(*(as_number(df, name) for name in columns))
-    extents = _entry_extents(df, vector) if columns else {}
-    return {name: extents.get(place, Extent(None, None)) for place, name in enumerate(columns)}
-
-
-def scale_vectors(train: DataFrame, column: str) -> Column:
-    """Fit on an array column without gaps, and return the column scaled as by :meth:`Extent.scale`.
-
-    It is one expression however long the arrays are, which keeps wide tables quick to plan.
-    """
-    extents = _entry_extents(train, F.col(column)).values()
-    if not extents:
-        raise ValueError("there are no training rows to take ranges from")
-    ranges = ", ".join(f"array({e.low!r}D, {(e.high - e.low) or 1.0!r}D)" for e in extents)
-    return F.zip_with(column, F.expr(f"array({ranges})"), lambda x, own: (x - own[0]) / own[1])
-
-
-def _entry_extents(df: DataFrame, vector: Column) -> dict[int, Extent]:
-    cells = df.select(F.posexplode_outer(vector).alias("place", "value")).where("value IS NOT NULL")
-    summary = cells.groupBy("place").agg(F.min("value"), F.max("value"), F.avg("value"))
+    if not columns:
+        return {}
+    names = [f"x{i}" for i in range(len(columns))]
+    numbers = df.select(*(as_number(df, name) for name in columns)).toDF(*names)
+    summary = numbers.selectExpr(*(f"array(min({x}), max({x}), avg({x}))" for x in names)).first()
     # Rounding can put the mean of equal values just beside them.
     return {
-        place: Extent(low, high, min(max(mean, low), high))
-        for place, low, high, mean in sorted(summary.collect())
+        name: Extent(low, high, None if mean is None else min(max(mean, low), high))
+        for name, (low, high, mean) in zip(columns, summary, strict=True)
     }

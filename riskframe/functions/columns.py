@@ -1,6 +1,7 @@
 """Addressing columns by name and type, and the rule that NaN means missing."""
 
-from collections.abc import Collection
+import json
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,12 @@ def quote(name: str) -> str:
 
 def col(name: str) -> Column:
     """The column with exactly this name; a dot does not address a nested field."""
-    return F.col(quote(name))
+    return F.expr(quote(name))
+
+
+def constant_array(values: Sequence, element_type: str) -> Column:
+    """An array literal. However long it is, it takes one call to the JVM, which folds it to a constant."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
 def is_number(df: DataFrame, name: str) -> bool:
@@ -25,18 +31,15 @@ def is_text(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, StringType)
 
 
-def number_columns(df: DataFrame, exclude: Collection[str] = ()) -> list[str]:
-    """The numeric columns in schema order."""
-    return [name for name in df.columns if is_number(df, name) and name not in exclude]
+def may_hold_nan(df: DataFrame, name: str) -> bool:
+    return isinstance(df.schema[name].dataType, (DoubleType, FloatType))
 
 
 def present(df: DataFrame, name: str) -> Column:
     """The column with NaN turned into null."""
-    if isinstance(df.schema[name].dataType, (DoubleType, FloatType)):
-        return F.expr(f"nanvl({quote(name)}, null)")
-    return col(name)
+    return F.expr(f"nanvl({quote(name)}, null)") if may_hold_nan(df, name) else col(name)
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """The table with every NaN turned into null."""
-    return df.select(*(present(df, name).alias(name) for name in df.columns))
+    return df.withColumns({name: present(df, name) for name in df.columns if may_hold_nan(df, name)})

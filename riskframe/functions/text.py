@@ -7,8 +7,7 @@ from riskframe.functions.columns import col, is_text, present
 
 # Spark's own cast also accepts 'NaN', 'Infinity', '1d' and hexadecimal, so text is matched first.
 DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
-MONTH_AND_YEAR = r"\A[A-Za-z]{3}-[0-9]{4}\z"
-MONTH_NAMES = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+MONTH_AND_YEAR = r"\A(?i:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec)-[0-9]{4}\z"
 
 
 def is_decimal_number(text: Column) -> Column:
@@ -27,9 +26,7 @@ def as_number(df: DataFrame, name: str) -> Column:
 
 def parse_month(text: Column) -> Column:
     """The first day of a month written like ``Mar-2014``, in any case."""
-    month = F.array_position(F.lit(list(MONTH_NAMES)), F.lower(F.substring(text, 1, 3)))
-    year = F.substring(text, 5, 4).try_cast("int")
-    return F.when(text.rlike(MONTH_AND_YEAR) & (month > 0), F.make_date(year, month, F.lit(1)))
+    return F.when(text.rlike(MONTH_AND_YEAR), F.try_to_date(text, "MMM-yyyy"))
 
 
 def lowercase(text: Column) -> Column:

@@ -10,8 +10,8 @@ from riskframe.lending import LOAN_FIELDS, NUMBER_FIELDS, OUTCOMES, STATUS, is_f
 from riskframe.operators import correlation, frequencies, statistics
 from riskframe.operators.histograms import Chart, date_histograms, histograms
 from riskframe.operators.profiling import column_overview
-from riskframe.sources.tables import is_parquet, read_data, spread
-from riskframe.storage import VersionedFolder, scratch_table, write_table
+from riskframe.sources.tables import read_data
+from riskframe.storage import VersionedFolder, write_table
 
 BOX_FIELDS = ("loan_amnt", "installment")
 COUNTED_FIELDS = (STATUS, "home_ownership", "purpose", "earliest_cr_line", "dti", "mort_acc")
@@ -136,9 +136,6 @@ REPORT_TABLES = (
 def run_exploration(spark: SparkSession, data_path: str, report_path: str) -> dict[str, DataFrame]:
     """Write all report tables as a new version of the report folder, and return them by name."""
     loans = read_data(spark, data_path).select(*LOAN_FIELDS)
-    if not is_parquet(spark, data_path):
-        loans = scratch_table(spread(loans), "explored-loans")
-
     with VersionedFolder(spark, report_path).new_version() as version:
 
         def write(build) -> tuple[str, DataFrame]:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from riskframe.storage import checkpoint
 
-ROWS_PER_BLOCK = 30_000
+# No block has more rows. Boosting relies on that to fit a block's sums into a fixed number of bits.
+ROWS_PER_BLOCK = 16_000
 MIN_ROWS_PER_TASK = 4_000
 MAX_ROWS_PER_TASK = 2_000_000
 # The most partial sums that one task, or the session, adds up.
@@ -27,17 +28,27 @@ UPDATES_PER_CHECKPOINT = 10
 
 # A block is a plain bundle of named arrays, so reading one needs no code of this package.
 Block = SimpleNamespace
+Sums = list[np.ndarray]
 
 _SCHEMA = "payload binary"
 
 
-def task_count(spark: SparkSession, n_rows: int, concurrent_jobs: int = 1) -> int:
+def task_count(spark: SparkSession, n_rows: int, concurrent_jobs: int = 1, work_per_row: int = 1) -> int:
     """How many partitions keep the cores busy with tasks that are neither tiny nor too large."""
     cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_jobs)
-    worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
+    worthwhile = min(cores, math.ceil(n_rows * work_per_row / MIN_ROWS_PER_TASK))
     return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
+def class_sizes(rows: DataFrame, *by: str) -> dict[tuple, int]:
+    """The training rows per ``(*by, label)``. Fails unless there are some and all are labelled."""
+    label = F.expr("if(label IN (0, 1), int(label), null)")
+    sizes = {tuple(group): n for *group, n in rows.groupBy(*by, label).count().collect()}
+    if not sizes or not {group[-1] for group in sizes} <= {0, 1}:
+        raise ValueError("training needs rows, and each must have the label 0 or 1")
+    return sizes
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays as the rows of a 32-bit matrix."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -52,15 +63,24 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def add_up(parts: Iterable[list[np.ndarray]]) -> list[np.ndarray]:
+def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of ``ROWS_PER_BLOCK``, and a last one with the rest."""
+    waiting = []
+    for batch in filter(len, batches):
+        table = pa.Table.from_batches([*waiting, batch])
+        while len(table) >= ROWS_PER_BLOCK:
+            yield table.slice(0, ROWS_PER_BLOCK)
+            table = table.slice(ROWS_PER_BLOCK)
+        waiting = list(filter(len, table.to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def add_up(parts: Iterable[Sums]) -> Sums:
     """The sum, array by array, of lists of arrays. Empty lists are skipped."""
     total = []
-    for part in parts:
-        if not total:
-            total = [np.asarray(array, np.float64) for array in part]
-        elif part:
-            for running, array in zip(total, part, strict=True):
-                running += array
+    for part in filter(None, parts):
+        total = [np.add(a, b, dtype=np.float64) for a, b in zip(total, part, strict=True)] if total else part
     return total
 
 
@@ -79,7 +99,7 @@ class Blocks:
         """Pack rows that are already spread over ``n_tasks`` partitions."""
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_wrap(pack(table)) for table in _regroup(batches))
+            return (_wrap(pack(table)) for table in regroup(batches))
 
         self._n_tasks = n_tasks
         self._n_updates = 0
@@ -93,21 +113,25 @@ class Blocks:
         self._superseded.append(self._frame)
         self._release()
 
-    def total(self, summarize: Callable[[Iterator[Block]], list[np.ndarray]]) -> list[np.ndarray]:
-        """One pass: summarize each partition's blocks as arrays and add those up in a tree."""
+    def total(
+        self,
+        summarize: Callable[[Iterator[Block]], Sums],
+        combine: Callable[[Iterable[Sums]], Sums] = add_up,
+    ) -> Sums:
+        """One pass: summarize each partition's blocks as arrays and combine those in a tree."""
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _wrap(summarize(_unwrap(batches)))
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _wrap(add_up(_unwrap(batches)))
+            yield _wrap(combine(_unwrap(batches)))
 
         partials, n_partials = self._frame.mapInArrow(summarize_partition, _SCHEMA), self._n_tasks
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
             routed = partials.withColumn("merger", F.spark_partition_id() % n_partials)
             partials = routed.repartitionById(n_partials, "merger").mapInArrow(merge, _SCHEMA)
-        total = add_up(_unwrap(partials.toArrow().to_batches()))
+        total = combine(_unwrap(partials.toArrow().to_batches()))
         self._release()
         return total
 
@@ -142,17 +166,6 @@ def _cached(frame: DataFrame) -> DataFrame:
     return frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
 
-def _regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    waiting = []
-    for batch in filter(len, batches):
-        waiting.append(batch)
-        if sum(map(len, waiting)) >= ROWS_PER_BLOCK:
-            yield pa.Table.from_batches(waiting)
-            waiting = []
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def _wrap(value: object) -> pa.RecordBatch:
     return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
 

@@ -11,14 +11,14 @@ cut the number of passes:
   once they are complete. ``overlap=False`` grows strictly one tree after the other.
 * Models that learn from the same rows, such as the folds and trials of a search, share passes.
 
-Gradients are rounded to a fixed grid, which makes their sums exact. The same rows and seed
-therefore give the same trees on any cluster and in any partitioning.
+The sums are exact (see :mod:`riskframe.models.gradients`), so the same rows and seed give the same
+trees in any partitioning, and also when tasks are lost and run again.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import cached_property, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,22 +26,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.recoding import predicted_class
+from riskframe.models import gradients
 from riskframe.models.binning import Bins
-from riskframe.models.blocks import Block, Blocks, add_up, task_count, uniform_draws
-from riskframe.models.trees import NODE, descend, inner_nodes, leaves, sigmoid, split
+from riskframe.models.blocks import Blocks, class_sizes, task_count
+from riskframe.models.gradients import Step, gradient_unit
+from riskframe.models.trees import add_trees, from_columns, inner_nodes, leaves, split, to_columns
 from riskframe.operators.splits import DEFAULT_SEED, FOLD, lot
 from riskframe.storage import read_json, write_json
 
-# Gradients are counted in whole multiples of this.
-GRADIENT_UNIT = 2.0**-18
+# Stands in for an L2 penalty of 0, so that a side without rows is not divided by 0.
+MIN_L2 = 1e-6
 MIN_GAIN = 1e-6
 # A pass returns a histogram per node, so the depth bounds its size.
 MAX_DEPTH = 14
 # Tasks replay finished trees in every pass until they are folded into the cached margins.
-PASSES_PER_UPDATE = 12
+PASSES_PER_UPDATE = 10
 # The fold of rows that no model holds out.
 NO_FOLD = 0
 
+# An unfinished tree: its number, its nodes and those of its leaves that may still be split.
+_Sapling = tuple[int, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class BoostingSettings:
@@ -77,11 +82,11 @@ class BoostingSettings:
 
     def score(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """Twice the loss that the best leaf value saves on rows with these sums."""
-        return self._shrink(gradient) ** 2 / (hessian + (self.l2 or GRADIENT_UNIT))
+        return self._shrink(gradient) ** 2 / (hessian + max(self.l2, MIN_L2))
 
     def leaf_value(self, gradient: np.ndarray, hessian: np.ndarray) -> np.ndarray:
         """What a leaf adds to the margins of rows with these sums."""
-        return -self.learning_rate * self._shrink(gradient) / (hessian + (self.l2 or GRADIENT_UNIT))
+        return -self.learning_rate * self._shrink(gradient) / (hessian + max(self.l2, MIN_L2))
 
     def _shrink(self, gradient: np.ndarray) -> np.ndarray:
         return gradient - np.clip(gradient, -self.l1, self.l1) if self.l1 else gradient
@@ -97,7 +102,7 @@ class BoostedTrees:
 
     def margins(self, codes: np.ndarray) -> np.ndarray:
         """The log-odds of label 1 for binned rows."""
-        return _add_trees(np.full(codes.shape[1], self.base_margin), self.trees, codes)
+        return add_trees(np.full(codes.shape[1], self.base_margin), self.trees, codes)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add ``margin``, ``probability`` and ``prediction``. Works on streams."""
@@ -120,16 +125,14 @@ class BoostedTrees:
 
     def write(self, spark: SparkSession, folder: str) -> None:
         """Add the model to a folder, as plain JSON."""
-        trees = [{name: tree[name].tolist() for name in NODE.names} for tree in self.trees]
+        trees = list(map(to_columns, self.trees))
         content = {"bin_edges": self.bins.edges, "base_margin": self.base_margin, "trees": trees}
         write_json(spark, f"{folder}/boosted_trees.json", content)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
         content = read_json(spark, f"{folder}/boosted_trees.json")
-        nodes = (zip(*(tree[name] for name in NODE.names), strict=True) for tree in content["trees"])
-        trees = [np.array(list(own), NODE) for own in nodes]
-        return cls(Bins(content["bin_edges"]), content["base_margin"], trees)
+        return cls(Bins(content["bin_edges"]), content["base_margin"], list(map(from_columns, content["trees"])))
 
 
 def fit_boosted_trees(rows: DataFrame, key: str, settings: BoostingSettings) -> BoostedTrees:
@@ -149,270 +152,125 @@ def fit_together(
     The models also share their bins and the rows' lots, so ``max_bins`` and ``seed`` must agree.
     """
     [(max_bins, seed)] = {(settings.max_bins, settings.seed) for settings, _ in wanted}
-    class_sizes = {(fold, label): n for fold, label, n in rows.groupBy(FOLD, "label").count().collect()}
-    if not class_sizes or not {label for _, label in class_sizes} <= {0, 1}:
-        raise ValueError("training needs rows, and each must have the label 0 or 1")
-
+    sizes = class_sizes(rows, FOLD)
     bins = Bins.fit(rows, max_bins)
-    slots = _Slots(bins.n_cuts)
-    fits = [_Fit(each, fold, _base_margin(each, fold, class_sizes)) for each, fold in wanted]
-    n_tasks = task_count(rows.sparkSession, sum(class_sizes.values()), concurrent_jobs)
+    fits = [_Fit(each, bins.n_cuts, fold, _base_margin(each, fold, sizes)) for each, fold in wanted]
+    n_tasks = task_count(rows.sparkSession, sum(sizes.values()), concurrent_jobs)
     lots = lot(key, seed, "boosting").alias("lot")
     narrow = rows.select(F.col("features").cast("array<float>"), "label", FOLD, lots)
 
-    with Blocks(narrow.repartition(n_tasks), n_tasks, partial(_pack, bins)) as blocks:
+    with Blocks(narrow.repartition(n_tasks), n_tasks, partial(gradients.pack, bins)) as blocks:
         n_passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
             if n_passes and n_passes % PASSES_PER_UPDATE == 0:
                 finished = {no: fit.hand_over() for no, fit in active.items()}
-                blocks.update(partial(_with_new_margins, finished))
+                blocks.update(partial(gradients.with_new_margins, finished))
             steps = {no: fit.next_step() for no, fit in active.items()}
-            totals = blocks.total(partial(_partition_sums, steps, slots))
-            for fit, sums in zip(active.values(), totals, strict=True):
-                fit.advance(sums, slots)
+            totals = blocks.total(partial(gradients.partition_sums, steps))
+            for fit, node_sums, right_sums in zip(active.values(), totals[::2], totals[1::2], strict=True):
+                fit.advance(node_sums, right_sums)
             n_passes += 1
     return [BoostedTrees(bins, fit.base_margin, fit.trees) for fit in fits]
 
 
-def _base_margin(settings: BoostingSettings, held_out: int | None, class_sizes: dict) -> float:
+def _base_margin(settings: BoostingSettings, held_out: int | None, sizes: dict[tuple, int]) -> float:
     """The weighted log-odds of label 1, with half a row added to each class to keep them finite."""
     zeros, ones = (
-        sum(n for (fold, label), n in class_sizes.items() if fold != held_out and label == wanted)
-        for wanted in (0, 1)
+        sum(n for (fold, label), n in sizes.items() if fold != held_out and label == wanted) for wanted in (0, 1)
     )
     return math.log((settings.positive_weight * ones + 0.5) / (zeros + 0.5))
 
 
-def _add_trees(margins: np.ndarray, trees: Sequence[np.ndarray], codes: np.ndarray) -> np.ndarray:
-    for tree in trees:
-        margins = margins + tree["value"].take(descend(tree, codes))
-    return margins
-
-
-@dataclass(frozen=True)
-class _Slots:
-    """The layout of a node's histogram: a slot for each bin of each feature, except the first bins.
-
-    Those share slot 0, which is never read, because a node's total implies them. Features that
-    never leave their first bin in the same row, such as the indicators of one category, can
-    therefore be summed as one column.
-    """
-
-    n_cuts: np.ndarray
-
-    @property
-    def size(self) -> int:
-        return int(self.n_cuts.sum()) + 1
-
-    @cached_property
-    def offsets(self) -> np.ndarray:
-        return np.cumsum(self.n_cuts) - self.n_cuts
-
-    @cached_property
-    def cut_features(self) -> np.ndarray:
-        """The feature of each possible split. Split ``i`` sends the slots above ``i`` to the right."""
-        return np.repeat(np.arange(len(self.n_cuts)), self.n_cuts)
-
-    def columns(self, codes: np.ndarray) -> list[np.ndarray]:
-        """The rows' slots, in as few columns as neighbouring features can share."""
-        columns, taken = [], None
-        for feature_codes, offset in zip(codes, self.offsets.astype(np.int32), strict=True):
-            used = feature_codes > 0
-            own = (feature_codes + offset) * used
-            if taken is None or (taken & used).any():
-                columns.append(own)
-                taken = used
-            else:
-                columns[-1] += own
-                taken |= used
-        return columns
-
-    def right_sums(self, histograms: np.ndarray) -> np.ndarray:
-        """Per node and possible split, the sum over the rows that would go right."""
-        running = np.cumsum(histograms, axis=1)
-        feature_totals = running[:, self.offsets + self.n_cuts]
-        return np.repeat(feature_totals, self.n_cuts, axis=1) - running[:, :-1]
-
-
-@dataclass(frozen=True)
-class _Sapling:
-    """An unfinished tree and those of its leaves that may still be split."""
-
-    tree_no: int
-    tree: np.ndarray
-    open_nodes: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Step:
-    """What tasks need to know of one model in one pass."""
-
-    settings: BoostingSettings
-    held_out: int | None
-    base_margin: float
-    unapplied_trees: list[np.ndarray]
-    saplings: list[_Sapling]
-
-
-def _training_rows(block: Block, held_out: int | None) -> Block:
-    if held_out is None:
-        return block
-    kept = np.flatnonzero(block.folds != held_out)
-    return Block(codes=block.codes.take(kept, axis=1), labels=block.labels[kept], lots=block.lots[kept])
-
-
-def _current_margins(steps: dict[int, _Step], block: Block) -> Iterator[tuple[Block, np.ndarray]]:
-    """Per model, the block's rows that it trains on and their margins under its finished trees."""
-    views = {fold: _training_rows(block, fold) for fold in {step.held_out for step in steps.values()}}
-    for model_no, step in steps.items():
-        rows = views[step.held_out]
-        cached = block.margins.get(model_no, np.full(len(rows.labels), step.base_margin))
-        yield rows, _add_trees(cached, step.unapplied_trees, rows.codes)
-
-
-def _pack(bins: Bins, table: pa.Table) -> Block:
-    return Block(**vars(bins.pack(table)), folds=table[FOLD].to_numpy().astype(np.int16), margins={})
-
-
-def _with_new_margins(steps: dict[int, _Step], block: Block) -> Block:
-    margins = [own for _, own in _current_margins(steps, block)]
-    block.margins = dict(zip(steps, margins, strict=True))
-    return block
-
-
-def _partition_sums(steps: dict[int, _Step], slots: _Slots, blocks: Iterator[Block]) -> list:
-    def block_sums(block: Block) -> list[np.ndarray]:
-        sums, columns = [], {}
-        for step, (rows, margins) in zip(steps.values(), _current_margins(steps, block), strict=True):
-            if step.held_out not in columns:
-                columns[step.held_out] = slots.columns(rows.codes)
-            sums.append(_gradient_sums(step, rows, margins, columns[step.held_out], slots.size))
-        return sums
-
-    # The sums are whole numbers, so most travel in half the bytes without loss.
-    totals = add_up(map(block_sums, blocks))
-    return [own.astype(np.int32) if max(own.max(), -own.min()) < 2**31 else own for own in totals]
-
-
-def _gradient_sums(
-    step: _Step, rows: Block, margins: np.ndarray, columns: list[np.ndarray], n_slots: int
-) -> np.ndarray:
-    """For each sapling in turn: the sums of all its nodes, then the histograms of the open ones.
-
-    A gradient and its hessian are the two parts of a complex number, so one addition serves both.
-    """
-    settings, parts = step.settings, []
-    weights = np.where(rows.labels == 1, settings.positive_weight, 1.0) / GRADIENT_UNIT
-    gradients = np.empty(len(margins), np.complex128)
-    for sapling in step.saplings:
-        tree, n_open = sapling.tree, len(sapling.open_nodes)
-        probability = sigmoid(margins)
-        gradients.real = np.rint((probability - rows.labels) * weights)
-        gradients.imag = np.ceil(probability * (1 - probability) * weights)
-        if settings.row_share < 1:
-            gradients *= uniform_draws(rows.lots, sapling.tree_no) < settings.row_share
-
-        node = descend(tree, rows.codes)
-        node_sums = np.zeros(len(tree), np.complex128)
-        np.add.at(node_sums, node, gradients)
-
-        # Rows in closed leaves are added to a spare histogram after the last.
-        starts = np.full(len(tree), n_open * n_slots)
-        starts[sapling.open_nodes] = np.arange(n_open) * n_slots
-        histograms = np.zeros((n_open + 1) * n_slots, np.complex128)
-        if n_open:
-            row_starts = starts.take(node)
-            for column in columns:
-                np.add.at(histograms, row_starts + column, gradients)
-
-        parts += [node_sums, histograms[:-n_slots]]
-        margins = margins + tree["value"].take(node)
-    return np.concatenate(parts).view(np.float64)
-
-
 @dataclass
 class _Fit:
     """One model in training, as the session sees it."""
 
     settings: BoostingSettings
+    n_cuts: np.ndarray
     held_out: int | None
     base_margin: float
     trees: list[np.ndarray] = field(default_factory=list)
     saplings: list[_Sapling] = field(default_factory=list)
     n_applied: int = 0
 
+    def __post_init__(self) -> None:
+        # Possible splits are numbered feature by feature.
+        self._split_features = np.repeat(np.arange(len(self.n_cuts)), self.n_cuts)
+        self._split_cuts = np.concatenate([np.arange(n) for n in self.n_cuts])
+        self._unit = gradient_unit(self.settings.positive_weight)
+
     @property
     def is_done(self) -> bool:
         return len(self.trees) == self.settings.n_trees
 
-    def next_step(self) -> _Step:
+    def next_step(self) -> Step:
         """Start another tree if one is due, and describe the coming pass."""
         tree_no = len(self.trees) + len(self.saplings)
         if tree_no < self.settings.n_trees and (self.settings.overlap or not self.saplings):
-            self.saplings = [*self.saplings, _Sapling(tree_no, leaves(1), np.array([0]))]
+            self.saplings = [*self.saplings, (tree_no, leaves(1), np.array([0]))]
         return self._step(self.saplings)
 
-    def hand_over(self) -> _Step:
-        """The finished trees that the cached margins lack; from now on they count as applied."""
+    def hand_over(self) -> Step:
+        """The finished trees that the stored margins lack; from now on they count as applied."""
         step = self._step([])
         self.n_applied = len(self.trees)
         return step
 
-    def advance(self, sums: np.ndarray, slots: _Slots) -> None:
+    def advance(self, node_sums: np.ndarray, right_sums: np.ndarray) -> None:
         """Deepen every sapling with the sums of a pass."""
-        remaining, grown = (sums * GRADIENT_UNIT).view(np.complex128), []
-        for sapling in self.saplings:
-            n_nodes = len(sapling.tree)
-            end = n_nodes + len(sapling.open_nodes) * slots.size
-            histograms = remaining[n_nodes:end].reshape(-1, slots.size)
-            grown.append(self._deepen(sapling, remaining[:n_nodes], histograms, slots))
-            remaining = remaining[end:]
+        node_sums, right_sums = node_sums * self._unit, right_sums * self._unit
+        first_nodes = np.cumsum([0, *(len(tree) for _, tree, _ in self.saplings)])
+        first_open = np.cumsum([0, *(len(nodes) for _, _, nodes in self.saplings)])
+        open_nodes = np.concatenate([first_nodes[i] + nodes for i, (_, _, nodes) in enumerate(self.saplings)])
+        best, gains, children = self._best_splits(node_sums[:, open_nodes], right_sums)
+
+        for i, (tree_no, tree, nodes) in enumerate(self.saplings):
+            places = np.flatnonzero(gains[first_open[i] : first_open[i + 1]] > MIN_GAIN)
+            chosen = first_open[i] + places
+            grown = split(tree, nodes[places], self._split_features[best[chosen]], self._split_cuts[best[chosen]])
+            grown["gain"][nodes[places]] = gains[chosen]
+            own_sums = node_sums[:, first_nodes[i] : first_nodes[i + 1]], children[:, chosen].reshape(2, -1)
+            gradient, hessian = np.concatenate(own_sums, axis=1)
+            grown["weight"], grown["value"] = hessian, self.settings.leaf_value(gradient, hessian)
+            self.saplings[i] = tree_no, grown, len(tree) + np.flatnonzero(self._may_split(grown[len(tree) :]))
+
         # Only the oldest sapling was measured against complete trees, so only it can be finished.
-        if len(grown[0].open_nodes) == 0:
-            self.trees.append(grown.pop(0).tree)
-        self.saplings = grown
-
-    def _step(self, saplings: list[_Sapling]) -> _Step:
-        unapplied = self.trees[self.n_applied :]
-        return _Step(self.settings, self.held_out, self.base_margin, unapplied, saplings)
-
-    def _deepen(
-        self, sapling: _Sapling, node_sums: np.ndarray, histograms: np.ndarray, slots: _Slots
-    ) -> _Sapling:
-        """Split the open nodes that gain from it, and bring all leaf values up to date."""
-        settings, tree = self.settings, sapling.tree.copy()
-        if histograms.size > len(histograms):
-            parents = node_sums[sapling.open_nodes]
-            right = slots.right_sums(histograms)
-            gains = self._gains(parents[:, None], right)
-            gains[:, self._hidden_splits(sapling.tree_no, slots)] = 0
-            best = gains.argmax(axis=1)
-            chosen = np.flatnonzero(gains[np.arange(len(best)), best] > MIN_GAIN)
-            nodes, best = sapling.open_nodes[chosen], best[chosen]
-            features = slots.cut_features[best]
-            tree = split(tree, nodes, features, best - slots.offsets[features])
-            tree["gain"][nodes] = gains[chosen, best]
-            children = np.column_stack([parents[chosen] - right[chosen, best], right[chosen, best]])
-            node_sums = np.concatenate([node_sums, children.ravel()])
-
-        tree["weight"] = node_sums.imag
-        tree["value"] = settings.leaf_value(node_sums.real, node_sums.imag)
-        is_open = (tree["depth"] < settings.max_depth) & (node_sums.imag >= 2 * settings.min_child_weight)
-        is_open[: len(sapling.tree)] = False
-        return _Sapling(sapling.tree_no, tree, np.flatnonzero(is_open))
-
-    def _gains(self, parents: np.ndarray, right: np.ndarray) -> np.ndarray:
-        settings, left = self.settings, parents - right
-        gains = settings.score(left.real, left.imag) + settings.score(right.real, right.imag)
-        gains -= settings.score(parents.real, parents.imag)
-        lightest = max(settings.min_child_weight, GRADIENT_UNIT)
-        return gains * (np.minimum(left.imag, right.imag) >= lightest)
-
-    def _hidden_splits(self, tree_no: int, slots: _Slots) -> np.ndarray:
-        """The splits on features that column sampling keeps from a tree."""
-        n_features = len(slots.n_cuts)
-        n_visible = max(1, int(self.settings.column_share * n_features))
-        if n_visible == n_features:
-            return np.array([], int)
+        _, oldest, still_open = self.saplings[0]
+        if len(still_open) == 0:
+            self.trees.append(oldest)
+            self.saplings = self.saplings[1:]
+
+    def _step(self, saplings: list[_Sapling]) -> Step:
+        return Step(
+            held_out=self.held_out,
+            base_margin=self.base_margin,
+            positive_weight=self.settings.positive_weight,
+            row_share=self.settings.row_share,
+            unapplied_trees=self.trees[self.n_applied :],
+            saplings=saplings,
+        )
+
+    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
+        settings = self.settings
+        return (nodes["depth"] < settings.max_depth) & (nodes["weight"] >= 2 * settings.min_child_weight)
+
+    def _best_splits(self, parents: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per open node: its best allowed split, the gain of that, and the sums of its two children."""
+        settings, nodes = self.settings, np.arange(parents.shape[1])
+        if right.size == 0:
+            return np.zeros_like(nodes), np.zeros(len(nodes)), np.zeros((2, len(nodes), 2))
+        left = parents[:, :, None] - right
+        scores = settings.score(*left) + settings.score(*right)
+        scores *= np.minimum(left[1], right[1]) >= max(settings.min_child_weight, self._unit / 2)
+        if settings.column_share < 1:
+            visible = [self._visible_splits(tree_no) for tree_no, _, _ in self.saplings]
+            scores *= np.repeat(visible, [len(own) for _, _, own in self.saplings], axis=0)
+        best = scores.argmax(axis=1)
+        children = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
+        return best, scores[nodes, best] - settings.score(*parents), children
+
+    def _visible_splits(self, tree_no: int) -> np.ndarray:
+        """Which splits are on the features that column sampling gives a tree."""
+        n_features = len(self.n_cuts)
         order = np.random.default_rng([self.settings.seed, tree_no]).permutation(n_features)
-        return np.flatnonzero(order[slots.cut_features] >= n_visible)
+        return order[self._split_features] < max(1, int(self.settings.column_share * n_features))

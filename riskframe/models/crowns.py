@@ -1,0 +1,191 @@
+"""What the tasks of a random forest do: count classes, route rows, grow crowns and take votes.
+
+A *trunk* is the top of one or more trees, small enough to travel with every task. Those of its
+leaves that can still be split are dealt into *crowns*: groups of few enough rows for one task. A
+crown's nodes are one array that starts with a root per tree and trunk leaf, tree by tree. Rows
+travel to their crown in *parcels*, each of which packs the rows that one block has for it.
+"""
+
+import math
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+
+from riskframe.models.blocks import Block, add_up, uniform_draws
+from riskframe.models.gini import Candidates
+from riskframe.models.trees import MAX_DEPTH, descend, descend_from, gather, leaves, pruned
+from riskframe.operators.splits import DEFAULT_SEED
+
+PARCELS = "trunk_no int, crown_no int, n_rows long, codes binary, labels binary, lots binary"
+
+# In a bootstrap sample of a large table, how often a row is drawn follows Poisson(1).
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(k) for k in range(12)])
+
+
+@dataclass(frozen=True)
+class ForestSettings:
+    """How a forest is grown.
+
+    A node needs ``min_split`` rows of its tree's bootstrap sample to be split, and a leaf holds at
+    least ``min_leaf``. One task grows a crown of at most ``max_crown_rows``. In a forest of more
+    than ``max_trunks`` trees, several trees share each trunk, which bounds the shuffle.
+    """
+
+    n_trees: int = 100
+    max_depth: int = 16
+    min_split: int = 2
+    min_leaf: int = 1
+    max_bins: int = 64
+    max_crown_rows: int = 100_000
+    max_trunks: int = 100
+    seed: int = DEFAULT_SEED
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must lie from 1 to {MAX_DEPTH}")
+        if min(self.n_trees, self.min_split, self.min_leaf, self.max_crown_rows, self.max_trunks) < 1:
+            raise ValueError("the numbers of trees, trunks and rows must be at least 1")
+
+    def trees_on(self, trunk_no: int) -> range:
+        """The numbers of the trees that share a trunk."""
+        return range(trunk_no, self.n_trees, self.max_trunks)
+
+    def stops(self, nodes: np.ndarray) -> np.ndarray:
+        """Which of the nodes are too deep or too small to be split."""
+        return (nodes["depth"] >= self.max_depth) | (nodes["weight"] < self.min_split)
+
+    def may_split(self, nodes: np.ndarray) -> np.ndarray:
+        is_mixed = (nodes["value"] > 0) & (nodes["value"] < 1)
+        return is_mixed & ~self.stops(nodes) & (nodes["weight"] >= 2 * self.min_leaf)
+
+
+@dataclass(frozen=True)
+class Trunk:
+    """The top of some trees. ``crown_of`` gives each leaf's crown, and -1 for all other nodes."""
+
+    number: int
+    tree: np.ndarray
+    crown_of: np.ndarray
+
+    def enter(self, crown_no: int, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The leaves that a crown grows from and, for rows that belong to it, which of them they reach."""
+        roots = np.flatnonzero(self.crown_of == crown_no)
+        return roots, np.searchsorted(roots, descend(self.tree, codes))
+
+    def is_final(self, view: ForestSettings) -> np.ndarray:
+        """The leaves whose rows get their vote from the trunk, since no crown follows under a view."""
+        return (self.crown_of < 0) | view.stops(self.tree)
+
+
+def count_classes(asked: Mapping[int, tuple[np.ndarray, Candidates]], blocks: Iterator[Block]) -> list:
+    """Per trunk in training, the class counts of its candidates over a partition."""
+
+    def count(block: Block, trunk_no: int, tree: np.ndarray, candidates: Candidates) -> np.ndarray:
+        places = gather(candidates.places(len(tree)), descend(tree, block.codes))
+        rows = np.flatnonzero((places >= 0) & _is_drawn(block.lots, trunk_no))
+        return candidates.count(block, rows, places[rows], _bootstrap(block.lots[rows], trunk_no))
+
+    return add_up([count(block, no, *each) for no, each in asked.items()] for block in blocks)
+
+
+def parcels(trunks: Sequence[Trunk], block: Block, sampled_by: ForestSettings | None) -> Iterator[pa.RecordBatch]:
+    """A block's rows by crown. With ``sampled_by``, rows that a crown's only tree did not draw stay behind."""
+    codes_by_row = np.ascontiguousarray(block.codes.T)
+    for trunk in trunks:
+        crown = gather(trunk.crown_of, descend(trunk.tree, block.codes))
+        needed = crown >= 0
+        if sampled_by is not None and len(sampled_by.trees_on(trunk.number)) == 1:
+            needed &= _is_drawn(block.lots, trunk.number)
+        rows = np.flatnonzero(needed)
+        rows = rows[np.argsort(crown[rows])]
+        starts = np.flatnonzero(np.diff(crown[rows], prepend=-1))
+        if len(rows):
+            groups = np.split(rows, starts[1:])
+            yield pa.record_batch(
+                {
+                    "trunk_no": np.full(len(groups), trunk.number, np.int32),
+                    "crown_no": crown[rows[starts]].astype(np.int32),
+                    "n_rows": [len(own) for own in groups],
+                    "codes": [codes_by_row.take(own, axis=0).tobytes() for own in groups],
+                    "labels": [block.labels[own].tobytes() for own in groups],
+                    "lots": [block.lots[own].tobytes() for own in groups],
+                }
+            )
+
+
+def unpack(own_parcels: pa.Table) -> Block:
+    """The rows of one crown's parcels as a block."""
+    codes, labels, lots = (
+        np.frombuffer(b"".join(own_parcels[name].to_pylist()), dtype)
+        for name, dtype in (("codes", np.uint8), ("labels", np.int8), ("lots", np.int64))
+    )
+    return Block(codes=codes.reshape(len(lots), -1).T, labels=labels, lots=lots)
+
+
+def grow_crown(
+    trunk: Trunk, crown_no: int, block: Block, n_cuts: np.ndarray, settings: ForestSettings
+) -> np.ndarray:
+    """Grow a crown from its rows, for all trees of the trunk together, level by level."""
+    roots, root_of_row = trunk.enter(crown_no, block.codes)
+    draws = np.stack([_bootstrap(block.lots, tree_no) for tree_no in settings.trees_on(trunk.number)])
+    tree, rows = np.nonzero(draws)
+    node, weights = tree * len(roots) + root_of_row[rows], draws[tree, rows]
+
+    stems = np.tile(trunk.tree[roots], len(draws))
+    crown = leaves(len(stems))
+    crown["depth"] = stems["depth"]
+    crown["weight"] = sizes = np.bincount(node, weights, len(crown))
+    ones = np.bincount(node, weights * block.labels[rows], len(crown))
+    crown["value"] = np.where(sizes > 0, ones / np.maximum(sizes, 1), stems["value"])
+
+    random = np.random.default_rng([settings.seed, trunk.number, crown_no])
+    first_new = 0
+    while len(open_nodes := first_new + np.flatnonzero(settings.may_split(crown[first_new:]))):
+        candidates = Candidates.draw(open_nodes, n_cuts, random)
+        places = gather(candidates.places(len(crown)), node)
+        active = np.flatnonzero(places >= 0)
+        node, rows, weights, places = (gather(each, active) for each in (node, rows, weights, places))
+        counts = candidates.count(block, rows, places, weights)
+        first_new = len(crown)
+        crown = candidates.split_best(crown, counts, settings.min_leaf, settings.min_split)
+        node = descend_from(crown[open_nodes], block.codes, rows, places, n_levels=1)
+    return crown
+
+
+def trunk_votes(trunk: Trunk, leaf: np.ndarray, views: Sequence[ForestSettings]) -> np.ndarray:
+    """Per view and row, the summed votes of the trunk's trees if they end in the row's leaf, else 0."""
+    values = (
+        pruned(trunk.tree, view.stops(trunk.tree)) * trunk.is_final(view) * len(view.trees_on(trunk.number))
+        for view in views
+    )
+    return np.stack([gather(own, leaf) for own in values])
+
+
+def crown_votes(
+    trunk: Trunk, crown_no: int, crown: np.ndarray, codes: np.ndarray, views: Sequence[ForestSettings]
+) -> np.ndarray:
+    """The votes that :func:`trunk_votes` leaves out, for rows that belong to a crown."""
+    roots, root_of_row = trunk.enter(crown_no, codes)
+    n_trees = [len(view.trees_on(trunk.number)) for view in views]
+    starts = np.arange(max(n_trees))[:, None] * len(roots) + root_of_row
+    rows = np.tile(np.arange(len(root_of_row)), len(starts))
+    n_levels = int(crown["depth"].max() - crown["depth"].min())
+    leaf = descend_from(crown, codes, rows, starts.ravel(), n_levels).reshape(starts.shape)
+    return np.stack(
+        [
+            gather(pruned(crown, view.stops(crown)), leaf[:n]).sum(axis=0)
+            * ~trunk.is_final(view)[roots][root_of_row]
+            for view, n in zip(views, n_trees, strict=True)
+        ]
+    )
+
+
+def _bootstrap(lots: np.ndarray, tree_no: int) -> np.ndarray:
+    """How often each row is in the sample of a tree."""
+    return np.searchsorted(_POISSON_CDF, uniform_draws(lots, tree_no)).astype(np.float64)
+
+
+def _is_drawn(lots: np.ndarray, tree_no: int) -> np.ndarray:
+    return uniform_draws(lots, tree_no) > _POISSON_CDF[0]

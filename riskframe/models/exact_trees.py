@@ -1,45 +1,55 @@
 """Small, readable boosted trees whose thresholds are the best among all values, not among bins.
 
 Finding such a split usually means sorting every feature. Here it is a branch-and-bound search that
-needs no sort. A scan cuts each open range of values into cells and sums the gradients per cell.
+needs no sort. A pass cuts each open range of values into cells and sums the gradients per cell.
 That gives the exact gain of a split at every cell's end, and an upper bound on the gain inside it.
-Only cells that could still beat the best split stay open for the next scan, so two or three scans
+Only cells that could still beat the best split stay open for the next pass, so two or three passes
 usually settle a whole level, and each returns a bounded number of cells.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.features.scaling import Extent, fit_extents
 from riskframe.functions.text import as_number
+from riskframe.models.blocks import Block, Blocks, Sums, add_up, task_count
 from riskframe.models.boosting import MIN_GAIN, BoostingSettings
+from riskframe.models.trees import sigmoid
 from riskframe.operators.reshaping import literal_table
-from riskframe.storage import scratch_table
 
 # Splits this close to the best, relatively, tie: the earlier feature and smaller threshold win.
 TIE_TOLERANCE = 1e-9
-CELLS_PER_SCAN = 2**16
-RANGES_PER_SCAN = CELLS_PER_SCAN // 8
-
-_SUMS = ["n", "n_positive", "g", "h"]
-_BELOW = [f"{name}_below" for name in _SUMS]
-_TOTAL = [f"{name}_total" for name in _SUMS]
-
-
-@dataclass(frozen=True)
-class _Sums:
-    """The rows, label-1 rows, gradient and hessian of a set of rows."""
-
-    n: float
-    n_positive: float
-    g: float
-    h: float
+CELLS_PER_PASS = 2**15
+MAX_CELLS_PER_RANGE = 2**10
+RANGES_PER_PASS = CELLS_PER_PASS // 8
+
+# The places of the rows, label-1 rows, gradient and hessian in the sums of a set of rows.
+N, N_POSITIVE, G, H = range(4)
+
+# The values of one feature from ``low`` to ``high`` among the rows of a node. ``below``, ``through``
+# and ``total`` sum the node's rows below them, up to their end, and in all.
+_RANGE = np.dtype(
+    [
+        ("node", int),
+        ("feature", int),
+        ("low", float),
+        ("high", float),
+        ("below", float, 4),
+        ("through", float, 4),
+        ("total", float, 4),
+        ("gain", float),
+        ("bound", float),
+    ]
+)
+
+# Gives the node and the margin of every row of a block.
+_Placer = Callable[[Block], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -47,12 +57,8 @@ class _Split:
     feature: int
     threshold: float
     gain: float
-    left: _Sums
-    right: _Sums
-
-    def choose(self, if_left: object, if_right: object) -> str:
-        """SQL for the one or the other, by the side that a row is on."""
-        return f"if(x{self.feature} <= {self.threshold!r}D, {if_left}, {if_right})"
+    left: np.ndarray
+    right: np.ndarray
 
 
 def first_tree(rows: DataFrame, columns: Sequence[str], settings: BoostingSettings) -> DataFrame:
@@ -61,27 +67,26 @@ def first_tree(rows: DataFrame, columns: Sequence[str], settings: BoostingSettin
     The root is node 1, and node ``k`` sends values up to its threshold to ``2k``, others to
     ``2k + 1``. Missing values take their column's mean.
     """
-    table, extents = _filled(rows, columns)
-    table = _with_gradients(table, "0.0D")
-    n, n_positive = table.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    sums = {1: _Sums(n, n_positive, n / 2 - n_positive, n / 4)}
+    n, n_positive = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    sums = {1: np.array([n, n_positive, n / 2 - n_positive, n / 4])}
     splits: dict[int, _Split] = {}
-
-    def route(node: int) -> str:
-        return splits[node].choose(route(2 * node), route(2 * node + 1)) if node in splits else str(node)
-
-    for depth in range(settings.max_depth):
-        level = [node for node in sums if node >= 2**depth and 0 < sums[node].n_positive < sums[node].n]
-        routed = table.withColumn("node", F.expr(route(1)))
-        for node, best in _best_splits(routed, level, extents, settings, net=True).items():
-            if best.gain > MIN_GAIN:
-                splits[node], sums[2 * node], sums[2 * node + 1] = best, best.left, best.right
-
-    def describe(node: int, own: _Sums) -> tuple:
-        counts = (node, int(own.n), int(own.n_positive))
+    blocks, extents = _filled_blocks(rows, columns, n)
+    with blocks:
+        for depth in range(settings.max_depth):
+            level = [node for node, own in sums.items() if node >= 2**depth and 0 < own[N_POSITIVE] < own[N]]
+            features, thresholds = np.zeros(2**depth, int), np.full(2**depth, np.inf)
+            for node, best in splits.items():
+                features[node], thresholds[node] = best.feature, best.threshold
+            place = partial(_place_in_tree, features, thresholds, depth)
+            for node, best in _best_splits(blocks, place, level, extents, settings, net=True).items():
+                if best.gain > MIN_GAIN:
+                    splits[node], sums[2 * node], sums[2 * node + 1] = best, best.left, best.right
+
+    def describe(node: int, own: np.ndarray) -> tuple:
+        counts = (node, int(own[N]), int(own[N_POSITIVE]))
         if best := splits.get(node):
             return (*counts, list(extents)[best.feature], best.threshold, best.gain, None)
-        return (*counts, None, None, None, settings.leaf_value(own.g, own.h))
+        return (*counts, None, None, None, settings.leaf_value(own[G], own[H]))
 
     return literal_table(
         rows.sparkSession,
@@ -96,126 +101,166 @@ def boost_stumps(rows: DataFrame, columns: Sequence[str], settings: BoostingSett
 
     It ends before ``n_trees`` only if no split is allowed. Missing values take their column's mean.
     """
-    table, extents = _filled(rows, columns)
-    stumps, margins = [], ["0.0D"]
-    for number in range(1, settings.n_trees + 1):
-        scored = _with_gradients(table, margins[-1]).withColumn("node", F.lit(1))
-        best = _best_splits(scored, [1], extents, settings, net=False).get(1)
-        if best is None:
-            break
-        left, right = (float(settings.leaf_value(side.g, side.h)) for side in (best.left, best.right))
-        stumps.append((number, list(extents)[best.feature], best.threshold, left, right))
-        margins.append(f"{margins[-1]} + {best.choose(f'{left!r}D', f'{right!r}D')}")
-
-    log_losses = [f"avg(log1p(exp((1 - 2 * label) * ({margin}))))" for margin in margins]
-    _, *losses = table.selectExpr(*log_losses).first()
+    n_rows, stumps = rows.count(), []
+    blocks, extents = _filled_blocks(rows, columns, n_rows)
+    with blocks:
+        while len(stumps) < settings.n_trees:
+            place = partial(_place_at_root, tuple(stumps))
+            best = _best_splits(blocks, place, [1], extents, settings, net=False).get(1)
+            if best is None:
+                break
+            values = (float(settings.leaf_value(side[G], side[H])) for side in (best.left, best.right))
+            stumps.append((best.feature, best.threshold, *values))
+        losses = blocks.total(partial(_loss_sums, stumps))
+
+    names = list(extents)
     return literal_table(
         rows.sparkSession,
-        [(*stump, loss) for stump, loss in zip(stumps, losses, strict=True)],
+        [(no, names[feature], *rest, losses[no] / n_rows) for no, (feature, *rest) in enumerate(stumps, 1)],
         "round_no int, feature_name string, threshold double, "
         "left_value double, right_value double, log_loss double",
     )
 
 
-def _filled(rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, dict[str, Extent]]:
-    """The label and the filled features ``x0``, ``x1``..., stored once for the many scans to come."""
-    extents = {name: own for name, own in fit_extents(rows, columns).items() if own.mean is not None}
-    features = (own.fill(as_number(rows, name)).alias(f"x{i}") for i, (name, own) in enumerate(extents.items()))
-    return scratch_table(rows.select("label", *features), "exact-trees"), extents
+def _filled_blocks(rows: DataFrame, columns: Sequence[str], n_rows: int) -> tuple[Blocks, dict[str, Extent]]:
+    """The labels and mean-filled values, cached for the passes to come, and the columns with values."""
 
+    def pack(table: pa.Table) -> Block:
+        labels, *values = (column.to_numpy().astype(float) for column in table.columns)
+        return Block(labels=labels, values=np.array(values))
 
-def _with_gradients(table: DataFrame, margin: str) -> DataFrame:
-    scored = table.selectExpr("*", f"1 / (1 + exp(-({margin}))) AS p")
-    return scored.selectExpr("*", "p - label AS g", "p * (1 - p) AS h")
+    extents = {name: own for name, own in fit_extents(rows, columns).items() if own.mean is not None}
+    filled = rows.select("label", *(own.fill(as_number(rows, name)) for name, own in extents.items()))
+    n_tasks = task_count(rows.sparkSession, n_rows)
+    named = filled.toDF(*(f"x{i}" for i in range(len(extents) + 1)))
+    return Blocks(named.repartition(n_tasks), n_tasks, pack), extents
 
 
 def _best_splits(
-    table: DataFrame, nodes: Sequence[int], extents: dict[str, Extent], settings: BoostingSettings, net: bool
+    blocks: Blocks,
+    place: _Placer,
+    nodes: Sequence[int],
+    extents: dict[str, Extent],
+    settings: BoostingSettings,
+    net: bool,
 ) -> dict[int, _Split]:
     """The best allowed split of each node that has one.
 
     The gain is the score of both sides, less that of the node itself if ``net`` is set.
     """
-    ranges = pd.DataFrame(
-        [(node, i, own.low, own.high) for node in nodes for i, own in enumerate(extents.values())],
-        columns=["node", "feature", "low", "high"],
-    ).assign(**dict.fromkeys(_BELOW, 0.0), **dict.fromkeys(_TOTAL, np.nan), bound=np.inf)
+    whole = [(node, i, own.low, own.high) for node in nodes for i, own in enumerate(extents.values())]
+    ranges = np.array([(*each, 0, 0, np.nan, 0, np.inf) for each in whole], _RANGE)
+    leaders, best = ranges[:0], np.full(max(nodes, default=0) + 1, -np.inf)
 
-    def gain(cells: pd.DataFrame, g: pd.Series, h: pd.Series) -> pd.Series:
-        both_sides = settings.score(g, h) + settings.score(cells.g_total - g, (cells.h_total - h).clip(lower=0))
-        return both_sides - settings.score(cells.g_total, cells.h_total) if net else both_sides
+    def gain(total: np.ndarray, g: np.ndarray, h: np.ndarray) -> np.ndarray:
+        both_sides = settings.score(g, h) + settings.score(total[G] - g, np.maximum(total[H] - h, 0))
+        return both_sides - settings.score(total[G], total[H]) if net else both_sides
 
-    leaders = None
     while len(ranges):
-        cells = _scan(table, len(extents), ranges[:RANGES_PER_SCAN])
-        left = cells[_SUMS] + cells[_BELOW].to_numpy()
-        lighter_side = np.minimum(left.h, cells.h_total - left.h)
-        allowed = (lighter_side >= settings.min_child_weight) & (left.n < cells.n_total)
-        ends = cells.assign(**left, gain=gain(cells, left.g, left.h))[allowed]
-        leaders = ends if leaders is None else pd.concat([leaders, ends])
-
-        best = leaders.groupby("node").gain.max()
-        needed = best - TIE_TOLERANCE * best.abs()
-        leaders = leaders[leaders.gain >= leaders.node.map(needed)]
-
+        cells, falling = _cut_into_cells(blocks, place, ranges[:RANGES_PER_PASS])
+        below, through, total = cells["below"].T, cells["through"].T, cells["total"].T
+        cells["gain"] = gain(total, through[G], through[H])
         # The gain is convex in the left side's sums, so inside a cell it peaks at a corner of their box.
-        cells["bound"] = np.maximum.reduce(
-            [
-                gain(cells, cells.g_below + g, cells.h_below + h)
-                for g in (cells.g_falling, cells.g - cells.g_falling)
-                for h in (0, cells.h)
-            ]
-        )
-        ranges = pd.concat([ranges[RANGES_PER_SCAN:], cells.loc[cells.low < cells.high, ranges.columns]])
-        ranges = ranges[~(ranges.bound < ranges.node.map(needed))]
-
-    if leaders is None:
-        return {}
-    winners = leaders.sort_values(["feature", "high"]).drop_duplicates("node")
-    return {
-        int(row.node): _Split(
-            int(row.feature),
-            float(row.high),
-            float(row.gain),
-            _Sums(*row[_SUMS]),
-            _Sums(*(row[_TOTAL].to_numpy() - row[_SUMS].to_numpy())),
-        )
-        for _, row in winners.iterrows()
-    }
-
-
-def _scan(table: DataFrame, n_features: int, ranges: pd.DataFrame) -> pd.DataFrame:
-    """Cut the ranges into cells: their extremes and sums, the sums below them and of their node."""
-    ranges = ranges.reset_index(drop=True).rename_axis("range_no")
-    n_cells = CELLS_PER_SCAN // len(ranges)
-    wanted = pa.Table.from_pandas(ranges[["node", "feature", "low", "high"]].reset_index())
-    features = ", ".join(f"x{i}" for i in range(n_features))
-    cells = (
-        table.selectExpr("node", "label", "g", "h", f"posexplode(array({features})) AS (feature, value)")
-        .join(F.broadcast(table.sparkSession.createDataFrame(wanted)), ["node", "feature"])
-        .where("value BETWEEN low AND high")
-        .groupBy("range_no", F.expr(f"floor(try_divide(value - low, high - low) * {n_cells})").alias("cell"))
-        .agg(*_cell_aggregates())
-        .toArrow()
-        .to_pandas()
-        .sort_values(["range_no", "low"])
-        .join(ranges[["node", "feature", *_BELOW, *_TOTAL]], on="range_no")
-    )
-    within_range = cells.groupby("range_no")[_SUMS]
-    cells[_BELOW] += (within_range.cumsum() - cells[_SUMS]).to_numpy()
+        corners = [(g, h) for g in (below[G] + falling, through[G] - falling) for h in (below[H], through[H])]
+        cells["bound"] = np.max([gain(total, g, h) for g, h in corners], axis=0)
+
+        lighter_side = np.minimum(through[H], total[H] - through[H])
+        ends = cells[(lighter_side >= settings.min_child_weight) & (through[N] < total[N])]
+        np.maximum.at(best, ends["node"], ends["gain"])
+        needed = best - TIE_TOLERANCE * np.abs(best)
+        leaders = np.concatenate([own[own["gain"] >= needed[own["node"]]] for own in (leaders, ends)])
+        still_open = ranges[RANGES_PER_PASS:], cells[cells["low"] < cells["high"]]
+        ranges = np.concatenate([own[own["bound"] >= needed[own["node"]]] for own in still_open])
+
+    winners = {}
+    for end in leaders[np.lexsort((leaders["high"], leaders["feature"]))]:
+        sides = end["through"], end["total"] - end["through"]
+        found = _Split(int(end["feature"]), float(end["high"]), float(end["gain"]), *sides)
+        winners.setdefault(int(end["node"]), found)
+    return winners
+
+
+def _cut_into_cells(blocks: Blocks, place: _Placer, ranges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One pass: the cells of the ranges that hold rows, and the sum of each one's negative gradients."""
+    ranges = ranges[np.lexsort((ranges["low"], ranges["node"], ranges["feature"]))]
+    n_cells = min(CELLS_PER_PASS // len(ranges), MAX_CELLS_PER_RANGE)
+    limits = [ranges[name].copy() for name in ("feature", "node", "low", "high")]
+    measure = partial(_measure_cells, place, *limits, n_cells)
+    sums, (lows, negated_highs) = blocks.total(lambda own: _merge_cells(map(measure, own)), _merge_cells)
+
+    *inside, falling = sums
+    inside = np.stack(inside, axis=1).reshape(len(ranges), n_cells, 4)
+    running = ranges["below"][:, None] + np.cumsum(inside, axis=1)
     # A range that has not been cut before spans its whole node.
-    cells[_TOTAL] = cells[_TOTAL].fillna(within_range.transform("sum").set_axis(_TOTAL, axis=1))
-    return cells
-
-
-def _cell_aggregates() -> list[Column]:
-    aggregates = {
-        "low": "min(value)",
-        "high": "max(value)",
-        "n": "double(count(*))",
-        "n_positive": "double(sum(label))",
-        "g": "sum(g)",
-        "h": "sum(h)",
-        "g_falling": "sum(least(g, 0))",
-    }
-    return [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+    ranges["total"] = np.where(np.isnan(ranges["total"]), running[:, -1], ranges["total"])
+    filled = np.flatnonzero(sums[N])
+    cells = ranges[filled // n_cells]
+    cells["low"], cells["high"] = lows[filled], -negated_highs[filled]
+    cells["through"] = running.reshape(-1, 4)[filled]
+    cells["below"] = cells["through"] - inside.reshape(-1, 4)[filled]
+    return cells, falling[filled]
+
+
+def _measure_cells(
+    place: _Placer,
+    features: np.ndarray,
+    nodes: np.ndarray,
+    lows: np.ndarray,
+    highs: np.ndarray,
+    n_cells: int,
+    block: Block,
+) -> Sums:
+    """A block's sums per cell, and the cells' smallest values and negated largest ones."""
+    node, margins = place(block)
+    probability = sigmoid(margins)
+    gradient = probability - block.labels
+    amounts = block.labels, gradient, probability * (1 - probability), np.minimum(gradient, 0)
+    sums, extremes = np.zeros((5, len(lows) * n_cells)), np.full((2, len(lows) * n_cells), np.inf)
+    spans = np.where(highs > lows, highs - lows, 1)
+
+    for feature, first, n_ranges in zip(*np.unique(features, return_index=True, return_counts=True), strict=True):
+        own, own_cells = slice(first, first + n_ranges), slice(first * n_cells, (first + n_ranges) * n_cells)
+        values = block.values[feature]
+        # Complex numbers sort by their real part first: here by node, then by value.
+        found = np.searchsorted(nodes[own] + 1j * lows[own], node + 1j * values, side="right") - 1
+        rows = np.flatnonzero((found >= 0) & (nodes[own][found] == node) & (values <= highs[own][found]))
+        found, values = found[rows], values[rows]
+        steps = ((values - lows[own][found]) / spans[own][found] * (n_cells - 1)).astype(np.intp)
+        cell = found * n_cells + steps
+        for total, weights in zip(sums, [None, *(each[rows] for each in amounts)], strict=True):
+            total[own_cells] = np.bincount(cell, weights, n_ranges * n_cells)
+        np.minimum.at(extremes[0, own_cells], cell, values)
+        np.minimum.at(extremes[1, own_cells], cell, -values)
+    return [sums, extremes]
+
+
+def _merge_cells(parts: Iterable[Sums]) -> Sums:
+    return reduce(lambda a, b: [a[0] + b[0], np.minimum(a[1], b[1])] if a else b, filter(None, parts), [])
+
+
+def _place_in_tree(features: np.ndarray, thresholds: np.ndarray, depth: int, block: Block) -> tuple:
+    rows = np.arange(len(block.labels))
+    node = np.ones_like(rows)
+    for _ in range(depth):
+        node = 2 * node + (block.values[features[node], rows] > thresholds[node])
+    return node, np.zeros(len(rows))
+
+
+def _place_at_root(stumps: Sequence[tuple], block: Block) -> tuple:
+    *_, margins = _running_margins(stumps, block)
+    return np.ones(len(margins), int), margins
+
+
+def _running_margins(stumps: Sequence[tuple], block: Block) -> Iterator[np.ndarray]:
+    """The rows' margins at the start and after each stump."""
+    yield (margins := np.zeros(len(block.labels)))
+    for feature, threshold, left, right in stumps:
+        yield (margins := margins + np.where(block.values[feature] <= threshold, left, right))
+
+
+def _loss_sums(stumps: Sequence[tuple], blocks: Iterator[Block]) -> Sums:
+    def losses(block: Block) -> Sums:
+        signs = 1 - 2 * block.labels
+        return [np.logaddexp(0, signs * margins).sum() for margins in _running_margins(stumps, block)]
+
+    return add_up(map(losses, blocks))

@@ -1,6 +1,6 @@
 """Decision trees over binned features, each stored as an array of nodes with the root first."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 import numpy as np
 
@@ -21,6 +21,11 @@ LEAF_CUT = 255
 MAX_DEPTH = 255
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values[places]`` without bounds checks, which take most of the time of numpy's default."""
+    return values.take(places, mode="wrap")
+
+
 def leaves(count: int, first_no: int = 0) -> np.ndarray:
     """New leaves that will stand at the places from ``first_no`` on."""
     nodes = np.zeros(count, NODE)
@@ -35,62 +40,65 @@ def inner_nodes(tree: np.ndarray) -> np.ndarray:
 
 def split(tree: np.ndarray, nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """The tree with the given leaves split. Their children are appended in pairs, in that order."""
-    size = len(tree)
-    grown = leaves(size + 2 * len(nodes))
-    grown[:size] = tree
+    children = leaves(2 * len(nodes), first_no=len(tree))
+    children["depth"] = (tree["depth"][nodes] + 1).repeat(2)
+    # Joined as bytes, because numpy copies records field by field.
+    grown = np.concatenate([tree.view(np.uint8), children.view(np.uint8)]).view(NODE)
     grown["feature"][nodes] = features
     grown["cut"][nodes] = cuts
-    grown["left"][nodes] = np.arange(size, len(grown), 2)
-    grown["depth"][size:] = np.repeat(tree["depth"][nodes] + 1, 2)
+    grown["left"][nodes] = children["left"][::2]
     return grown
 
 
 def descend(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches. ``codes`` has a row per feature and a column per row."""
-    n_rows = codes.shape[1]
-    feature_start = tree["feature"].astype(np.intp) * n_rows
-    cut, left = tree["cut"].copy(), tree["left"].astype(np.intp)
-    flat, rows = codes.ravel(), np.arange(n_rows)
-    node = left[0] + (codes[tree["feature"][0]] > cut[0])
-    for _ in range(int(tree["depth"].max()) - 1):
-        node = left.take(node) + (flat.take(feature_start.take(node) + rows) > cut.take(node))
+    node = np.intp(tree["left"][0]) + (codes[tree["feature"][0]] > tree["cut"][0])
+    n_levels = int(tree["depth"].max()) - 1
+    return descend_from(tree, codes, np.arange(len(node)), node, n_levels) if n_levels > 0 else node
+
+
+def descend_from(
+    tree: np.ndarray, codes: np.ndarray, rows: np.ndarray, node: np.ndarray, n_levels: int
+) -> np.ndarray:
+    """Where some rows are after going down a number of levels, each from its own node."""
+    feature_step, row_step = codes.strides
+    feature_start, row_start = tree["feature"] * np.intp(feature_step), rows * row_step
+    flat, cut, left = codes.ravel("K"), tree["cut"].copy(), tree["left"].astype(np.intp)
+    for _ in range(n_levels):
+        node = gather(left, node) + (gather(flat, gather(feature_start, node) + row_start) > gather(cut, node))
     return node
 
 
-def highest_ancestors(tree: np.ndarray, through: np.ndarray) -> np.ndarray:
-    """For each node, where it ends up if it climbs for as long as its parent is in ``through``."""
+def add_trees(margins: np.ndarray, trees: Iterable[np.ndarray], codes: np.ndarray) -> np.ndarray:
+    """The margins plus the values of the leaves that the rows reach."""
+    for tree in trees:
+        margins = margins + gather(tree["value"], descend(tree, codes))
+    return margins
+
+
+def pruned(tree: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """For each node, the value of the first node on the way to it that is marked in ``stops``.
+
+    The children of a marked node must be marked too.
+    """
     above = np.arange(len(tree))
-    left = tree["left"][through]
-    above[left] = above[left + 1] = through
-    while not np.array_equal(higher := above.take(above), above):
+    cut_off = np.flatnonzero(stops & (tree["cut"] != LEAF_CUT))
+    left = tree["left"][cut_off]
+    above[left] = above[left + 1] = cut_off
+    while len(cut_off) and not np.array_equal(higher := gather(above, above), above):
         above = higher
-    return above
+    return gather(tree["value"].astype(np.float64), above)
 
 
-def separate(nodes: np.ndarray, n_trees: int) -> list[np.ndarray]:
-    """Take apart trees that were grown in one array, whose first nodes are their roots."""
-    tree_no = highest_ancestors(nodes, inner_nodes(nodes))
-    order = np.argsort(tree_no, kind="stable")
-    firsts = np.searchsorted(tree_no[order], np.arange(n_trees))
-    new_place = np.empty(len(nodes), np.intp)
-    new_place[order] = np.arange(len(nodes)) - firsts[tree_no[order]]
-    regrouped = nodes[order]
-    regrouped["left"] = new_place[regrouped["left"]]
-    return np.split(regrouped, firsts[1:])
+def to_columns(tree: np.ndarray) -> dict[str, list]:
+    """A tree as plain lists, for saving."""
+    return {name: tree[name].tolist() for name in NODE.names}
 
 
-def graft(tree: np.ndarray, subtrees: Mapping[int, np.ndarray]) -> np.ndarray:
-    """The tree with each of the given leaves replaced by a subtree."""
-    parts, size = [tree.copy()], len(tree)
-    for leaf, subtree in subtrees.items():
-        moved = subtree.copy()
-        moved["left"] = np.where(subtree["left"] == 0, leaf, subtree["left"] + size - 1)
-        parts[0][leaf] = moved[0]
-        parts.append(moved[1:])
-        size += len(subtree) - 1
-    return np.concatenate(parts)
+def from_columns(columns: Mapping[str, list]) -> np.ndarray:
+    return np.array(list(zip(*(columns[name] for name in NODE.names), strict=True)), NODE)
 
 
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The probability with the given log-odds."""
-    return 1 / (1 + np.exp(-np.clip(margin, -80, 80)))
+    return 1 / (1 + np.exp(np.minimum(-margin, 80)))

@@ -11,6 +11,7 @@ from riskframe.functions.conditions import Threshold, all_of
 from riskframe.functions.text import is_decimal_number, parse_number
 from riskframe.lending import OUTLIER_BOUNDS
 from riskframe.operators.reshaping import stack
+from riskframe.reporting import log
 
 
 def coerce_numeric(df: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -43,14 +44,16 @@ def remove_outliers(df: DataFrame, bounds: Mapping[str, float] = OUTLIER_BOUNDS)
     return nan_to_null(typed.where(within_bounds(typed, bounds)))
 
 
-def is_complete(df: DataFrame, columns: Collection[str]) -> Column:
-    """Whether the row has a value in each of the columns."""
-    return all_of(present(df, name).isNotNull() for name in columns)
+def report_outliers(df: DataFrame, bounds: Mapping[str, float] = OUTLIER_BOUNDS) -> None:
+    """Report the rows before and after :func:`remove_outliers`. Only the bounded columns are read."""
+    typed = coerce_numeric(df, bounds)
+    before, after = typed.agg(F.count("*"), F.count_if(within_bounds(typed, bounds))).first()
+    log.info("Outlier removal: %d rows before, %d after", before, after)
 
 
-def drop_incomplete(df: DataFrame) -> DataFrame:
-    """Keep the rows without null or NaN."""
-    return df.where(is_complete(df, df.columns))
+def is_complete(df: DataFrame, columns: Collection[str]) -> Column:
+    """Whether the row has a value in each of the columns."""
+    return all_of(F.isnotnull(present(df, name)) for name in columns)
 
 
 @dataclass(frozen=True)

@@ -67,6 +67,23 @@ def class_rates(df: DataFrame, group: str, target: str, classes: Sequence[str])
     return count_by(used, [group], tallies).select(group, lines).where("n_rows > 0")
 
 
+def information_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """How far the categories of each column tell the two values of a 0/1 ``label`` apart.
+
+    The ``information_value`` is the symmetric divergence between the two classes' distributions over
+    the categories; below about 0.02 a column is commonly taken to have no signal. Null is a category,
+    and half a row of each class is added to every category to keep rare ones finite.
+    """
+    label = F.col("label")
+    cells = melt(df.where(label.isin(0, 1)), columns, keep=["label"])
+    counts = count_by(cells, ["column_name", "value"], {"ones": label == 1, "zeros": label == 0})
+    ones, zeros = F.col("ones") + 0.5, F.col("zeros") + 0.5
+    # The class totals cancel out of the logarithm, so no join back to them is needed.
+    log_odds = F.log(ones / zeros)
+    divergence = F.sum(ones * log_odds) / F.sum(ones) - F.sum(zeros * log_odds) / F.sum(zeros)
+    return counts.groupBy("column_name").agg(F.count("*").alias("n_categories"), divergence.alias("information_value"))
+
+
 def segment_counts(
     df: DataFrame, segments: Mapping[str, Column], tallies: Mapping[str, Column] | None = None
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import col, is_text
@@ -23,10 +23,6 @@ def row_bytes(table: DataFrame) -> Column:
     return sum((F.coalesce(F.octet_length(col(name)), F.lit(0)) for name in texts), fixed)
 
 
-def table_bytes(table: DataFrame) -> int:
-    return table.agg(F.sum(row_bytes(table))).first()[0] or 0
-
-
 @dataclass(frozen=True)
 class Lookup:
     """A table with at most one row per key. ``n_bytes`` is its size, if that was measured."""
@@ -38,8 +34,9 @@ class Lookup:
     @classmethod
     def measured(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
         """Compute and weigh a table that is usually, but not certainly, small."""
-        table = checkpoint(table)
-        return cls(table, on, table_bytes(table))
+        weight = Observation()
+        computed = checkpoint(table.observe(weight, F.sum(row_bytes(table)).alias("n_bytes")))
+        return cls(computed, on, weight.get["n_bytes"] or 0)
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:

@@ -202,6 +202,20 @@ def cutoff_tradeoff(
     )
 
 
+def calibration(scores: DataFrame, by: Sequence[str], n_bands: int = 10) -> DataFrame:
+    """The ``mean_score`` next to the ``observed_rate`` of label 1, in equally wide bands of scores.
+
+    A model can rank well and still state the wrong chances; then the two differ. Bands are numbered
+    from 1, the last includes a score of 1, and empty ones are left out.
+    """
+    band = F.expr(f"int(least(floor(greatest(least(score, 1), 0) * {n_bands}) + 1, {n_bands}))")
+    return (
+        usable_scores(scores)
+        .groupBy(*by, band.alias("band_no"))
+        .agg(F.count("*").alias("n_rows"), F.avg("score").alias("mean_score"), F.avg("label").alias("observed_rate"))
+    )
+
+
 def _accuracy() -> Column:
     return F.expr("try_divide(tp + tn, tp + fn + fp + tn)")
 

@@ -24,9 +24,29 @@ def running_totals(
     ``order`` must tell the rows of a group apart, so aggregate equal keys first. That also keeps
     a frequent key from overloading its range.
     """
-    # Range borders come from sampling; the checkpoint makes both uses below see the same ones.
+    # Range borders come from sampling; the checkpoint makes every later use see the same ones.
     ranged = checkpoint(df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
+    # Spark merges the ranges of a small table into one, which needs no opening balances.
+    add_totals = _within_one_range if ranged.rdd.getNumPartitions() <= 1 else _across_ranges
+    return add_totals(ranged, by, order, amounts).drop(_RANGE)
 
+
+def _within_one_range(
+    ranged: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    group = Window.partitionBy(*by, _RANGE).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return ranged.select(
+        "*",
+        *(F.sum(amount).over(so_far).alias(f"running_{amount}") for amount in amounts),
+        *(F.sum(amount).over(whole).alias(f"total_{amount}") for amount in amounts),
+    )
+
+
+def _across_ranges(
+    ranged: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
     group = Window.partitionBy(*by).orderBy(_RANGE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -50,7 +70,7 @@ def running_totals(
     return (
         ranged.unionByName(openings, allowMissingColumns=True)
         .select(
-            *df.columns,
+            *ranged.columns,
             _OPENING,
             *(F.sum(amount).over(so_far).alias(f"running_{amount}") for amount in amounts),
             *(F.first(f"total_{amount}").over(so_far).alias(f"total_{amount}") for amount in amounts),

@@ -48,9 +48,10 @@ def column_counts(df: DataFrame) -> DataFrame:
     return counts.select(lines, "n_rows")
 
 
-def empty_columns(df: DataFrame) -> list[str]:
-    """The columns without a single value."""
-    return [row.column_name for row in column_counts(df).where("n_present = 0").collect()]
+def count_missing(df: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of rows, and of missing values in each column that has any. One scan."""
+    n_rows, *n_present = df.agg(F.count("*"), *(F.count(present(df, name)) for name in df.columns)).first()
+    return n_rows, {name: n_rows - n for name, n in zip(df.columns, n_present, strict=True) if n < n_rows}
 
 
 def schema_profile(df: DataFrame, target: str, key: str) -> DataFrame:

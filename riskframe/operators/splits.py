@@ -29,6 +29,11 @@ def lot(key: str, seed: int, purpose: str) -> Column:
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), col(key))
 
 
+def rows_of(df: DataFrame, *splits: str) -> DataFrame:
+    """The rows of the named splits."""
+    return df.where(F.col(SPLIT).isin(*splits))
+
+
 def random_split(
     df: DataFrame, key: str, train_share: float = 0.67, seed: int = DEFAULT_SEED
 ) -> DataFrame:

@@ -5,15 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.features.imputation import fill_from_group
+from riskframe.features.imputation import GroupMeans
 from riskframe.features.model_table import WEAK_COLUMNS, complete_rows, recode, term_months
 from riskframe.functions.columns import present
 from riskframe.functions.recoding import flag_at_least_one
-from riskframe.jobs.csv_load import load_csv
 from riskframe.lending import LOAN_COLUMNS, LOAN_FIELDS, LOAN_ID, OUTLIER_BOUNDS
 from riskframe.operators import cleaning, duplicates
 from riskframe.operators.cleaning import Stage
-from riskframe.reporting import report_shape
+from riskframe.reporting import log
 from riskframe.sources import csv_files
 from riskframe.sources.csv_files import LOAN_LAYOUT
 from riskframe.sources.tables import read_table, spread
@@ -24,7 +23,7 @@ def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the raw exports as CSV files and load them into a typed loan table."""
     folder = scratch_path(spark, "csv-load")
     csv_files.write_files(read_table(spark, data_dir, "loan_csv"), f"{folder}/exports")
-    loans, _ = load_csv(spark, f"{folder}/exports", f"{folder}/loaded")
+    loans, _ = csv_files.load_files(spark, f"{folder}/exports", f"{folder}/loaded")
     return loans
 
 
@@ -99,7 +98,7 @@ def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
         flag_at_least_one(F.col("mort_acc")).alias("mort_acc_flag"),
         present(loans, "mort_acc").isNull().alias("was_missing"),
     )
-    filled = fill_from_group(mortgages, ["mort_acc", "mort_acc_flag"], by="total_acc")
+    filled = GroupMeans.fit(mortgages, ["mort_acc", "mort_acc_flag"], by="total_acc").fill(mortgages)
     was_filled = F.col("was_missing") & F.col("mort_acc").isNotNull()
     return filled.withColumn("was_filled", was_filled).drop("was_missing")
 
@@ -107,21 +106,20 @@ def impute_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One loan per set of records that agree in every field, with the number of copies."""
     loans = read_table(spark, data_dir, "loans")
-    distinct = duplicates.dedupe_rows(loans, key=LOAN_ID)
-    report_shape("With repeats", loans)
-    report_shape("Without repeats", distinct.drop("n_copies"))
+    distinct = scratch_table(duplicates.dedupe_rows(loans, key=LOAN_ID), "distinct-loans")
+    log.info("Removal of repeats: %d rows before, %d after", loans.count(), distinct.count())
     return distinct
 
 
 def dedupe_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns of the accepted loans repeat an earlier one. Writes the table without them."""
     table, report = duplicates.dedupe_columns(read_table(spark, data_dir, "accepted_loans"))
-    report_shape("Without repeated columns", scratch_table(table, "distinct-columns"))
+    path = scratch_path(spark, "distinct-columns")
+    table.write.parquet(path)
+    log.info("Wrote the table with its %d distinct columns to %s", len(table.columns), path)
     return report
 
 
 def _without_outliers(rows: DataFrame, bounds: Mapping[str, float]) -> DataFrame:
-    kept = cleaning.remove_outliers(rows, bounds)
-    report_shape("Before outlier removal", rows)
-    report_shape("After outlier removal", kept)
-    return kept
+    cleaning.report_outliers(rows, bounds)
+    return cleaning.remove_outliers(rows, bounds)

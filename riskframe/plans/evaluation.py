@@ -77,6 +77,11 @@ def cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.cutoff_tradeoff(priced, [_MODEL], "loan_amnt", range(5, 100, 5))
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each model's test scores can be read as chances: predicted against observed charge-offs."""
+    return metrics.calibration(_score_log(spark, data_dir).where(F.col(SPLIT) == TEST), [_MODEL])
+
+
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of ROC AUC for every model and split that sorts no scores."""
     estimates = metrics.approx_evaluate(_score_log(spark, data_dir), _MODEL_AND_SPLIT)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskframe.features.imputation import mean_filled
 from riskframe.features.indexing import StringIndex, rank_values
+from riskframe.features.model_inputs import ModelInputs
 from riskframe.features.model_table import CATEGORY_FEATURES, ModelTable, recode
 from riskframe.features.one_hot import OneHotEncoder
 from riskframe.features.preprocessing import Preprocessor, preprocess
@@ -15,7 +16,7 @@ from riskframe.operators import splits
 from riskframe.operators.cleaning import remove_outliers
 from riskframe.operators.profiling import ColumnRoles
 from riskframe.reporting import log
-from riskframe.sources.tables import read_table, spread
+from riskframe.sources.tables import read_table
 from riskframe.storage import scratch_path, scratch_table
 
 
@@ -65,28 +66,28 @@ def auto_preprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's label and feature vector, raw and scaled, prepared by column type alone."""
     prepared, preprocessor = preprocess(read_table(spark, data_dir, "loans"), STATUS, LOAN_ID)
     log.info("Features in order: %s", preprocessor.feature_names)
-    preprocessor.save(scratch_path(spark, "preprocessing"))
+    preprocessor.save(spark, scratch_path(spark, "preprocessing"))
     return prepared.select(LOAN_ID, "label", "features_raw", "features")
 
 
 def preprocess_incoming(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature vectors of incoming loans, from preprocessing that was saved and loaded again."""
     loans, path = read_table(spark, data_dir, "loans"), scratch_path(spark, "preprocessing")
-    Preprocessor.fit(loans, ColumnRoles.of(loans, exclude=(STATUS, LOAN_ID))).save(path)
+    Preprocessor.fit(loans, ColumnRoles.of(loans, exclude=(STATUS, LOAN_ID))).save(spark, path)
     prepared = Preprocessor.load(spark, path).transform(read_table(spark, data_dir, "incoming_loans"))
     return prepared.select(LOAN_ID, REVISION, "features", "n_unseen")
 
 
 def loan_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table with each loan's indicators by name. Writes it with a 0/1 column for each."""
-    table = ModelTable.build(spread(read_table(spark, data_dir, "loans")))
+    table = ModelTable.build(read_table(spark, data_dir, "loans"))
     scratch_table(table.wide(), "loan-features")
     return table.compact()
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model table split into train, test and train outliers, as scaled 32-bit vectors."""
-    return ModelTable.build(spread(read_table(spark, data_dir, "loans"))).inputs()
+    return ModelInputs.build(read_table(spark, data_dir, "loans")).rows
 
 
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:

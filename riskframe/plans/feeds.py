@@ -8,7 +8,7 @@ from riskframe.lending import NUMBER_FIELDS
 from riskframe.models.boosting import BoostingSettings
 from riskframe.operators.cleaning import remove_outliers
 from riskframe.sources.csv_files import LOAN_LAYOUT, split_records
-from riskframe.sources.tables import read_table, spread, stream_parquet, table_path
+from riskframe.sources.tables import read_table, stream_parquet, table_path
 from riskframe.storage import scratch_path
 from riskframe.streaming import monitoring
 from riskframe.streaming.feature_table import FeatureTable, merge_backlog
@@ -27,8 +27,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge-off risk of every version of the incoming loans, scored once as it arrives."""
     folder = scratch_path(spark, "stream-scoring")
-    history = remove_outliers(spread(read_table(spark, data_dir, "loans")))
-    fit_default_classifier(history, BoostingSettings()).save(f"{folder}/model")
+    history = remove_outliers(read_table(spark, data_dir, "loans"))
+    fit_default_classifier(history, BoostingSettings()).save(spark, f"{folder}/model")
     feed = _stream(spark, data_dir, "incoming_loans")
     start_scoring(feed, f"{folder}/model", f"{folder}/scores").awaitTermination()
     return streamed_scores(spark, f"{folder}/scores")

@@ -5,18 +5,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.features.model_inputs import ModelInputs
 from riskframe.features.model_table import ModelTable
 from riskframe.features.preprocessing import Preprocessor
-from riskframe.jobs.comparison import Contenders, prepare_inputs, rows_of, run_comparison, run_search
-from riskframe.jobs.csv_load import load_csv
+from riskframe.jobs.comparison import repayment_classifier, run_comparison, run_search
 from riskframe.jobs.scoring import run_scoring, score
-from riskframe.jobs.training import (
-    TrainingOptions,
-    feature_vectors,
-    fit_default_classifier,
-    run_training,
-    train,
-)
+from riskframe.jobs.training import TrainingOptions, feature_vectors, fit_default_classifier, run_training, train
 from riskframe.lending import LOAN_ID, NUMBER_FIELDS, REVISION, STATUS, default_label, is_finished
 from riskframe.models import exact_trees, tuning
 from riskframe.models.boosting import BoostingSettings, fit_boosted_trees
@@ -27,10 +21,10 @@ from riskframe.models.network import NetworkSettings, fit_network
 from riskframe.operators.cleaning import remove_outliers
 from riskframe.operators.metrics import evaluate
 from riskframe.operators.profiling import ColumnRoles
-from riskframe.operators.splits import FOLD, SPLIT, TEST, TRAIN, random_split, stratified_folds
+from riskframe.operators.splits import FOLD, SPLIT, TEST, TRAIN, random_split, rows_of, stratified_folds
 from riskframe.reporting import log
 from riskframe.sources import csv_files
-from riskframe.sources.tables import read_table, spread, table_path
+from riskframe.sources.tables import read_table, table_path
 from riskframe.storage import checkpoint, scratch_path
 
 _PREDICTIONS = (LOAN_ID, "label", SPLIT, "probability", "prediction")
@@ -40,7 +34,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a default classifier from the raw CSV exports; return its metrics per split."""
     folder = scratch_path(spark, "training")
     csv_files.write_files(read_table(spark, data_dir, "loan_csv"), f"{folder}/exports")
-    loans, _ = load_csv(spark, f"{folder}/exports", f"{folder}/loaded")
+    loans, _ = csv_files.load_files(spark, f"{folder}/exports", f"{folder}/loaded")
     result = train(loans, TrainingOptions(model_path=f"{folder}/model"))
     return result.metrics.select(SPLIT, "n_rows", "n_positive", "n_correct", "accuracy", "roc_auc")
 
@@ -59,7 +53,7 @@ def training_job_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge-off risk of the incoming loans within the bounds, by a model saved from the history."""
     history, model_path = remove_outliers(_loans(spark, data_dir)), scratch_path(spark, "model")
-    fit_default_classifier(history, BoostingSettings()).save(model_path)
+    fit_default_classifier(history, BoostingSettings()).save(spark, model_path)
     scored = run_scoring(spark, model_path, table_path(data_dir, "incoming_loans"))
     return scored.select(LOAN_ID, REVISION, "label", "probability", "prediction")
 
@@ -68,9 +62,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's score before a model is saved over an older one, and after it is loaded again."""
     loans, model_path = _loans(spark, data_dir), scratch_path(spark, "model")
     fitted = fit_default_classifier(loans, BoostingSettings())
-    after_first_tree = replace(fitted, trees=replace(fitted.trees, trees=fitted.trees.trees[:1]))
-    after_first_tree.save(model_path)
-    fitted.save(model_path)
+    after_first_tree = replace(fitted, model=replace(fitted.model, trees=fitted.model.trees[:1]))
+    after_first_tree.save(spark, model_path)
+    fitted.save(spark, model_path)
     before = fitted.transform(loans).withColumnRenamed("probability", "probability_before")
     after = score(Classifier.load(spark, model_path), before)
     return after.select(LOAN_ID, "label", "probability_before", F.col("probability").alias("probability_after"))
@@ -108,37 +102,44 @@ def boosted_stumps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's chance of repayment from a forest of 100 trees on the model table."""
-    inputs = prepare_inputs(_loans(spark, data_dir))
-    forest = fit_forest(rows_of(inputs, TRAIN), LOAN_ID, ForestSettings())
-    return forest.transform(inputs).select(*_PREDICTIONS)
+    inputs = _inputs(spark, data_dir)
+    forest = fit_forest(inputs.of(TRAIN), LOAN_ID, ForestSettings())
+    return forest.transform(inputs.rows).select(*_PREDICTIONS)
+
+
+def forest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incoming loan's chance of repayment from a forest saved with the model table's encoding."""
+    inputs, model_path = _inputs(spark, data_dir), scratch_path(spark, "model")
+    repayment_classifier(inputs, fit_forest(inputs.of(TRAIN), LOAN_ID, ForestSettings())).save(spark, model_path)
+    scored = run_scoring(spark, model_path, table_path(data_dir, "incoming_loans"), bounds={})
+    return scored.select(LOAN_ID, REVISION, "label", "probability", "prediction")
 
 
 def train_neural_net(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's chance of repayment from a network of three hidden layers on the model table."""
-    inputs = prepare_inputs(_loans(spark, data_dir))
-    network = fit_network(rows_of(inputs, TRAIN), LOAN_ID, NetworkSettings())
-    return network.transform(inputs).select(*_PREDICTIONS)
+    inputs = _inputs(spark, data_dir)
+    network = fit_network(inputs.of(TRAIN), LOAN_ID, NetworkSettings())
+    return network.transform(inputs.rows).select(*_PREDICTIONS)
 
 
 def learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """That network's loss and ROC AUC on the train and test rows after each of its epochs."""
-    inputs = prepare_inputs(_loans(spark, data_dir))
-    network = fit_network(rows_of(inputs, TRAIN), LOAN_ID, NetworkSettings())
-    return network.learning_curve(rows_of(inputs, TRAIN, TEST), [SPLIT])
+    inputs = _inputs(spark, data_dir)
+    network = fit_network(inputs.of(TRAIN), LOAN_ID, NetworkSettings())
+    return network.learning_curve(inputs.of(TRAIN, TEST), [SPLIT])
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """A network, boosted trees and a random forest, measured on one shared split."""
-    compared = run_comparison(_loans(spark, data_dir), scratch_path(spark, "comparison"), Contenders())
+    compared = run_comparison(_loans(spark, data_dir), scratch_path(spark, "comparison"))
     return compared.select("model_name", SPLIT, "tp", "fn", "fp", "tn", "accuracy", "hard_auc", "roc_auc")
 
 
 def model_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan fields ranked by how much boosted trees rely on them to tell unseen loans apart."""
-    table = ModelTable.build(_loans(spark, data_dir))
-    inputs = checkpoint(table.inputs())
-    model = fit_boosted_trees(rows_of(inputs, TRAIN), LOAN_ID, BoostingSettings())
-    return field_importance(model, rows_of(inputs, TEST), LOAN_ID, table.feature_sources)
+    inputs = _inputs(spark, data_dir)
+    model = fit_boosted_trees(inputs.of(TRAIN), LOAN_ID, BoostingSettings())
+    return field_importance(model, inputs.of(TEST), LOAN_ID, inputs.encoder.feature_sources)
 
 
 def cross_validated_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,7 +165,11 @@ def random_search_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "loans"))
+    return read_table(spark, data_dir, "loans")
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
+    return ModelInputs.build(_loans(spark, data_dir)).computed()
 
 
 def _finished(loans: DataFrame) -> DataFrame:

@@ -224,6 +224,13 @@ def default_driver_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("column_name", F.zeroifnull("n_rows").alias("n_values"), "roc_auc", "sort_pos")
 
 
+def category_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category fields ranked by what they tell about the outcome, to see which are worth encoding."""
+    columns = (*exploration.CATEGORY_FIELDS, "emp_length", "zip_code")
+    signals = frequencies.information_values(recode(_loans(spark, data_dir)), columns)
+    return head(signals, [F.round("information_value", 12).desc(), "column_name"], len(columns))
+
+
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every numeric field, from one scan."""
     return sketches.approx_describe(_loans(spark, data_dir), NUMBER_FIELDS)

@@ -1,22 +1,5 @@
-"""Progress reports of the jobs, written to the ``riskframe`` logger at INFO level.
-
-A report that needs a scan of its own is computed only when that level is on.
-"""
+"""Jobs report their row counts and choices to the ``riskframe`` logger, at INFO level."""
 
 import logging
 
-from pyspark.sql import DataFrame
-
 log = logging.getLogger("riskframe")
-
-
-def report_shape(title: str, df: DataFrame) -> None:
-    """Report a table's numbers of rows and columns."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s: %d rows, %d columns", title, df.count(), len(df.columns))
-
-
-def report_table(title: str, summary: DataFrame) -> None:
-    """Report every row of a summary, which must be short: a row per column, split or class."""
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s:\n%s", title, summary.toPandas().to_string(index=False))

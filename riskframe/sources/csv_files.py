@@ -12,13 +12,14 @@ and not the record. Both readers give *split records*, a table with the columns
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from riskframe.functions.text import is_decimal_number, parse_number
 from riskframe.lending import LOAN_ID, LOAN_TYPES
 from riskframe.operators.reshaping import literal_table
+from riskframe.reporting import log
 
 HEADER, MALFORMED, DATA = "header", "malformed", "data"
 BYTE_ORDER_MARK = "\ufeff"
@@ -86,9 +87,24 @@ def split_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
     return _classify(records.select("file_name", "record_text", fields), layout)
 
 
-def typed_rows(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The well-formed split records as a typed table."""
-    return records.where(F.col("record_kind") == DATA).select(*layout.typed_columns())
+def load_files(
+    spark: SparkSession, csv_path: str, table_path: str, layout: CsvLayout = LOAN_LAYOUT
+) -> tuple[DataFrame, DataFrame]:
+    """Write and return the typed rows of CSV files, and the malformed records with their file name.
+
+    The files are parsed once; the two results are the partitions of one new table.
+    """
+    kind, notes = F.col("record_kind"), ("file_name", "record_text")
+    records = read_files(spark.read, csv_path, layout).where(kind != HEADER)
+    typed = records.select(*layout.typed_columns(), *notes, kind)
+    typed.write.partitionBy("record_kind").parquet(table_path)
+
+    written = spark.read.schema(typed.schema).parquet(table_path)
+    n_rows, n_malformed = written.agg(F.count_if(kind == DATA), F.count_if(kind == MALFORMED)).first()
+    log.info("Loaded %d rows of %d columns into %s", n_rows, len(layout.types), table_path)
+    log.info("Set %d malformed records aside", n_malformed)
+    rows = written.where(kind == DATA).drop(*notes, "record_kind")
+    return rows, written.where(kind == MALFORMED).select(*notes)
 
 
 def infer_types(records: DataFrame, layout: CsvLayout) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.lending import LOAN_ID, LOAN_TYPES
 from riskframe.sources import csv_files
 from riskframe.sources.csv_files import CsvLayout
-from riskframe.storage import matching_paths
+from riskframe.storage import matching_paths, scratch_path
 
+SMALL_SCAN_BYTES_PER_CORE = 16 * 2**20
 # The most input that one micro-batch takes; a backlog is worked off in several.
 DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(8 * 2**30)}
 
@@ -26,9 +27,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Give every core a share of a small scan that feeds costly work. Large scans are left alone."""
+    """Give every core a share of a small scan that feeds costly work. Large scans are left alone.
+
+    A small file is often one row group, which only one task can read however the scan is split.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return df.repartition(cores) if estimated_bytes < cores * SMALL_SCAN_BYTES_PER_CORE else df
 
 
 def stream_parquet(
@@ -55,18 +60,19 @@ def read_data(spark: SparkSession, path: str, types: Mapping[str, str] = LOAN_TY
     """Read a parquet table, or CSV files with a header.
 
     CSV columns take their type from ``types``; the others get it inferred from all records.
-    Malformed records are skipped.
+    Malformed records are set aside. Parsing costs far more than a scan of parquet, so the typed rows
+    are stored in the shared folder and every later step reads them from there.
     """
     if is_parquet(spark, path):
         return spark.read.parquet(path)
 
     layout = _layout_from_header(spark, path)
-    records = csv_files.read_files(spark.read, path, layout)
     if any(name not in types for name in layout.types):
-        inferred = csv_files.infer_types(records, layout).select("column_name", "data_type")
-        types = {**dict(inferred.collect()), **types}
+        inferred = csv_files.infer_types(csv_files.read_files(spark.read, path, layout), layout)
+        types = {**dict(inferred.select("column_name", "data_type").collect()), **types}
     typed = replace(layout, types={name: types[name] for name in layout.types})
-    return csv_files.typed_rows(records, typed)
+    rows, _ = csv_files.load_files(spark, path, scratch_path(spark, "csv-rows"), typed)
+    return rows
 
 
 def _layout_from_header(spark: SparkSession, path: str) -> CsvLayout:
