@@ -58,7 +58,7 @@ class Preprocessor:
             for name, vocabulary in self.texts.vocabularies.items()
         ]
         return self.texts.transform(df.withColumns(retyped)).select(
-            "*",
+            *map(col, df.columns),
             F.array(*(raw for raw, _ in entries)).alias("features_raw"),
             F.array(*(extent.scale(raw, CONSTANT_FEATURE) for raw, extent in entries)).alias("features"),
             self.texts.count_unseen().alias("n_unseen"),

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from riskframe.models.blocks import Block, add_up, uniform_draws
-from riskframe.models.gini import Candidates
+from riskframe.models.gini import MAX_DRAWS, Candidates
 from riskframe.models.trees import MAX_DEPTH, descend, descend_from, gather, leaves, pruned
 from riskframe.operators.splits import DEFAULT_SEED
 
@@ -141,16 +141,21 @@ def grow_crown(
     crown["value"] = np.where(sizes > 0, ones / np.maximum(sizes, 1), stems["value"])
 
     random = np.random.default_rng([settings.seed, trunk.number, crown_no])
-    first_new = 0
-    while len(open_nodes := first_new + np.flatnonzero(settings.may_split(crown[first_new:]))):
-        candidates = Candidates.draw(open_nodes, n_cuts, random)
+    open_nodes = np.flatnonzero(settings.may_split(crown))
+    n_draws = np.ones_like(open_nodes)
+    while len(open_nodes):
+        candidates, first_new = Candidates.draw(open_nodes, n_cuts, random), len(crown)
         places = gather(candidates.places(len(crown)), node)
         active = np.flatnonzero(places >= 0)
-        node, rows, weights, places = (gather(each, active) for each in (node, rows, weights, places))
+        rows, weights, places = (gather(each, active) for each in (rows, weights, places))
         counts = candidates.count(block, rows, places, weights)
-        first_new = len(crown)
-        crown = candidates.split_best(crown, counts, settings.min_leaf, settings.min_split)
+        crown, unlucky = candidates.split_best(crown, counts, settings.min_leaf, settings.min_split)
         node = descend_from(crown[open_nodes], block.codes, rows, places, n_levels=1)
+
+        again = unlucky & (n_draws < MAX_DRAWS)
+        children = first_new + np.flatnonzero(settings.may_split(crown[first_new:]))
+        open_nodes = np.concatenate([open_nodes[again], children])
+        n_draws = np.concatenate([n_draws[again] + 1, np.ones_like(children)])
     return crown
 
 

@@ -2,7 +2,9 @@ import os
 
 import pytest
 
+from riskframe.operators.reshaping import literal_table
 from riskframe.session import build_session
+from riskframe.sources.tables import read_table
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -19,6 +21,16 @@ def spark():
     return session
 
 
+@pytest.fixture(scope="session")
+def table(spark):
+    """Build a table from a schema and rows. Rows of one column may be bare values."""
+
+    def build(schema, rows):
+        return literal_table(spark, [row if isinstance(row, tuple) else (row,) for row in rows], schema)
+
+    return build
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""
@@ -57,3 +69,13 @@ def awkward_dir(small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(small_dir, folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def loans(spark, small_dir):
+    return read_table(spark, small_dir, "loans")
+
+
+@pytest.fixture(scope="session")
+def incoming(spark, small_dir):
+    return read_table(spark, small_dir, "incoming_loans")

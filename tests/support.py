@@ -4,7 +4,12 @@ import math
 
 import duckdb
 import numpy as np
+import pandas as pd
 
+from riskframe.operators.reshaping import literal_table
+from riskframe.storage import checkpoint
+
+NAN = float("nan")
 TABLES = ("loans", "loan_csv", "incoming_loans", "accepted_loans", "rejected_applications", "score_log")
 
 
@@ -35,6 +40,33 @@ def pairwise_auc(labels, scores) -> float:
     return ((ones > zeros).sum() + (ones == zeros).sum() / 2) / (len(ones) * len(zeros))
 
 
+def auc_of(scored: pd.DataFrame, score: str = "probability") -> float:
+    return pairwise_auc(scored.label, scored[score])
+
+
+def planted_rows(n_rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Features with few distinct values, and labels that depend on some of them.
+
+    There are three numbers, a constant, and three indicators of one category.
+    """
+    random = np.random.default_rng(seed)
+    numbers = random.integers(-8, 9, (n_rows, 3)) / 4
+    indicators = np.eye(4)[random.integers(0, 4, n_rows), 1:]
+    margins = numbers[:, 0] - numbers[:, 0] * numbers[:, 1] + 2 * indicators[:, 1] - 1
+    labels = random.random(n_rows) < 1 / (1 + np.exp(-margins))
+    return np.column_stack([numbers, np.ones(n_rows), indicators]), labels.astype(int)
+
+
+def vector_table(spark, features: np.ndarray, labels: np.ndarray):
+    """A table of ``id``, ``label`` and ``features``, as the learners take it."""
+    rows = zip(range(len(labels)), labels.tolist(), features.tolist(), strict=True)
+    return checkpoint(literal_table(spark, rows, "id long, label int, features array<float>"))
+
+
+def in_id_order(df, column: str) -> np.ndarray:
+    return np.array([value for _, value in sorted(df.select("id", column).collect())])
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
