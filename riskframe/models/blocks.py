@@ -4,22 +4,25 @@ A row of the underlying DataFrame holds a block of thousands of training rows, s
 no row-by-row conversion between the JVM and Python.
 """
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator
 from types import SimpleNamespace
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from riskframe.storage import checkpoint
 
 # No block has more rows. Boosting relies on that to fit a block's sums into a fixed number of bits.
 ROWS_PER_BLOCK = 16_000
-MIN_ROWS_PER_TASK = 4_000
+MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 2_000_000
 # The most partial sums that one task, or the session, adds up.
 FAN_IN = 32
@@ -29,13 +32,14 @@ UPDATES_PER_CHECKPOINT = 10
 # A block is a plain bundle of named arrays, so reading one needs no code of this package.
 Block = SimpleNamespace
 Sums = list[np.ndarray]
+T = TypeVar("T")
 
-_SCHEMA = "payload binary"
+_SCHEMA = StructType([StructField("payload", BinaryType())])
 
 
-def task_count(spark: SparkSession, n_rows: int, concurrent_jobs: int = 1, work_per_row: int = 1) -> int:
+def task_count(spark: SparkSession, n_rows: int, work_per_row: int = 1) -> int:
     """How many partitions keep the cores busy with tasks that are neither tiny nor too large."""
-    cores = math.ceil(spark.sparkContext.defaultParallelism / concurrent_jobs)
+    cores = spark.sparkContext.defaultParallelism
     worthwhile = min(cores, math.ceil(n_rows * work_per_row / MIN_ROWS_PER_TASK))
     return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
@@ -92,18 +96,23 @@ def uniform_draws(lots: np.ndarray, draw_no: int) -> np.ndarray:
     return ((state ^ (state >> 31)) >> 11) / 2.0**53
 
 
-class Blocks:
-    """Cached blocks on top of a reliable checkpoint. Use as a context manager to free the cache."""
+def packed(rows: DataFrame, pack: Callable[[pa.Table], Block]) -> DataFrame:
+    """The rows of every partition as blocks."""
+
+    def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_wrap(pack(table)) for table in regroup(batches))
 
-    def __init__(self, rows: DataFrame, n_tasks: int, pack: Callable[[pa.Table], Block]):
-        """Pack rows that are already spread over ``n_tasks`` partitions."""
+    return rows.mapInArrow(pack_partition, _SCHEMA)
 
-        def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_wrap(pack(table)) for table in regroup(batches))
 
+class Blocks:
+    """Cached blocks on top of a reliable checkpoint. Use as a context manager to free the cache."""
+
+    def __init__(self, frame: DataFrame, n_tasks: int):
+        """Take over :func:`packed` rows that lie in ``n_tasks`` partitions."""
         self._n_tasks = n_tasks
         self._n_updates = 0
-        self._frame = _cached(checkpoint(rows.mapInArrow(pack_partition, _SCHEMA)))
+        self._frame = _cached(checkpoint(frame))
         self._superseded: list[DataFrame] = []
 
     def __enter__(self) -> "Blocks":
@@ -113,14 +122,11 @@ class Blocks:
         self._superseded.append(self._frame)
         self._release()
 
-    def total(
-        self,
-        summarize: Callable[[Iterator[Block]], Sums],
-        combine: Callable[[Iterable[Sums]], Sums] = add_up,
-    ) -> Sums:
+    def total(self, summarize: Callable[[Iterator[Block]], T], combine: Callable[[Iterable[T]], T] = add_up) -> T:
         """One pass: summarize each partition's blocks as arrays and combine those in a tree."""
 
         def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _freeze_imports()
             yield _wrap(summarize(_unwrap(batches)))
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,6 +168,15 @@ class Blocks:
             self._superseded.pop().unpersist()
 
 
+def _freeze_imports() -> None:
+    """Exempt a worker's loaded modules from the garbage collection that PySpark runs after each task.
+
+    Walking them takes longer than a small task does.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _cached(frame: DataFrame) -> DataFrame:
     return frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 

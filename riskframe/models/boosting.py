@@ -18,7 +18,7 @@ trees in any partitioning, and also when tasks are lost and run again.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.recoding import predicted_class
 from riskframe.models import gradients
 from riskframe.models.binning import Bins
-from riskframe.models.blocks import Blocks, class_sizes, task_count
+from riskframe.models.blocks import Blocks, class_sizes, packed, task_count
 from riskframe.models.gradients import Step, gradient_unit
 from riskframe.models.trees import add_trees, from_columns, inner_nodes, leaves, split, to_columns
 from riskframe.operators.splits import DEFAULT_SEED, FOLD, lot
@@ -142,10 +142,7 @@ def fit_boosted_trees(rows: DataFrame, key: str, settings: BoostingSettings) ->
 
 
 def fit_together(
-    rows: DataFrame,
-    key: str,
-    wanted: Sequence[tuple[BoostingSettings, int | None]],
-    concurrent_jobs: int = 1,
+    rows: DataFrame, key: str, wanted: Sequence[tuple[BoostingSettings, int | None]]
 ) -> list[BoostedTrees]:
     """Fit a model per pair of settings and held-out ``fold_no``, sharing every pass over the rows.
 
@@ -155,20 +152,25 @@ def fit_together(
     sizes = class_sizes(rows, FOLD)
     bins = Bins.fit(rows, max_bins)
     fits = [_Fit(each, bins.n_cuts, fold, _base_margin(each, fold, sizes)) for each, fold in wanted]
-    n_tasks = task_count(rows.sparkSession, sum(sizes.values()), concurrent_jobs)
-    lots = lot(key, seed, "boosting").alias("lot")
-    narrow = rows.select(F.col("features").cast("array<float>"), "label", FOLD, lots)
+    n_tasks = task_count(rows.sparkSession, sum(sizes.values()))
 
-    with Blocks(narrow.repartition(n_tasks), n_tasks, partial(gradients.pack, bins)) as blocks:
+    def training_blocks(held_out: int | None) -> DataFrame:
+        lots = lot(key, seed, "boosting").alias("lot")
+        own = rows.where(~F.col(FOLD).eqNullSafe(held_out))
+        narrow = own.select(F.col("features").cast("array<float>"), "label", lots)
+        return packed(narrow.repartition(n_tasks), partial(gradients.pack, bins, held_out))
+
+    parts = [training_blocks(fold) for fold in {fold for _, fold in wanted}]
+    with Blocks(reduce(DataFrame.union, parts), len(parts) * n_tasks) as blocks:
         n_passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
             if n_passes and n_passes % PASSES_PER_UPDATE == 0:
                 finished = {no: fit.hand_over() for no, fit in active.items()}
                 blocks.update(partial(gradients.with_new_margins, finished))
             steps = {no: fit.next_step() for no, fit in active.items()}
-            totals = blocks.total(partial(gradients.partition_sums, steps))
-            for fit, node_sums, right_sums in zip(active.values(), totals[::2], totals[1::2], strict=True):
-                fit.advance(node_sums, right_sums)
+            totals = blocks.total(partial(gradients.partition_sums, steps), gradients.add_by_model)
+            for no, fit in active.items():
+                fit.advance(*totals[no])
             n_passes += 1
     return [BoostedTrees(bins, fit.base_margin, fit.trees) for fit in fits]
 
@@ -178,6 +180,8 @@ def _base_margin(settings: BoostingSettings, held_out: int | None, sizes: dict[t
     zeros, ones = (
         sum(n for (fold, label), n in sizes.items() if fold != held_out and label == wanted) for wanted in (0, 1)
     )
+    if zeros + ones == 0:
+        raise ValueError(f"no rows are left to train on without fold {held_out}")
     return math.log((settings.positive_weight * ones + 0.5) / (zeros + 0.5))
 
 
@@ -194,9 +198,7 @@ class _Fit:
     n_applied: int = 0
 
     def __post_init__(self) -> None:
-        # Possible splits are numbered feature by feature.
-        self._split_features = np.repeat(np.arange(len(self.n_cuts)), self.n_cuts)
-        self._split_cuts = np.concatenate([np.arange(n) for n in self.n_cuts])
+        self._split_features, self._split_cuts = gradients.possible_splits(self.n_cuts)
         self._unit = gradient_unit(self.settings.positive_weight)
 
     @property

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.features.scaling import Extent, fit_extents
 from riskframe.functions.text import as_number
-from riskframe.models.blocks import Block, Blocks, Sums, add_up, task_count
+from riskframe.models.blocks import Block, Blocks, Sums, add_up, packed, task_count
 from riskframe.models.boosting import MIN_GAIN, BoostingSettings
 from riskframe.models.trees import sigmoid
 from riskframe.operators.reshaping import literal_table
@@ -133,7 +133,7 @@ def _filled_blocks(rows: DataFrame, columns: Sequence[str], n_rows: int) -> tupl
     filled = rows.select("label", *(own.fill(as_number(rows, name)) for name, own in extents.items()))
     n_tasks = task_count(rows.sparkSession, n_rows)
     named = filled.toDF(*(f"x{i}" for i in range(len(extents) + 1)))
-    return Blocks(named.repartition(n_tasks), n_tasks, pack), extents
+    return Blocks(packed(named.repartition(n_tasks), pack), n_tasks), extents
 
 
 def _best_splits(

@@ -2,7 +2,7 @@
 
 A task learns what to do from a *step* per model, a plain bundle of
 
-* ``held_out``: the fold that the model does not train on, or None;
+* ``held_out``: the fold that the model does not train on, or None. Each choice has its own blocks;
 * ``base_margin``, ``positive_weight`` and ``row_share``;
 * ``unapplied_trees``: the finished trees that the blocks' stored margins still lack;
 * ``saplings``: the unfinished trees, oldest first, each as ``(tree_no, tree, open_nodes)``.
@@ -12,22 +12,22 @@ Gradients are rounded to whole units, up or down by the row's lot, which leaves
 its hessian fit in one double, so a single counting loop serves both.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 
 from riskframe.models.binning import Bins
-from riskframe.models.blocks import Block, add_up, uniform_draws
+from riskframe.models.blocks import Block, Sums, add_up, uniform_draws
 from riskframe.models.trees import add_trees, descend, gather, sigmoid
-from riskframe.operators.splits import FOLD
 
 Step = SimpleNamespace
 
 # With these, the hessians of a block fill the low bits of a double and its gradients the rest.
 _UNITS_PER_GRADIENT = 2**13
 _HESSIAN_BITS = 25
+_MIN_BUNDLE_WIDTH = 64
 
 
 def gradient_unit(positive_weight: float) -> float:
@@ -35,132 +35,141 @@ def gradient_unit(positive_weight: float) -> float:
     return max(positive_weight, 1) / _UNITS_PER_GRADIENT
 
 
-def pack(bins: Bins, table: pa.Table) -> Block:
-    """A block of binned rows, in which features that never leave their first bin together are bundled.
+def pack(bins: Bins, held_out: int | None, table: pa.Table) -> Block:
+    """A block of binned rows, with narrow features bundled so that they cost one histogram together.
 
-    The indicators of one category thus cost one histogram instead of one each (Ke et al., NeurIPS
-    2017). Bundles are further rows of ``codes``, and ``counted`` lists the rows to take histograms
-    of. The bin just above split ``i`` is entry ``split_bins[i]`` of histogram ``split_rows[i]``.
+    A bundle numbers the combinations of bins that its features take in this block; the indicators of
+    a category, say, take only as many as it has levels (cf. Ke et al., NeurIPS 2017). Bundles are
+    further rows of ``codes``. ``counted`` maps each row to take histograms of to its features, and
+    ``meanings[feature]`` gives the feature's bin for every code of that row.
     """
     block, n_cuts = bins.pack(table), bins.n_cuts
-    rows, counted, split_rows, split_bins = list(block.codes), [], [], []
-    for group in _exclusive_groups(block.codes, n_cuts):
-        offsets = np.cumsum([0, *n_cuts[group]]).tolist()
-        split_rows += [len(counted)] * offsets[-1]
-        split_bins += range(1, offsets[-1] + 1)
-        counted.append(group[0] if len(group) == 1 else len(rows))
-        if len(group) > 1:
-            rows.append(sum((rows[f] + offsets[i]) * (rows[f] > 0) for i, f in enumerate(group)))
+    width = max(int(n_cuts.max()) + 1, _MIN_BUNDLE_WIDTH)
+    rows, counted, meanings = list(block.codes), {}, np.zeros((len(n_cuts), width), np.uint8)
+    for features, combination in _bundles(block.codes, n_cuts, width):
+        for feature in features:
+            meanings[feature, combination] = block.codes[feature]
+        counted[features[0] if len(features) == 1 else len(rows)] = features
+        if len(features) > 1:
+            rows.append(combination.astype(np.uint8))
     return Block(
         codes=np.stack(rows),
         labels=block.labels,
         lots=block.lots,
-        folds=table[FOLD].to_numpy().astype(np.int16),
+        held_out=held_out,
         margins={},
         counted=counted,
-        split_rows=np.array(split_rows, np.int32),
-        split_bins=np.array(split_bins, np.int32),
+        meanings=meanings,
         n_cuts=n_cuts,
     )
 
 
+def possible_splits(n_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The feature and the cut of every possible split, in the order of :func:`partition_sums`."""
+    features = _narrow_first(n_cuts)
+    counts = n_cuts[features]
+    return np.repeat(features, counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
 def with_new_margins(steps: Mapping[int, Step], block: Block) -> Block:
     """The block with the margins of exactly these models, brought up to date."""
-    margins = [own for _, own in _current_margins(steps, block)]
-    block.margins = dict(zip(steps, margins, strict=True))
+    block.margins = dict(_current_margins(steps, block))
     return block
 
 
-def partition_sums(steps: Mapping[int, Step], blocks: Iterator[Block]) -> list[np.ndarray]:
+def partition_sums(steps: Mapping[int, Step], blocks: Iterator[Block]) -> dict[int, Sums]:
     """Two arrays per model, each with gradient and hessian as its first axis.
 
     One has the sum of every node of the saplings. The other has, for every open node and possible
     split, the sum over the rows that would go right.
     """
 
-    def block_sums(block: Block) -> list[np.ndarray]:
-        models = zip(steps.values(), _current_margins(steps, block), strict=True)
-        return [sums for step, (rows, margins) in models for sums in _model_sums(step, rows, margins)]
+    def block_sums(block: Block) -> dict[int, Sums]:
+        goes_right = _sides(block)
+        return {no: _model_sums(steps[no], block, own, goes_right) for no, own in _current_margins(steps, block)}
+
+    return add_by_model(map(block_sums, blocks))
+
 
-    return add_up(map(block_sums, blocks))
+def add_by_model(parts: Iterable[dict[int, Sums]]) -> dict[int, Sums]:
+    totals = {}
+    for part in parts:
+        totals |= {model_no: add_up([totals.get(model_no), sums]) for model_no, sums in part.items()}
+    return totals
 
 
-def _exclusive_groups(codes: np.ndarray, n_cuts: np.ndarray) -> list[list[int]]:
-    """Runs of features of which no row uses two, with no more bins together than the widest has."""
-    groups, taken = [], None
-    for feature, used in enumerate(codes > 0):
-        fits = groups and n_cuts[[*groups[-1], feature]].sum() <= n_cuts.max()
-        if fits and not (taken & used).any():
-            groups[-1].append(feature)
-            taken = taken | used
+def _narrow_first(n_cuts: np.ndarray) -> np.ndarray:
+    return np.argsort(n_cuts, kind="stable")
+
+
+def _bundles(codes: np.ndarray, n_cuts: np.ndarray, width: int) -> Iterator[tuple[list[int], np.ndarray]]:
+    """Runs of features that take at most ``width`` combinations of bins, and each row's combination."""
+    first, *others = _narrow_first(n_cuts).tolist()
+    features, combination = [first], codes[first]
+    for feature in others:
+        paired = combination * (n_cuts[feature] + 1) + codes[feature]
+        numbers = np.cumsum(np.bincount(paired) > 0) - 1
+        if numbers[-1] < width:
+            features, combination = [*features, feature], gather(numbers, paired)
         else:
-            groups.append([feature])
-            taken = used
-    return groups
+            yield features, combination
+            features, combination = [feature], codes[feature]
+    yield features, combination
 
 
-def _training_rows(block: Block, held_out: int | None) -> Block:
-    rows = Block(**vars(block))
-    if held_out is not None:
-        kept = np.flatnonzero(block.folds != held_out)
-        rows.codes = block.codes.take(kept, axis=1, mode="wrap")
-        rows.labels, rows.lots = block.labels[kept], block.lots[kept]
-    rows.dither = ((rows.lots & 255).astype(np.float32) + 0.5) / 256
-    return rows
+def _sides(block: Block) -> dict[int, np.ndarray]:
+    """Per counted row of the block, a 0/1 matrix of which codes each of its splits sends right."""
+    features, cuts = possible_splits(block.n_cuts)
+    goes_right = (block.meanings[features] > cuts[:, None]).astype(np.float64)
+    ends = np.cumsum([block.n_cuts[own].sum() for own in block.counted.values()])
+    return {row: own.T for row, own in zip(block.counted, np.split(goes_right, ends[:-1]), strict=True)}
 
 
-def _current_margins(steps: Mapping[int, Step], block: Block) -> Iterator[tuple[Block, np.ndarray]]:
-    """Per model, the block's rows that it trains on and their margins under its finished trees."""
-    views = {fold: _training_rows(block, fold) for fold in {step.held_out for step in steps.values()}}
+def _current_margins(steps: Mapping[int, Step], block: Block) -> Iterator[tuple[int, np.ndarray]]:
+    """The models that train on a block, each with the rows' margins under its finished trees."""
     for model_no, step in steps.items():
-        rows = views[step.held_out]
-        stored = block.margins.get(model_no)
-        if stored is None:
-            stored = np.full(len(rows.labels), step.base_margin, np.float32)
-        yield rows, add_trees(stored, step.unapplied_trees, rows.codes)
+        if step.held_out == block.held_out:
+            stored = block.margins.get(model_no, np.full(len(block.labels), step.base_margin, np.float32))
+            yield model_no, add_trees(stored, step.unapplied_trees, block.codes)
 
 
-def _model_sums(step: Step, rows: Block, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    labels = rows.labels.astype(np.float32)
+def _model_sums(step: Step, rows: Block, margins: np.ndarray, goes_right: Mapping[int, np.ndarray]) -> Sums:
+    labels, dither = rows.labels.astype(np.float32), (rows.lots.astype(np.uint8) + np.float32(0.5)) / 256
     weights = (1 + labels * (step.positive_weight - 1)) / gradient_unit(step.positive_weight)
-    node_sums, bin_sums = [], []
+    node_sums, right_sums = [], [np.zeros((0, rows.n_cuts.sum()))]
     for tree_no, tree, open_nodes in step.saplings:
         probability = sigmoid(margins)
-        gradients = np.floor((probability - labels) * weights + rows.dither)
-        hessians = np.floor(probability * (1 - probability) * weights + rows.dither)
+        gradients = np.floor((probability - labels) * weights + dither)
+        hessians = np.floor(probability * (1 - probability) * weights + dither)
         amounts = np.add(gradients * 2**_HESSIAN_BITS, hessians, dtype=np.float64)
         if step.row_share < 1:
             amounts *= uniform_draws(rows.lots, tree_no) < step.row_share
 
         node = descend(tree, rows.codes)
         node_sums.append(np.bincount(node, amounts, len(tree)))
-        bin_sums.append(_bin_sums(rows, amounts, node, open_nodes, len(tree)))
+        if len(open_nodes):
+            # Rows in closed leaves are counted in a spare histogram after the last.
+            places = np.full(len(tree), len(open_nodes))
+            places[open_nodes] = np.arange(len(open_nodes))
+            right_sums.append(_right_sums(rows, amounts, gather(places, node), len(open_nodes), goes_right))
         margins = margins + gather(tree["value"], node)
+    return [_unpack(np.concatenate(node_sums)), _unpack(np.concatenate(right_sums))]
 
-    bins = np.concatenate(bin_sums)
-    running = np.cumsum(bins, axis=1)
-    last_split_of_feature = np.repeat(np.cumsum(rows.n_cuts) - 1, rows.n_cuts)
-    right = running.take(last_split_of_feature, axis=1, mode="wrap") - running + bins
-    return _unpack(np.concatenate(node_sums).astype(np.int64)), _unpack(right)
 
-
-def _bin_sums(
-    rows: Block, amounts: np.ndarray, node: np.ndarray, open_nodes: np.ndarray, n_nodes: int
+def _right_sums(
+    rows: Block, amounts: np.ndarray, places: np.ndarray, n_open: int, goes_right: Mapping[int, np.ndarray]
 ) -> np.ndarray:
-    """Per open node and possible split, the sum over the rows in the bin just above the split."""
-    n_open, width = len(open_nodes), int(rows.n_cuts.max()) + 1
-    histograms = np.empty((len(rows.counted), n_open * width), np.int64)
-    if n_open:
-        # Rows in closed leaves are counted in a spare histogram after the last.
-        starts = np.full(n_nodes, n_open * width)
-        starts[open_nodes] = np.arange(n_open) * width
-        row_starts = gather(starts, node)
-        for histogram, row in zip(histograms, rows.counted, strict=True):
-            histogram[:] = np.bincount(row_starts + rows.codes[row], amounts, (n_open + 1) * width)[:-width]
-    return histograms.reshape(len(histograms), n_open, width)[rows.split_rows, :, rows.split_bins].T
+    width = rows.meanings.shape[1]
+    starts, size = places * width, n_open * width
+    return np.hstack(
+        [
+            np.bincount(starts + rows.codes[row], amounts, size)[:size].reshape(n_open, width) @ sides
+            for row, sides in goes_right.items()
+        ]
+    )
 
 
 def _unpack(amounts: np.ndarray) -> np.ndarray:
-    sums = np.empty((2, *amounts.shape), np.int32)
-    sums[0], sums[1] = amounts >> _HESSIAN_BITS, amounts & (2**_HESSIAN_BITS - 1)
+    whole, sums = amounts.astype(np.int64), np.empty((2, *amounts.shape), np.int32)
+    sums[0], sums[1] = whole >> _HESSIAN_BITS, whole & (2**_HESSIAN_BITS - 1)
     return sums

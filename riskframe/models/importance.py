@@ -38,7 +38,8 @@ def field_importance(
 
     # In random order, taking over a neighbour's value is taking over a random row's.
     spark, lots = held_out.sparkSession, lot(key, seed, "importance")
-    dealt = held_out.repartition(task_count(spark, held_out.count()), lots).sortWithinPartitions(lots)
+    n_tasks = task_count(spark, held_out.count(), work_per_row=len(fields))
+    dealt = held_out.repartition(n_tasks, lots).sortWithinPartitions(lots)
     margins = F.posexplode(scrambled_margins(F.col("features").cast("array<float>")))
     scores = dealt.select("label", margins.alias("variant", "score"))
     auc = dict(evaluate(scores, ["variant"]).select("variant", "roc_auc").collect())

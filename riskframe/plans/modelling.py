@@ -10,7 +10,7 @@ from riskframe.features.model_table import ModelTable
 from riskframe.features.preprocessing import Preprocessor
 from riskframe.jobs.comparison import repayment_classifier, run_comparison, run_search
 from riskframe.jobs.scoring import run_scoring, score
-from riskframe.jobs.training import TrainingOptions, feature_vectors, fit_default_classifier, run_training, train
+from riskframe.jobs.training import TrainingOptions, feature_vectors, fit_default_classifier, run_training
 from riskframe.lending import LOAN_ID, NUMBER_FIELDS, REVISION, STATUS, default_label, is_finished
 from riskframe.models import exact_trees, tuning
 from riskframe.models.boosting import BoostingSettings, fit_boosted_trees
@@ -34,8 +34,8 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a default classifier from the raw CSV exports; return its metrics per split."""
     folder = scratch_path(spark, "training")
     csv_files.write_files(read_table(spark, data_dir, "loan_csv"), f"{folder}/exports")
-    loans, _ = csv_files.load_files(spark, f"{folder}/exports", f"{folder}/loaded")
-    result = train(loans, TrainingOptions(model_path=f"{folder}/model"))
+    options = TrainingOptions(csv_layout=csv_files.LOAN_LAYOUT, model_path=f"{folder}/model")
+    result = run_training(spark, f"{folder}/exports", options)
     return result.metrics.select(SPLIT, "n_rows", "n_positive", "n_correct", "accuracy", "roc_auc")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.lending import LOAN_ID, LOAN_TYPES
 from riskframe.sources import csv_files
 from riskframe.sources.csv_files import CsvLayout
-from riskframe.storage import matching_paths, scratch_path
+from riskframe.storage import first_data_file, scratch_path
 
 SMALL_SCAN_BYTES_PER_CORE = 16 * 2**20
 # The most input that one micro-batch takes; a backlog is worked off in several.
@@ -46,44 +46,38 @@ def stream_parquet(
     return spark.readStream.schema(schema).options(**batch_limit).parquet(pattern)
 
 
-def is_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether the data at a path is parquet, going by its file names. Fails if there is none."""
-    if not matching_paths(spark, path):
-        raise FileNotFoundError(f"the data path {path} does not exist")
-    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    if not files:
-        raise FileNotFoundError(f"the data path {path} holds no files")
-    return min(files).endswith(".parquet")
-
-
-def read_data(spark: SparkSession, path: str, types: Mapping[str, str] = LOAN_TYPES) -> DataFrame:
-    """Read a parquet table, or CSV files with a header.
+def read_data(
+    spark: SparkSession, path: str, types: Mapping[str, str] = LOAN_TYPES, layout: CsvLayout | None = None
+) -> DataFrame:
+    """Read a parquet table or CSV files, going by the file names. Fails if the path holds no data.
 
-    CSV columns take their type from ``types``; the others get it inferred from all records.
-    Malformed records are set aside. Parsing costs far more than a scan of parquet, so the typed rows
-    are stored in the shared folder and every later step reads them from there.
+    Without a ``layout``, the first file's header names the CSV columns. They take their type from
+    ``types``, or else have it inferred from all records. Parsing costs far more than a scan of parquet,
+    so the typed rows are stored in the shared folder, next to the malformed records, and read from there.
     """
-    if is_parquet(spark, path):
+    first_file = first_data_file(spark, path)
+    if first_file.endswith(".parquet"):
         return spark.read.parquet(path)
 
-    layout = _layout_from_header(spark, path)
-    if any(name not in types for name in layout.types):
-        inferred = csv_files.infer_types(csv_files.read_files(spark.read, path, layout), layout)
-        types = {**dict(inferred.select("column_name", "data_type").collect()), **types}
-    typed = replace(layout, types={name: types[name] for name in layout.types})
-    rows, _ = csv_files.load_files(spark, path, scratch_path(spark, "csv-rows"), typed)
+    if layout is None:
+        layout = _layout_from_header(spark, first_file)
+        if any(name not in types for name in layout.types):
+            inferred = csv_files.infer_types(csv_files.read_files(spark.read, path, layout), layout)
+            types = {**dict(inferred.select("column_name", "data_type").collect()), **types}
+        layout = replace(layout, types={name: types[name] for name in layout.types})
+    rows, _ = csv_files.load_files(spark, path, scratch_path(spark, "csv-rows"), layout)
     return rows
 
 
 def _layout_from_header(spark: SparkSession, path: str) -> CsvLayout:
-    first = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).first()
-    if first is None:
-        raise ValueError(f"the CSV files at {path} have no header")
-    names = next(csv.reader([first.value.removeprefix(csv_files.BYTE_ORDER_MARK)]))
+    header = spark.read.text(path, lineSep="\n").first().value.removeprefix(csv_files.BYTE_ORDER_MARK)
+    names = next(csv.reader([header]))
+    if not names:
+        raise ValueError(f"the CSV file {path} has no header")
     if len(set(names)) < len(names):
-        raise ValueError(f"the CSV header at {path} repeats a column name")
+        raise ValueError(f"the CSV header of {path} repeats a column name")
     return CsvLayout(
         dict.fromkeys(names, "string"),
         key=LOAN_ID if LOAN_ID in names else None,
-        line_end="\r\n" if first.value.endswith("\r") else "\n",
+        line_end="\r\n" if header.endswith("\r") else "\n",
     )

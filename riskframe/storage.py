@@ -8,7 +8,7 @@ import json
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,10 +59,24 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that a path or glob pattern names."""
+def first_data_file(spark: SparkSession, pattern: str) -> str:
+    """The first file with content at or below a path or glob pattern, without listing all the others."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+    def walk(entries: Iterable) -> Iterator[str]:
+        for entry in entries:
+            path = entry.getPath()
+            if entry.isDirectory():
+                yield from walk(file_system.globStatus(path.suffix("/[^._]*")))
+            elif entry.getLen():
+                yield path.toString()
+
+    matches = file_system.globStatus(location)
+    if not matches:
+        raise FileNotFoundError(f"the data path {pattern} does not exist")
+    for path in walk(matches):
+        return path
+    raise FileNotFoundError(f"the data path {pattern} holds no files")
 
 
 def exists(spark: SparkSession, path: str) -> bool:

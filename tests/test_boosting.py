@@ -76,7 +76,8 @@ def test_trees_survive_lost_caches_and_any_partitioning(spark, rows, monkeypatch
         return total(self, *arguments)
 
     monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
-    for name, value in {"MAX_ROWS_PER_TASK": 600, "ROWS_PER_BLOCK": 250, "FAN_IN": 3, "UPDATES_PER_CHECKPOINT": 1}.items():
+    small_limits = {"MAX_ROWS_PER_TASK": 600, "ROWS_PER_BLOCK": 250, "FAN_IN": 3, "UPDATES_PER_CHECKPOINT": 1}
+    for name, value in small_limits.items():
         monkeypatch.setattr(blocks, name, value)
     assert same_trees(fit_boosted_trees(rows.repartition(3), "id", settings), undisturbed)
 

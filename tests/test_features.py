@@ -33,18 +33,20 @@ def test_indexes_are_the_same_inline_broadcast_and_shuffled(table, configure, n_
 
 
 def test_one_hot_drops_the_first_level(table):
-    encoder = OneHotEncoder.fit(table("c string, flat string", [(c, "x") for c in ("b", "a", "c", None)]), ["c", "flat"])
+    seen = table("c string, flat string", [(c, "x") for c in ("b", "a", "c", None)])
+    encoder = OneHotEncoder.fit(seen, seen.columns)
     new = table("c string, flat string", [(c, "x") for c in ("a", "b", "c", None, "new")])
     assert encoder.names == ["c_b", "c_c"]
-    assert [flags for (flags,) in new.select(encoder.indicators()).collect()] == [[0, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
+    encoded = [flags for (flags,) in new.select(encoder.indicators()).collect()]
+    assert encoded == [[0, 0], [1, 0], [0, 1], [0, 0], [0, 0]]
     with pytest.raises(ValueError, match="most of them in c"):
         OneHotEncoder.fit(new, ["c"], max_levels=2)
 
 
 def test_saved_preprocessing_applies_without_refitting(spark, table, tmp_path):
     schema = "n int, flat double, none double, t string, flag boolean, y string"
-    seen = table(schema, [(1, 7.0, None, "a", True, "q"), (2, 7.0, NAN, "a", None, "p"), (None, 7.0, None, "b", True, "q")])
-    prepared, preprocessor = preprocess(seen, target="y")
+    seen = [(1, 7.0, None, "a", True, "q"), (2, 7.0, NAN, "a", None, "p"), (None, 7.0, None, "b", True, "q")]
+    prepared, preprocessor = preprocess(table(schema, seen), target="y")
     assert preprocessor.feature_names == ["n", "flat", "t"]
     assert rows_of(prepared.select("features_raw", "label")) == [([1, 7, 0], 0), ([1.5, 7, 1], 0), ([2, 7, 0], 1)]
 

@@ -37,7 +37,8 @@ def test_training_on_csv_and_scoring_csv_or_parquet(spark, small_dir, incoming,
 
     expected = result.classifier.transform(remove_outliers(incoming)).select("loan_id", "probability").collect()
     for path in (f"{small_dir}/incoming_loans.parquet", as_csv(small_dir, "incoming_loans", tmp_path)):
-        assert_same_rows(run_scoring(spark, options.model_path, path).select("loan_id", "probability").collect(), expected)
+        scored = run_scoring(spark, options.model_path, path)
+        assert_same_rows(scored.select("loan_id", "probability").collect(), expected)
 
 
 def test_training_on_a_table_with_another_target_and_no_key(spark):

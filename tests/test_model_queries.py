@@ -37,7 +37,8 @@ def test_training_from_csv_exports(run):
 
 def test_training_on_the_wider_export(run):
     metrics, profile = run("training_job_any_table").set_index("split_name"), run("schema_profile")
-    assert set(metrics.n_features) == {len(profile.query("column_role in ('numeric', 'categorical') and n_present > 0"))}
+    usable = profile.query("column_role in ('numeric', 'categorical') and n_present > 0")
+    assert set(metrics.n_features) == {len(usable)}
     assert 0.62 < metrics.roc_auc["test"] < 0.9
 
 
