@@ -1,3 +1,10 @@
 """Credit-risk analytics on Spark: profile loans, build features, train, evaluate and score."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The code that a task needs travels with it, so executors work without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -19,7 +19,7 @@ from riskframe.plans.catalog import named_queries
 from riskframe.reporting import log
 from riskframe.session import build_session
 from riskframe.sources import csv_files
-from riskframe.sources.tables import DEFAULT_BATCH_LIMIT, read_data, stream_parquet
+from riskframe.sources.tables import DEFAULT_BATCH_LIMIT, csv_layout, read_data, stream_parquet
 from riskframe.streaming.ingest import LoanIntake
 from riskframe.streaming.scoring import start_scoring
 
@@ -66,12 +66,12 @@ def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load CSV exports of loans into a new typed table. The result is the malformed records."""
-    _, malformed = csv_files.load_files(spark, args.data, args.table)
+    _, malformed = csv_files.load_files(spark, args.data, args.table, csv_layout(spark, args.data))
     return malformed
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Take in the CSV exports that have arrived since the last run, and account for every record."""
+    """Take in the CSV exports, in the standard loan layout, that have arrived since the last run."""
     intake, reader = LoanIntake(spark, args.table), spark.readStream.options(**DEFAULT_BATCH_LIMIT)
     intake.start(csv_files.read_files(reader, args.data, csv_files.LOAN_LAYOUT), args.interval).awaitTermination()
     return intake.ledger()
@@ -152,10 +152,11 @@ def _add_training_options(command: argparse.ArgumentParser) -> None:
 
 
 def _bound(text: str) -> tuple[str, float]:
-    column, _, limit = text.rpartition("=")
-    if not column:
-        raise argparse.ArgumentTypeError("write a bound as COLUMN=MAX")
-    return column, float(limit)
+    try:
+        column, limit = text.rsplit("=", 1)
+        return column, float(limit)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{text} is not a column and its largest value, such as dti=50") from None
 
 
 def _bounds(args: argparse.Namespace) -> dict[str, float]:

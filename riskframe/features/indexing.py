@@ -125,4 +125,6 @@ class StringIndex:
 
     def _lookup(self, name: str) -> Lookup:
         own = self.table.where(F.col("column_name") == name).drop("column_name")
-        return Lookup(own.toDF(name, f"{name}_indexed"), [name], self.vocabularies[name].n_bytes)
+        vocabulary = self.vocabularies[name]
+        usual = [(value,) for value in vocabulary.leaders]
+        return Lookup(own.toDF(name, f"{name}_indexed"), [name], vocabulary.n_bytes, usual)

@@ -12,7 +12,7 @@ from riskframe.features.one_hot import OneHotEncoder
 from riskframe.functions.columns import nan_to_null
 from riskframe.functions.recoding import flag_at_least_one, flag_nonzero, map_values, merge_categories
 from riskframe.functions.text import lowercase, parse_month, suffix
-from riskframe.lending import LOAN_COLUMNS, LOAN_ID, TERM_MONTHS, repaid_label
+from riskframe.lending import LOAN_COLUMNS, LOAN_FIELDS, LOAN_ID, TERM_MONTHS, repaid_label
 from riskframe.operators.profiling import count_missing
 from riskframe.reporting import log
 from riskframe.sources.tables import spread
@@ -100,7 +100,14 @@ class ModelTable:
 
     @classmethod
     def build(cls, loans: DataFrame) -> "ModelTable":
-        """Recode, fill and filter raw loans, and report their gaps and size on the way."""
+        """Recode, fill and filter raw loans, and report their gaps and size on the way.
+
+        Loans without a ``loan_id`` are numbered as they are stored.
+        """
+        if absent := [name for name in LOAN_FIELDS if name not in loans.columns]:
+            raise ValueError(f"the table lacks the loan fields {absent}")
+        if LOAN_ID not in loans.columns:
+            loans = loans.withColumn(LOAN_ID, F.monotonically_increasing_id())
         raw = loans.select(*LOAN_COLUMNS)
         recoded = recode(raw)
         mortgages = GroupMeans.fit(recoded, ["mort_acc"], by="total_acc")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.concurrency import run_concurrently
 from riskframe.features.indexing import StringIndex
-from riskframe.features.scaling import Extent, fit_extents
+from riskframe.features.scaling import Extent, fit_extents, scale_vector
 from riskframe.functions.columns import col, is_text
 from riskframe.functions.text import as_number
 from riskframe.operators.profiling import ColumnRoles
@@ -52,16 +52,14 @@ class Preprocessor:
             raise ValueError(f"the table lacks the feature columns {absent}")
         retyped = {n: col(n).cast("string") for n in self.texts.vocabularies if not is_text(df, n)}
 
-        entries = [(extent.fill(as_number(df, name)), extent) for name, extent in self.numbers.items()]
-        entries += [
-            (self.texts.indexed(name).cast("double"), Extent(0.0, float(vocabulary.highest_seen)))
-            for name, vocabulary in self.texts.vocabularies.items()
-        ]
-        return self.texts.transform(df.withColumns(retyped)).select(
-            *map(col, df.columns),
-            F.array(*(raw for raw, _ in entries)).alias("features_raw"),
-            F.array(*(extent.scale(raw, CONSTANT_FEATURE) for raw, extent in entries)).alias("features"),
-            self.texts.count_unseen().alias("n_unseen"),
+        filled = (extent.fill(as_number(df, name)) for name, extent in self.numbers.items())
+        raw = F.array(*filled, *map(self.texts.indexed, self.texts.vocabularies)).cast("array<double>")
+        index_extents = (Extent(0.0, float(own.highest_seen)) for own in self.texts.vocabularies.values())
+        scaled = scale_vector(F.col("features_raw"), [*self.numbers.values(), *index_extents], CONSTANT_FEATURE)
+        return (
+            self.texts.transform(df.withColumns(retyped))
+            .select(*map(col, df.columns), raw.alias("features_raw"), self.texts.count_unseen().alias("n_unseen"))
+            .withColumn("features", scaled)
         )
 
     def save(self, spark: SparkSession, path: str) -> None:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.functions.columns import constant_array
 from riskframe.functions.text import as_number
 
 
@@ -21,16 +22,14 @@ class Extent:
         """The value, or the unrounded mean in place of null."""
         return F.coalesce(value, F.lit(self.mean))
 
-    def scale(self, value: Column, if_constant: float | None = None) -> Column:
+    def scale(self, value: Column) -> Column:
         """Map the training range onto 0 to 1; values outside it are not clipped.
 
-        A column that was constant becomes ``if_constant`` or, by default, is only shifted.
+        A column that was constant is only shifted.
         """
         if self.low is None:
             return F.lit(None).cast("double")
-        if self.low == self.high:
-            return value - self.low if if_constant is None else F.lit(if_constant)
-        return (value - self.low) / (self.high - self.low)
+        return (value - self.low) / (self.high - self.low or 1.0)
 
 
 def fit_extents(df: DataFrame, columns: Sequence[str]) -> dict[str, Extent]:
@@ -45,3 +44,13 @@ def fit_extents(df: DataFrame, columns: Sequence[str]) -> dict[str, Extent]:
         name: Extent(low, high, None if mean is None else min(max(mean, low), high))
         for name, (low, high, mean) in zip(columns, summary, strict=True)
     }
+
+
+def scale_vector(vector: Column, extents: Sequence[Extent], if_constant: float) -> Column:
+    """Scale an array entry by entry; an entry that was constant in training becomes ``if_constant``.
+
+    It is one loop however wide the array is. An expression per entry would make a method too large for
+    the JVM to compile.
+    """
+    ranges = constant_array(([own.low, own.high - own.low] for own in extents), "array<double>")
+    return F.zip_with(vector, ranges, lambda x, own: F.when(own[1] == 0, if_constant).otherwise((x - own[0]) / own[1]))

@@ -1,7 +1,7 @@
 """Addressing columns by name and type, and the rule that NaN means missing."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ def col(name: str) -> Column:
     return F.expr(quote(name))
 
 
-def constant_array(values: Sequence, element_type: str) -> Column:
+def constant_array(values: Iterable, element_type: str) -> Column:
     """An array literal. However long it is, it takes one call to the JVM, which folds it to a constant."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 

@@ -3,10 +3,3 @@
 All of them learn from a table with a ``features`` array and a 0/1 ``label``. Rows stay on the
 executors; only sums of a size fixed by the model come back to the session.
 """
-
-from pyspark import cloudpickle
-
-import riskframe
-
-# The code that a task needs travels with it, so executors work without this package installed.
-cloudpickle.register_pickle_by_value(riskframe)

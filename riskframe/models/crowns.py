@@ -15,7 +15,7 @@ import pyarrow as pa
 
 from riskframe.models.blocks import Block, add_up, uniform_draws
 from riskframe.models.gini import MAX_DRAWS, Candidates
-from riskframe.models.trees import MAX_DEPTH, descend, descend_from, gather, leaves, pruned
+from riskframe.models.trees import MAX_DEPTH, descend, descend_from, descend_trees, gather, leaves, pruned
 from riskframe.operators.splits import DEFAULT_SEED
 
 PARCELS = "trunk_no int, crown_no int, n_rows long, codes binary, labels binary, lots binary"
@@ -159,8 +159,21 @@ def grow_crown(
     return crown
 
 
-def trunk_votes(trunk: Trunk, leaf: np.ndarray, views: Sequence[ForestSettings]) -> np.ndarray:
+def whole_trees(trunk: Trunk, grown: Mapping[int, np.ndarray], n_trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """A trunk's trees with their crowns attached, as one array of nodes, and the places of their roots."""
+    parts = [*[trunk.tree] * n_trees, *grown.values()]
+    firsts = np.cumsum([0, *map(len, parts)])
+    nodes = np.concatenate(parts)
+    nodes["left"] += np.repeat(firsts[:-1], np.diff(firsts))
+    for crown_no, first in zip(grown, firsts[n_trees:-1], strict=True):
+        stems = (firsts[:n_trees, None] + np.flatnonzero(trunk.crown_of == crown_no)).ravel()
+        nodes[stems] = nodes[first : first + len(stems)]
+    return nodes, firsts[:n_trees]
+
+
+def trunk_votes(trunk: Trunk, codes: np.ndarray, views: Sequence[ForestSettings]) -> np.ndarray:
     """Per view and row, the summed votes of the trunk's trees if they end in the row's leaf, else 0."""
+    leaf = descend(trunk.tree, codes)
     values = (
         pruned(trunk.tree, view.stops(trunk.tree)) * trunk.is_final(view) * len(view.trees_on(trunk.number))
         for view in views
@@ -174,10 +187,7 @@ def crown_votes(
     """The votes that :func:`trunk_votes` leaves out, for rows that belong to a crown."""
     roots, root_of_row = trunk.enter(crown_no, codes)
     n_trees = [len(view.trees_on(trunk.number)) for view in views]
-    starts = np.arange(max(n_trees))[:, None] * len(roots) + root_of_row
-    rows = np.tile(np.arange(len(root_of_row)), len(starts))
-    n_levels = int(crown["depth"].max() - crown["depth"].min())
-    leaf = descend_from(crown, codes, rows, starts.ravel(), n_levels).reshape(starts.shape)
+    leaf = descend_trees(crown, codes, np.arange(max(n_trees))[:, None] * len(roots) + root_of_row)
     return np.stack(
         [
             gather(pruned(crown, view.stops(crown)), leaf[:n]).sum(axis=0)

@@ -220,7 +220,8 @@ def _measure_cells(
 
     for feature, first, n_ranges in zip(*np.unique(features, return_index=True, return_counts=True), strict=True):
         own, own_cells = slice(first, first + n_ranges), slice(first * n_cells, (first + n_ranges) * n_cells)
-        values = block.values[feature]
+        # An unpickled array has its own copy of the dtype, which sends ``minimum.at`` down a slow path.
+        values = block.values[feature].view(np.float64)
         # Complex numbers sort by their real part first: here by node, then by value.
         found = np.searchsorted(nodes[own] + 1j * lows[own], node + 1j * values, side="right") - 1
         rows = np.flatnonzero((found >= 0) & (nodes[own][found] == node) & (values <= highs[own][found]))

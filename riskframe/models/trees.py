@@ -69,6 +69,11 @@ def descend_from(
     return node
 
 
+def descend_trees(nodes: np.ndarray, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """The leaves that rows reach in trees that share an array. ``roots`` has a line per tree and a column per row."""
+    return descend_from(nodes, codes, np.arange(codes.shape[1]), roots, int(np.ptp(nodes["depth"])))
+
+
 def add_trees(margins: np.ndarray, trees: Iterable[np.ndarray], codes: np.ndarray) -> np.ndarray:
     """The margins plus the values of the leaves that the rows reach."""
     for tree in trees:

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import col, is_text
+from riskframe.operators.reshaping import literal_table
 from riskframe.storage import checkpoint
 
 BROADCAST_SETTING = "spark.riskframe.lookup.maxBroadcastBytes"
@@ -25,25 +26,28 @@ def row_bytes(table: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key. ``n_bytes`` is its size, if that was measured."""
+    """A table with at most one row per key.
+
+    ``n_bytes`` is its size, if that was measured. ``usual_keys`` are those expected to be asked for most.
+    """
 
     table: DataFrame
     on: Sequence[str]
     n_bytes: int | None = None
+    usual_keys: Sequence[tuple] = ()
 
     @classmethod
     def measured(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
         """Compute and weigh a table that is usually, but not certainly, small."""
-        weight = Observation()
-        computed = checkpoint(table.observe(weight, F.sum(row_bytes(table)).alias("n_bytes")))
-        return cls(computed, on, weight.get["n_bytes"] or 0)
+        computed = checkpoint(table)
+        return cls(computed, on, computed.agg(F.sum(row_bytes(computed))).first()[0] or 0)
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the columns of the lookups to the rows; they are null where the key is not found.
 
     A lookup measured to be small is broadcast. Any other is joined by shuffle with its hot keys,
-    null included, salted. Streams are not salted, as their trigger already bounds every batch.
+    null included, salted. A stream cannot be searched for hot keys, so there the usual ones are salted.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     small, large = [], []
@@ -66,11 +70,17 @@ def _key_hash(rows: DataFrame, lookup: Lookup) -> Column:
 def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
     """Per lookup, at most ``1 / HOT_KEY_SHARE`` key hashes that include every hot key. One scan."""
     if rows.isStreaming or not lookups:
-        return [[] for _ in lookups]
+        return [_usual_key_hashes(rows, lookup) for lookup in lookups]
     hashes = rows.select(*(_key_hash(rows, each).alias(f"key{i}") for i, each in enumerate(lookups)))
     return list(hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first())
 
 
+def _usual_key_hashes(rows: DataFrame, lookup: Lookup) -> list[int]:
+    keys = [*lookup.usual_keys, [None] * len(lookup.on)]
+    table = literal_table(rows.sparkSession, keys, lookup.table.select(*map(col, lookup.on)).schema.toDDL())
+    return [key_hash for (key_hash,) in table.select(_key_hash(rows, lookup)).collect()]
+
+
 def _salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int]) -> DataFrame:
     """Copy the lookup's hot rows to every shuffle partition and spread their partners over them."""
     if not hot:

@@ -10,12 +10,6 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Training runs many short Python tasks, and each waits on acknowledgements if it talks over TCP.
-    "spark.python.unix.domain.socket.enabled": "true",
-    # Stream state holds a key per loan version, which outgrows the default on-heap store.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

@@ -159,8 +159,8 @@ def _file_name() -> Column:
     def unescape(text: Column) -> Column:
         return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    # The name was escaped once to become a folder and once more to become a URI.
-    return F.coalesce(F.when(folder != "", unescape(unescape(folder))), "_metadata.file_name")
+    # A name is escaped as a part of a URI, and once more if it has become a folder.
+    return F.coalesce(F.when(folder != "", unescape(unescape(folder))), unescape(F.col("_metadata.file_name")))
 
 
 def _classify(records: DataFrame, layout: CsvLayout) -> DataFrame:

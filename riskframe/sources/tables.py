@@ -51,24 +51,25 @@ def read_data(
 ) -> DataFrame:
     """Read a parquet table or CSV files, going by the file names. Fails if the path holds no data.
 
-    Without a ``layout``, the first file's header names the CSV columns. They take their type from
-    ``types``, or else have it inferred from all records. Parsing costs far more than a scan of parquet,
-    so the typed rows are stored in the shared folder, next to the malformed records, and read from there.
+    CSV files are read by the given ``layout`` or else by :func:`csv_layout`. Parsing costs far more than
+    a scan of parquet, so the typed rows are stored in the shared folder, next to the malformed records.
     """
-    first_file = first_data_file(spark, path)
-    if first_file.endswith(".parquet"):
+    if first_data_file(spark, path).endswith(".parquet"):
         return spark.read.parquet(path)
-
-    if layout is None:
-        layout = _layout_from_header(spark, first_file)
-        if any(name not in types for name in layout.types):
-            inferred = csv_files.infer_types(csv_files.read_files(spark.read, path, layout), layout)
-            types = {**dict(inferred.select("column_name", "data_type").collect()), **types}
-        layout = replace(layout, types={name: types[name] for name in layout.types})
+    layout = layout or csv_layout(spark, path, types)
     rows, _ = csv_files.load_files(spark, path, scratch_path(spark, "csv-rows"), layout)
     return rows
 
 
+def csv_layout(spark: SparkSession, path: str, types: Mapping[str, str] = LOAN_TYPES) -> CsvLayout:
+    """The columns that the first file's header names, typed as in ``types`` or else by all their records."""
+    layout = _layout_from_header(spark, first_data_file(spark, path))
+    if any(name not in types for name in layout.types):
+        inferred = csv_files.infer_types(csv_files.read_files(spark.read, path, layout), layout)
+        types = {**dict(inferred.select("column_name", "data_type").collect()), **types}
+    return replace(layout, types={name: types[name] for name in layout.types})
+
+
 def _layout_from_header(spark: SparkSession, path: str) -> CsvLayout:
     header = spark.read.text(path, lineSep="\n").first().value.removeprefix(csv_files.BYTE_ORDER_MARK)
     names = next(csv.reader([header]))

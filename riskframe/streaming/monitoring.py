@@ -13,6 +13,7 @@ from riskframe.operators.cleaning import is_complete, within_bounds
 from riskframe.operators.frequencies import count_by
 from riskframe.operators.metrics import confusion_counts
 from riskframe.operators.splits import SPLIT
+from riskframe.streaming.versions import once_per_version
 
 WATCHED_CATEGORIES = ("term", "sub_grade", "home_ownership", "purpose")
 
@@ -31,8 +32,7 @@ def daily_quality(feed: DataFrame, history: DataFrame) -> DataFrame:
         F.col("sent_at").cast("date").alias("sent_on"),
         *(fault.alias(name) for name, fault in faults.items()),
     )
-    versions = flagged.dropDuplicates([LOAN_ID, REVISION])
-    counts = count_by(versions, ["sent_on"], {name: F.col(name) for name in faults})
+    counts = count_by(once_per_version(flagged), ["sent_on"], {name: F.col(name) for name in faults})
     return counts.withColumnRenamed("n_rows", "n_versions")
 
 

@@ -7,6 +7,7 @@ from riskframe.jobs.scoring import score
 from riskframe.lending import LOAN_ID, REVISION
 from riskframe.models.classifier import Classifier
 from riskframe.streaming.sinks import append_rows, appended_rows
+from riskframe.streaming.versions import once_per_version
 
 _SCHEMA = "loan_id bigint, revision int, label int, probability double, prediction int"
 
@@ -14,14 +15,10 @@ _SCHEMA = "loan_id bigint, revision int, label int, probability double, predicti
 def start_scoring(
     feed: DataFrame, model_path: str, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start or resume appending the score of every new loan version to a table.
-
-    A repeat may arrive arbitrarily late, so there is no watermark. The state holds only the key of
-    each version, and rows are narrowed to their scores before they are shuffled to it.
-    """
+    """Start or resume appending the score of every new loan version to a table."""
     scored = score(Classifier.load(feed.sparkSession, model_path), feed)
     scores = scored.select(LOAN_ID, REVISION, "label", "probability", "prediction")
-    return append_rows(scores.dropDuplicates([LOAN_ID, REVISION]), folder, interval)
+    return append_rows(once_per_version(scores), folder, interval)
 
 
 def streamed_scores(spark: SparkSession, folder: str) -> DataFrame:

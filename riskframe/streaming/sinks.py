@@ -5,7 +5,8 @@ the same folder resumes it. Without an ``interval`` a stream works off what has
 with one, such as ``"1 minute"``, it keeps looking for more.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from riskframe.storage import VersionedFolder
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def append_rows(
     stream: DataFrame, folder: str, interval: str | None = None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
     """Append a stream to a table. The sink's commit log makes each batch count exactly once."""
-    writer = _writer(stream, folder, interval).partitionBy(*partition_by)
-    return writer.start(f"{folder}/rows", format="parquet")
+    with _writer(stream, folder, interval) as writer:
+        return writer.partitionBy(*partition_by).start(f"{folder}/rows", format="parquet")
 
 
 def appended_rows(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
@@ -37,7 +41,8 @@ def publish_totals(totals: DataFrame, folder: str, interval: str | None = None)
         with VersionedFolder(batch.sparkSession, f"{folder}/totals").new_version() as version:
             batch.write.parquet(version)
 
-    return _writer(totals, folder, interval).outputMode("complete").foreachBatch(publish).start()
+    with _writer(totals, folder, interval) as writer:
+        return writer.outputMode("complete").foreachBatch(publish).start()
 
 
 def published_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,6 +50,19 @@ def published_totals(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(VersionedFolder(spark, f"{folder}/totals").latest())
 
 
-def _writer(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
+@contextmanager
+def _writer(stream: DataFrame, folder: str, interval: str | None) -> Iterator[DataStreamWriter]:
+    """A writer to start within the block.
+
+    State with a key per loan version outgrows Spark's default on-heap store. Unless the session has
+    chosen a store, the stream gets RocksDB; it takes a copy of the settings as it starts.
+    """
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
+    settings = stream.sparkSession.conf
+    chosen = settings.get(_STATE_STORE_SETTING, None)
+    settings.set(_STATE_STORE_SETTING, chosen or _ROCKS_DB)
+    try:
+        yield stream.writeStream.option("checkpointLocation", f"{folder}/progress").trigger(**trigger)
+    finally:
+        if chosen is None:
+            settings.unset(_STATE_STORE_SETTING)

@@ -31,3 +31,11 @@ def test_a_missing_path_ends_with_a_message(tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["train", "--data", f"{tmp_path}/absent.csv"])
     assert stop.value.code == 1 and "does not exist" in capsys.readouterr().err
+
+
+def test_loading_follows_the_header_and_names_the_file_of_a_malformed_record(tmp_path, capsys):
+    export = tmp_path / "a b+1%.csv"
+    export.write_text("grade,dti\nA,1\nB\n")
+    main(["load", "--data", str(export), "--table", f"{tmp_path}/table"])
+    assert pd.read_parquet(f"{tmp_path}/table/record_kind=data")[["grade", "dti"]].values.tolist() == [["A", 1]]
+    assert "a b+1%.csv" in capsys.readouterr().out

@@ -94,3 +94,10 @@ def test_the_saved_encoder_gives_raw_loans_their_training_vectors(spark, loans,
     assert len(vectors) == loans.count() and np.isfinite(np.array(list(vectors.values()), float)).all()
     assert all(vectors[row.loan_id] == row.features for row in inputs.rows.collect())
     assert inputs.encoder.feature_sources[: len(NUMBER_FEATURES)] == list(NUMBER_FEATURES)
+
+
+def test_loans_without_ids_are_numbered(loans):
+    numbered = ModelTable.build(loans.drop("loan_id")).rows
+    assert numbered.select("loan_id").distinct().count() == ModelTable.build(loans).rows.count()
+    with pytest.raises(ValueError, match="lacks the loan fields"):
+        ModelTable.build(loans.drop("dti"))

@@ -12,6 +12,7 @@ from riskframe.jobs.training import fit_default_classifier
 from riskframe.lending import NUMBER_FIELDS
 from riskframe.models.boosting import BoostingSettings
 from riskframe.operators.cleaning import remove_outliers
+from riskframe.operators.joins import BROADCAST_SETTING
 from riskframe.plans import cleaning, feeds
 from riskframe.sources.csv_files import LOAN_LAYOUT, read_files
 from riskframe.sources.tables import read_table, stream_parquet
@@ -43,9 +44,11 @@ def run_with_restarts(spark, source: str, folder: Path, start) -> str:
     return sink
 
 
-def test_each_version_is_scored_once_and_as_in_a_batch(spark, small_dir, loans, incoming, tmp_path):
+def test_each_version_is_scored_once_and_as_in_a_batch(spark, small_dir, loans, incoming, tmp_path, configure):
     classifier, model_path = fit_default_classifier(loans, BoostingSettings(n_trees=3, max_depth=3)), f"{tmp_path}/m"
     classifier.save(spark, model_path)
+    # The addresses are then too many to broadcast.
+    configure(BROADCAST_SETTING, "100000")
     source = f"{small_dir}/incoming_loans.parquet"
     sink = run_with_restarts(spark, source, tmp_path, lambda feed, folder: start_scoring(feed, model_path, folder))
     streamed = streamed_scores(spark, sink)
