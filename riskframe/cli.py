@@ -73,7 +73,7 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take in the CSV exports, in the standard loan layout, that have arrived since the last run."""
     intake, reader = LoanIntake(spark, args.table), spark.readStream.options(**DEFAULT_BATCH_LIMIT)
-    intake.start(csv_files.read_files(reader, args.data, csv_files.LOAN_LAYOUT), args.interval).awaitTermination()
+    intake.start(csv_files.stream_files(reader, args.data, csv_files.LOAN_LAYOUT), args.interval).awaitTermination()
     return intake.ledger()
 
 

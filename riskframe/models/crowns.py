@@ -100,17 +100,16 @@ def parcels(trunks: Sequence[Trunk], block: Block, sampled_by: ForestSettings |
             needed &= _is_drawn(block.lots, trunk.number)
         rows = np.flatnonzero(needed)
         rows = rows[np.argsort(crown[rows])]
-        starts = np.flatnonzero(np.diff(crown[rows], prepend=-1))
+        borders = np.flatnonzero(np.diff(crown[rows], prepend=-1, append=-1))
         if len(rows):
-            groups = np.split(rows, starts[1:])
             yield pa.record_batch(
                 {
-                    "trunk_no": np.full(len(groups), trunk.number, np.int32),
-                    "crown_no": crown[rows[starts]].astype(np.int32),
-                    "n_rows": [len(own) for own in groups],
-                    "codes": [codes_by_row.take(own, axis=0).tobytes() for own in groups],
-                    "labels": [block.labels[own].tobytes() for own in groups],
-                    "lots": [block.lots[own].tobytes() for own in groups],
+                    "trunk_no": np.full(len(borders) - 1, trunk.number, np.int32),
+                    "crown_no": crown[rows[borders[:-1]]],
+                    "n_rows": np.diff(borders),
+                    "codes": _as_bytes(codes_by_row.take(rows, axis=0), borders),
+                    "labels": _as_bytes(block.labels[rows], borders),
+                    "lots": _as_bytes(block.lots[rows], borders),
                 }
             )
 
@@ -197,6 +196,12 @@ def crown_votes(
     )
 
 
+def _as_bytes(rows: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The bytes of the rows between each pair of borders."""
+    offsets = (borders * (rows.nbytes // len(rows))).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(borders) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(rows)])
+
+
 def _bootstrap(lots: np.ndarray, tree_no: int) -> np.ndarray:
     """How often each row is in the sample of a tree."""
     return np.searchsorted(_POISSON_CDF, uniform_draws(lots, tree_no)).astype(np.float64)

@@ -1,7 +1,7 @@
 """CSV files whose quoted fields may hold commas, doubled quotes and line breaks.
 
 Fields are first read as text and typed afterwards, so that one unreadable number costs a value
-and not the record. Both readers give *split records*, a table with the columns
+and not the record. All readers give *split records*, a table with the columns
 
 * ``file_name``;
 * ``record_kind``: ``header``, ``malformed`` or ``data``;
@@ -20,9 +20,14 @@ from riskframe.functions.text import is_decimal_number, parse_number
 from riskframe.lending import LOAN_ID, LOAN_TYPES
 from riskframe.operators.reshaping import literal_table
 from riskframe.reporting import log
+from riskframe.sources.csv_lines import join_lines
+from riskframe.storage import estimated_bytes
 
 HEADER, MALFORMED, DATA = "header", "malformed", "data"
 BYTE_ORDER_MARK = "\ufeff"
+# The largest file that a single task reads. Unless set, it is twice a core's share, within these limits.
+WHOLE_FILE_SETTING = "spark.riskframe.csv.maxWholeFileBytes"
+WHOLE_FILE_LIMITS = (32 * 2**20, 2**30)
 
 _RECORD_KEY = r"\A[0-9]{1,18}\z"
 _UNSPLIT = "unsplit"
@@ -64,19 +69,25 @@ def write_files(records: DataFrame, folder: str) -> None:
     runs.sortWithinPartitions(*order).drop("record_no").write.partitionBy("file_name").text(folder)
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, path: str, layout: CsvLayout) -> DataFrame:
-    """The split records of a file, or of all files below a folder, as a batch or as a stream."""
-    options = {"multiLine": True, "lineSep": layout.line_end, "recursiveFileLookup": True}
-    # With column pruning, Spark would not notice records that have too few or too many fields.
-    texts = reader.options(**_DIALECT, **options, columnPruning=False).csv(path, _text_schema(layout))
-    fields = F.struct(*texts.columns[:-1])
-    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    records = texts.select(
-        _file_name().alias("file_name"),
-        F.coalesce(_UNSPLIT, F.to_csv(fields, as_written)).alias("record_text"),
-        F.struct(*texts.columns).alias("fields"),
-    )
-    return _classify(records, layout)
+def read_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
+    """The split records of a file, or of all files below a folder.
+
+    A large file is read by many tasks. In it, a quote may only enclose a field or stand doubled inside one.
+    """
+    all_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    is_small = F.col("_metadata.file_size") <= _largest_whole_file(spark, estimated_bytes(all_lines))
+    of_small_files, lines = _read_whole_files(spark.read, path, layout, is_small), all_lines.where(~is_small)
+    if lines.isEmpty():
+        return of_small_files
+    texts = join_lines(lines.withColumn("file_name", _file_name()))
+    if layout.line_end == "\r\n":
+        texts = texts.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
+    return of_small_files.unionByName(split_records(texts.where("record_text != ''"), layout))
+
+
+def stream_files(reader: DataStreamReader, path: str, layout: CsvLayout) -> DataFrame:
+    """The split records of the files below a folder, as they arrive. Each file is read by one task."""
+    return _read_whole_files(reader, path, layout, F.lit(True))
 
 
 def split_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -95,7 +106,7 @@ def load_files(
     The files are parsed once; the two results are the partitions of one new table.
     """
     kind, notes = F.col("record_kind"), ("file_name", "record_text")
-    records = read_files(spark.read, csv_path, layout).where(kind != HEADER)
+    records = read_files(spark, csv_path, layout).where(kind != HEADER)
     typed = records.select(*layout.typed_columns(), *notes, kind)
     typed.write.partitionBy("record_kind").parquet(table_path)
 
@@ -148,6 +159,29 @@ def infer_types(records: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def _largest_whole_file(spark: SparkSession, total_bytes: int) -> int:
+    """Dividing a file takes extra scans, which pay only if it would hold up the job."""
+    lowest, highest = WHOLE_FILE_LIMITS
+    fitting = min(max(2 * total_bytes // spark.sparkContext.defaultParallelism, lowest), highest)
+    return int(spark.conf.get(WHOLE_FILE_SETTING, str(fitting)))
+
+
+def _read_whole_files(
+    reader: DataFrameReader | DataStreamReader, path: str, layout: CsvLayout, is_wanted: Column
+) -> DataFrame:
+    options = {"multiLine": True, "lineSep": layout.line_end, "recursiveFileLookup": True}
+    # With column pruning, Spark would not notice records that have too few or too many fields.
+    texts = reader.options(**_DIALECT, **options, columnPruning=False).csv(path, _text_schema(layout))
+    fields = F.struct(*texts.columns[:-1])
+    as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records = texts.where(is_wanted).select(
+        _file_name().alias("file_name"),
+        F.coalesce(_UNSPLIT, F.to_csv(fields, as_written)).alias("record_text"),
+        F.struct(*texts.columns).alias("fields"),
+    )
+    return _classify(records, layout)
+
+
 def _text_schema(layout: CsvLayout) -> str:
     return ", ".join([*(f"f{i} string" for i in range(len(layout.types))), f"{_UNSPLIT} string"])
 

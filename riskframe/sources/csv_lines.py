@@ -1,0 +1,89 @@
+"""Finding the records of a large CSV file with many tasks.
+
+Spark gives a file with quoted line breaks to one task, because a task that starts in the middle cannot
+know whether it is inside quotes. A count tells it: quotes come in pairs, so it is inside exactly if an
+odd number of them precede it. A first scan counts the quotes of every block of the file. Each task then
+joins its own lines into records, and only the two halves of a record on a block border are shuffled.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from riskframe.storage import checkpoint
+
+# A record of more lines than this is taken as a sign of a quote that is never closed.
+MAX_RECORD_LINES = 100_000
+# The start of every block is broadcast. At Spark's usual block size, this many hold over 500 TB.
+MAX_BLOCKS = 4_000_000
+
+_BLOCK = ["file_no", "start"]
+_PIECES = "file_name string, file_no long, start long, border long, record_text string"
+
+
+def join_lines(lines: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``record_text`` of every record.
+
+    ``lines`` is a scan of text files, in the order read, with a ``file_name`` next to each ``value``.
+    """
+    placed = lines.selectExpr(
+        "file_name",
+        "xxhash64(_metadata.file_path) AS file_no",
+        "_metadata.file_block_start AS start",
+        "_metadata.file_block_start + _metadata.file_block_length AS end",
+        "octet_length(value) - octet_length(replace(value, '\"', '')) AS n_quotes",
+        "value",
+    )
+    earlier = Window.partitionBy("file_no").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy(*_BLOCK).agg(F.sum("n_quotes").alias("n"))
+    blocks = checkpoint(counts.select(*_BLOCK, F.zeroifnull(F.sum("n").over(earlier) % 2).alias("starts_inside")))
+    if blocks.count() > MAX_BLOCKS:
+        raise ValueError("the files have too many blocks: raise spark.sql.files.maxPartitionBytes")
+
+    # Unlike a shuffle, a broadcast join leaves the lines in their order.
+    pieces = placed.join(F.broadcast(blocks), _BLOCK).mapInArrow(_pieces, _PIECES)
+    in_order = F.expr("array_join(sort_array(collect_list((start, record_text))).record_text, '\\n') AS record_text")
+    mended = pieces.where("border IS NOT NULL").groupBy("file_name", "file_no", "border").agg(in_order)
+    whole = pieces.where("border IS NULL").drop("start")
+    return whole.unionByName(mended).select("file_name", "record_text")
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A partition's records. A half of one carries the position of the ``border`` that cuts it."""
+    rest, rest_is_inside = None, None
+    for batch in filter(len, batches):
+        lines = batch if rest is None else pa.concat_batches([rest, batch])
+        firsts, starts_inside, pieces = _cut(lines, rest_is_inside)
+        if np.diff(firsts).max() > MAX_RECORD_LINES:
+            raise ValueError(f"a quote in {lines['file_name'][0]} is never closed")
+        # The last piece may go on in the next batch.
+        yield pieces[:-1]
+        rest, rest_is_inside = lines[firsts[-2] :], starts_inside[-1]
+    if rest is not None:
+        yield pieces[-1:]
+
+
+def _cut(lines: pa.RecordBatch, first_is_inside: bool | None) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
+    """Where the pieces of some lines begin, whether they do so inside quotes, and the pieces."""
+    file_no, start, end, n_quotes, at_block_start = (
+        np.array(lines[name]) for name in (*_BLOCK, "end", "n_quotes", "starts_inside")
+    )
+    if first_is_inside is not None:
+        at_block_start[0] = first_is_inside
+    opens_block = np.append(True, (np.diff(file_no) != 0) | (np.diff(start) != 0))
+    opener = np.flatnonzero(opens_block)[np.cumsum(opens_block) - 1]
+    quotes_before = np.cumsum(n_quotes) - n_quotes
+    starts_inside = (at_block_start[opener] + quotes_before - quotes_before[opener]) % 2 == 1
+    ends_inside = starts_inside ^ (n_quotes % 2 == 1)
+
+    firsts = np.append(np.flatnonzero(opens_block | ~starts_inside), len(lines))
+    first, last = firsts[:-1], firsts[1:] - 1
+    is_whole = ~starts_inside[first] & ~ends_inside[last]
+    border = pa.array(np.where(starts_inside[first], start[first], end[first]), mask=is_whole)
+    texts = pc.binary_join(pa.ListArray.from_arrays(firsts, lines["value"]), pa.scalar("\n", lines["value"].type))
+    pieces = lines.select(["file_name", *_BLOCK]).take(first)
+    return firsts, starts_inside[first], pieces.append_column("border", border).append_column("record_text", texts)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from riskframe.lending import LOAN_ID, LOAN_TYPES
 from riskframe.sources import csv_files
 from riskframe.sources.csv_files import CsvLayout
-from riskframe.storage import first_data_file, scratch_path
+from riskframe.storage import estimated_bytes, first_data_file, scratch_path
 
 SMALL_SCAN_BYTES_PER_CORE = 16 * 2**20
 # The most input that one micro-batch takes; a backlog is worked off in several.
@@ -32,8 +32,7 @@ def spread(df: DataFrame) -> DataFrame:
     A small file is often one row group, which only one task can read however the scan is split.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return df.repartition(cores) if estimated_bytes < cores * SMALL_SCAN_BYTES_PER_CORE else df
+    return df.repartition(cores) if estimated_bytes(df) < cores * SMALL_SCAN_BYTES_PER_CORE else df
 
 
 def stream_parquet(
@@ -65,7 +64,7 @@ def csv_layout(spark: SparkSession, path: str, types: Mapping[str, str] = LOAN_T
     """The columns that the first file's header names, typed as in ``types`` or else by all their records."""
     layout = _layout_from_header(spark, first_data_file(spark, path))
     if any(name not in types for name in layout.types):
-        inferred = csv_files.infer_types(csv_files.read_files(spark.read, path, layout), layout)
+        inferred = csv_files.infer_types(csv_files.read_files(spark, path, layout), layout)
         types = {**dict(inferred.select("column_name", "data_type").collect()), **types}
     return replace(layout, types={name: types[name] for name in layout.types})
 

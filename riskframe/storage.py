@@ -54,6 +54,11 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, purpose))
 
 
+def estimated_bytes(scan: DataFrame) -> int:
+    """The size that Spark expects a scan to have, from the sizes of its files. Reads no rows."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

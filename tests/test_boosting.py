@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from riskframe.models import blocks
@@ -67,19 +68,29 @@ def test_overlapping_trees_predict_as_well_as_sequential_ones(spark, rows):
     assert overlapping > 0.85 and overlapping > sequential - 0.01
 
 
-def test_trees_survive_lost_caches_and_any_partitioning(spark, rows, monkeypatch):
+def test_trees_survive_failed_tasks_lost_caches_and_any_partitioning(spark, rows, monkeypatch):
     settings = BoostingSettings(n_trees=11, max_depth=2, row_share=0.7, column_share=0.7)
     undisturbed = fit_boosted_trees(rows, "id", settings)
 
-    def total_after_a_loss(self, *arguments, total=blocks.Blocks.total):
+    n_retries = spark.sparkContext.accumulator(0)
+
+    def total_after_a_loss(self, summarize, combine, total=blocks.Blocks.total):
+        def fail_once(own_blocks):
+            task = TaskContext.get()
+            if (task.partitionId(), task.attemptNumber()) == (0, 0):
+                raise ConnectionError("a failure staged by the test")
+            n_retries.add(task.attemptNumber())
+            return summarize(own_blocks)
+
         spark.catalog.clearCache()
-        return total(self, *arguments)
+        return total(self, fail_once, combine)
 
     monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
     small_limits = {"MAX_ROWS_PER_TASK": 600, "ROWS_PER_BLOCK": 250, "FAN_IN": 3, "UPDATES_PER_CHECKPOINT": 1}
     for name, value in small_limits.items():
         monkeypatch.setattr(blocks, name, value)
     assert same_trees(fit_boosted_trees(rows.repartition(3), "id", settings), undisturbed)
+    assert n_retries.value >= settings.n_trees
 
 
 def test_full_blocks_do_not_overflow_their_sums(spark):

@@ -1,8 +1,12 @@
 """Reading CSV files and tables. The broken records are made up for the tests."""
 
+import csv
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
-from riskframe.sources.csv_files import CsvLayout, load_files, write_files
+from riskframe.sources.csv_files import WHOLE_FILE_SETTING, CsvLayout, load_files, read_files, write_files
 from riskframe.sources.tables import read_data
 from tests.support import rows_of
 
@@ -28,6 +32,24 @@ def test_files_round_trip_and_malformed_records_are_set_aside(spark, table, tmp_
     assert rows_of(malformed) == [(name, "4,1"), (name, "5,1,x,y"), (name, "pending,1,x")]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_large_files_are_read_by_many_tasks(spark, tmp_path, configure, line_end):
+    source, layout = random.Random(0), CsvLayout(LAYOUT.types, LAYOUT.key, line_end)
+    scraps = ['"', ",", "\n", "\r\n", "\n\n", "é", "\\", '7,1,"looks like a record"']
+    rows = [(i, i / 2, "".join(source.choices(scraps, k=source.randint(1, 12)))) for i in range(1_500)]
+    for name, own in {"large": rows[:900], "also large": rows[900:1_490], "small": rows[1_490:]}.items():
+        with open(tmp_path / name, "w", newline="", encoding="utf-8") as file:
+            csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC).writerows([layout.types, *own])
+
+    configure(WHOLE_FILE_SETTING, "5000")
+    configure("spark.sql.files.maxPartitionBytes", "3000")
+    configure("spark.sql.files.openCostInBytes", "0")
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    records = read_files(spark, str(tmp_path), layout)
+    assert rows_of(records.where("record_kind != 'header'").select(*layout.typed_columns())) == rows
+    assert records.where("file_name = 'large'").select(F.spark_partition_id()).distinct().count() > 5
+
+
 def test_unknown_columns_get_their_type_from_all_records(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes("﻿small,large,real,mixed,dti\r\n1,1,1,1,n/a\r\n2,3000000000,1e3,x,7\r\n".encode())

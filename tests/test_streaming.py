@@ -14,7 +14,7 @@ from riskframe.models.boosting import BoostingSettings
 from riskframe.operators.cleaning import remove_outliers
 from riskframe.operators.joins import BROADCAST_SETTING
 from riskframe.plans import cleaning, feeds
-from riskframe.sources.csv_files import LOAN_LAYOUT, read_files
+from riskframe.sources.csv_files import LOAN_LAYOUT, stream_files
 from riskframe.sources.tables import read_table, stream_parquet
 from riskframe.streaming import monitoring
 from riskframe.streaming.feature_table import FeatureTable, merge_backlog
@@ -73,7 +73,7 @@ def test_csv_files_are_taken_in_once(spark, small_dir, tmp_path):
     for delivery in (files[::2], files[1::2]):
         for name, texts in delivery:
             (inbox / name).write_bytes("".join(f"{text}\n" for text in texts).encode())
-        intake.start(read_files(spark.readStream, str(inbox), LOAN_LAYOUT)).awaitTermination()
+        intake.start(stream_files(spark.readStream, str(inbox), LOAN_LAYOUT)).awaitTermination()
         forget_last_commit(intake.folder)
 
     ledger = intake.ledger().collect()
