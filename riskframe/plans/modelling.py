@@ -24,7 +24,7 @@ from riskframe.operators.profiling import ColumnRoles
 from riskframe.operators.splits import FOLD, SPLIT, TEST, TRAIN, random_split, rows_of, stratified_folds
 from riskframe.reporting import log
 from riskframe.sources import csv_files
-from riskframe.sources.tables import read_table, table_path
+from riskframe.sources.tables import read_table, spread, table_path
 from riskframe.storage import checkpoint, scratch_path
 
 _PREDICTIONS = (LOAN_ID, "label", SPLIT, "probability", "prediction")
@@ -65,7 +65,7 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     after_first_tree = replace(fitted, model=replace(fitted.model, trees=fitted.model.trees[:1]))
     after_first_tree.save(spark, model_path)
     fitted.save(spark, model_path)
-    before = fitted.transform(loans).withColumnRenamed("probability", "probability_before")
+    before = fitted.transform(spread(loans)).withColumnRenamed("probability", "probability_before")
     after = score(Classifier.load(spark, model_path), before)
     return after.select(LOAN_ID, "label", "probability_before", F.col("probability").alias("probability_after"))
 

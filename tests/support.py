@@ -1,6 +1,8 @@
 """Helpers shared by the tests."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
@@ -20,6 +22,17 @@ def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@contextmanager
+def computed_ahead(job, names):
+    """Yield a function that gives ``job(name)``. Small queries mostly wait, so the next ones run meanwhile."""
+    pool = ThreadPoolExecutor(3)
+    futures = {name: pool.submit(job, name) for name in names}
+    try:
+        yield lambda name: job(name) if name not in futures or futures[name].cancel() else futures[name].result()
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def rows_of(df) -> list[tuple]:
     """The rows of a DataFrame as tuples, in an order that does not depend on the plan."""
     return sorted(map(tuple, df.collect()), key=_sort_key)

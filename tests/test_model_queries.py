@@ -6,14 +6,32 @@ import pytest
 
 from riskframe.lending import OUTCOMES, OUTLIER_BOUNDS
 from riskframe.plans.catalog import named_queries
-from tests.support import auc_of
+from tests.support import auc_of, computed_ahead
 
 pytestmark = pytest.mark.slow
 
+TRAINING_QUERIES = (
+    "training_job",
+    "training_job_any_table",
+    "train_boosted_trees",
+    "train_regularized_boosting",
+    "train_random_forest",
+    "train_neural_net",
+    "learning_curve",
+    "model_comparison_job",
+    "scoring_job",
+    "forest_scoring",
+    "stream_scoring",
+    "model_save_load",
+    "cross_validated_scores",
+    "model_feature_importance",
+)
+
 
-@pytest.fixture
+@pytest.fixture(scope="module")
 def run(spark, medium_dir):
-    return lambda name: named_queries()[name](spark, medium_dir).toPandas()
+    with computed_ahead(lambda name: named_queries()[name](spark, medium_dir).toPandas(), TRAINING_QUERIES) as result:
+        yield result
 
 
 def within_bounds(loans: pd.DataFrame) -> pd.DataFrame:

@@ -6,26 +6,36 @@ import pytest
 
 from riskframe.plans import equivalent_sql
 from riskframe.plans.catalog import named_queries
-from tests.support import assert_same_rows, duckdb_tables
+from tests.support import assert_same_rows, computed_ahead, duckdb_tables
 
 STATED_IN_SQL = sorted(
     entry.name.removesuffix(".sql") for entry in (files("riskframe.plans") / "sql").iterdir()
 )
 
 
-def check(spark, name, data_dir):
-    result = named_queries()[name](spark, data_dir)
-    with duckdb_tables(data_dir) as connection:
-        expected = connection.sql(equivalent_sql(name))
-        assert result.columns == expected.columns
-        assert_same_rows(result.collect(), expected.fetchall())
+@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
-@pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_the_usual_tables(spark, medium_dir, name):
-    check(spark, name, medium_dir)
+@pytest.fixture(scope="module")
+def run(spark, data_dir, awkward_dir):
+    # The awkward tables are tiny, and cross partition borders only if small shuffles are not merged.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", data_dir != awkward_dir)
+
+    def columns_and_rows(name):
+        result = named_queries()[name](session, data_dir)
+        return result.columns, result.collect()
+
+    with computed_ahead(columns_and_rows, STATED_IN_SQL) as result_of:
+        yield result_of
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_on_awkward_tables(spark, awkward_dir, many_partitions, name):
-    check(spark, name, awkward_dir)
+def test_query(run, data_dir, name):
+    columns, rows = run(name)
+    with duckdb_tables(data_dir) as connection:
+        expected = connection.sql(equivalent_sql(name))
+        assert columns == expected.columns
+        assert_same_rows(rows, expected.fetchall())
