@@ -4,6 +4,8 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
+    # For runs on one machine. Under spark-submit the JVM already has the heap that it was given there.
+    "spark.driver.memory": "4g",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -14,6 +16,6 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start a session. Master, memory and ``spark.checkpoint.dir`` come from the deployment."""
+    """Start a session. The master, executors and ``spark.checkpoint.dir`` come from the deployment."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
