@@ -6,8 +6,9 @@ is what comparing the full sets of any two nodes of a bucket would give, but tho
 1. Each node is compared with the two anchors of its buckets. That is linear, and joins up most of any large group.
 2. In buckets that still hold several components, a node is done if its component shares too few shingles with the
    others to reach the threshold. That clears the buckets which boilerplate fills with unrelated texts.
-3. What is left is cut into blocks of bounded size. Each task compares two blocks that may hold a new link, and
-   returns a spanning forest.
+3. Buckets with the same first member mostly hold the same nodes, and are taken together as a *pool*. What is left of
+   a pool is cut into blocks of bounded size. Each task compares two blocks that may hold a new link, and returns a
+   spanning forest.
 
 Shingles are compared as 64-bit hashes. Full sets are only stored for the nodes that share a bucket.
 """
@@ -21,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.llm.bloom import broadcast_filter, may_contain
 from riskframe.llm.components import connected_components, relabel
 from riskframe.llm.documents import KEY_FIELD, collapse_repeats, keyed_rows, keyed_texts
 from riskframe.llm.similarity import Similarity, first_reachable, overlaps, shingle_sets
@@ -93,14 +95,21 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of each of these nodes."""
-    wanted = collapse_repeats(texts).join(stage(nodes.select("node", "key"), "candidates"), "key")
+    """The ``shingles`` of each of these nodes. A Bloom filter keeps most other texts out of the join."""
+    nodes = stage(nodes.select("node", "key"), "candidates")
+    text_hashes = broadcast_filter(nodes, "key.text_hash")
+
+    def prefilter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch["key"].field("text_hash").to_numpy().view(np.uint64)
+            yield batch.take(may_contain(text_hashes.value, hashes))
 
     def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunked(batches):
             sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], similarity.shingle)]
             yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
+    wanted = collapse_repeats(texts).drop("n_rows").mapInArrow(prefilter, texts.schema).join(nodes, "key")
     return stage(wanted.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>"), "sets")
 
 
@@ -112,11 +121,12 @@ def _anchor_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -
 
 
 def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that may be linked with another component in their bucket, and the most shingles they may share."""
+    """By ``pool``, the nodes that may be linked with another component, and the most shingles they may share."""
     # Of two members, one is an anchor.
-    members = stage(members.where("n_members > 2").drop("n_members", "anchors"), "labelled-members")
+    crowded = members.where("n_members > 2").withColumn("pool", F.col("anchors")[0])
+    members = stage(crowded.select("bucket", "pool", "node", "size", "component"), "labelled-members")
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    members = stage(members.join(stage(mixed, "mixed-buckets"), "bucket", "semi"), "mixed-members")
+    members = stage(members.join(stage(mixed, "mixed-buckets"), "bucket", "semi").drop("bucket").distinct(), "pools")
 
     involved = members.select("node", "component").distinct().join(sets, "node")
     held = involved.select("component", F.explode("shingles").alias("shingle")).distinct()
@@ -129,11 +139,11 @@ def _unsettled(members: DataFrame, sets: DataFrame, similarity: Similarity) -> D
 
 
 def _block_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between components, from comparing the blocks of each bucket with one another."""
+    """Links between components, from comparing the blocks of each pool with one another."""
     weighed = unsettled.withColumn("load", F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_NODES)))
-    ordered = running_totals(stage(weighed, "unsettled"), ["bucket"], ["component", "node"], ["load"])
+    ordered = running_totals(stage(weighed, "unsettled"), ["pool"], ["component", "node"], ["load"])
     block = F.expr(f"(running_load - load) div {BLOCK_SHINGLES}").alias("block")
-    placed = stage(ordered.select("bucket", block, "node", "component", "size", "shared"), "blocks")
+    placed = stage(ordered.select("pool", block, "node", "component", "size", "shared"), "blocks")
 
     summary = F.struct(
         "block",
@@ -141,23 +151,18 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
         F.max("component").alias("last"),
         F.min("size").alias("least_size"),
         F.max(similarity.largest_partner(F.col("shared"), F.col("size"))).alias("largest_partner"),
-        F.struct(F.min("node"), F.count("*"), F.bit_xor(F.xxhash64("node"))).alias("content"),
     )
-    blocks = placed.groupBy("bucket", "block").agg(summary.alias("summary")).drop("block")
-    blocks = stage(blocks, "block-summaries")
+    blocks = stage(placed.groupBy("pool", "block").agg(summary.alias("summary")).drop("block"), "block-summaries")
     # Blocks are in the order of their components, so x.first = y.last means that both hold only one, the same.
     tiles = (
-        blocks.toDF("bucket", "x")
-        .join(blocks.toDF("bucket", "y"), "bucket")
+        blocks.toDF("pool", "x")
+        .join(blocks.toDF("pool", "y"), "pool")
         .where("x.block <= y.block AND x.first < y.last")
         .where("x.least_size <= y.largest_partner AND y.least_size <= x.largest_partner")
-        .groupBy("x.content", "y.content")
-        .agg(F.min(F.array("bucket", "x.block", "y.block")).alias("tile"))
-    )
-    sides = tiles.select(
-        "tile", F.col("tile")[0].alias("bucket"), F.explode(F.array_distinct(F.slice("tile", 2, 2))).alias("block")
+        .select("pool", F.array_distinct(F.array("x.block", "y.block")).alias("tile"))
     )
-    filled = sides.join(placed, ["bucket", "block"]).join(sets, "node").select("tile", "component", "shingles")
+    sides = tiles.withColumn("block", F.explode("tile"))
+    filled = sides.join(placed, ["pool", "block"]).join(sets, "node").select("pool", "tile", "component", "shingles")
 
     def spanning_links(tile: pa.Table) -> pa.Table:
         components, shingles = tile["component"].to_numpy(), tile["shingles"].combine_chunks()
@@ -166,7 +171,7 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
         partners = components[first_reachable(linked)]
         return pa.table({"a": components, "b": partners}).filter(components != partners)
 
-    return filled.groupBy("tile").applyInArrow(spanning_links, "a long, b long")
+    return filled.groupBy("pool", "tile").applyInArrow(spanning_links, "a long, b long")
 
 
 def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
