@@ -88,13 +88,14 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     # Half a row less, so that rounding cannot raise the count that FP-growth derives from the share.
     support = max(mining.min_support, (mining.min_rows - 0.5) / total)
 
-    occurrences = examples.select(F.md5(F.array_join("tokens", " ")).alias("url"), "verdict", "n", F.explode("tokens"))
+    url = F.md5(F.array_join("tokens", " ")).alias("url")
+    occurrences = examples.select(url, "verdict", "n", F.explode_outer("tokens"))
     telling = F.abs(n_blocked / F.sum("n") - total_blocked / total)
     tokens = occurrences.groupBy("col").agg(F.sum("n").alias("frequency"), telling.alias("telling"))
     tokens = stage(tokens.where(F.col("frequency") >= support * total), "url-tokens")
-    ranked = F.sort_array(F.collect_list(F.struct("telling", "col")), asc=False)["col"]
+    ranked = F.expr("sort_array(collect_list((telling, col)) FILTER (WHERE telling IS NOT NULL), false).col")
     basket = F.array_append(F.slice(ranked, 1, mining.basket_size), F.col("verdict")).alias("items")
-    baskets = occurrences.join(tokens, "col").groupBy("url", "verdict", "n").agg(basket).select("items", "n")
+    baskets = occurrences.join(tokens, "col", "left").groupBy("url", "verdict", "n").agg(basket).select("items", "n")
     baskets = stage(repeat_rows(baskets, "n"), "url-baskets")
 
     found = FPGrowth(minSupport=support, minConfidence=mining.min_confidence).fit(baskets).associationRules
@@ -117,7 +118,8 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: s
     host, path = _ascii_lower(F.col("host")), F.col("path")
     name = F.concat(host, path)
     listed_entry = F.struct(F.length(name), F.length(host), "verdict", name.alias("name"), "path").alias("listed")
-    index = listed.dropna(subset=["host", "path", "verdict"]).select(F.concat(F.lit(SITE), host).alias("term"), listed_entry)
+    listed = listed.dropna(subset=["host", "path", "verdict"])
+    index = listed.select(F.concat(F.lit(SITE), host).alias("term"), listed_entry)
     mined_entry = F.struct("confidence", "support", "verdict", "tokens").alias("mined")
     index = index.unionByName(mined.select(F.col("rarest").alias("term"), mined_entry), allowMissingColumns=True)
     depth = listed.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1
