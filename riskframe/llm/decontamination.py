@@ -125,7 +125,8 @@ def _rarest_shingles(windows: DataFrame, texts: DataFrame, sizes: list[int]) ->
     window = ["phrase", "length", "slack"]
     shingles = windows.select(*window, F.posexplode("shingles").alias("offset", "shingle"))
     count = partial(_count_shingles, wanted=broadcast_filter(shingles, "shingle"), sizes=sizes)
-    counts = texts.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    partials = texts.select("text").mapInArrow(count, "shingle long, n long")
+    counts = partials.groupBy("shingle").agg(F.sum("n").alias("n"))
     rated = shingles.distinct().join(stage(counts, "shingle-counts"), "shingle", "left")
     by_rarity = Window.partitionBy("phrase").orderBy(F.col("n").asc_nulls_first(), "shingle", "offset")
     return rated.withColumn("rank", F.row_number().over(by_rarity)).where("rank <= slack + 1").drop("rank", "n")

@@ -22,7 +22,7 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.
 
 
 def bounded_knapsack(lengths: np.ndarray, counts: np.ndarray, budget: int, random: np.random.Generator) -> np.ndarray:
-    """The numbers to take, at most ``counts``, whose total length is nearest to ``budget``; of two totals, the lower."""
+    """The numbers to take, at most ``counts``, whose total length is nearest to ``budget``; of two, the lower."""
     limit = min(2 * budget, budget + int(lengths.max()))
     bundles = _bundles(np.minimum(counts, limit // lengths))
     random.shuffle(bundles)

@@ -53,7 +53,7 @@ class Archiving:
 def write_warc(
     pages: DataFrame, folder: str, archiving: Archiving = Archiving(), captured_at: datetime | None = None
 ) -> None:
-    """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder, dated now unless told otherwise.
+    """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder, by default dated now.
 
     The payload is the whole html in UTF-8; null counts as empty. Of equal payloads, that of the least page id is a
     ``response`` and the others are ``revisit`` records that refer to it. Missing ids come last, and the URL breaks
