@@ -68,7 +68,7 @@ def is_among(cells: np.ndarray, ordered: np.ndarray) -> np.ndarray:
 
 
 def pack(places: np.ndarray) -> bytes:
-    """The sorted cells of a shard as gaps, with the bytes of each significance compressed in a block of their own."""
+    """Sorted 32-bit numbers as gaps, with the bytes of each significance compressed in a block of their own."""
     gaps = np.diff(places, prepend=np.uint32(0)).astype("<u4")
     frame = zstandard.ZstdCompressor(level=1).compressobj(gaps.nbytes)
     planes = gaps.view(np.uint8).reshape(-1, 4).T

@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm import count_min
@@ -33,8 +33,8 @@ BLOCK_BYTES, SHARD_CELLS = 2**23, 2**27
 GROWTH_FROM_BYTES, MAX_GROWTH = 2**38, 16
 ROW_BYTES = 32
 
-SKETCH_PARTS = "shard long, block long, cells binary"
-CANDIDATES = f"high long, low long, position long, block long, copies array<int>, {KEY_FIELD}"
+SKETCH_PARTS = "shard long, block int, cells binary"
+CANDIDATES = f"high long, low long, position int, block int, {KEY_FIELD}, copies binary"
 REWRITTEN = "doc_id long, n_words long, n_removed long, text string, n_rows long"
 
 
@@ -56,16 +56,17 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     n_blocks, sketch = _dimensions(n_bytes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     passes = _Passes(window, sketch)
 
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks))).groupBy("block")
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(n_blocks, "block").groupBy("block")
+
+    blocks = by_block(texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks)).cast("int")))
     parts = blocks.applyInArrow(lambda block: passes.count(block), SKETCH_PARTS)
-    full_cells = parts.groupBy("shard").applyInArrow(_merge_shard, SKETCH_PARTS).groupBy("block")
+    full_cells = by_block(parts.groupBy("shard").applyInArrow(_merge_shard, SKETCH_PARTS))
     candidates = blocks.cogroup(full_cells).applyInArrow(lambda block, cells: passes.select(block, cells), CANDIDATES)
 
-    is_first = F.row_number().over(Window.partitionBy("high", "low").orderBy("key")) == 1
-    copies = F.coalesce("copies", F.array())
-    later = F.when(is_first, copies).otherwise(F.array_append(copies, F.col("position").cast("int")))
-    repeats = candidates.select("block", later.alias("later")).select("block", F.explode("later").alias("position"))
-    repeats = repeats.groupBy("block").agg(F.collect_list("position").alias("positions")).groupBy("block")
+    rank = F.row_number().over(Window.partitionBy("high", "low").orderBy("key"))
+    later = candidates.withColumn("rank", rank).where("rank > 1 OR copies IS NOT NULL").groupBy("block")
+    repeats = by_block(later.agg(F.collect_list("position").alias("positions"), F.max("copies").alias("copies")))
     rewritten = blocks.cogroup(repeats).applyInArrow(lambda block, starts: passes.cut(block, starts), REWRITTEN)
 
     has_window = F.col("n_words") >= window
@@ -88,8 +89,9 @@ def _dimensions(n_bytes: int, n_partitions: int) -> tuple[int, CountMin]:
 
 
 def _sketch_parts(rows: list[tuple[int, int, np.ndarray]]) -> pa.Table:
-    schema = pa.schema({"shard": pa.int64(), "block": pa.int64(), "cells": pa.binary()})
-    packed = [{"shard": shard, "block": block, "cells": count_min.pack(cells)} for shard, block, cells in rows if len(cells)]
+    schema = pa.schema({"shard": pa.int64(), "block": pa.int32(), "cells": pa.binary()})
+    filled = (row for row in rows if len(row[-1]))
+    packed = [{"shard": shard, "block": block, "cells": count_min.pack(cells)} for shard, block, cells in filled]
     return pa.Table.from_pylist(packed, schema)
 
 
@@ -114,7 +116,11 @@ class _Passes:
         return _sketch_parts([(shard, number, cells) for shard, cells in self.sketch.split(self.sketch.count(hashes))])
 
     def select(self, block: pa.Table, parts: pa.Table) -> pa.Table:
-        """Each window estimated to repeat: its digest, its first ``position``, and its later ``copies`` in the block."""
+        """Each window estimated to repeat, with its digest and its first ``position`` in the block.
+
+        Its later ``copies`` in the block are repeats in any case. They travel in a row of their own, not with the
+        window, which may be a hot key.
+        """
         unpacked = map(count_min.unpack, parts["cells"].to_pylist())
         full_cells = self.sketch.join(zip(parts["shard"].to_pylist(), unpacked, strict=True))
         digests, positions, keys = [], [], []
@@ -125,25 +131,23 @@ class _Passes:
             positions.append(first_word + starts)
             keys.append(rows["key"].take(words.owners()[starts]))
 
-        high, low = np.concatenate(digests).T
+        (high, low), positions = np.concatenate(digests).T, np.concatenate(positions)
         order = np.lexsort((low, high))
-        positions = np.concatenate(positions)[order]
-        is_first = first_of_runs(high[order]) | first_of_runs(low[order])
-        n_copies = np.diff(np.flatnonzero(is_first), append=len(order)) - 1
-        copies = positions[~is_first].astype(np.int32)
-        return pa.table(
-            {
-                "high": high[order[is_first]],
-                "low": low[order[is_first]],
-                "position": positions[is_first],
-                "block": np.full(len(n_copies), block["block"][0].as_py()),
-                "copies": pa.ListArray.from_arrays(offsets_of(n_copies), copies, mask=pa.array(n_copies == 0)),
-                "key": pa.concat_arrays(keys).take(order[is_first]),
-            }
-        ).take(np.argsort(positions[is_first]))
+        firsts = np.sort(order[first_of_runs(high[order]) | first_of_runs(low[order])])
+        number, copies = block["block"][0].as_py(), count_min.pack(np.delete(positions, firsts))
+        windows = {
+            "high": high[firsts],
+            "low": low[firsts],
+            "position": positions[firsts].astype(np.int32),
+            "block": np.full(len(firsts), number, np.int32),
+            "key": pa.concat_arrays(keys).take(firsts),
+        }
+        own_row = {"high": [number], "block": np.int32([number]), "copies": [copies]}
+        return pa.concat_tables([pa.table(windows), pa.table(own_row)], promote_options="default")
 
     def cut(self, block: pa.Table, repeats: pa.Table) -> pa.Table:
-        positions = np.sort(pc.list_flatten(repeats["positions"]).to_numpy()).astype(np.int64)
+        copies = count_min.unpack(repeats["copies"][0].as_py())
+        positions = np.sort(np.concatenate([pc.list_flatten(repeats["positions"]).to_numpy(), copies], dtype=np.int64))
         results = []
         for rows, words, first_word in _chunks(block):
             starts = positions[slice(*np.searchsorted(positions, [first_word, first_word + len(words)]))] - first_word
