@@ -1,20 +1,25 @@
 """Left joins to lookup tables that hold up when the table is large or a key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.columns import col, is_text
-from riskframe.operators.reshaping import literal_table
 from riskframe.storage import checkpoint
 
 BROADCAST_SETTING = "spark.riskframe.lookup.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 32
-HOT_KEY_SHARE = 0.001
-_SALT = "_salt"
+# A key is hot if it has this share of the rows, and so many of them.
+HOT_KEY_SHARE, MIN_HOT_ROWS = 0.001, 1_000
+_SALT, _KEYS, _DEMAND = "_salt", "_keys", "_demand"
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that a measured table may have to be broadcast."""
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def row_bytes(table: DataFrame) -> Column:
@@ -26,15 +31,11 @@ def row_bytes(table: DataFrame) -> Column:
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with at most one row per key.
-
-    ``n_bytes`` is its size, if that was measured. ``usual_keys`` are those expected to be asked for most.
-    """
+    """A table with at most one row per key. ``n_bytes`` is its size, if that was measured."""
 
     table: DataFrame
     on: Sequence[str]
     n_bytes: int | None = None
-    usual_keys: Sequence[tuple] = ()
 
     @classmethod
     def measured(cls, table: DataFrame, on: Sequence[str]) -> "Lookup":
@@ -42,51 +43,71 @@ class Lookup:
         computed = checkpoint(table)
         return cls(computed, on, computed.agg(F.sum(row_bytes(computed))).first()[0] or 0)
 
+    @property
+    def is_small(self) -> bool:
+        return self.n_bytes is not None and self.n_bytes <= broadcast_limit(self.table.sparkSession)
+
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     """Add the columns of the lookups to the rows; they are null where the key is not found.
 
-    A lookup measured to be small is broadcast. Any other is joined by shuffle with its hot keys,
-    null included, salted. A stream cannot be searched for hot keys, so there the usual ones are salted.
-    """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    small, large = [], []
-    for lookup in lookups:
-        (small if lookup.n_bytes is not None and lookup.n_bytes <= limit else large).append(lookup)
+    A lookup measured to be small is broadcast. For the others, the keys that the rows ask for are counted.
+    If those are few, they pick their answers out of the lookups, and nothing large is shuffled. Otherwise
+    the answers are gathered on the keys alone, and the rows are shuffled once, with their hot keys salted.
 
-    # The shuffles come first, while the rows are still narrow.
-    for lookup, hot in zip(large, _hot_key_hashes(rows, large), strict=True):
-        rows = _salted_join(rows, lookup, hot)
+    The keys of a stream cannot be counted, so attach large lookups to its micro-batches instead.
+    """
+    small, large = _by_size(lookups)
+    if rows.isStreaming:
+        for lookup in large:
+            rows = rows.join(lookup.table, list(lookup.on), "left")
+    elif large:
+        keys = list(dict.fromkeys(name for lookup in large for name in lookup.on))
+        asked = Lookup.measured(rows.groupBy(*map(col, keys)).agg(F.count("*").alias(_DEMAND)), keys)
+        if asked.is_small:
+            picked, large = _by_size(_picked(lookup, asked.table) for lookup in large)
+            small += picked
+        if large:
+            rows = _shuffle_once(rows, large, asked)
     for lookup in small:
         rows = rows.join(F.broadcast(lookup.table), list(lookup.on), "left")
     return rows
 
 
-def _key_hash(rows: DataFrame, lookup: Lookup) -> Column:
-    """A hash of the key that is the same on both sides, even if their key types differ."""
-    return F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType) for name in lookup.on))
+def _by_size(lookups: Iterable[Lookup]) -> tuple[list[Lookup], list[Lookup]]:
+    small, large = [], []
+    for lookup in lookups:
+        (small if lookup.is_small else large).append(lookup)
+    return small, large
 
 
-def _hot_key_hashes(rows: DataFrame, lookups: Sequence[Lookup]) -> list[list[int]]:
-    """Per lookup, at most ``1 / HOT_KEY_SHARE`` key hashes that include every hot key. One scan."""
-    if rows.isStreaming or not lookups:
-        return [_usual_key_hashes(rows, lookup) for lookup in lookups]
-    hashes = rows.select(*(_key_hash(rows, each).alias(f"key{i}") for i, each in enumerate(lookups)))
-    return list(hashes.freqItems(hashes.columns, HOT_KEY_SHARE).first())
+def _picked(lookup: Lookup, few_keys: DataFrame) -> Lookup:
+    return Lookup.measured(lookup.table.join(F.broadcast(few_keys), list(lookup.on), "semi"), lookup.on)
 
 
-def _usual_key_hashes(rows: DataFrame, lookup: Lookup) -> list[int]:
-    keys = [*lookup.usual_keys, [None] * len(lookup.on)]
-    table = literal_table(rows.sparkSession, keys, lookup.table.select(*map(col, lookup.on)).schema.toDDL())
-    return [key_hash for (key_hash,) in table.select(_key_hash(rows, lookup)).collect()]
+def _shuffle_once(rows: DataFrame, lookups: Sequence[Lookup], asked: Lookup) -> DataFrame:
+    if len(lookups) == 1:
+        return _salted_join(rows, lookups[0], asked.table)
+    answers = asked.table.drop(_DEMAND)
+    for lookup in lookups:
+        answers = _salted_join(answers, lookup, asked.table.withColumn(_DEMAND, F.lit(1)))
+    # Inside a struct, null equals null.
+    keys = F.struct(*map(col, asked.on))
+    combined = Lookup(answers.withColumn(_KEYS, keys).drop(*asked.on), [_KEYS])
+    return _salted_join(rows.withColumn(_KEYS, keys), combined, asked.table.withColumn(_KEYS, keys)).drop(_KEYS)
 
 
-def _salted_join(rows: DataFrame, lookup: Lookup, hot: Sequence[int]) -> DataFrame:
+def _salted_join(rows: DataFrame, lookup: Lookup, demand: DataFrame) -> DataFrame:
     """Copy the lookup's hot rows to every shuffle partition and spread their partners over them."""
+    # The hash is the same on both sides, even if their key types differ.
+    key_hash = F.xxhash64(*(col(name).try_cast(rows.schema[name].dataType) for name in lookup.on))
+    threshold = max(HOT_KEY_SHARE * (demand.agg(F.sum(_DEMAND)).first()[0] or 0), MIN_HOT_ROWS)
+    by_key = demand.groupBy(key_hash).agg(F.sum(_DEMAND).alias(_DEMAND))
+    hot = [value for value, _ in by_key.where(F.col(_DEMAND) >= threshold).collect()]
     if not hot:
         return rows.join(lookup.table, list(lookup.on), "left")
+
     n_salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = _key_hash(rows, lookup)
     is_hot = F.expr(f"{_SALT} IN ({', '.join(f'{value}L' for value in hot)})")
     # Unlike a random number, the partition id is the same when a lost task is run again.
     own_salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)

@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.operators.joins import Lookup
 from riskframe.storage import checkpoint
 
 _RANGE = "_range"
 _OPENING = "_opening"
+_PLACE = "_place"
 
 
 def running_totals(
@@ -82,8 +84,23 @@ def _across_ranges(
 
 def number_rows(df: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``sort_pos``, from 1 within the group, and ``group_size``."""
-    totals = running_totals(df.withColumn("rows", F.lit(1).cast("long")), by, order, ["rows"])
-    return totals.withColumnsRenamed({"running_rows": "sort_pos", "total_rows": "group_size"})
+    ordered = df.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    placed = checkpoint(ordered.withColumns({_RANGE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}))
+    if placed.rdd.getNumPartitions() <= 1:
+        totals = _within_one_range(placed.withColumn("rows", F.lit(1).cast("long")), by, [_PLACE], ["rows"])
+        return totals.select(*df.columns, "running_rows", "total_rows").toDF(*df.columns, "sort_pos", "group_size")
+
+    # A range numbers its rows as they lie, so each run of a group only has to be shifted, and no row moves again.
+    group = Window.partitionBy(*by)
+    n_before = F.sum("n").over(group.orderBy(_RANGE)) - F.col("n")
+    runs = placed.groupBy(*by, _RANGE).agg(F.count("*").alias("n"), F.min(_PLACE).alias(_PLACE))
+    shift, size = (n_before + 1 - F.col(_PLACE)).alias(_OPENING), F.sum("n").over(group).alias("group_size")
+    shifts = Lookup.measured(runs.select(*by, _RANGE, shift, size), [*by, _RANGE])
+    # Inside a struct, null equals null.
+    run = F.struct(*shifts.on)
+    keyed = shifts.table.select(run.alias(_RANGE), _OPENING, "group_size")
+    joined = placed.withColumn(_RANGE, run).join(F.broadcast(keyed) if shifts.is_small else keyed, _RANGE)
+    return joined.select(*df.columns, (F.col(_PLACE) + F.col(_OPENING)).alias("sort_pos"), "group_size")
 
 
 def head(df: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:

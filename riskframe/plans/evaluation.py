@@ -7,7 +7,6 @@ from riskframe.functions.columns import nan_to_null
 from riskframe.functions.recoding import predicted_class
 from riskframe.lending import LOAN_ID
 from riskframe.operators import metrics
-from riskframe.operators.joins import Lookup, attach
 from riskframe.operators.splits import SPLIT, TEST, TRAIN
 from riskframe.sources.tables import read_table
 
@@ -96,4 +95,4 @@ def _test_scores_with(spark: SparkSession, data_dir: str, field: str) -> DataFra
     """The usable test scores with a field of their loan, which is null if the loan is not found."""
     scores = metrics.usable_scores(_score_log(spark, data_dir)).where(F.col(SPLIT) == TEST)
     loans = read_table(spark, data_dir, "accepted_loans").select(LOAN_ID, field).distinct()
-    return attach(scores, Lookup(loans, [LOAN_ID]))
+    return scores.join(loans, LOAN_ID, "left")

@@ -1,6 +1,11 @@
+import re
+from functools import reduce
+
 from pyspark.sql import functions as F
 
+from riskframe.operators import joins
 from riskframe.operators.joins import BROADCAST_SETTING, Lookup, attach
+from riskframe.storage import checkpoint
 from tests.support import physical_plan, rows_of
 
 
@@ -28,3 +33,27 @@ def test_a_large_lookup_is_joined_with_its_hot_keys_spread(spark, configure, man
         return df.groupBy("k", "v", F.spark_partition_id()).count().agg(F.max("count")).first()[0] / 3_000
 
     assert largest_share_of_a_key(unsalted) >= 1 and largest_share_of_a_key(joined) < 0.4
+
+
+def test_rows_are_shuffled_once_for_several_large_lookups_and_cold_keys_are_not_salted(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_SETTING, "0")
+    rows = spark.range(3_000).selectExpr("id AS wide", "id % 700 AS a", "nullif(id % 9, 0) AS b", "id % 40 AS c")
+    tables = {name: spark.range(5, 500).selectExpr(f"id AS {name}", f"-id AS of_{name}") for name in "abc"}
+    joined = attach(rows, *(Lookup(table, [name]) for name, table in tables.items()))
+    plain = reduce(lambda left, name: left.join(tables[name], name, "left"), tables, rows)
+    plan = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*wide", plan)) == 1 and "_salt" not in plan
+    assert rows_of(joined) == rows_of(plain.select(joined.columns))
+
+
+def test_few_rows_pick_their_answers_out_of_a_large_lookup_without_shuffling_it(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_SETTING, "10000")
+    plans = []
+    monkeypatch.setattr(joins, "checkpoint", lambda df: plans.append(physical_plan(df)) or checkpoint(df))
+    vocabulary = Lookup(spark.range(777_777).selectExpr("id AS k", "-id AS v"), ["k"])
+    joined = attach(spark.range(50).toDF("k"), vocabulary)
+    assert rows_of(joined) == [(k, -k) for k in range(50)]
+    [reading] = [plan for plan in (*plans, physical_plan(joined)) if "777777" in plan]
+    assert "hashpartitioning" not in reading
