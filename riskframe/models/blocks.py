@@ -1,41 +1,42 @@
 """Training rows packed into numpy blocks, for algorithms that pass over them many times.
 
-A row of the underlying DataFrame holds a block of thousands of training rows, so a pass pays for
-no row-by-row conversion between the JVM and Python.
+Each element of the underlying RDD holds thousands of training rows, so a pass pays neither for
+row-by-row conversion between the JVM and Python nor for planning a query.
 """
 
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
 from types import SimpleNamespace
 from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import RDD, StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
 
-from riskframe.storage import checkpoint
+from riskframe.storage import shared_folder
 
-# No block has more rows. Boosting relies on that to fit a block's sums into a fixed number of bits.
-ROWS_PER_BLOCK = 16_000
+ROWS_PER_BLOCK = 32_000
 MIN_ROWS_PER_TASK = 16_000
 MAX_ROWS_PER_TASK = 2_000_000
 # The most partial sums that one task, or the session, adds up.
 FAN_IN = 32
+# Partial sums that may come to more than this are added up by tasks, and never reach the session.
+MAX_COLLECTED_BYTES = 16 * 2**20
 # A lost partition is rebuilt by replaying at most this many updates on the last checkpoint.
 UPDATES_PER_CHECKPOINT = 10
+_FEW_OBJECTS = 10_000
 
 # A block is a plain bundle of named arrays, so reading one needs no code of this package.
 Block = SimpleNamespace
 Sums = list[np.ndarray]
 T = TypeVar("T")
 
-_SCHEMA = StructType([StructField("payload", BinaryType())])
-
 
 def task_count(spark: SparkSession, n_rows: int, work_per_row: int = 1) -> int:
     """How many partitions keep the cores busy with tasks that are neither tiny nor too large."""
@@ -44,15 +45,19 @@ def task_count(spark: SparkSession, n_rows: int, work_per_row: int = 1) -> int:
     return max(2, worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
 
 
-def class_sizes(rows: DataFrame, *by: str) -> dict[tuple, int]:
+def class_sizes(rows: DataFrame, *by: str, n_classes: int = 2) -> dict[tuple, int]:
     """The training rows per ``(*by, label)``. Fails unless there are some and all are labelled."""
-    label = F.expr("if(label IN (0, 1), int(label), null)")
+    label = F.when(F.col("label").isin(*range(n_classes)), F.col("label").cast("int"))
     sizes = {tuple(group): n for *group, n in rows.groupBy(*by, label).count().collect()}
-    if not sizes or not {group[-1] for group in sizes} <= {0, 1}:
-        raise ValueError("training needs rows, and each must have the label 0 or 1")
+    if not sizes or any(group[-1] is None for group in sizes):
+        raise ValueError(f"training needs rows, and each must have the label {' or '.join(map(str, range(n_classes)))}")
     return sizes
 
 
+def float_features() -> Column:
+    return F.col("features").cast("array<float>")
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long arrays as the rows of a 32-bit matrix."""
     if isinstance(vectors, pa.ChunkedArray):
@@ -67,19 +72,6 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The same rows in tables of ``ROWS_PER_BLOCK``, and a last one with the rest."""
-    waiting = []
-    for batch in filter(len, batches):
-        table = pa.Table.from_batches([*waiting, batch])
-        while len(table) >= ROWS_PER_BLOCK:
-            yield table.slice(0, ROWS_PER_BLOCK)
-            table = table.slice(ROWS_PER_BLOCK)
-        waiting = list(filter(len, table.to_batches()))
-    if waiting:
-        yield pa.Table.from_batches(waiting)
-
-
 def add_up(parts: Iterable[Sums]) -> Sums:
     """The sum, array by array, of lists of arrays. Empty lists are skipped."""
     total = []
@@ -88,102 +80,124 @@ def add_up(parts: Iterable[Sums]) -> Sums:
     return total
 
 
-def uniform_draws(lots: np.ndarray, draw_no: int) -> np.ndarray:
-    """Each row's ``draw_no``-th random number from 0 to 1, made from its lot by SplitMix64."""
+def next_lots(lots: np.ndarray, draw_no: int) -> np.ndarray:
+    """The ``draw_no``-th random 64-bit number that follows from each lot, by SplitMix64."""
     state = lots.view(np.uint64) + np.uint64(0x9E3779B97F4A7C15 * (draw_no + 1) % 2**64)
     state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
-    return ((state ^ (state >> 31)) >> 11) / 2.0**53
+    return state ^ (state >> 31)
 
 
-def packed(rows: DataFrame, pack: Callable[[pa.Table], Block]) -> DataFrame:
-    """The rows of every partition as blocks."""
+def uniform_draws(lots: np.ndarray, draw_no: int) -> np.ndarray:
+    """The same as numbers from 0 to 1."""
+    return (next_lots(lots, draw_no) >> 11) / 2.0**53
+
+
+def packed(rows: DataFrame, pack: Callable[[pa.Table], Block], apart: str | None = None) -> RDD:
+    """The rows of every partition as blocks. If they are sorted by the column ``apart``, no block mixes its values."""
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_wrap(pack(table)) for table in regroup(batches))
+        for _, runs in groupby(_runs(batches, apart), key=lambda run: run[0]):
+            for table in _regroup(batch for _, batch in runs):
+                yield pa.record_batch({"payload": [pickle.dumps(pack(table), pickle.HIGHEST_PROTOCOL)]})
+
+    return rows.mapInArrow(pack_partition, "payload binary").rdd.map(lambda row: pickle.loads(row.payload))
+
 
-    return rows.mapInArrow(pack_partition, _SCHEMA)
+def joined(blocks: Sequence[Block]) -> Block:
+    """The ``codes``, ``labels`` and ``lots`` of several blocks as one."""
+    names = "codes", "labels", "lots"
+    return Block(**{name: np.concatenate([getattr(block, name) for block in blocks], axis=-1) for name in names})
 
 
 class Blocks:
     """Cached blocks on top of a reliable checkpoint. Use as a context manager to free the cache."""
 
-    def __init__(self, frame: DataFrame, n_tasks: int):
-        """Take over :func:`packed` rows that lie in ``n_tasks`` partitions."""
-        self._n_tasks = n_tasks
+    def __init__(self, spark: SparkSession, blocks: RDD):
+        shared_folder(spark)
+        self.n_tasks = blocks.getNumPartitions()
         self._n_updates = 0
-        self._frame = _cached(checkpoint(frame))
-        self._superseded: list[DataFrame] = []
+        self._versions: list[RDD] = []
+        self._keep(blocks)
 
     def __enter__(self) -> "Blocks":
         return self
 
     def __exit__(self, *_) -> None:
-        self._superseded.append(self._frame)
-        self._release()
+        self._release(keep=0)
 
     def total(self, summarize: Callable[[Iterator[Block]], T], combine: Callable[[Iterable[T]], T] = add_up) -> T:
-        """One pass: summarize each partition's blocks as arrays and combine those in a tree."""
-
-        def summarize_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _freeze_imports()
-            yield _wrap(summarize(_unwrap(batches)))
-
-        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield _wrap(combine(_unwrap(batches)))
-
-        partials, n_partials = self._frame.mapInArrow(summarize_partition, _SCHEMA), self._n_tasks
-        while n_partials > FAN_IN:
-            n_partials = math.ceil(n_partials / FAN_IN)
-            routed = partials.withColumn("merger", F.spark_partition_id() % n_partials)
-            partials = routed.repartitionById(n_partials, "merger").mapInArrow(merge, _SCHEMA)
-        total = combine(_unwrap(partials.toArrow().to_batches()))
-        self._release()
+        """One pass: summarize each partition's blocks and combine those summaries in a tree."""
+        partials = self._each_partition(lambda blocks: [summarize(blocks)])
+        depth = math.ceil(math.log(max(self.n_tasks, 2), FAN_IN))
+        total = partials.treeReduce(lambda a, b: combine([a, b]), depth) if self.n_tasks else combine([])
+        self._release(keep=1)
         return total
 
+    def decide(
+        self,
+        summarize: Callable[[Iterator[Block]], Iterable[tuple[Hashable, T]]],
+        add: Callable[[T, T], T],
+        choose: Callable[[Hashable, T], object],
+        n_bytes: int,
+    ) -> dict:
+        """One pass: add up by key the sums that the partitions give, and return what ``choose`` makes of each total.
+
+        ``n_bytes`` bounds the sums of one partition. Unless all are few and small, tasks do the choosing.
+        """
+        partials, n_partials = self._each_partition(summarize), self.n_tasks
+        if n_partials <= FAN_IN and n_partials * n_bytes <= MAX_COLLECTED_BYTES:
+            chosen = {key: choose(key, total) for key, total in partials.reduceByKeyLocally(add).items()}
+        else:
+            sums = partials.mapPartitionsWithIndex(lambda no, own: (((key, no), part) for key, part in own))
+            while n_partials > 1:
+                merged = sums.map(lambda item: ((item[0][0], item[0][1] // FAN_IN), item[1]))
+                sums = merged.reduceByKey(add, max(n_partials, min(self.n_tasks, FAN_IN)))
+                n_partials = math.ceil(n_partials / FAN_IN)
+            chosen = sums.map(lambda item: (item[0][0], choose(item[0][0], item[1]))).collectAsMap()
+        self._release(keep=1)
+        return chosen
+
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block by ``change(block)``, as part of the next pass."""
-
-        def change_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (_wrap(change(block)) for block in _unwrap(batches))
-
-        changed = self._frame.mapInArrow(change_partition, _SCHEMA)
         self._n_updates += 1
-        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
-            changed = checkpoint(changed)
-        self._superseded.append(self._frame)
-        self._frame = _cached(changed)
-
-    def expand(self, emit: Callable[[Block], Iterable[pa.RecordBatch]], schema: str) -> DataFrame:
-        """The table of the rows that ``emit`` makes of each block."""
+        self._keep(self._each_partition(partial(map, change)))
 
-        def emit_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block in _unwrap(batches):
-                yield from emit(block)
+    def _each_partition(self, work: Callable[[Iterator[Block]], Iterable]) -> RDD:
+        def run(blocks: Iterator[Block]) -> Iterable:
+            # PySpark collects garbage after each task, and walking the loaded modules outlasts a small task.
+            if len(gc.get_objects(generation=2)) > _FEW_OBJECTS:
+                gc.freeze()
+            return work(blocks)
 
-        return self._frame.mapInArrow(emit_partition, schema)
-
-    def _release(self) -> None:
-        while self._superseded:
-            self._superseded.pop().unpersist()
-
-
-def _freeze_imports() -> None:
-    """Exempt a worker's loaded modules from the garbage collection that PySpark runs after each task.
-
-    Walking them takes longer than a small task does.
-    """
-    if not gc.get_freeze_count():
-        gc.freeze()
+        return self._versions[-1].mapPartitions(run)
 
+    def _keep(self, blocks: RDD) -> None:
+        self._versions.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
+        if self._n_updates % UPDATES_PER_CHECKPOINT == 0:
+            blocks.checkpoint()
 
-def _cached(frame: DataFrame) -> DataFrame:
-    return frame.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    def _release(self, keep: int) -> None:
+        while len(self._versions) > keep:
+            self._versions.pop(0).unpersist()
 
 
-def _wrap(value: object) -> pa.RecordBatch:
-    return pa.record_batch({"payload": [pickle.dumps(value, pickle.HIGHEST_PROTOCOL)]})
+def _runs(batches: Iterable[pa.RecordBatch], column: str | None) -> Iterator[tuple[object, pa.RecordBatch]]:
+    """The batches cut wherever the column changes, each piece after its value."""
+    for batch in filter(len, batches):
+        values = batch[column].to_numpy() if column else np.zeros(len(batch))
+        for start, stop in pairwise([0, *(1 + np.flatnonzero(np.diff(values))), len(batch)]):
+            yield values[start], batch[start:stop]
 
 
-def _unwrap(batches: Iterable[pa.RecordBatch]) -> Iterator:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["payload"])
+def _regroup(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same rows in tables of ``ROWS_PER_BLOCK``, and a last one with the rest."""
+    waiting = []
+    for batch in batches:
+        table = pa.Table.from_batches([*waiting, batch])
+        while len(table) >= ROWS_PER_BLOCK:
+            yield table.slice(0, ROWS_PER_BLOCK)
+            table = table.slice(ROWS_PER_BLOCK)
+        waiting = list(filter(len, table.to_batches()))
+    if waiting:
+        yield pa.Table.from_batches(waiting)

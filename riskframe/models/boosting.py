@@ -1,51 +1,53 @@
-"""Second-order gradient-boosted trees with logistic loss (Chen and Guestrin, KDD 2016).
+"""Second-order gradient-boosted trees (Chen and Guestrin, KDD 2016), for two or more classes.
 
-MLlib's ``GBTClassifier`` has no leaf penalties, hessian limit or per-tree column sampling, and it
-scans the data once per level of every tree. Here a pass is one Spark job as well: tasks sum
-gradients per node and bin, Spark adds the sums up, and splits are chosen from the totals. Two things
-cut the number of passes:
-
-* Trees overlap. A pass deepens every unfinished tree by one level and starts a new one, so 100
-  trees of depth 6 take 105 passes instead of 600. A tree's upper splits are then chosen while its
-  predecessors still lack their lowest levels. Its last splits and all its leaf values are computed
-  once they are complete. ``overlap=False`` grows strictly one tree after the other.
-* Models that learn from the same rows, such as the folds and trials of a search, share passes.
+MLlib's ``GBTClassifier`` has no leaf penalties, hessian limit or per-tree column sampling, and only two
+classes. Trees grow strictly one after the other, a level per Spark job: tasks sum gradients per node
+and bin, the sums are added up by node, and one chosen split per node comes back. Models that learn
+from the same table, such as the folds of a cross-validation, share these passes.
 
 The sums are exact (see :mod:`riskframe.models.gradients`), so the same rows and seed give the same
 trees in any partitioning, and also when tasks are lost and run again.
 """
 
-import math
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.recoding import predicted_class
 from riskframe.models import gradients
-from riskframe.models.binning import Bins
-from riskframe.models.blocks import Blocks, class_sizes, packed, task_count
+from riskframe.models.binning import MAX_BINS, Bins
+from riskframe.models.blocks import Block, Blocks, class_sizes, float_features, joined, packed, task_count, to_vectors
 from riskframe.models.gradients import Step, gradient_unit
-from riskframe.models.trees import add_trees, from_columns, inner_nodes, leaves, split, to_columns
+from riskframe.models.trees import (
+    MAX_DEPTH,
+    add_trees,
+    from_columns,
+    inner_nodes,
+    leaves,
+    softmax,
+    split,
+    to_columns,
+)
 from riskframe.operators.splits import DEFAULT_SEED, FOLD, lot
 from riskframe.storage import read_json, write_json
 
 # Stands in for an L2 penalty of 0, so that a side without rows is not divided by 0.
 MIN_L2 = 1e-6
 MIN_GAIN = 1e-6
-# A pass returns a histogram per node, so the depth bounds its size.
-MAX_DEPTH = 14
+MAX_CLASSES = 100
+# What the histograms of one task may take. A level with more open nodes takes several passes.
+BYTES_PER_PASS = 128 * 2**20
 # Tasks replay finished trees in every pass until they are folded into the cached margins.
-PASSES_PER_UPDATE = 10
-# The fold of rows that no model holds out.
-NO_FOLD = 0
+PASSES_PER_UPDATE = 18
 
-# An unfinished tree: its number, its nodes and those of its leaves that may still be split.
-_Sapling = tuple[int, np.ndarray, np.ndarray]
+# A node's best split, and the gradient and hessian sums of the node and of its two children.
+_CHOICE = np.dtype([("feature", "i4"), ("cut", "i4"), ("gain", "f8"), ("sums", "f8", (3, 2))])
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,7 @@ class BoostingSettings:
     row_share: float = 1.0
     column_share: float = 1.0
     positive_weight: float = 1.0
-    max_bins: int = 64
-    overlap: bool = True
+    max_bins: int = MAX_BINS
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -92,27 +93,45 @@ class BoostingSettings:
         return gradient - np.clip(gradient, -self.l1, self.l1) if self.l1 else gradient
 
 
+# The settings of a model, and the folds that it learns from.
+Wanted = tuple[BoostingSettings, Collection[int]]
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted ensemble. Its size depends only on the settings, so it travels with the tasks."""
+    """A fitted ensemble. Its size depends only on the settings, so it travels with the tasks.
+
+    Two classes have one margin, the log-odds of label 1. More classes have one each, and every entry
+    of ``trees`` then holds the trees of one boosting step, with their roots first.
+    """
 
     bins: Bins
-    base_margin: float
+    base_margins: list[float]
     trees: list[np.ndarray]
 
     def margins(self, codes: np.ndarray) -> np.ndarray:
-        """The log-odds of label 1 for binned rows."""
-        return add_trees(np.full(codes.shape[1], self.base_margin), self.trees, codes)
+        """A line per margin, with a column for each binned row."""
+        return add_trees(np.array(self.base_margins)[:, None] + np.zeros(codes.shape[1]), self.trees, codes)
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        """Add ``margin``, ``probability`` and ``prediction``. Works on streams."""
+        """Add ``margin``, ``probability`` and ``prediction``. Works on streams.
+
+        More than two classes give ``probabilities`` in label order instead, and predict the lowest likeliest label.
+        """
 
         @F.arrow_udf("double")
         def margin(features: pa.Array) -> pa.Array:
-            return pa.array(self.margins(self.bins.encode(features)))
+            return pa.array(self.margins(self.bins.encode(features))[0])
 
+        @F.arrow_udf("array<double>")
+        def probabilities(features: pa.Array) -> pa.Array:
+            return to_vectors(softmax(self.margins(self.bins.encode(features))).T)
+
+        if len(self.base_margins) > 1:
+            likeliest = F.expr("int(array_position(probabilities, array_max(probabilities)) - 1)")
+            return rows.withColumn("probabilities", probabilities(float_features())).withColumn("prediction", likeliest)
         return (
-            rows.withColumn("margin", margin(F.col("features").cast("array<float>")))
+            rows.withColumn("margin", margin(float_features()))
             .withColumn("probability", 1 / (1 + F.exp(-F.col("margin"))))
             .withColumn("prediction", predicted_class(F.col("probability")))
         )
@@ -126,153 +145,179 @@ class BoostedTrees:
     def write(self, spark: SparkSession, folder: str) -> None:
         """Add the model to a folder, as plain JSON."""
         trees = list(map(to_columns, self.trees))
-        content = {"bin_edges": self.bins.edges, "base_margin": self.base_margin, "trees": trees}
+        content = {"bin_edges": self.bins.edges, "base_margin": self.base_margins, "trees": trees}
         write_json(spark, f"{folder}/boosted_trees.json", content)
 
     @classmethod
     def read(cls, spark: SparkSession, folder: str) -> "BoostedTrees":
         content = read_json(spark, f"{folder}/boosted_trees.json")
-        return cls(Bins(content["bin_edges"]), content["base_margin"], list(map(from_columns, content["trees"])))
+        base_margins = np.atleast_1d(content["base_margin"]).tolist()
+        return cls(Bins(content["bin_edges"]), base_margins, list(map(from_columns, content["trees"])))
 
 
-def fit_boosted_trees(rows: DataFrame, key: str, settings: BoostingSettings) -> BoostedTrees:
+def fit_boosted_trees(rows: DataFrame, key: str, settings: BoostingSettings, n_classes: int = 2) -> BoostedTrees:
     """Fit on all rows. They are read three times, so pass a table that is cheap to read."""
-    [model] = fit_together(rows.withColumn(FOLD, F.lit(NO_FOLD)), key, [(settings, None)])
+    [model] = fit_together(rows.withColumn(FOLD, F.lit(0)), key, [(settings, [0])], n_classes)
     return model
 
 
-def fit_together(
-    rows: DataFrame, key: str, wanted: Sequence[tuple[BoostingSettings, int | None]]
-) -> list[BoostedTrees]:
-    """Fit a model per pair of settings and held-out ``fold_no``, sharing every pass over the rows.
+def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes: int = 2) -> list[BoostedTrees]:
+    """Fit models that each learn from the rows of some values of ``fold_no``, sharing every pass over the rows.
 
     The models also share their bins and the rows' lots, so ``max_bins`` and ``seed`` must agree.
     """
-    [(max_bins, seed)] = {(settings.max_bins, settings.seed) for settings, _ in wanted}
-    sizes = class_sizes(rows, FOLD)
-    bins = Bins.fit(rows, max_bins)
-    fits = [_Fit(each, bins.n_cuts, fold, _base_margin(each, fold, sizes)) for each, fold in wanted]
-    n_tasks = task_count(rows.sparkSession, sum(sizes.values()))
-
-    def training_blocks(held_out: int | None) -> DataFrame:
-        lots = lot(key, seed, "boosting").alias("lot")
-        own = rows.where(~F.col(FOLD).eqNullSafe(held_out))
-        narrow = own.select(F.col("features").cast("array<float>"), "label", lots)
-        return packed(narrow.repartition(n_tasks), partial(gradients.pack, bins, held_out))
-
-    parts = [training_blocks(fold) for fold in {fold for _, fold in wanted}]
-    with Blocks(reduce(DataFrame.union, parts), len(parts) * n_tasks) as blocks:
+    bins, fits, packed_rows = _prepare(rows, key, wanted, n_classes)
+    n_cuts, n_slots = bins.n_cuts, int(bins.n_cuts.sum()) + 1
+    with Blocks(rows.sparkSession, packed_rows) as blocks:
         n_passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
             if n_passes and n_passes % PASSES_PER_UPDATE == 0:
                 finished = {no: fit.hand_over() for no, fit in active.items()}
                 blocks.update(partial(gradients.with_new_margins, finished))
-            steps = {no: fit.next_step() for no, fit in active.items()}
-            totals = blocks.total(partial(gradients.partition_sums, steps), gradients.add_by_model)
-            for no, fit in active.items():
-                fit.advance(*totals[no])
+            steps = {no: fit.next_step(BYTES_PER_PASS // len(active)) for no, fit in active.items()}
+            growing = {no: (fit.settings, len(fit.trees)) for no, fit in active.items()}
+            n_bytes = sum(len(step.open_nodes) * active[no].node_bytes for no, step in steps.items())
+            count, choose = partial(gradients.histograms, steps, n_slots), partial(_best_splits, n_cuts, growing)
+            for (no, _), choices in sorted(blocks.decide(count, np.add, choose, n_bytes).items()):
+                active[no].advance(choices)
             n_passes += 1
-    return [BoostedTrees(bins, fit.base_margin, fit.trees) for fit in fits]
+    return [BoostedTrees(bins, fit.base_margins, fit.trees) for fit in fits]
+
+
+def fit_side_by_side(rows: DataFrame, key: str, wanted: Sequence[Wanted]) -> list[BoostedTrees]:
+    """The very models of :func:`fit_together`, each from a task of its own. The rows must be few enough to broadcast.
+
+    A search asks for so many models that a small table's histograms would dwarf the table.
+    """
+    bins, fits, packed_rows = _prepare(rows, key, wanted, n_classes=2)
+    context, n_cuts = rows.sparkSession.sparkContext, bins.n_cuts
+    shared = context.broadcast(packed_rows.map(lambda block: (block.fold, joined([block]))).collect())
+
+    def grow(fit: _Fit) -> list[np.ndarray]:
+        own = joined([block for fold, block in shared.value if fold in fit.folds])
+        block = gradients.prepared(own, n_cuts, min(fit.folds))
+        while not fit.is_done:
+            gradients.with_new_margins({0: fit.hand_over()}, block)
+            steps, growing = {0: fit.next_step(BYTES_PER_PASS)}, {0: (fit.settings, len(fit.trees))}
+            for part in gradients.histograms(steps, n_cuts.sum() + 1, [block]):
+                fit.advance(_best_splits(n_cuts, growing, *part))
+        return fit.trees
+
+    longest_first = sorted(range(len(fits)), key=lambda no: -fits[no].settings.n_trees * fits[no].settings.max_depth)
+    trees = context.parallelize(longest_first, len(fits)).map(lambda no: (no, grow(fits[no]))).collectAsMap()
+    shared.destroy()
+    return [BoostedTrees(bins, fit.base_margins, trees[no]) for no, fit in enumerate(fits)]
+
+
+def _prepare(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes: int) -> tuple[Bins, list["_Fit"], RDD]:
+    if not 2 <= n_classes <= MAX_CLASSES:
+        raise ValueError(f"boosting tells 2 to {MAX_CLASSES} classes apart")
+    [(max_bins, seed)] = {(settings.max_bins, settings.seed) for settings, _ in wanted}
+    sizes = class_sizes(rows, FOLD, n_classes=n_classes)
+    bins = Bins.fit(rows, max_bins)
+    fits = [_Fit(each, bins.n_cuts, set(folds), _base_margins(each, folds, sizes, n_classes)) for each, folds in wanted]
 
+    def pack(table: pa.Table) -> Block:
+        return gradients.prepared(bins.pack(table), bins.n_cuts, table[FOLD][0].as_py())
 
-def _base_margin(settings: BoostingSettings, held_out: int | None, sizes: dict[tuple, int]) -> float:
-    """The weighted log-odds of label 1, with half a row added to each class to keep them finite."""
-    zeros, ones = (
-        sum(n for (fold, label), n in sizes.items() if fold != held_out and label == wanted) for wanted in (0, 1)
-    )
-    if zeros + ones == 0:
-        raise ValueError(f"no rows are left to train on without fold {held_out}")
-    return math.log((settings.positive_weight * ones + 0.5) / (zeros + 0.5))
+    narrow = rows.select(float_features(), "label", FOLD, lot(key, seed, "boosting").alias("lot"))
+    n_tasks = task_count(rows.sparkSession, sum(sizes.values()))
+    return bins, fits, packed(narrow.repartition(n_tasks).sortWithinPartitions(FOLD), pack, apart=FOLD)
+
+
+def _base_margins(
+    settings: BoostingSettings, folds: Collection[int], sizes: Mapping[tuple, int], n_classes: int
+) -> list[float]:
+    """The margins that give the classes their weighted shares, with half a row added to each to keep them finite."""
+    counts = np.array([sum(sizes.get((fold, label), 0) for fold in folds) for label in range(n_classes)], float)
+    if not counts.any():
+        raise ValueError(f"there are no rows to train on in the folds {sorted(folds)}")
+    counts[1] *= settings.positive_weight
+    logarithms = np.log(counts + 0.5)
+    return (np.diff(logarithms) if n_classes == 2 else logarithms).tolist()
+
+
+def _best_splits(
+    n_cuts: np.ndarray, growing: Mapping[int, tuple[BoostingSettings, int]], key: tuple, histograms: np.ndarray
+) -> np.ndarray:
+    """The choice for each node of some complete histograms. ``growing`` has each model's settings and tree number."""
+    settings, tree_no = growing[key[0]]
+    unit, nodes = gradient_unit(settings.positive_weight), np.arange(histograms.shape[1])
+    choices, totals = np.zeros(len(nodes), _CHOICE), histograms[:, :, 0] * unit
+    choices["sums"][:, 0] = totals.T
+    if not n_cuts.any():
+        return choices
+
+    features, ends = np.repeat(np.arange(len(n_cuts)), n_cuts), np.cumsum(n_cuts)
+    running = np.cumsum(histograms, axis=2)
+    right = (np.repeat(running[:, :, ends], n_cuts, axis=2) - running[:, :, :-1]) * unit
+    left = totals[:, :, None] - right
+    scores = settings.score(*left) + settings.score(*right)
+    scores *= np.minimum(left[1], right[1]) >= max(settings.min_child_weight, unit / 2)
+    if settings.column_share < 1:
+        order = np.random.default_rng([settings.seed, tree_no]).permutation(len(n_cuts))
+        scores *= order[features] < max(1, int(settings.column_share * len(n_cuts)))
+
+    best = scores.argmax(axis=1)
+    choices["feature"], choices["cut"] = features[best], best - (ends - n_cuts)[features[best]]
+    choices["gain"] = scores[nodes, best] - settings.score(*totals)
+    choices["sums"][:, 1], choices["sums"][:, 2] = left[:, nodes, best].T, right[:, nodes, best].T
+    return choices
 
 
 @dataclass
 class _Fit:
-    """One model in training, as the session sees it."""
+    """One model in training: its finished trees, and the one being grown with the nodes that wait for a split."""
 
     settings: BoostingSettings
     n_cuts: np.ndarray
-    held_out: int | None
-    base_margin: float
+    folds: set[int]
+    base_margins: list[float]
     trees: list[np.ndarray] = field(default_factory=list)
-    saplings: list[_Sapling] = field(default_factory=list)
     n_applied: int = 0
 
     def __post_init__(self) -> None:
-        self._split_features, self._split_cuts = gradients.possible_splits(self.n_cuts)
-        self._unit = gradient_unit(self.settings.positive_weight)
+        self.node_bytes = 16 * (int(self.n_cuts.sum()) + 1)
+        self._plant()
 
     @property
     def is_done(self) -> bool:
         return len(self.trees) == self.settings.n_trees
 
-    def next_step(self) -> Step:
-        """Start another tree if one is due, and describe the coming pass."""
-        tree_no = len(self.trees) + len(self.saplings)
-        if tree_no < self.settings.n_trees and (self.settings.overlap or not self.saplings):
-            self.saplings = [*self.saplings, (tree_no, leaves(1), np.array([0]))]
-        return self._step(self.saplings)
-
-    def hand_over(self) -> Step:
-        """The finished trees that the stored margins lack; from now on they count as applied."""
-        step = self._step([])
-        self.n_applied = len(self.trees)
-        return step
-
-    def advance(self, node_sums: np.ndarray, right_sums: np.ndarray) -> None:
-        """Deepen every sapling with the sums of a pass."""
-        node_sums, right_sums = node_sums * self._unit, right_sums * self._unit
-        first_nodes = np.cumsum([0, *(len(tree) for _, tree, _ in self.saplings)])
-        first_open = np.cumsum([0, *(len(nodes) for _, _, nodes in self.saplings)])
-        open_nodes = np.concatenate([first_nodes[i] + nodes for i, (_, _, nodes) in enumerate(self.saplings)])
-        best, gains, children = self._best_splits(node_sums[:, open_nodes], right_sums)
-
-        for i, (tree_no, tree, nodes) in enumerate(self.saplings):
-            places = np.flatnonzero(gains[first_open[i] : first_open[i + 1]] > MIN_GAIN)
-            chosen = first_open[i] + places
-            grown = split(tree, nodes[places], self._split_features[best[chosen]], self._split_cuts[best[chosen]])
-            grown["gain"][nodes[places]] = gains[chosen]
-            own_sums = node_sums[:, first_nodes[i] : first_nodes[i + 1]], children[:, chosen].reshape(2, -1)
-            gradient, hessian = np.concatenate(own_sums, axis=1)
-            grown["weight"], grown["value"] = hessian, self.settings.leaf_value(gradient, hessian)
-            self.saplings[i] = tree_no, grown, len(tree) + np.flatnonzero(self._may_split(grown[len(tree) :]))
-
-        # Only the oldest sapling was measured against complete trees, so only it can be finished.
-        _, oldest, still_open = self.saplings[0]
-        if len(still_open) == 0:
-            self.trees.append(oldest)
-            self.saplings = self.saplings[1:]
-
-    def _step(self, saplings: list[_Sapling]) -> Step:
+    def next_step(self, n_bytes: int) -> Step:
+        """The coming pass, for as many waiting nodes as have histograms of ``n_bytes``."""
         return Step(
-            held_out=self.held_out,
-            base_margin=self.base_margin,
+            folds=self.folds,
+            base_margins=self.base_margins,
             positive_weight=self.settings.positive_weight,
             row_share=self.settings.row_share,
             unapplied_trees=self.trees[self.n_applied :],
-            saplings=saplings,
+            tree_no=len(self.trees),
+            tree=self.tree,
+            open_nodes=self.waiting[: max(n_bytes // self.node_bytes, 1)],
         )
 
-    def _may_split(self, nodes: np.ndarray) -> np.ndarray:
-        settings = self.settings
-        return (nodes["depth"] < settings.max_depth) & (nodes["weight"] >= 2 * settings.min_child_weight)
-
-    def _best_splits(self, parents: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per open node: its best allowed split, the gain of that, and the sums of its two children."""
-        settings, nodes = self.settings, np.arange(parents.shape[1])
-        if right.size == 0:
-            return np.zeros_like(nodes), np.zeros(len(nodes)), np.zeros((2, len(nodes), 2))
-        left = parents[:, :, None] - right
-        scores = settings.score(*left) + settings.score(*right)
-        scores *= np.minimum(left[1], right[1]) >= max(settings.min_child_weight, self._unit / 2)
-        if settings.column_share < 1:
-            visible = [self._visible_splits(tree_no) for tree_no, _, _ in self.saplings]
-            scores *= np.repeat(visible, [len(own) for _, _, own in self.saplings], axis=0)
-        best = scores.argmax(axis=1)
-        children = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2)
-        return best, scores[nodes, best] - settings.score(*parents), children
-
-    def _visible_splits(self, tree_no: int) -> np.ndarray:
-        """Which splits are on the features that column sampling gives a tree."""
-        n_features = len(self.n_cuts)
-        order = np.random.default_rng([self.settings.seed, tree_no]).permutation(n_features)
-        return order[self._split_features] < max(1, int(self.settings.column_share * n_features))
+    def hand_over(self) -> Step:
+        """The finished trees that the stored margins lack; from now on they count as applied."""
+        step = self.next_step(0)
+        self.n_applied = len(self.trees)
+        return step
+
+    def advance(self, choices: np.ndarray) -> None:
+        """Apply the choices for the first waiting nodes. Once none is left, the tree is finished."""
+        settings, (nodes, others) = self.settings, np.split(self.waiting, [len(choices)])
+        gains = choices["gain"] > MIN_GAIN
+        tree = split(self.tree, nodes[gains], choices["feature"][gains], choices["cut"][gains])
+        tree["gain"][nodes[gains]] = choices["gain"][gains]
+
+        children, child_sums = np.arange(len(self.tree), len(tree)), choices["sums"][gains, 1:].reshape(-1, 2)
+        for own, (gradient, hessian) in ((nodes, choices["sums"][:, 0].T), (children, child_sums.T)):
+            tree["weight"][own], tree["value"][own] = hessian, settings.leaf_value(gradient, hessian)
+        may_split = (tree["depth"][children] < settings.max_depth) & (child_sums[:, 1] >= 2 * settings.min_child_weight)
+        self.tree, self.waiting = tree, np.concatenate([others, children[may_split]])
+        if not len(self.waiting):
+            self.trees.append(tree)
+            self._plant()
+
+    def _plant(self) -> None:
+        self.tree, self.waiting = leaves(len(self.base_margins)), np.arange(len(self.base_margins))

@@ -133,7 +133,7 @@ def _filled_blocks(rows: DataFrame, columns: Sequence[str], n_rows: int) -> tupl
     filled = rows.select("label", *(own.fill(as_number(rows, name)) for name, own in extents.items()))
     n_tasks = task_count(rows.sparkSession, n_rows)
     named = filled.toDF(*(f"x{i}" for i in range(len(extents) + 1)))
-    return Blocks(packed(named.repartition(n_tasks), pack), n_tasks), extents
+    return Blocks(rows.sparkSession, packed(named.repartition(n_tasks), pack)), extents
 
 
 def _best_splits(

@@ -1,175 +1,99 @@
-"""What a task does in a boosting pass: sum the gradients of its rows per tree node and split.
+"""What a task does in a boosting pass: sum the gradients of its rows per open node and bin.
 
 A task learns what to do from a *step* per model, a plain bundle of
 
-* ``held_out``: the fold that the model does not train on, or None. Each choice has its own blocks;
-* ``base_margin``, ``positive_weight`` and ``row_share``;
+* ``folds``: those that the model trains on. No block mixes folds;
+* ``base_margins``, ``positive_weight`` and ``row_share``;
 * ``unapplied_trees``: the finished trees that the blocks' stored margins still lack;
-* ``saplings``: the unfinished trees, oldest first, each as ``(tree_no, tree, open_nodes)``.
+* ``tree_no`` and ``tree``: the tree being grown, with a root per margin, and its ``open_nodes``.
 
-Gradients are rounded to whole units, up or down by the row's lot, which leaves their sums unbiased
-(Shi et al., NeurIPS 2022). Whole numbers add up to the same total in any order, and a gradient and
-its hessian fit in one double, so a single counting loop serves both.
+A node's histogram has its totals in slot 0, and then a slot for every bin but the first of every
+feature. First bins follow from the totals, so an indicator costs only the rows in which it is set.
+
+Gradients count in whole units as fine as a 32-bit float. Whole numbers add up alike in any order.
 """
 
 from collections.abc import Iterable, Iterator, Mapping
 from types import SimpleNamespace
 
 import numpy as np
-import pyarrow as pa
 
-from riskframe.models.binning import Bins
-from riskframe.models.blocks import Block, Sums, add_up, uniform_draws
-from riskframe.models.trees import add_trees, descend, gather, sigmoid
+from riskframe.models.blocks import Block, uniform_draws
+from riskframe.models.trees import add_trees, descend, gather, sigmoid, softmax
 
 Step = SimpleNamespace
 
-# With these, the hessians of a block fill the low bits of a double and its gradients the rest.
-_UNITS_PER_GRADIENT = 2**13
-_HESSIAN_BITS = 25
-_MIN_BUNDLE_WIDTH = 64
+# The histograms of so many nodes are added up, and searched for splits, by the same task.
+NODES_PER_PART = 32
+_UNITS_PER_GRADIENT = 2**24
 
 
 def gradient_unit(positive_weight: float) -> float:
-    """What 1 stands for in the sums of :func:`partition_sums`."""
+    """What 1 stands for in a histogram."""
     return max(positive_weight, 1) / _UNITS_PER_GRADIENT
 
 
-def pack(bins: Bins, held_out: int | None, table: pa.Table) -> Block:
-    """A block of binned rows, with narrow features bundled so that they cost one histogram together.
-
-    A bundle numbers the combinations of bins that its features take in this block; the indicators of
-    a category, say, take only as many as it has levels (cf. Ke et al., NeurIPS 2017). Bundles are
-    further rows of ``codes``. ``counted`` maps each row to take histograms of to its features, and
-    ``meanings[feature]`` gives the feature's bin for every code of that row.
-    """
-    block, n_cuts = bins.pack(table), bins.n_cuts
-    width = max(int(n_cuts.max()) + 1, _MIN_BUNDLE_WIDTH)
-    rows, counted, meanings = list(block.codes), {}, np.zeros((len(n_cuts), width), np.uint8)
-    for features, combination in _bundles(block.codes, n_cuts, width):
-        for feature in features:
-            meanings[feature, combination] = block.codes[feature]
-        counted[features[0] if len(features) == 1 else len(rows)] = features
-        if len(features) > 1:
-            rows.append(combination.astype(np.uint8))
-    return Block(
-        codes=np.stack(rows),
-        labels=block.labels,
-        lots=block.lots,
-        held_out=held_out,
-        margins={},
-        counted=counted,
-        meanings=meanings,
-        n_cuts=n_cuts,
-    )
-
-
-def possible_splits(n_cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The feature and the cut of every possible split, in the order of :func:`partition_sums`."""
-    features = _narrow_first(n_cuts)
-    counts = n_cuts[features]
-    return np.repeat(features, counts), np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+def prepared(block: Block, n_cuts: np.ndarray, fold: int) -> Block:
+    """The block with the ``slots`` that each row counts in. Rows that have fewer than others are padded with 0."""
+    kind = np.min_scalar_type(n_cuts.sum())
+    firsts = (np.cumsum(n_cuts) - n_cuts).astype(kind)
+    slots = np.sort((block.codes + firsts[:, None]) * (block.codes > 0), axis=0)
+    return Block(**vars(block), slots=slots[slots.any(axis=1)], fold=fold, margins={})
 
 
 def with_new_margins(steps: Mapping[int, Step], block: Block) -> Block:
     """The block with the margins of exactly these models, brought up to date."""
-    block.margins = dict(_current_margins(steps, block))
+    block.margins = {no: _margins(no, step, block) for no, step in steps.items() if block.fold in step.folds}
     return block
 
 
-def partition_sums(steps: Mapping[int, Step], blocks: Iterator[Block]) -> dict[int, Sums]:
-    """Two arrays per model, each with gradient and hessian as its first axis.
-
-    One has the sum of every node of the saplings. The other has, for every open node and possible
-    split, the sum over the rows that would go right.
-    """
-
-    def block_sums(block: Block) -> dict[int, Sums]:
-        goes_right = _sides(block)
-        return {no: _model_sums(steps[no], block, own, goes_right) for no, own in _current_margins(steps, block)}
-
-    return add_by_model(map(block_sums, blocks))
-
-
-def add_by_model(parts: Iterable[dict[int, Sums]]) -> dict[int, Sums]:
-    totals = {}
-    for part in parts:
-        totals |= {model_no: add_up([totals.get(model_no), sums]) for model_no, sums in part.items()}
-    return totals
-
-
-def _narrow_first(n_cuts: np.ndarray) -> np.ndarray:
-    return np.argsort(n_cuts, kind="stable")
-
-
-def _bundles(codes: np.ndarray, n_cuts: np.ndarray, width: int) -> Iterator[tuple[list[int], np.ndarray]]:
-    """Runs of features that take at most ``width`` combinations of bins, and each row's combination."""
-    first, *others = _narrow_first(n_cuts).tolist()
-    features, combination = [first], codes[first]
-    for feature in others:
-        paired = combination * (n_cuts[feature] + 1) + codes[feature]
-        numbers = np.cumsum(np.bincount(paired) > 0) - 1
-        if numbers[-1] < width:
-            features, combination = [*features, feature], gather(numbers, paired)
-        else:
-            yield features, combination
-            features, combination = [feature], codes[feature]
-    yield features, combination
-
-
-def _sides(block: Block) -> dict[int, np.ndarray]:
-    """Per counted row of the block, a 0/1 matrix of which codes each of its splits sends right."""
-    features, cuts = possible_splits(block.n_cuts)
-    goes_right = (block.meanings[features] > cuts[:, None]).astype(np.float64)
-    ends = np.cumsum([block.n_cuts[own].sum() for own in block.counted.values()])
-    return {row: own.T for row, own in zip(block.counted, np.split(goes_right, ends[:-1]), strict=True)}
-
-
-def _current_margins(steps: Mapping[int, Step], block: Block) -> Iterator[tuple[int, np.ndarray]]:
-    """The models that train on a block, each with the rows' margins under its finished trees."""
-    for model_no, step in steps.items():
-        if step.held_out == block.held_out:
-            stored = block.margins.get(model_no, np.full(len(block.labels), step.base_margin, np.float32))
-            yield model_no, add_trees(stored, step.unapplied_trees, block.codes)
-
-
-def _model_sums(step: Step, rows: Block, margins: np.ndarray, goes_right: Mapping[int, np.ndarray]) -> Sums:
-    labels, dither = rows.labels.astype(np.float32), (rows.lots.astype(np.uint8) + np.float32(0.5)) / 256
-    weights = (1 + labels * (step.positive_weight - 1)) / gradient_unit(step.positive_weight)
-    node_sums, right_sums = [], [np.zeros((0, rows.n_cuts.sum()))]
-    for tree_no, tree, open_nodes in step.saplings:
-        probability = sigmoid(margins)
-        gradients = np.floor((probability - labels) * weights + dither)
-        hessians = np.floor(probability * (1 - probability) * weights + dither)
-        amounts = np.add(gradients * 2**_HESSIAN_BITS, hessians, dtype=np.float64)
-        if step.row_share < 1:
-            amounts *= uniform_draws(rows.lots, tree_no) < step.row_share
-
-        node = descend(tree, rows.codes)
-        node_sums.append(np.bincount(node, amounts, len(tree)))
-        if len(open_nodes):
-            # Rows in closed leaves are counted in a spare histogram after the last.
-            places = np.full(len(tree), len(open_nodes))
-            places[open_nodes] = np.arange(len(open_nodes))
-            right_sums.append(_right_sums(rows, amounts, gather(places, node), len(open_nodes), goes_right))
-        margins = margins + gather(tree["value"], node)
-    return [_unpack(np.concatenate(node_sums)), _unpack(np.concatenate(right_sums))]
-
-
-def _right_sums(
-    rows: Block, amounts: np.ndarray, places: np.ndarray, n_open: int, goes_right: Mapping[int, np.ndarray]
-) -> np.ndarray:
-    width = rows.meanings.shape[1]
-    starts, size = places * width, n_open * width
-    return np.hstack(
-        [
-            np.bincount(starts + rows.codes[row], amounts, size)[:size].reshape(n_open, width) @ sides
-            for row, sides in goes_right.items()
-        ]
-    )
-
-
-def _unpack(amounts: np.ndarray) -> np.ndarray:
-    whole, sums = amounts.astype(np.int64), np.empty((2, *amounts.shape), np.int32)
-    sums[0], sums[1] = whole >> _HESSIAN_BITS, whole & (2**_HESSIAN_BITS - 1)
-    return sums
+def histograms(
+    steps: Mapping[int, Step], n_slots: int, blocks: Iterable[Block]
+) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """Arrays by gradient and hessian, node and slot. Their keys are the model and the place of their first node."""
+    # A gradient is the real part of a number and its hessian the imaginary one, so one loop adds both.
+    # The rows of other nodes are counted in a spare histogram after the last.
+    sums = {no: np.zeros((len(step.open_nodes) + 1, n_slots), complex) for no, step in steps.items()}
+    for block in blocks:
+        for no, step in steps.items():
+            if block.fold in step.folds:
+                _count(sums[no], step, block, _amounts(step, block, _margins(no, step, block)))
+    for no, own in sums.items():
+        whole = np.stack([own[:-1].real, own[:-1].imag], dtype=np.int64, casting="unsafe")
+        for first in range(0, len(own) - 1, NODES_PER_PART):
+            yield (no, first), whole[:, first : first + NODES_PER_PART]
+
+
+def _margins(model_no: int, step: Step, block: Block) -> np.ndarray:
+    stored = block.margins.get(model_no)
+    if stored is None:
+        stored = np.repeat(step.base_margins, len(block.labels)).reshape(-1, len(block.labels))
+    return add_trees(stored, step.unapplied_trees, block.codes)
+
+
+def _amounts(step: Step, block: Block, margins: np.ndarray) -> np.ndarray:
+    """Per margin and row, the weighted gradient and hessian of logistic loss, or softmax loss for several margins."""
+    weights = (1 + (block.labels == 1) * (step.positive_weight - 1)) / gradient_unit(step.positive_weight)
+    if step.row_share < 1:
+        weights *= uniform_draws(block.lots, step.tree_no) < step.row_share
+    if len(margins) == 1:
+        chances, truths, curvature = sigmoid(margins), block.labels, 1
+    else:
+        # Twice the diagonal bounds the full hessian, which lets all classes step at once.
+        chances, truths, curvature = softmax(margins), block.labels == np.arange(len(margins))[:, None], 2
+    amounts = np.empty(margins.shape, complex)
+    amounts.real = np.rint((chances - truths) * weights)
+    amounts.imag = np.rint(curvature * chances * (1 - chances) * weights)
+    return amounts
+
+
+def _count(sums: np.ndarray, step: Step, block: Block, amounts: np.ndarray) -> None:
+    places = np.full(len(step.tree), len(step.open_nodes))
+    places[step.open_nodes] = np.arange(len(step.open_nodes))
+    cells, totals = sums.ravel(), sums[:, 0].copy()
+    for nodes, own in zip(descend(step.tree, block.codes, len(amounts)), amounts, strict=True):
+        np.add.at(totals, gather(places, nodes), own)
+        starts = gather(places * sums.shape[1], nodes)
+        for slots in block.slots:
+            np.add.at(cells, starts + slots, own)
+    sums[:, 0] = totals

@@ -7,13 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.models.blocks import task_count, to_vectors
+from riskframe.models.blocks import float_features, task_count, to_vectors
 from riskframe.models.boosting import BoostedTrees
 from riskframe.operators.metrics import evaluate
 from riskframe.operators.ordering import head
 from riskframe.operators.reshaping import literal_table
 from riskframe.operators.splits import DEFAULT_SEED, lot
 
+# Rows are dealt by their key into hands of about this size, and scrambled within those, whatever the partitioning.
+ROWS_PER_HAND = 4_000
+
 
 def field_importance(
     model: BoostedTrees, held_out: DataFrame, key: str, sources: Sequence[str], seed: int = DEFAULT_SEED
@@ -26,22 +29,23 @@ def field_importance(
     """
     fields = {name: np.flatnonzero(np.array(sources) == name) for name in sources}
 
-    @F.arrow_udf("array<double>")
-    def scrambled_margins(features: pa.Array) -> pa.Array:
-        codes = model.bins.encode(features)
+    def scrambled_margins(hand: pa.Table) -> pa.Table:
+        # In the order of their lots, taking over a neighbour's value is taking over a random row's.
+        hand = hand.sort_by("lot")
+        codes = model.bins.encode(hand["features"])
         margins = [model.margins(codes)]
         for own in fields.values():
             scrambled = codes.copy()
             scrambled[own] = np.roll(codes[own], 1, axis=1)
             margins.append(model.margins(scrambled))
-        return to_vectors(np.column_stack(margins))
-
-    # In random order, taking over a neighbour's value is taking over a random row's.
-    spark, lots = held_out.sparkSession, lot(key, seed, "importance")
-    n_tasks = task_count(spark, held_out.count(), work_per_row=len(fields))
-    dealt = held_out.repartition(n_tasks, lots).sortWithinPartitions(lots)
-    margins = F.posexplode(scrambled_margins(F.col("features").cast("array<float>")))
-    scores = dealt.select("label", margins.alias("variant", "score"))
+        return pa.table({"label": hand["label"], "margins": to_vectors(np.concatenate(margins).T)})
+
+    spark, n_rows = held_out.sparkSession, held_out.count()
+    narrow = held_out.select(float_features(), F.col("label").cast("int"), lot(key, seed, "importance").alias("lot"))
+    dealt = narrow.withColumn("hand", F.pmod("lot", F.lit(n_rows // ROWS_PER_HAND + 1)))
+    hands = dealt.repartition(task_count(spark, n_rows, work_per_row=len(fields)), "hand").groupBy("hand")
+    margins = hands.applyInArrow(scrambled_margins, "label int, margins array<double>")
+    scores = margins.select("label", F.posexplode("margins").alias("variant", "score"))
     auc = dict(evaluate(scores, ["variant"]).select("variant", "roc_auc").collect())
 
     n_splits, gains = model.importance()

@@ -1,4 +1,4 @@
-"""Decision trees over binned features, each stored as an array of nodes with the root first."""
+"""Decision trees over binned features, stored as arrays of nodes. Several may share an array, roots first."""
 
 from collections.abc import Iterable, Mapping
 
@@ -19,6 +19,8 @@ NODE = np.dtype(
 )
 LEAF_CUT = 255
 MAX_DEPTH = 255
+# After so many levels, the rows that have reached a leaf are set aside.
+_LEVELS_PER_SWEEP = 10
 
 
 def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -50,34 +52,31 @@ def split(tree: np.ndarray, nodes: np.ndarray, features: np.ndarray, cuts: np.nd
     return grown
 
 
-def descend(tree: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    """The leaf that each row reaches. ``codes`` has a row per feature and a column per row."""
-    node = np.intp(tree["left"][0]) + (codes[tree["feature"][0]] > tree["cut"][0])
-    n_levels = int(tree["depth"].max()) - 1
-    return descend_from(tree, codes, np.arange(len(node)), node, n_levels) if n_levels > 0 else node
+def descend(tree: np.ndarray, codes: np.ndarray, n_roots: int) -> np.ndarray:
+    """The leaf that each row reaches from each root. ``codes`` has a line per feature and a column per row."""
+    roots = tree[:n_roots, None]
+    node = roots["left"].astype(np.intp) + (codes[roots["feature"][:, 0]] > roots["cut"])
+    rows = np.tile(np.arange(codes.shape[1]), n_roots)
+    return descend_from(tree, codes, rows, node.ravel(), int(tree["depth"].max()) - 1).reshape(node.shape)
 
 
-def descend_from(
-    tree: np.ndarray, codes: np.ndarray, rows: np.ndarray, node: np.ndarray, n_levels: int
-) -> np.ndarray:
+def descend_from(tree: np.ndarray, codes: np.ndarray, rows: np.ndarray, node: np.ndarray, n_levels: int) -> np.ndarray:
     """Where some rows are after going down a number of levels, each from its own node."""
     feature_step, row_step = codes.strides
     feature_start, row_start = tree["feature"] * np.intp(feature_step), rows * row_step
     flat, cut, left = codes.ravel("K"), tree["cut"].copy(), tree["left"].astype(np.intp)
-    for _ in range(n_levels):
+    for _ in range(min(n_levels, _LEVELS_PER_SWEEP)):
         node = gather(left, node) + (gather(flat, gather(feature_start, node) + row_start) > gather(cut, node))
+    if n_levels > _LEVELS_PER_SWEEP:
+        moving = np.flatnonzero(gather(cut, node) != LEAF_CUT)
+        node[moving] = descend_from(tree, codes, rows[moving], node[moving], n_levels - _LEVELS_PER_SWEEP)
     return node
 
 
-def descend_trees(nodes: np.ndarray, codes: np.ndarray, roots: np.ndarray) -> np.ndarray:
-    """The leaves that rows reach in trees that share an array. ``roots`` has a line per tree and a column per row."""
-    return descend_from(nodes, codes, np.arange(codes.shape[1]), roots, int(np.ptp(nodes["depth"])))
-
-
 def add_trees(margins: np.ndarray, trees: Iterable[np.ndarray], codes: np.ndarray) -> np.ndarray:
-    """The margins plus the values of the leaves that the rows reach."""
+    """Each line of margins plus the values of the leaves that the rows reach from the root for that line."""
     for tree in trees:
-        margins = margins + gather(tree["value"], descend(tree, codes))
+        margins = margins + gather(tree["value"], descend(tree, codes, len(margins)))
     return margins
 
 
@@ -107,3 +106,9 @@ def from_columns(columns: Mapping[str, list]) -> np.ndarray:
 def sigmoid(margin: np.ndarray) -> np.ndarray:
     """The probability with the given log-odds."""
     return 1 / (1 + np.exp(np.minimum(-margin, 80)))
+
+
+def softmax(margins: np.ndarray) -> np.ndarray:
+    """The probabilities of classes that have a line of margins each."""
+    odds = np.exp(margins - margins.max(axis=0))
+    return odds / odds.sum(axis=0)

@@ -1,13 +1,16 @@
 """Helpers shared by the tests."""
 
 import math
+import pickle
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark import RDD, SparkContext
 
+from riskframe.models import blocks
 from riskframe.operators.reshaping import literal_table
 from riskframe.storage import checkpoint
 
@@ -80,6 +83,27 @@ def in_id_order(df, column: str) -> np.ndarray:
     return np.array([value for _, value in sorted(df.select("id", column).collect())])
 
 
+def pretend_cores(monkeypatch, n_cores: int) -> None:
+    """Make the learners see a cluster of this size, and use all of it even for a few rows."""
+    monkeypatch.setattr(SparkContext, "defaultParallelism", n_cores)
+    monkeypatch.setattr(blocks, "MIN_ROWS_PER_TASK", 1)
+
+
+@contextmanager
+def collected_sizes(monkeypatch):
+    """Yield a list of the bytes that each pass of a learner brings back to the session."""
+    sizes = []
+
+    def measured(rdd, collect=RDD.collect):
+        result = collect(rdd)
+        sizes.append(len(pickle.dumps(result)))
+        return result
+
+    with monkeypatch.context() as patch:
+        patch.setattr(RDD, "collect", measured)
+        yield sizes
+
+
 def physical_plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 

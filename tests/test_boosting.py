@@ -5,11 +5,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from riskframe.models import blocks
+from riskframe.models import blocks, boosting, importance
 from riskframe.models.binning import Bins
-from riskframe.models.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees, fit_together
+from riskframe.models.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees, fit_side_by_side, fit_together
 from riskframe.models.importance import field_importance
-from tests.support import in_id_order, pairwise_auc, planted_rows, vector_table
+from riskframe.models.trees import inner_nodes, softmax
+from tests.support import collected_sizes, in_id_order, planted_rows, pretend_cores, rows_of, vector_table
 
 FEATURES, LABELS = planted_rows(3_000)
 FEW_TREES = BoostingSettings(n_trees=4, max_depth=3)
@@ -20,10 +21,8 @@ def rows(spark):
     return vector_table(spark, FEATURES, LABELS)
 
 
-def textbook_margins(features, labels, settings):
-    """Boosting as published: one tree after the other, trying every threshold at every node."""
-    weights = np.where(labels == 1, settings.positive_weight, 1.0)
-    margins = np.full(len(labels), np.log((weights[labels == 1].sum() + 0.5) / ((labels == 0).sum() + 0.5)))
+def textbook_tree(features, g, h, settings):
+    """What a tree as published adds to each margin. It tries every threshold at every node."""
 
     def shrunk(node):
         return np.sign(g[node].sum()) * max(abs(g[node].sum()) - settings.l1, 0)
@@ -39,10 +38,15 @@ def textbook_margins(features, labels, settings):
             return sum(grow(side, depth + 1) for side in best)
         return node * -settings.learning_rate * shrunk(node) / (h[node].sum() + settings.l2)
 
+    return grow(np.ones(len(g), bool), 0)
+
+
+def textbook_margins(features, labels, settings):
+    weights = np.where(labels == 1, settings.positive_weight, 1.0)
+    margins = np.full(len(labels), np.log((weights[labels == 1].sum() + 0.5) / ((labels == 0).sum() + 0.5)))
     for _ in range(settings.n_trees):
         p = 1 / (1 + np.exp(-margins))
-        g, h = weights * (p - labels), weights * p * (1 - p)
-        margins = margins + grow(np.ones(len(labels), bool), 0)
+        margins = margins + textbook_tree(features, weights * (p - labels), weights * p * (1 - p), settings)
     return margins
 
 
@@ -50,31 +54,43 @@ def same_trees(a: BoostedTrees, b: BoostedTrees) -> bool:
     return all(np.array_equal(one, other) for one, other in zip(a.trees, b.trees, strict=True))
 
 
-@pytest.mark.parametrize("changes", [{}, {"l1": 3, "l2": 20, "min_child_weight": 60, "positive_weight": 2.5}])
-def test_trees_grown_one_by_one_are_those_of_the_textbook(rows, changes):
-    settings = replace(FEW_TREES, overlap=False, **changes)
-    found = in_id_order(fit_boosted_trees(rows, "id", settings).transform(rows), "margin")
-    np.testing.assert_allclose(found, textbook_margins(FEATURES, LABELS, settings), atol=1e-3)
-
-
-def test_overlapping_trees_predict_as_well_as_sequential_ones(spark, rows):
-    settings = BoostingSettings(n_trees=15, max_depth=3)
-    wanted = [(settings, None), (replace(settings, overlap=False), None)]
-    new_features, new_labels = planted_rows(3_000, seed=1)
-    overlapping, sequential = (
-        pairwise_auc(new_labels, model.margins(model.bins.encode(blocks.to_vectors(new_features))))
-        for model in fit_together(rows.withColumn("fold_no", F.lit(0)), "id", wanted)
-    )
-    assert overlapping > 0.85 and overlapping > sequential - 0.01
+@pytest.mark.parametrize(
+    "settings",
+    [
+        BoostingSettings(n_trees=5),
+        replace(FEW_TREES, l1=3, l2=20, min_child_weight=60, positive_weight=2.5),
+    ],
+)
+def test_the_trees_are_those_of_the_textbook(rows, settings):
+    model = fit_boosted_trees(rows, "id", settings)
+    found = in_id_order(model.transform(rows), "margin")
+    np.testing.assert_allclose(found, textbook_margins(FEATURES, LABELS, settings), atol=1e-5)
+    for tree in model.trees:
+        parents = tree[inner_nodes(tree)]
+        assert parents["weight"] == pytest.approx(tree["weight"][parents["left"]] + tree["weight"][parents["left"] + 1])
+
+
+def test_several_classes_get_the_trees_of_the_textbook(spark):
+    labels, truths = LABELS + (FEATURES[:, 2] > 1), np.arange(4)[:, None]
+    margins = np.log(np.bincount(labels, minlength=4) + 0.5)[:, None] + np.zeros(len(labels))
+    for _ in range(FEW_TREES.n_trees):
+        p = softmax(margins)
+        steps = zip(p - (labels == truths), 2 * p * (1 - p), strict=True)
+        margins = margins + [textbook_tree(FEATURES, g, h, FEW_TREES) for g, h in steps]
+
+    rows = vector_table(spark, FEATURES, labels)
+    scored = fit_boosted_trees(rows, "id", FEW_TREES, n_classes=4).transform(rows)
+    np.testing.assert_allclose(in_id_order(scored, "probabilities"), softmax(margins).T, atol=1e-5)
+    assert all(in_id_order(scored, "prediction") == margins.argmax(axis=0))
 
 
 def test_trees_survive_failed_tasks_lost_caches_and_any_partitioning(spark, rows, monkeypatch):
-    settings = BoostingSettings(n_trees=11, max_depth=2, row_share=0.7, column_share=0.7)
+    settings = BoostingSettings(n_trees=4, max_depth=2, row_share=0.7, column_share=0.7)
     undisturbed = fit_boosted_trees(rows, "id", settings)
 
     n_retries = spark.sparkContext.accumulator(0)
 
-    def total_after_a_loss(self, summarize, combine, total=blocks.Blocks.total):
+    def decide_after_a_loss(self, summarize, *rest, decide=blocks.Blocks.decide):
         def fail_once(own_blocks):
             task = TaskContext.get()
             if (task.partitionId(), task.attemptNumber()) == (0, 0):
@@ -82,17 +98,35 @@ def test_trees_survive_failed_tasks_lost_caches_and_any_partitioning(spark, rows
             n_retries.add(task.attemptNumber())
             return summarize(own_blocks)
 
-        spark.catalog.clearCache()
-        return total(self, fail_once, combine)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return decide(self, fail_once, *rest)
 
-    monkeypatch.setattr(blocks.Blocks, "total", total_after_a_loss)
-    small_limits = {"MAX_ROWS_PER_TASK": 600, "ROWS_PER_BLOCK": 250, "FAN_IN": 3, "UPDATES_PER_CHECKPOINT": 1}
+    monkeypatch.setattr(blocks.Blocks, "decide", decide_after_a_loss)
+    small_limits = {"MAX_ROWS_PER_TASK": 600, "ROWS_PER_BLOCK": 250, "FAN_IN": 3, "UPDATES_PER_CHECKPOINT": 2}
     for name, value in small_limits.items():
         monkeypatch.setattr(blocks, name, value)
+    monkeypatch.setattr(boosting, "PASSES_PER_UPDATE", 2)
+    monkeypatch.setattr(boosting, "BYTES_PER_PASS", 1)
     assert same_trees(fit_boosted_trees(rows.repartition(3), "id", settings), undisturbed)
     assert n_retries.value >= settings.n_trees
 
 
+def test_many_partitions_send_the_session_only_their_chosen_splits(spark, monkeypatch):
+    rows = vector_table(spark, np.random.default_rng(0).random((3_000, 8)), LABELS)
+    monkeypatch.setattr(blocks, "MAX_ROWS_PER_TASK", 75)
+    with collected_sizes(monkeypatch) as sizes:
+        fit_boosted_trees(rows, "id", BoostingSettings(n_trees=1, max_depth=3))
+    # The histogram of a single node in one of the 40 tasks has 32 KB.
+    assert len(sizes) == 3 and max(sizes) < 1_000
+
+
+def test_models_grown_side_by_side_equal_those_grown_in_shared_passes(rows):
+    folded = rows.withColumn("fold_no", F.expr("int(id % 3)"))
+    wanted = [(FEW_TREES, [0, 2]), (replace(FEW_TREES, n_trees=2, max_depth=8, row_share=0.8), [1])]
+    assert all(map(same_trees, fit_side_by_side(folded, "id", wanted), fit_together(folded, "id", wanted)))
+
+
 def test_full_blocks_do_not_overflow_their_sums(spark):
     n_rows = 10 * blocks.ROWS_PER_BLOCK
     separable = spark.range(n_rows).selectExpr("id", "int(id % 2) AS label", "array(float(id % 2)) AS features")
@@ -104,7 +138,7 @@ def test_full_blocks_do_not_overflow_their_sums(spark):
 def test_a_held_out_fold_has_no_influence(rows):
     folded = rows.withColumn("fold_no", F.expr("int(id % 2 + 1)"))
     flipped = folded.withColumn("label", F.expr("if(fold_no = 2, 1 - label, label)"))
-    assert same_trees(*(fit_together(each, "id", [(FEW_TREES, 2)])[0] for each in (folded, flipped)))
+    assert same_trees(*(fit_together(each, "id", [(FEW_TREES, [1])])[0] for each in (folded, flipped)))
 
 
 def test_each_tree_sees_only_its_share_of_rows_and_columns(rows):
@@ -142,3 +176,12 @@ def test_importance_tells_signal_from_noise(spark, rows):
     ranked = field_importance(model, vector_table(spark, *planted_rows(2_000, seed=1)), "id", sources).toPandas()
     assert set(ranked.field_name[ranked.auc_drop > 0.01]) == {"strong", "partner", "category"}
     assert ranked.gain_share.sum() == pytest.approx(1)
+
+
+def test_importance_does_not_depend_on_the_cluster(rows, monkeypatch):
+    model, rankings = fit_boosted_trees(rows, "id", FEW_TREES), []
+    monkeypatch.setattr(importance, "ROWS_PER_HAND", 500)
+    for n_cores in (2, 5):
+        pretend_cores(monkeypatch, n_cores)
+        rankings.append(rows_of(field_importance(model, rows.repartition(n_cores), "id", list("abcdefg"))))
+    assert rankings[0] == rankings[1]
