@@ -36,11 +36,16 @@ _DIALECT = {"escape": '"', "mode": "PERMISSIVE", "columnNameOfCorruptRecord": _U
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """The columns of a file in order, with their types. A ``key`` field must be 1 to 18 digits."""
+    """The columns of a file in order, with their types. A ``key`` field must be 1 to 18 digits.
+
+    A header that names other columns, or these in another order, fails the job if the layout ``checks_headers``.
+    Otherwise it is skipped like any header, and fields are taken by their position.
+    """
 
     types: Mapping[str, str]
     key: str | None = None
     line_end: str = "\n"
+    checks_headers: bool = True
 
     def field(self, name: str) -> Column:
         """The text of a column in split records."""
@@ -55,7 +60,7 @@ class CsvLayout:
         return [convert(self.field(name), kind).alias(name) for name, kind in self.types.items()]
 
 
-LOAN_LAYOUT = CsvLayout(LOAN_TYPES, key=LOAN_ID)
+LOAN_LAYOUT = CsvLayout(LOAN_TYPES, key=LOAN_ID, checks_headers=False)
 
 
 def write_files(records: DataFrame, folder: str) -> None:
@@ -72,17 +77,19 @@ def write_files(records: DataFrame, folder: str) -> None:
 def read_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """The split records of a file, or of all files below a folder.
 
-    A large file is read by many tasks. In it, a quote may only enclose a field or stand doubled inside one.
+    A large file is read by many tasks, and gives the same records as if one task had read it.
     """
     all_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     is_small = F.col("_metadata.file_size") <= _largest_whole_file(spark, estimated_bytes(all_lines))
-    of_small_files, lines = _read_whole_files(spark.read, path, layout, is_small), all_lines.where(~is_small)
+    lines = all_lines.where(~is_small)
     if lines.isEmpty():
-        return of_small_files
-    texts = join_lines(lines.withColumn("file_name", _file_name()))
+        return _read_whole_files(spark.read, path, layout, is_small)
+    texts, irregular = join_lines(lines.withColumn("file_name", _file_name()), layout.line_end)
+    is_read_whole = is_small | F.col("_metadata.file_path").isin(irregular)
+    of_whole_files = _read_whole_files(spark.read, path, layout, is_read_whole)
     if layout.line_end == "\r\n":
         texts = texts.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
-    return of_small_files.unionByName(split_records(texts.where("record_text != ''"), layout))
+    return of_whole_files.unionByName(split_records(texts.where("record_text != ''"), layout))
 
 
 def stream_files(reader: DataStreamReader, path: str, layout: CsvLayout) -> DataFrame:
@@ -197,14 +204,25 @@ def _file_name() -> Column:
     return F.coalesce(F.when(folder != "", unescape(unescape(folder))), unescape(F.col("_metadata.file_name")))
 
 
+def _is_header(layout: CsvLayout) -> Column:
+    """A header starts with the first column's name. Checked ones may also be all the names in another order."""
+    names = list(layout.types)
+    first, *others = map(layout.field, names)
+    starts_right = first.isin(names[0], BYTE_ORDER_MARK + names[0])
+    if not layout.checks_headers:
+        return starts_right
+    found = F.array(F.ltrim(first, F.lit(BYTE_ORDER_MARK)), *others)
+    is_reordered = found[0].isin(names) & (F.sort_array(found) == F.sort_array(F.lit(names)))
+    message = F.concat(F.lit("a header of "), "file_name", F.lit(f" differs from the columns {','.join(names)}"))
+    return F.when(starts_right | is_reordered, F.when(found == F.lit(names), True).otherwise(F.raise_error(message)))
+
+
 def _classify(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    first_column = next(iter(layout.types))
     well_formed = F.col(f"fields.{_UNSPLIT}").isNull()
     if layout.key is not None:
         well_formed &= layout.field(layout.key).rlike(_RECORD_KEY)
-    is_header = layout.field(first_column).isin(first_column, BYTE_ORDER_MARK + first_column)
-    kind = F.when(is_header, HEADER).when(well_formed, DATA).otherwise(MALFORMED)
-    record_text = F.when(kind == MALFORMED, F.col("record_text"))
-    return records.select(
-        "file_name", kind.alias("record_kind"), record_text.alias("record_text"), "fields"
-    )
+    kind = F.when(_is_header(layout), HEADER).when(well_formed, DATA).otherwise(MALFORMED)
+    # Without the generator, a filter on the kind would name every field, and Spark would infer constraints for ever.
+    classified = records.withColumn("record_kind", F.explode(F.array(kind)))
+    record_text = F.when(F.col("record_kind") == MALFORMED, F.col("record_text"))
+    return classified.select("file_name", "record_kind", record_text.alias("record_text"), "fields")

@@ -1,89 +1,131 @@
 """Finding the records of a large CSV file with many tasks.
 
 Spark gives a file with quoted line breaks to one task, because a task that starts in the middle cannot
-know whether it is inside quotes. A count tells it: quotes come in pairs, so it is inside exactly if an
-odd number of them precede it. A first scan counts the quotes of every block of the file. Each task then
-joins its own lines into records, and only the two halves of a record on a block border are shuffled.
+know whether it is inside quotes. So a first scan follows each block of the file from both possible states.
+Chaining the blocks tells which was true, and yields the records that lie across their borders. A second
+scan joins the other lines into records. No line is shuffled.
+
+As for Spark's parser, a quote only opens at the start of a field. What that parser makes of text after a
+closing quote, or of a quote that is never closed, is not imitated: such files are handed back to it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.storage import checkpoint
+from riskframe.storage import scratch_table
 
-# A record of more lines than this is taken as a sign of a quote that is never closed.
-MAX_RECORD_LINES = 100_000
-# The start of every block is broadcast. At Spark's usual block size, this many hold over 500 TB.
-MAX_BLOCKS = 4_000_000
+OUTSIDE, INSIDE, IRREGULAR = 0, 1, 2
+# A record that is still open after so many bytes is taken for one with a quote that is never closed.
+MAX_OPEN_BYTES = 2**20
 
-_BLOCK = ["file_no", "start"]
-_PIECES = "file_name string, file_no long, start long, border long, record_text string"
+_OPENED = r'"(?:[^"]++|"")*+'
+_FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
+_BLOCK = "path string, file_name string, block long"
+_SURVEYED = f"{_BLOCK}, start long, ways array<struct<state int, head string, tail string>>"
+_WAY = pa.struct({"state": pa.int32(), "head": pa.string(), "tail": pa.string()})
+_CHAINED = f"{_BLOCK}, is_regular boolean, starts_inside boolean, record_text string"
 
 
-def join_lines(lines: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``record_text`` of every record.
+def join_lines(lines: DataFrame, line_end: str) -> tuple[DataFrame, list[str]]:
+    """The ``file_name`` and ``record_text`` of the records, and the paths of the irregular files, which are left out.
 
     ``lines`` is a scan of text files, in the order read, with a ``file_name`` next to each ``value``.
     """
-    placed = lines.selectExpr(
+    path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    placed = lines.select(
+        path.alias("path"),
         "file_name",
-        "xxhash64(_metadata.file_path) AS file_no",
-        "_metadata.file_block_start AS start",
-        "_metadata.file_block_start + _metadata.file_block_length AS end",
-        "octet_length(value) - octet_length(replace(value, '\"', '')) AS n_quotes",
+        start.alias("start"),
+        F.xxhash64(path, start).alias("block"),
+        _state_after(F.col("value"), line_end).alias("from_outside"),
+        _state_after(F.concat(F.lit('"'), "value"), line_end).alias("from_inside"),
         "value",
     )
-    earlier = Window.partitionBy("file_no").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    counts = placed.groupBy(*_BLOCK).agg(F.sum("n_quotes").alias("n"))
-    blocks = checkpoint(counts.select(*_BLOCK, F.zeroifnull(F.sum("n").over(earlier) % 2).alias("starts_inside")))
-    if blocks.count() > MAX_BLOCKS:
-        raise ValueError("the files have too many blocks: raise spark.sql.files.maxPartitionBytes")
-
-    # Unlike a shuffle, a broadcast join leaves the lines in their order.
-    pieces = placed.join(F.broadcast(blocks), _BLOCK).mapInArrow(_pieces, _PIECES)
-    in_order = F.expr("array_join(sort_array(collect_list((start, record_text))).record_text, '\\n') AS record_text")
-    mended = pieces.where("border IS NOT NULL").groupBy("file_name", "file_no", "border").agg(in_order)
-    whole = pieces.where("border IS NULL").drop("start")
-    return whole.unionByName(mended).select("file_name", "record_text")
-
-
-def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A partition's records. A half of one carries the position of the ``border`` that cuts it."""
-    rest, rest_is_inside = None, None
-    for batch in filter(len, batches):
-        lines = batch if rest is None else pa.concat_batches([rest, batch])
-        firsts, starts_inside, pieces = _cut(lines, rest_is_inside)
-        if np.diff(firsts).max() > MAX_RECORD_LINES:
-            raise ValueError(f"a quote in {lines['file_name'][0]} is never closed")
-        # The last piece may go on in the next batch.
-        yield pieces[:-1]
-        rest, rest_is_inside = lines[firsts[-2] :], starts_inside[-1]
-    if rest is not None:
-        yield pieces[-1:]
-
-
-def _cut(lines: pa.RecordBatch, first_is_inside: bool | None) -> tuple[np.ndarray, np.ndarray, pa.RecordBatch]:
-    """Where the pieces of some lines begin, whether they do so inside quotes, and the pieces."""
-    file_no, start, end, n_quotes, at_block_start = (
-        np.array(lines[name]) for name in (*_BLOCK, "end", "n_quotes", "starts_inside")
-    )
-    if first_is_inside is not None:
-        at_block_start[0] = first_is_inside
-    opens_block = np.append(True, (np.diff(file_no) != 0) | (np.diff(start) != 0))
-    opener = np.flatnonzero(opens_block)[np.cumsum(opens_block) - 1]
-    quotes_before = np.cumsum(n_quotes) - n_quotes
-    starts_inside = (at_block_start[opener] + quotes_before - quotes_before[opener]) % 2 == 1
-    ends_inside = starts_inside ^ (n_quotes % 2 == 1)
-
-    firsts = np.append(np.flatnonzero(opens_block | ~starts_inside), len(lines))
-    first, last = firsts[:-1], firsts[1:] - 1
-    is_whole = ~starts_inside[first] & ~ends_inside[last]
-    border = pa.array(np.where(starts_inside[first], start[first], end[first]), mask=is_whole)
-    texts = pc.binary_join(pa.ListArray.from_arrays(firsts, lines["value"]), pa.scalar("\n", lines["value"].type))
-    pieces = lines.select(["file_name", *_BLOCK]).take(first)
-    return firsts, starts_inside[first], pieces.append_column("border", border).append_column("record_text", texts)
+    chained = placed.mapInArrow(_survey, _SURVEYED).groupBy("path").applyInArrow(_chain, _CHAINED)
+    blocks = scratch_table(chained, "csv-blocks")
+    irregular, inside = blocks.agg(
+        F.expr("collect_set(path) FILTER (WHERE NOT is_regular)"),
+        F.expr("collect_set(block) FILTER (WHERE starts_inside)"),
+    ).first()
+    inside = frozenset(inside)
+
+    def inner_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, pieces in _by_block(batches):
+            reader = _Reader(INSIDE if block in inside else OUTSIDE)
+            for piece in pieces:
+                texts = reader.read(piece)
+                yield pa.record_batch({"file_name": piece["file_name"][: len(texts)], "record_text": texts})
+
+    regular = placed.where(~F.col("path").isin(irregular)).drop("path")
+    inner = regular.mapInArrow(inner_records, "file_name string, record_text string")
+    return inner.union(blocks.where("is_regular AND record_text IS NOT NULL").select(inner.columns)), irregular
+
+
+def _state_after(line: Column, line_end: str) -> Column:
+    """Where a line leaves a reader that begins it outside quotes."""
+    end = r"\r?\z" if line_end == "\r\n" else r"\z"
+    is_closed, is_open = (line.rlike(rf"\A(?:{_FIELD},)*+{last}") for last in (_FIELD + end, _OPENED + r"\z"))
+    return F.when(is_closed, OUTSIDE).when(is_open, INSIDE).otherwise(IRREGULAR)
+
+
+class _Reader:
+    """Follows a block from one state. ``head`` ends the record that was open at its start; ``tail`` is open now."""
+
+    def __init__(self, state: int):
+        self.state, self.head, self.tail = state, None, None
+        self._lacks_head = state == INSIDE
+
+    def read(self, lines: pa.RecordBatch) -> pa.Array:
+        """The records that these lines complete, apart from the head."""
+        moves = zip(*(lines[name].to_numpy().tolist() for name in ("from_outside", "from_inside")), strict=True)
+        _, *states = accumulate(moves, lambda at, move: at if at == IRREGULAR else move[at], initial=self.state)
+        texts = pa.concat_arrays([pa.array([self.tail], pa.string()).drop_null(), lines["value"].cast(pa.string())])
+        ends = np.flatnonzero(np.equal(states, OUTSIDE)) + 1 + len(texts) - len(lines)
+        records = pc.binary_join(pa.ListArray.from_arrays(np.concatenate([[0], ends, [len(texts)]]), texts), "\n")
+
+        records, rest = records[:-1], records[-1].as_buffer()
+        self.state = states[-1] if len(rest) <= MAX_OPEN_BYTES else IRREGULAR
+        self.tail = rest.to_pybytes().decode(errors="replace") if self.state == INSIDE else None
+        if self._lacks_head and len(records):
+            self.head, self._lacks_head = records[0].as_buffer().to_pybytes().decode(errors="replace"), False
+            return records[1:]
+        return records
+
+
+def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            borders = 1 + np.flatnonzero(np.diff(batch["block"].to_numpy()))
+            yield from (batch[start:stop] for start, stop in pairwise([0, *borders, len(batch)]))
+
+    return groupby(pieces(), key=lambda piece: piece["block"][0].as_py())
+
+
+def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block with its two ``ways``: the outcome if it starts outside quotes, and if it starts inside."""
+    for _, pieces in _by_block(batches):
+        readers = _Reader(OUTSIDE), _Reader(INSIDE)
+        for piece in pieces:
+            for reader in readers:
+                reader.read(piece)
+        ways = pa.array([[(reader.state, reader.head, reader.tail) for reader in readers]], pa.list_(_WAY))
+        yield piece[:1].select(["path", "file_name", "block", "start"]).append_column("ways", ways)
+
+
+def _chain(blocks: pa.Table) -> pa.Table:
+    """The blocks of one file, each with the record that began before it and ends in it, if there is one."""
+    blocks, state, open_parts, starts_inside, records = blocks.sort_by("start"), OUTSIDE, [], [], []
+    for ways in blocks["ways"].to_pylist():
+        starts_inside.append(state == INSIDE)
+        state, head, tail = (IRREGULAR, None, None) if state == IRREGULAR else ways[state].values()
+        records.append(None if head is None else "\n".join([*open_parts, head]))
+        open_parts = [*(open_parts if head is None else []), *([] if tail is None else [tail])]
+    known = {name: blocks[name] for name in ("path", "file_name", "block")}
+    found = {"is_regular": [state == OUTSIDE] * len(blocks), "starts_inside": starts_inside}
+    return pa.table({**known, **found, "record_text": pa.array(records, pa.string())})

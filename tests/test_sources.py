@@ -4,6 +4,7 @@ import csv
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from riskframe.sources.csv_files import WHOLE_FILE_SETTING, CsvLayout, load_files, read_files, write_files
@@ -50,6 +51,41 @@ def test_large_files_are_read_by_many_tasks(spark, tmp_path, configure, line_end
     assert records.where("file_name = 'large'").select(F.spark_partition_id()).distinct().count() > 5
 
 
+@pytest.mark.parametrize(
+    ("note", "is_divided"),
+    [
+        ('55" tv', True),
+        ('a ""b"" "c', True),
+        (' "blank first', True),
+        ('"' + "a line of a record that is longer than a block\n" * 200 + '"', True),
+        ('"closed" too early', False),
+        ('"never closed', False),
+    ],
+    ids=lambda value: str(value)[:16],
+)
+def test_stray_quotes_give_the_same_records_at_any_file_size(spark, tmp_path, configure, note, is_divided):
+    lines = [f"{i},1,{note if i == 9 else 'plain'}\n" for i in range(1_000)]
+    (tmp_path / "export.csv").write_text("".join(lines))
+    whole = rows_of(read_files(spark, str(tmp_path), LAYOUT))
+
+    configure(WHOLE_FILE_SETTING, "0")
+    configure("spark.sql.files.maxPartitionBytes", "2000")
+    records = read_files(spark, str(tmp_path), LAYOUT)
+    assert rows_of(records) == whole
+    assert (records.select(F.spark_partition_id()).distinct().count() > 1) == is_divided
+    assert len(whole) == 1_000 or not is_divided
+
+
+@pytest.mark.parametrize("header", ["loan_id,annual_inc,dti", "dti,loan_id,annual_inc", "loan_id,dti,income"])
+@pytest.mark.parametrize("largest_whole_file", ["0", "1000"])
+def test_a_later_file_with_another_header_is_refused(spark, tmp_path, configure, header, largest_whole_file):
+    configure(WHOLE_FILE_SETTING, largest_whole_file)
+    (tmp_path / "a.csv").write_text("loan_id,dti,annual_inc\n1,12,50000\n")
+    (tmp_path / "b.csv").write_text(f"{header}\n2,3,4\n")
+    with pytest.raises(PySparkException, match="header of b.csv differs"):
+        read_data(spark, str(tmp_path))
+
+
 def test_unknown_columns_get_their_type_from_all_records(spark, tmp_path):
     path = tmp_path / "export.csv"
     path.write_bytes("﻿small,large,real,mixed,dti\r\n1,1,1,1,n/a\r\n2,3000000000,1e3,x,7\r\n".encode())
