@@ -1,8 +1,9 @@
 """A table of each incoming loan's latest features, kept current delivery by delivery."""
 
 from collections.abc import Iterator, Mapping
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.features.imputation import mean_filled
@@ -26,37 +27,40 @@ class FeatureTable:
         self.means = means
         self.max_pending = max_pending
 
-    def last_delivery(self) -> int:
-        """The number of the last delivery merged, or 0. A stopped job resumes after it."""
-        return next((note["last_delivery"] for _, note in self._live_versions()), 0)
+    def border(self) -> int | None:
+        """Up to when arrivals have been merged, in microseconds since 1970. A stopped job resumes from there."""
+        borders = (note.get("border") for _, note in self._live_versions())
+        return max((border for border in borders if border is not None), default=None)
 
-    def merge(self, delivery_no: int, loans: DataFrame) -> None:
-        """Insert a delivery's new loans and replace lower revisions. Merging it again changes nothing."""
+    def merge(self, loans: DataFrame, border: int | None = None) -> None:
+        """Insert a delivery's new loans and replace lower revisions. Merging it again changes nothing.
+
+        The ``border`` that the delivery reaches is committed together with its rows.
+        """
         features = loans.select(
             LOAN_ID, REVISION, within_bounds(loans).alias("within_bounds"), *mean_filled(loans, self.means)
         )
         n_live = len(list(self._live_versions()))
-        self._commit(_latest(features), max(delivery_no, self.last_delivery()), is_full=n_live == 0)
+        self._commit(latest_revisions(features), border, is_full=n_live == 0)
         if n_live >= self.max_pending:
             self.compact()
 
     def compact(self) -> None:
         """Write a full copy, so that readers have nothing left to merge."""
         if len(list(self._live_versions())) > 1:
-            self._commit(self.read(), self.last_delivery(), is_full=True)
+            self._commit(self.read(), self.border(), is_full=True)
 
     def read(self) -> DataFrame:
         paths = [f"{version}/rows" for version, _ in self._live_versions()]
         if not paths:
             raise FileNotFoundError(f"no delivery has been merged into {self.versions.path}")
         rows = self.spark.read.parquet(*paths)
-        return rows if len(paths) == 1 else _latest(rows)
+        return rows if len(paths) == 1 else latest_revisions(rows)
 
-    def _commit(self, rows: DataFrame, last_delivery: int, is_full: bool) -> None:
+    def _commit(self, rows: DataFrame, border: int | None, is_full: bool) -> None:
         with self.versions.new_version() as version:
             rows.write.parquet(f"{version}/rows")
-            note = {"last_delivery": last_delivery, "is_full": is_full}
-            write_json(self.spark, f"{version}/note.json", note)
+            write_json(self.spark, f"{version}/note.json", {"border": border, "is_full": is_full})
 
     def _live_versions(self) -> Iterator[tuple[str, dict]]:
         """The versions from the newest back to the last full copy."""
@@ -68,19 +72,30 @@ class FeatureTable:
 
 
 def merge_backlog(table: FeatureTable, feed: DataFrame, n_deliveries: int) -> None:
-    """Merge a finished feed in deliveries of equal spans of ``received_at``, skipping those done."""
-    epoch = F.lit("1970-01-01").cast(feed.schema["received_at"].dataType)
-    arrival = F.timestamp_diff("SECOND", epoch, F.col("received_at"))
-    first, last = feed.agg(F.zeroifnull(F.min(arrival)), F.zeroifnull(F.max(arrival))).first()
-    span = (last - first) // n_deliveries + 1
-    for number in range(table.last_delivery() + 1, n_deliveries + 1):
-        start, end = (F.timestamp_add("SECOND", F.lit(first + i * span), epoch) for i in (number - 1, number))
-        received = F.col("received_at")
-        table.merge(number, feed.where((F.lit(number == 1) | (received >= start)) & (received < end)))
+    """Merge what a feed has received since the table's border, in deliveries of equal spans of ``received_at``.
+
+    Rows on the border itself are merged again, because more may have arrived in that same instant.
+    """
+    received, epoch = F.col("received_at"), F.lit("1970-01-01").cast(feed.schema["received_at"].dataType)
+
+    def instant(microseconds: int) -> Column:
+        return epoch + F.lit(timedelta(microseconds=microseconds))
+
+    def since(border: int | None) -> DataFrame:
+        return feed if border is None else feed.where(received >= instant(border))
+
+    first, last = since(table.border()).agg(F.min(received) - epoch, F.max(received) - epoch).first()
+    if first is None:
+        table.merge(feed.limit(0), table.border())
+    else:
+        first, last = (span // timedelta(microseconds=1) for span in (first, last))
+        for number in range(1, n_deliveries + 1):
+            border = first + (last - first) * number // n_deliveries
+            table.merge(since(table.border()).where(received <= instant(border)), border)
     table.compact()
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def latest_revisions(rows: DataFrame) -> DataFrame:
     """Each loan's highest revision. As an aggregate, it thins out repeats before the shuffle."""
     values = (F.max_by(name, REVISION).alias(name) for name in rows.columns if name != LOAN_ID)
     return rows.groupBy(LOAN_ID).agg(*values)

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskframe.jobs.scoring import score
 from riskframe.lending import LOAN_ID, REVISION
 from riskframe.models.classifier import Classifier
-from riskframe.streaming.sinks import append_rows, appended_rows
+from riskframe.streaming.sinks import append_batches, appended_batches
 from riskframe.streaming.versions import once_per_version
 
 _SCHEMA = "loan_id bigint, revision int, label int, probability double, prediction int"
@@ -15,12 +15,19 @@ _SCHEMA = "loan_id bigint, revision int, label int, probability double, predicti
 def start_scoring(
     feed: DataFrame, model_path: str, folder: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Start or resume appending the score of every new loan version to a table."""
-    scored = score(Classifier.load(feed.sparkSession, model_path), feed)
-    scores = scored.select(LOAN_ID, REVISION, "label", "probability", "prediction")
-    return append_rows(once_per_version(scores), folder, interval)
+    """Start or resume appending the score of every new loan version to a table.
+
+    Each micro-batch is scored as a table, so it picks its own texts out of large vocabularies instead of
+    shuffling them.
+    """
+    classifier = Classifier.load(feed.sparkSession, model_path)
+
+    def score_batch(loans: DataFrame) -> DataFrame:
+        return score(classifier, loans).select(LOAN_ID, REVISION, "label", "probability", "prediction")
+
+    return append_batches(once_per_version(feed), score_batch, folder, interval)
 
 
 def streamed_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The scores appended so far."""
-    return appended_rows(spark, folder, _SCHEMA)
+    return appended_batches(spark, folder, _SCHEMA)

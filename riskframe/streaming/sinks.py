@@ -5,14 +5,14 @@ the same folder resumes it. Without an ``interval`` a stream works off what has
 with one, such as ``"1 minute"``, it keeps looking for more.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from riskframe.storage import VersionedFolder
+from riskframe.storage import VersionedFolder, read_json, write_json
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,6 +31,38 @@ def appended_rows(spark: SparkSession, folder: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(f"{folder}/rows")
 
 
+def append_batches(
+    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], folder: str, interval: str | None = None
+) -> StreamingQuery:
+    """Append what ``transform`` makes of each micro-batch, which it may read as often as it likes.
+
+    A batch is committed with its number, so one that is run again after a failure is not appended twice.
+    """
+
+    def append(batch: DataFrame, batch_no: int) -> None:
+        spark = batch.sparkSession
+        versions = VersionedFolder(spark, f"{folder}/batches")
+        last = next((read_json(spark, f"{version}/note.json")["batch_no"] for version in versions.committed()), -1)
+        # The stream's state only advances if all rows are read, also those of a batch that is skipped.
+        n_rows = batch.persist().count()
+        try:
+            if n_rows and batch_no > last:
+                with versions.new_version() as version:
+                    transform(batch).write.parquet(f"{version}/rows")
+                    write_json(spark, f"{version}/note.json", {"batch_no": batch_no})
+        finally:
+            batch.unpersist()
+
+    with _writer(stream, folder, interval) as writer:
+        return writer.foreachBatch(append).start()
+
+
+def appended_batches(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows that :func:`append_batches` has committed so far."""
+    versions = VersionedFolder(spark, f"{folder}/batches").committed()
+    return spark.read.schema(schema).parquet(*(f"{version}/rows" for version in versions))
+
+
 def publish_totals(totals: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Publish a streaming aggregate of modest size in full after every batch.
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -9,7 +10,7 @@ from riskframe.lending import LOAN_ID, REVISION
 
 
 def once_per_version(rows: DataFrame) -> DataFrame:
-    """The first delivery of every ``loan_id`` and ``revision``. Pass only the few columns that are needed.
+    """The first delivery of every ``loan_id`` and ``revision``. Pass only the columns that are needed.
 
     There is no watermark, so the state holds the key of every version seen. Spark shuffles all copies
     of a key to that state; merging them per batch first keeps a flood of repeats from loading one task.
@@ -19,4 +20,6 @@ def once_per_version(rows: DataFrame) -> DataFrame:
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+        keys = pa.table({LOAN_ID: batch[LOAN_ID], REVISION: batch[REVISION], "row": np.arange(len(batch))})
+        firsts = keys.group_by([LOAN_ID, REVISION], use_threads=False).aggregate([("row", "min")])
+        yield batch.take(firsts["row_min"].to_numpy())

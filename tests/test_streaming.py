@@ -87,25 +87,36 @@ def test_a_lower_revision_never_replaces_a_higher_one(spark, table, tmp_path):
         return table("loan_id long, revision int, dti double", list(rows))
 
     features = FeatureTable(spark, str(tmp_path), fit_extents(delivery((0, 1, 8.0)), ["dti"]), max_pending=2)
-    features.merge(1, delivery((1, 2, 20.0), (1, 2, 20.0), (2, 1, 5.0)))
+    features.merge(delivery((1, 2, 20.0), (1, 2, 20.0), (2, 1, 5.0)), border=1)
     for _ in range(2):
-        features.merge(2, delivery((1, 1, 10.0), (2, 2, None)))
-    features.merge(3, delivery((3, 1, 60.0), (2, 1, 5.0)))
-    assert features.last_delivery() == 3
+        features.merge(delivery((1, 1, 10.0), (2, 2, None)), border=2)
+    features.merge(delivery((3, 1, 60.0), (2, 1, 5.0)), border=3)
+    assert features.border() == 3
     assert_same_rows(features.read().collect(), [(1, 2, True, 20.0), (2, 2, False, 8.0), (3, 1, False, 60.0)])
 
 
-def test_a_backlog_resumes_after_a_stop(spark, small_dir, loans, incoming, tmp_path):
+@pytest.mark.parametrize("n_later_deliveries", [2, 4])
+def test_a_backlog_resumes_after_a_stop(spark, small_dir, loans, incoming, tmp_path, n_later_deliveries):
     class StoppingTable(FeatureTable):
-        def merge(self, delivery_no, rows):
-            if delivery_no == 2:
+        def merge(self, rows, border):
+            if self.border() is not None:
                 raise InterruptedError
-            super().merge(delivery_no, rows)
+            super().merge(rows, border)
 
     means = fit_extents(loans, NUMBER_FIELDS)
     with pytest.raises(InterruptedError):
-        merge_backlog(StoppingTable(spark, str(tmp_path), means), incoming, n_deliveries=3)
+        merge_backlog(StoppingTable(spark, str(tmp_path), means), incoming, n_deliveries=4)
     resumed = FeatureTable(spark, str(tmp_path), means)
-    assert resumed.last_delivery() == 1
-    merge_backlog(resumed, incoming, n_deliveries=3)
+    assert 0 < resumed.read().count() < incoming.count() / 2
+    merge_backlog(resumed, incoming, n_later_deliveries)
     assert_same_rows(resumed.read().collect(), feeds.incoming_features_upsert(spark, small_dir).collect())
+
+
+def test_a_backlog_takes_in_what_the_feed_has_gained(spark, tmp_path):
+    arrival = "timestamp_ntz'2019-01-01 00:00:00.000001' + make_dt_interval(0, 0, 0, id div 7)"
+    feed = spark.range(200).selectExpr("id AS loan_id", "1 AS revision", "1D AS dti", f"{arrival} AS received_at")
+    features = FeatureTable(spark, str(tmp_path), fit_extents(feed, ["dti"]))
+    # The hundredth loan arrives in the same instant as the next ones.
+    for n_arrived in (0, 100, 200, 200):
+        merge_backlog(features, feed.where(f"loan_id < {n_arrived}"), n_deliveries=2)
+        assert features.read().count() == n_arrived
