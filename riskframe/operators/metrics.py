@@ -12,14 +12,12 @@ from pyspark.sql import functions as F
 from riskframe.functions.recoding import predicted_class
 from riskframe.operators.ordering import running_totals
 from riskframe.operators.reshaping import stack
-from riskframe.operators.sketches import QUANTILE_ACCURACY
+from riskframe.operators.sketches import SKETCH_POINTS, by_bucket, quantile_points
 
 # The cells of the confusion matrix as (label, prediction).
 CELLS = {"tp": (1, 1), "fn": (1, 0), "fp": (0, 1), "tn": (0, 0)}
 # The smallest probability that log loss charges for, which keeps a confident miss finite.
 PROBABILITY_FLOOR = 1e-7
-# The quantiles that stand in for the scores of a class when ROC AUC is estimated.
-SKETCH_POINTS = 2_000
 
 
 def as_scores(predictions: DataFrame) -> DataFrame:
@@ -33,6 +31,13 @@ def usable_scores(scores: DataFrame) -> DataFrame:
     return scores.where(F.col("label").isin(0, 1) & score.isNotNull() & ~F.isnan(score))
 
 
+def accuracy(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``n_rows``, ``n_correct`` and ``accuracy`` per group, from a ``prediction`` among any number of classes."""
+    n_correct = F.count_if(F.col("prediction") == F.col("label"))
+    counts = predictions.groupBy(*by).agg(F.count("label").alias("n_rows"), n_correct.alias("n_correct"))
+    return counts.withColumn("accuracy", F.try_divide("n_correct", "n_rows"))
+
+
 def confusion_counts(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """``tp``, ``fn``, ``fp``, ``tn`` and ``accuracy`` per group. Also works on streams."""
     label, prediction = F.col("label"), predicted_class(F.col("score"))
@@ -139,30 +144,24 @@ def approx_evaluate(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     fixed width, that is equally accurate however the scores are distributed.
     """
     label, score = F.col("label"), F.col("score")
-    levels = ", ".join(f"{(i + 0.5) / SKETCH_POINTS}D" for i in range(SKETCH_POINTS))
     likelihood = F.greatest(F.when(label == 1, score).otherwise(1 - score), F.lit(PROBABILITY_FLOOR))
-    classes = usable_scores(scores).groupBy(*by, "label").agg(
-        F.count("*").alias("n"),
-        F.sum(-F.log(likelihood)).alias("loss"),
-        F.percentile_approx(score, F.expr(f"array({levels})"), QUANTILE_ACCURACY).alias("points"),
+    buckets = by_bucket(usable_scores(scores), *by, "label").agg(
+        F.count("*").alias("n"), F.sum(-F.log(likelihood)).alias("loss"), quantile_points(score).alias("points")
     )
-    points = classes.select(*by, "label", "n", "loss", F.posexplode("points").alias("place", "score"))
-    # The totals of a class travel on its first point.
-    is_first = F.col("place") == 0
+    # Every point carries the totals of its bucket, so all sums below are SKETCH_POINTS times too large.
+    points = buckets.select(*by, "label", "n", "loss", F.explode("points").alias("score"))
     steps = points.groupBy(*by, "score").agg(
-        *_class_counts(),
-        F.sum(F.when(is_first & (label == 1), F.col("n")).otherwise(0)).alias("n_positive"),
-        F.sum(F.when(is_first & (label == 0), F.col("n")).otherwise(0)).alias("n_negative"),
-        F.sum(F.when(is_first, F.col("loss"))).alias("loss"),
+        F.sum(F.when(label == 1, F.col("n")).otherwise(0)).alias("ones"),
+        F.sum(F.when(label == 0, F.col("n")).otherwise(0)).alias("zeros"),
+        F.sum("loss").alias("loss"),
     )
-    # A group is down to at most twice SKETCH_POINTS rows, so a plain window will do.
+    # A group is down to a few rows for each partition that was read, so a plain window will do.
     from_top = Window.partitionBy(*by).orderBy(F.desc("score"))
     ranked = steps.withColumn("running_ones", F.sum("ones").over(from_top))
-    n_positive, n_negative = F.sum("n_positive"), F.sum("n_negative")
     totals = ranked.groupBy(*by).agg(
-        n_positive.alias("n_positive"),
-        n_negative.alias("n_negative"),
-        (F.sum("loss") / (n_positive + n_negative)).alias("log_loss"),
+        F.expr(f"sum(ones) div {SKETCH_POINTS}").alias("n_positive"),
+        F.expr(f"sum(zeros) div {SKETCH_POINTS}").alias("n_negative"),
+        F.expr("sum(loss) / sum(ones + zeros)").alias("log_loss"),
         *_ranking_aggregates(),
     )
     return totals.drop("gini").withColumnRenamed("roc_auc", "approx_auc")

@@ -1,37 +1,59 @@
 """One-scan estimates for tables on which the exact answers cost too much.
 
-Each task keeps a mergeable sketch of fixed size, so no values are shuffled.
+Each task keeps a mergeable sketch of fixed size, so no values are shuffled. Sketches are merged per
+bucket of partitions first, so that no task has to merge those of all the others.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import col, present
+from riskframe.functions.columns import col, constant_array, present
 from riskframe.functions.text import as_number
-from riskframe.operators.statistics import QUARTILES
+from riskframe.operators.statistics import QUARTILES, with_all_columns
 
 # The inverse of the rank error of quantile sketches.
 QUANTILE_ACCURACY = 10_000
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 REGISTER_BITS = 14
+# The quantiles that stand in for the values of a bucket.
+SKETCH_POINTS = 2_000
+PARTITIONS_PER_BUCKET = 512
+_BUCKET = "_bucket"
+
+
+def by_bucket(df: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys and by buckets of neighbouring partitions."""
+    bucket = F.expr(f"spark_partition_id() div {PARTITIONS_PER_BUCKET}")
+    return df.withColumn(_BUCKET, bucket).groupBy(*keys, _BUCKET)
+
+
+def quantile_points(value: Column) -> Column:
+    """An aggregate of ``SKETCH_POINTS`` evenly spaced quantiles, each standing for an equal share of the rows."""
+    levels = constant_array(((i + 0.5) / SKETCH_POINTS for i in range(SKETCH_POINTS)), "double")
+    return F.percentile_approx(value, levels, QUANTILE_ACCURACY)
 
 
 def approx_describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Exact counts and extremes, and quartiles that are off by at most 0.01% of the ranks."""
+    """Exact counts and extremes, and quartiles that are off by at most 0.04% of the ranks."""
 
     def summary(name: str) -> list[Column]:
         value = as_number(df, name)
-        estimates = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_ACCURACY)
-        return [
-            F.count(value).alias("n_values"),
-            F.min(value).alias("min_value"),
-            *(estimates[i].alias(quartile) for i, quartile in enumerate(QUARTILES)),
-            F.max(value).alias("max_value"),
-        ]
-
-    return _row_per_column(df, {name: summary(name) for name in columns})
+        extremes = F.min(value).alias("low"), F.max(value).alias("high")
+        return [F.count(value).alias("n"), *extremes, quantile_points(value).alias("points")]
+
+    buckets = _row_per_column_and_bucket(df, {name: summary(name) for name in columns})
+    column = Window.partitionBy("column_name")
+    share_up_to = F.sum("n").over(column.orderBy("point")) / F.sum("n").over(column)
+    points = buckets.withColumn("point", F.explode("points")).drop("points").withColumn("share", share_up_to)
+    described = points.groupBy("column_name").agg(
+        F.expr(f"sum(n) div {SKETCH_POINTS}").alias("n_values"),
+        F.min("low").alias("min_value"),
+        *(F.min(F.when(F.col("share") >= level, F.col("point"))).alias(name) for name, level in QUARTILES.items()),
+        F.max("high").alias("max_value"),
+    )
+    return with_all_columns(described, columns).fillna(0, "n_values")
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -41,10 +63,12 @@ def approx_distinct_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         value = present(df, name)
         # The sketch would skip empty text, so it is given hashes.
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), REGISTER_BITS)
-        estimate = F.hll_sketch_estimate(sketch)
-        return [F.count(value).alias("n_present"), estimate.alias("approx_distinct")]
+        return [F.count(value).alias("n"), sketch.alias("sketch")]
 
-    return _row_per_column(df, {name: summary(name) for name in columns})
+    buckets = _row_per_column_and_bucket(df, {name: summary(name) for name in columns})
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
+    counted = buckets.groupBy("column_name").agg(F.sum("n").alias("n_present"), estimate)
+    return with_all_columns(counted, columns).fillna(0)
 
 
 def approx_frequent_values(df: DataFrame, column: str, min_share: float, error: float) -> DataFrame:
@@ -58,14 +82,16 @@ def approx_frequent_values(df: DataFrame, column: str, min_share: float, error:
     # The sketch is off by less than 3.5 / counters of the rows, here under half of the error.
     counters = int(8 / error)
     cut = min_share - error / 2
-    sketch = df.select(col(column).alias("value")).dropna().agg(
-        F.expr(f"approx_top_k(value, {int(1 / (min_share - error)) + 1}, {counters})").alias("top"),
-        F.count("*").alias("n_present"),
+    buckets = by_bucket(df.select(col(column).alias("value")).dropna()).agg(
+        F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"), F.count("*").alias("n")
     )
+    top = f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {int(1 / (min_share - error)) + 1})"
+    # Grouping by a constant gives no row for an empty table, whose sketch could not be merged.
+    sketch = buckets.groupBy(F.lit("all")).agg(F.expr(top).alias("top"), F.sum("n").alias("n_present"))
     candidates = sketch.select(F.inline("top").alias(column, "approx_rows"), "n_present")
     return candidates.where(F.col("approx_rows") >= cut * F.col("n_present"))
 
 
-def _row_per_column(df: DataFrame, summaries: dict[str, list[Column]]) -> DataFrame:
+def _row_per_column_and_bucket(df: DataFrame, summaries: dict[str, list[Column]]) -> DataFrame:
     lines = (F.struct(F.lit(name).alias("column_name"), *each) for name, each in summaries.items())
-    return df.agg(F.array(*lines).alias("lines")).select(F.inline("lines"))
+    return by_bucket(df).agg(F.array(*lines).alias("lines")).select(F.inline("lines"))

@@ -1,8 +1,11 @@
+import math
+
 import numpy as np
 import pytest
 
 from riskframe.operators import metrics
-from tests.support import NAN, pairwise_auc, rows_of
+from riskframe.operators.frequencies import information_values
+from tests.support import NAN, assert_same_rows, pairwise_auc, rows_of
 
 SCHEMA = "label int, score double"
 SCORES = [(0, 0.1), (0, 0.4), (1, 0.4), (0, 0.5), (0, 0.7), (1, 0.8), (1, 0.9)]
@@ -39,3 +42,16 @@ def test_the_roc_curve_runs_from_corner_to_corner_and_encloses_the_auc(table, ma
 def test_a_confident_miss_has_a_finite_loss(table):
     loss = metrics.approx_evaluate(table(SCHEMA, [(1, 0.0), (0, 0.5)]), []).first().log_loss
     assert loss == pytest.approx(-(np.log(1e-7) + np.log(0.5)) / 2)
+
+
+def test_calibration_by_hand(table):
+    bands = metrics.calibration(table(SCHEMA, [*SCORES, *UNUSABLE, (1, 1.0), (0, 0.0)]), [], n_bands=2)
+    assert_same_rows(bands.collect(), [(1, 4, 0.9 / 4, 1 / 4), (2, 5, 3.9 / 5, 3 / 5)])
+
+
+def test_information_values_by_hand(table):
+    rows = [(1, "a", "same")] * 3 + [(0, "a", "same")] + [(0, None, "same")] * 2 + [(None, "b", "same")]
+    found = information_values(table("label int, telling string, constant string", rows), ["telling", "constant"])
+    # With half a row added to each, the two categories hold 3.5 and 0.5 of label 1, and 1.5 and 2.5 of label 0.
+    by_hand = (3.5 - 1.5) / 4 * math.log(3.5 / 1.5) + (0.5 - 2.5) / 4 * math.log(0.5 / 2.5)
+    assert_same_rows(found.collect(), [("telling", 2, by_hand), ("constant", 1, 0.0)])

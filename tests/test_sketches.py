@@ -1,11 +1,13 @@
 """Estimates stay within their stated error of the exact answers."""
 
+import re
+
 import pandas as pd
 import pytest
 
-from riskframe.operators import sketches
+from riskframe.operators import metrics, sketches
 from riskframe.plans import evaluation, profiling
-from tests.support import NAN, rows_of
+from tests.support import NAN, physical_plan, rows_of
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -58,3 +60,20 @@ def test_columns_without_values(table):
     assert rows_of(sketches.approx_describe(rows, ["x"])) == [("x", 0, *[None] * 5)]
     assert rows_of(sketches.approx_distinct_counts(rows, ["t"])) == [("t", 0, 0)]
     assert rows_of(sketches.approx_frequent_values(rows, "t", 0.1, 0.01)) == []
+
+
+def test_sketches_of_uneven_buckets_are_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "PARTITIONS_PER_BUCKET", 3)
+    rows = spark.range(0, 100_000, numPartitions=10).selectExpr(
+        "id / 100000 AS score", "int(id % 10 * 10000 < id) AS label", "if(id % 100 = 0, 'hot', string(id)) AS text"
+    )
+    estimates = (
+        sketches.approx_describe(rows, ["score"]).select("n_values", "q1", "q3"),
+        sketches.approx_distinct_counts(rows, ["text"]).selectExpr("approx_distinct BETWEEN 96000 AND 102000"),
+        sketches.approx_frequent_values(rows, "text", 0.005, 0.001).select("text", "n_present"),
+        metrics.approx_evaluate(rows, []).select("n_positive", "approx_auc"),
+    )
+    assert all(re.search(r"Exchange hashpartitioning\([^)]*_bucket", physical_plan(each)) for each in estimates)
+    exact = metrics.evaluate(rows, []).select("n_positive", "roc_auc").first()
+    found = [value for each in estimates for row in each.collect() for value in row]
+    assert found == pytest.approx([100_000, 0.25, 0.75, True, "hot", 100_000, *exact], abs=0.0005)
