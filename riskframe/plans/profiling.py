@@ -7,6 +7,7 @@ from riskframe.features.model_table import recode
 from riskframe.functions.columns import nan_to_null
 from riskframe.functions.conditions import Threshold
 from riskframe.functions.recoding import flag_at_least_one, flag_nonzero
+from riskframe.functions.text import lowercase
 from riskframe.jobs import exploration
 from riskframe.jobs.exploration import as_loan_counts
 from riskframe.lending import (
@@ -21,14 +22,16 @@ from riskframe.lending import (
     outcome_tallies,
     repaid_label,
 )
-from riskframe.operators import frequencies, profiling, sketches, statistics
+from riskframe.operators import drift, frequencies, profiling, redundancy, sketches, statistics
 from riskframe.operators.cleaning import remove_outliers
 from riskframe.operators.histograms import Chart, histograms
 from riskframe.operators.metrics import evaluate
 from riskframe.operators.ordering import head, number_rows
 from riskframe.operators.reshaping import melt
-from riskframe.sources.tables import read_table, table_path
-from riskframe.storage import scratch_path
+from riskframe.reporting import log
+from riskframe.sources.tables import read_table, spread, table_path
+from riskframe.storage import scratch_path, write_table
+from riskframe.streaming.feature_table import latest_revisions
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,6 +234,22 @@ def category_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return head(signals, [F.round("information_value", 12).desc(), "column_name"], len(columns))
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field of the incoming loans has shifted from the history, to tell when to train again."""
+    columns, path = (*NUMBER_FIELDS, *exploration.CATEGORY_FIELDS, "emp_length"), scratch_path(spark, "drift-bins")
+    incoming = latest_revisions(read_table(spark, data_dir, "incoming_loans"))
+    counts = write_table(drift.bin_counts(_loans(spark, data_dir), incoming, columns), path)
+    log.info("Wrote both sides' counts per field and bin to %s", path)
+    return drift.stability_indexes(counts, columns)
+
+
+def field_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each text field determines each other one, to decide which can be dropped."""
+    columns = [name for name in TEXT_FIELDS if name != STATUS]
+    texts = spread(_loans(spark, data_dir).select(columns)).withColumn("title", lowercase(F.col("title")))
+    return redundancy.predictability(texts, columns)
+
+
 def approx_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles of every numeric field, from one scan."""
     return sketches.approx_describe(_loans(spark, data_dir), NUMBER_FIELDS)
