@@ -3,14 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import fields
+from dataclasses import fields, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.features.one_hot import MAX_LEVELS
+from riskframe.jobs.backtest import run_backtest
 from riskframe.jobs.comparison import run_comparison, run_search
 from riskframe.jobs.exploration import run_exploration
+from riskframe.jobs.portfolio import run_portfolio_risk
 from riskframe.jobs.scoring import run_scoring
-from riskframe.jobs.training import TrainingOptions, run_training
+from riskframe.jobs.training import OUTLIER_SCOPES, TrainingOptions, run_training
 from riskframe.lending import OUTLIER_BOUNDS
 from riskframe.models.boosting import BoostingSettings
 from riskframe.models.forest import ForestSettings
@@ -31,10 +34,11 @@ def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train boosted trees on a table or on CSV files, and measure them."""
     options = TrainingOptions(
         target=args.target,
-        classes=tuple(args.classes) if args.classes else None,
+        classes=None if args.classes is None else tuple(args.classes),
         key=args.key,
         train_share=args.train_share,
         bounds=_bounds(args),
+        outlier_scope=args.outlier_scope,
         trees=BoostingSettings(**{each.name: getattr(args, each.name) for each in fields(BoostingSettings)}),
         model_path=args.model,
         show_samples=args.show_samples,
@@ -54,14 +58,24 @@ def explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Compare a network, boosted trees and a random forest on a loan history."""
-    return run_comparison(read_data(spark, args.data), args.report)
+    return run_comparison(read_data(spark, args.data), args.report, max_levels=args.max_levels)
 
 
 def search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Tune a tree model by cross-validated random search, and save the best."""
     settings, space = SEARCHES[args.learner]
-    loans = read_data(spark, args.data)
-    return run_search(loans, args.model, settings(seed=args.seed), space, args.trials, args.folds).trials
+    loans, base = read_data(spark, args.data), settings(seed=args.seed)
+    return run_search(loans, args.model, base, space, args.trials, args.folds, args.max_levels).trials
+
+
+def portfolio(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Total the expected charge-offs of the running loans by grade, and write each loan's probability."""
+    return run_portfolio_risk(read_data(spark, args.data), args.table)
+
+
+def backtest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score each year's loans by a model of the earlier years, and write each loan's probability."""
+    return run_backtest(read_data(spark, args.data), args.table)
 
 
 def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -73,7 +87,8 @@ def load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take in the CSV exports, in the standard loan layout, that have arrived since the last run."""
     intake, reader = LoanIntake(spark, args.table), spark.readStream.options(**DEFAULT_BATCH_LIMIT)
-    intake.start(csv_files.stream_files(reader, args.data, csv_files.LOAN_LAYOUT), args.interval).awaitTermination()
+    layout = replace(csv_files.LOAN_LAYOUT, checks_headers=True)
+    intake.start(csv_files.stream_files(reader, args.data, layout), args.interval).awaitTermination()
     return intake.ledger()
 
 
@@ -108,13 +123,15 @@ def build_parser() -> argparse.ArgumentParser:
         choice.add_argument("--keep-outliers", action="store_true")
 
     add(explore, "data", "report")
-    add(compare, "data", "report")
     searching = add(search, "data", "model")
+    for command in (add(compare, "data", "report"), searching):
+        command.add_argument("--max-levels", type=int, default=MAX_LEVELS, help="the most levels to one-hot encode")
     searching.add_argument("learner", choices=SEARCHES)
     for name, default in (("trials", 60), ("folds", 3), ("seed", BoostingSettings.seed)):
         searching.add_argument(f"--{name}", type=int, default=default, help="default: %(default)s")
 
-    add(load, "data", "table")
+    for job in (portfolio, backtest, load):
+        add(job, "data", "table")
     for command in (add(ingest, "data", "table"), add(score_feed, "model", "data", "table")):
         command.add_argument("--interval", help="keep running and look for more at this interval, e.g. '1 minute'")
     add(query, "data").add_argument("name", choices=named_queries(), metavar="name")
@@ -143,12 +160,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _add_training_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("--model", metavar="PATH", help="save the model here, superseding an earlier one")
-    command.add_argument("--classes", nargs=2, help="the two values of the target to tell apart")
+    command.add_argument("--classes", nargs="*", help="the values of the target to tell apart; none means all")
+    command.add_argument("--outlier-scope", choices=OUTLIER_SCOPES, default=TrainingOptions.outlier_scope)
     command.add_argument("--show-samples", action="store_true", help="show ten test predictions")
     defaults = {name: getattr(TrainingOptions, name) for name in ("target", "key", "train_share")}
     for name, default in (defaults | {each.name: each.default for each in fields(BoostingSettings)}).items():
-        kind = {"action": argparse.BooleanOptionalAction} if isinstance(default, bool) else {"type": type(default)}
-        command.add_argument(f"--{name.replace('_', '-')}", default=default, help="default: %(default)s", **kind)
+        option = f"--{name.replace('_', '-')}"
+        command.add_argument(option, type=type(default), default=default, help="default: %(default)s")
 
 
 def _bound(text: str) -> tuple[str, float]:

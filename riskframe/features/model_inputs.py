@@ -8,18 +8,16 @@ from pyspark.sql import functions as F
 from riskframe.concurrency import run_concurrently
 from riskframe.features.imputation import GroupMeans
 from riskframe.features.model_table import CATEGORY_FEATURES, NUMBER_FEATURES, ModelTable, recodings, term_months
-from riskframe.features.one_hot import OneHotEncoder
+from riskframe.features.one_hot import MAX_LEVELS, OneHotEncoder
 from riskframe.features.scaling import Extent, fit_extents
 from riskframe.functions.columns import col
 from riskframe.lending import LOAN_ID, LOAN_TYPES, NUMBER_FIELDS
 from riskframe.operators.cleaning import coerce_numeric, within_bounds
-from riskframe.operators.splits import DEFAULT_SEED, SPLIT, TEST, TRAIN, exact_split, rows_of
+from riskframe.operators.splits import DEFAULT_SEED, OUTLIER, SPLIT, TEST, TRAIN, exact_split, rows_of
 from riskframe.reporting import log
 from riskframe.sources.tables import spread
 from riskframe.storage import checkpoint, read_json, write_json
 
-OUTLIER = "outlier"
-
 
 @dataclass(frozen=True)
 class LoanEncoder:
@@ -83,12 +81,14 @@ class ModelInputs:
     encoder: LoanEncoder
 
     @classmethod
-    def build(cls, loans: DataFrame, test_share: float = 0.33, seed: int = DEFAULT_SEED) -> "ModelInputs":
+    def build(
+        cls, loans: DataFrame, test_share: float = 0.33, seed: int = DEFAULT_SEED, max_levels: int = MAX_LEVELS
+    ) -> "ModelInputs":
         """Build the model table, split it and scale it by the ranges of the train rows.
 
         Outliers are set aside from train only, so that the test rows stay like real applications.
         """
-        table, split = ModelTable.build(loans), F.col(SPLIT)
+        table, split = ModelTable.build(loans, max_levels), F.col(SPLIT)
         set_aside = F.when((split == TRAIN) & ~within_bounds(table.rows), OUTLIER).otherwise(split)
         rows = exact_split(table.usable_rows(), LOAN_ID, test_share, seed).withColumn(SPLIT, set_aside)
         train = rows_of(rows, TRAIN).withColumns(table.encoder.positions())

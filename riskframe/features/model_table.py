@@ -1,6 +1,7 @@
 """The hand-made features of the loan history: recoded, filled, complete and encoded."""
 
 from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.concurrency import run_concurrently
 from riskframe.features.imputation import GroupMeans
-from riskframe.features.one_hot import OneHotEncoder
+from riskframe.features.one_hot import MAX_LEVELS, OneHotEncoder
 from riskframe.functions.columns import nan_to_null
 from riskframe.functions.recoding import flag_at_least_one, flag_nonzero, map_values, merge_categories
 from riskframe.functions.text import lowercase, parse_month, suffix
@@ -99,11 +100,15 @@ class ModelTable:
     encoder: OneHotEncoder
 
     @classmethod
-    def build(cls, loans: DataFrame) -> "ModelTable":
+    def build(
+        cls, loans: DataFrame, max_levels: int = MAX_LEVELS, extra_columns: Mapping[str, Column] | None = None
+    ) -> "ModelTable":
         """Recode, fill and filter raw loans, and report their gaps and size on the way.
 
-        Loans without a ``loan_id`` are numbered as they are stored.
+        Loans without a ``loan_id`` are numbered as they are stored. The categories may have ``max_levels``
+        in all. ``extra_columns`` are computed from the recoded loans and kept beside the features.
         """
+        extra_columns = extra_columns or {}
         if absent := [name for name in LOAN_FIELDS if name not in loans.columns]:
             raise ValueError(f"the table lacks the loan fields {absent}")
         if LOAN_ID not in loans.columns:
@@ -111,16 +116,16 @@ class ModelTable:
         raw = loans.select(*LOAN_COLUMNS)
         recoded = recode(raw)
         mortgages = GroupMeans.fit(recoded, ["mort_acc"], by="total_acc")
-        filled = mortgages.fill(recoded)
+        filled = mortgages.fill(recoded).withColumns(extra_columns)
         # The year stands in for the month of the first credit line: they are missing together.
         complete = complete_rows(filled.drop("earliest_cr_line")).withColumn("term", term_months())
         stored, (n_raw, before), (_, unfilled) = run_concurrently(
             loans.sparkSession,
-            lambda: scratch_table(complete.select(*PLAIN_COLUMNS, *CATEGORY_FEATURES), "model-table"),
+            lambda: scratch_table(complete.select(*PLAIN_COLUMNS, *CATEGORY_FEATURES, *extra_columns), "model-table"),
             lambda: count_missing(raw),
             lambda: count_missing(filled.select("mort_acc")),
         )
-        encoder = OneHotEncoder.fit(stored, CATEGORY_FEATURES)
+        encoder = OneHotEncoder.fit(stored, CATEGORY_FEATURES, max_levels)
 
         log.info("Raw loans: %d rows, %d columns", n_raw, len(raw.columns))
         log.info("Missing values before the fill: %s", before)
@@ -154,7 +159,7 @@ class ModelTable:
         """The loans that a model can learn from: those whose term is readable."""
         return self.rows.where("term IS NOT NULL")
 
-    def vectors(self) -> DataFrame:
-        """The usable loans with their unscaled numbers and indicators as ``features``."""
+    def vectors(self, *more: Column) -> DataFrame:
+        """The usable loans with their unscaled numbers and indicators as ``features``, and any further columns."""
         features = F.concat(F.array(*NUMBER_FEATURES), self.encoder.indicators()).cast("array<float>")
-        return spread(self.usable_rows()).select(LOAN_ID, "label", features.alias("features"))
+        return spread(self.usable_rows()).select(LOAN_ID, "label", features.alias("features"), *more)

@@ -46,6 +46,9 @@ class Preprocessor:
     def feature_names(self) -> list[str]:
         return list(self.input_types)
 
+    # Each field gives one feature.
+    feature_sources = feature_names
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Add the arrays ``features_raw`` and ``features``, and ``n_unseen`` texts. Works on streams."""
         if absent := [name for name in self.input_types if name not in df.columns]:

@@ -11,6 +11,7 @@ STATUS = "loan_status"
 FULLY_PAID = "Fully Paid"
 CHARGED_OFF = "Charged Off"
 OUTCOMES = (FULLY_PAID, CHARGED_OFF)
+RUNNING = ("Current", "Late")
 
 # The columns of a loan record and their types, in the order of the exports.
 LOAN_TYPES = {

@@ -19,6 +19,8 @@ from riskframe.functions.columns import col
 SPLIT = "split_name"
 TRAIN = "train"
 TEST = "test"
+# Rows that the draw gave to train, but that are set aside.
+OUTLIER = "outlier"
 FOLD = "fold_no"
 DEFAULT_SEED = 42
 _BITS_PER_SCAN = 10

@@ -2,19 +2,24 @@
 
 from dataclasses import replace
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.features.model_inputs import ModelInputs
 from riskframe.features.model_table import ModelTable
 from riskframe.features.preprocessing import Preprocessor
+from riskframe.jobs.backtest import run_backtest
 from riskframe.jobs.comparison import repayment_classifier, run_comparison, run_search
+from riskframe.jobs.portfolio import run_portfolio_risk
 from riskframe.jobs.scoring import run_scoring, score
-from riskframe.jobs.training import TrainingOptions, feature_vectors, fit_default_classifier, run_training
+from riskframe.jobs.training import EVERY_CLASS, TrainingOptions, feature_vectors, fit_default_classifier, run_training
 from riskframe.lending import LOAN_ID, NUMBER_FIELDS, REVISION, STATUS, default_label, is_finished
 from riskframe.models import exact_trees, tuning
 from riskframe.models.boosting import BoostingSettings, fit_boosted_trees
 from riskframe.models.classifier import Classifier
+from riskframe.models.explanation import explain_scores
 from riskframe.models.forest import ForestSettings, fit_forest
 from riskframe.models.importance import field_importance
 from riskframe.models.network import NetworkSettings, fit_network
@@ -25,6 +30,7 @@ from riskframe.operators.splits import FOLD, SPLIT, TEST, TRAIN, random_split, r
 from riskframe.reporting import log
 from riskframe.sources import csv_files
 from riskframe.sources.tables import read_table, spread, table_path
+from riskframe.stages import Boosting, Preprocessing
 from riskframe.storage import checkpoint, scratch_path
 
 _PREDICTIONS = (LOAN_ID, "label", SPLIT, "probability", "prediction")
@@ -50,14 +56,53 @@ def training_job_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.metrics.select(SPLIT, n_features, "n_rows", "n_positive", "accuracy", "roc_auc")
 
 
+def training_job_any_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every accepted loan's chance of each status, null included, with outliers kept out of training only."""
+    options = TrainingOptions(classes=EVERY_CLASS, outlier_scope=TRAIN, model_path=scratch_path(spark, "model"))
+    result = run_training(spark, table_path(data_dir, "accepted_loans"), options)
+    log.info("Accuracy: %s", dict(result.metrics.select(SPLIT, "accuracy").collect()))
+    chances = "probabilities" if len(result.classifier.classes) > 2 else "array(1 - probability, probability)"
+    return result.scored.select(LOAN_ID, "label", SPLIT, F.expr(chances).alias("probabilities"), "prediction")
+
+
 def scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge-off risk of the incoming loans within the bounds, by a model saved from the history."""
-    history, model_path = remove_outliers(_loans(spark, data_dir)), scratch_path(spark, "model")
-    fit_default_classifier(history, BoostingSettings()).save(spark, model_path)
-    scored = run_scoring(spark, model_path, table_path(data_dir, "incoming_loans"))
+    scored = run_scoring(spark, _saved_history_model(spark, data_dir), table_path(data_dir, "incoming_loans"))
     return scored.select(LOAN_ID, REVISION, "label", "probability", "prediction")
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each field moves the charge-off margin of each version of the incoming loans."""
+    classifier = Classifier.load(spark, _saved_history_model(spark, data_dir))
+    versions = read_table(spark, data_dir, "incoming_loans").dropDuplicates([LOAN_ID, REVISION])
+    return explain_scores(classifier, spread(versions), LOAN_ID, REVISION)
+
+
+def portfolio_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The charge-offs and the funded amount that each grade of the running loans is expected to lose."""
+    return run_portfolio_risk(read_table(spark, data_dir, "accepted_loans"), scratch_path(spark, "portfolio-scores"))
+
+
+def yearly_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each year's charge-offs are predicted by a model of the loans issued before."""
+    return run_backtest(_loans(spark, data_dir), scratch_path(spark, "backtest-scores"))
+
+
+def model_stage_chain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finished loan's vectors from a Spark pipeline of preprocessing and boosted trees, saved and loaded."""
+    rows = random_split(_finished(remove_outliers(_loans(spark, data_dir))), LOAN_ID)
+    preprocessing, path = Preprocessing(excludedCols=[LOAN_ID, STATUS, "label", SPLIT]), scratch_path(spark, "chain")
+    Pipeline(stages=[preprocessing, Boosting(keyCol=LOAN_ID, trainingRows=f"{SPLIT} = '{TRAIN}'")]).fit(rows).save(path)
+
+    vectors = {"features": "features", "raw_prediction": "rawPrediction", "probability": "probability"}
+    arrays = (vector_to_array(F.col(column)).alias(name) for name, column in vectors.items())
+    scored = PipelineModel.load(path).transform(spread(rows))
+    scored = checkpoint(scored.select(LOAN_ID, "label", SPLIT, *arrays, F.col("prediction").cast("int")))
+    measured = evaluate(scored.withColumn("score", F.col("probability")[1]), [SPLIT])
+    log.info("Metrics: %s", measured.select(SPLIT, "roc_auc", "accuracy").collect())
+    return scored
+
+
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every loan's score before a model is saved over an older one, and after it is loaded again."""
     loans, model_path = _loans(spark, data_dir), scratch_path(spark, "model")
@@ -168,6 +213,12 @@ def _loans(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "loans")
 
 
+def _saved_history_model(spark: SparkSession, data_dir: str) -> str:
+    history, model_path = remove_outliers(_loans(spark, data_dir)), scratch_path(spark, "model")
+    fit_default_classifier(history, BoostingSettings()).save(spark, model_path)
+    return model_path
+
+
 def _inputs(spark: SparkSession, data_dir: str) -> ModelInputs:
     return ModelInputs.build(_loans(spark, data_dir)).computed()
 

@@ -20,7 +20,7 @@ def test_a_query_is_shown(small_dir, capsys):
 
 def test_train_then_score(spark, small_dir, tmp_path):
     model, feed = ["--model", f"{tmp_path}/model"], f"{small_dir}/incoming_loans.parquet"
-    trees = ["--n-trees", "2", "--max-depth", "2", "--no-overlap"]
+    trees = ["--n-trees", "2", "--max-depth", "2", "--outlier-scope", "train"]
     main(["train", "--data", f"{small_dir}/loans.parquet", *model, *trees])
     assert len(Classifier.load(spark, model[1]).model.trees) == 2
     main(["score", "--data", feed, *model, "--bound", "dti=10", "--output", f"{tmp_path}/scores"])

@@ -4,16 +4,21 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from riskframe.features.model_table import ModelTable
+from riskframe.jobs.backtest import run_backtest
 from riskframe.jobs.comparison import run_comparison, run_search
 from riskframe.jobs.exploration import REPORT_TABLES, run_exploration
+from riskframe.jobs.portfolio import run_portfolio_risk
 from riskframe.jobs.scoring import run_scoring
-from riskframe.jobs.training import TrainingOptions, run_training, train
+from riskframe.jobs.training import EVERY_CLASS, TrainingOptions, fit_default_classifier, run_training, train
 from riskframe.models.boosting import BoostingSettings
 from riskframe.models.classifier import Classifier
+from riskframe.models.explanation import explain_scores
 from riskframe.models.forest import ForestSettings
 from riskframe.models.network import NetworkSettings
 from riskframe.models.tuning import BOOSTING_SPACE, FOREST_SPACE, draw_settings
 from riskframe.operators.cleaning import remove_outliers
+from riskframe.sources.tables import read_table
 from riskframe.storage import VersionedFolder
 from tests.support import assert_same_rows, auc_of
 
@@ -51,6 +56,25 @@ def test_training_on_a_table_with_another_target_and_no_key(spark):
     assert result.metrics.agg(F.sum("n_rows"), F.min("roc_auc") > 0.95).first() == (600, True)
 
 
+def test_every_class_of_another_target_is_kept_and_saved(spark, tmp_path):
+    kind = "get(array('b', 'a', 'c', 'c'), int(id / 200))"
+    rows = spark.range(900).selectExpr("id AS loan_id", "id AS x", f"{kind} AS kind")
+    result = train(rows, TrainingOptions("kind", trees=FEW_TREES, model_path=str(tmp_path)))
+    assert result.metrics.agg(F.sum("n_rows"), F.min("accuracy") > 0.97).first() == (900, True)
+    loaded = Classifier.load(spark, str(tmp_path))
+    assert loaded.classes == ("c", "a", "b", None)
+    before, after = (each.select("loan_id", "probabilities") for each in (result.scored, loaded.transform(rows)))
+    assert_same_rows(after.collect(), before.collect())
+
+
+def test_outliers_can_be_kept_out_of_training_only(spark):
+    rows = spark.range(600).selectExpr("id AS loan_id", "string(id % 100) AS dti", "string(id % 2) AS loan_status")
+    result = train(rows, TrainingOptions(classes=EVERY_CLASS, outlier_scope="train", trees=FEW_TREES))
+    beyond = result.scored.groupBy("split_name").agg(F.collect_set(F.expr("loan_id % 100 > 50"))).collect()
+    assert {split: set(own) for split, own in beyond} == {"train": {False}, "outlier": {True}, "test": {False, True}}
+    assert result.scored.count() == 600 and result.classifier.preprocessor.numbers["dti"].high == 50
+
+
 def test_training_explains_what_is_wrong(spark, loans, tmp_path):
     with pytest.raises(FileNotFoundError, match="does not exist"):
         run_training(spark, f"{tmp_path}/absent.csv", TrainingOptions())
@@ -60,6 +84,49 @@ def test_training_explains_what_is_wrong(spark, loans, tmp_path):
         train(loans.withColumn("features", F.lit(1)), TrainingOptions())
     with pytest.raises(ValueError, match="no rows"):
         train(loans, TrainingOptions(bounds={"dti": -5}))
+    with pytest.raises(ValueError, match="2 to 100 classes"):
+        train(loans, TrainingOptions(target="address"))
+
+
+def test_the_caller_sets_the_limit_of_one_hot_levels(loans):
+    with pytest.raises(ValueError, match="more than 20 levels"):
+        ModelTable.build(loans, max_levels=20)
+
+
+def test_the_portfolio_totals_the_risk_of_each_running_loan_once(spark, small_dir, tmp_path):
+    accepted = read_table(spark, small_dir, "accepted_loans")
+    totals = run_portfolio_risk(accepted.union(accepted), f"{tmp_path}/scores", FEW_TREES).collect()
+    scores = pd.read_parquet(f"{tmp_path}/scores").fillna({"grade": "unknown", "funded_amnt": 0})
+    running = accepted.where("loan_status IN ('Current', 'Late')").toPandas()
+    assert sorted(scores.loan_id) == sorted(set(running.loan_id))
+    expected = [
+        (grade, len(own), int(own.funded_amnt.sum()), own.probability.sum(), own.probability @ own.funded_amnt)
+        for grade, own in scores.groupby("grade")
+    ]
+    assert_same_rows(totals, expected)
+
+
+def test_a_backtest_never_learns_from_the_year_it_tests_or_a_later_one(loans, tmp_path):
+    swapped = "decode(loan_status, 'Fully Paid', 'Charged Off', 'Charged Off', 'Fully Paid')"
+    changed = loans.withColumn("loan_status", F.expr(f"if(right(issue_d, 4) >= '2015', {swapped}, loan_status)"))
+    years = run_backtest(loans, f"{tmp_path}/true", FEW_TREES).toPandas().sort_values("issue_year")
+    run_backtest(changed, f"{tmp_path}/changed", FEW_TREES)
+    scores = (pd.read_parquet(tmp_path / name) for name in ("true", "changed"))
+    both = pd.merge(*scores, on=["loan_id", "issue_year"])
+    assert ((both.probability_x == both.probability_y) == (both.issue_year <= 2015)).all()
+    assert years.n_train.iloc[0] == 0 and pd.isna(years.mean_risk.iloc[0])
+    assert len(both) == years.n_test[years.mean_risk.notna()].sum()
+
+
+def test_stumps_credit_each_field_with_its_own_leaf_values(loans, incoming):
+    classifier = fit_default_classifier(loans, BoostingSettings(n_trees=1, max_depth=1))
+    [(root, left, right)] = classifier.model.trees
+    mean = (left["value"] * left["weight"] + right["value"] * right["weight"]) / root["weight"]
+    explained = explain_scores(classifier, incoming, "loan_id").toPandas()
+    used = explained.field_name == classifier.preprocessor.feature_names[root["feature"]]
+    expected = sorted(leaf["value"] - mean for leaf in (left, right))
+    assert sorted(set(explained.contribution[used])) == pytest.approx(expected, abs=1e-6)
+    assert set(explained.contribution[~used]) == {0} and set(explained.sort_pos[used]) == {1, 26}
 
 
 def test_exploration_writes_every_table(spark, small_dir, tmp_path):
@@ -89,7 +156,7 @@ def test_a_comparison_delivers_reports_and_models_for_raw_loans(spark, small_dir
     ("base", "space"),
     [
         (BoostingSettings(), {"n_trees": range(3, 8), "max_depth": range(1, 4), "learning_rate": (0.0, 1.0)}),
-        (ForestSettings(max_trunks=6), {**FOREST_SPACE, "n_trees": range(4, 20)}),
+        (ForestSettings(), {**FOREST_SPACE, "n_trees": range(4, 20)}),
     ],
 )
 def test_a_search_refits_and_saves_its_best_trial(spark, loans, tmp_path, base, space):

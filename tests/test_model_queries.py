@@ -5,8 +5,9 @@ import pandas as pd
 import pytest
 
 from riskframe.lending import OUTCOMES, OUTLIER_BOUNDS
+from riskframe.models.tuning import BOOSTING_SPACE, FOREST_SPACE
 from riskframe.plans.catalog import named_queries
-from tests.support import auc_of, computed_ahead
+from tests.support import auc_of, computed_ahead, pairwise_auc
 
 pytestmark = pytest.mark.slow
 
@@ -25,6 +26,11 @@ TRAINING_QUERIES = (
     "model_save_load",
     "cross_validated_scores",
     "model_feature_importance",
+    "training_job_any_target",
+    "model_stage_chain",
+    "portfolio_risk_job",
+    "yearly_backtest_job",
+    "score_explanations",
 )
 
 
@@ -119,3 +125,59 @@ def test_cross_validation(run):
 
 def test_the_interest_rate_is_among_the_most_important_fields(run):
     assert "int_rate" in set(run("model_feature_importance").query("sort_pos <= 3").field_name)
+
+
+def test_every_status_gets_a_probability(run, medium_dir):
+    scored, labels = run("training_job_any_target"), run("index_label").set_index("loan_status")
+    assert dict(scored.label.value_counts()) == dict(zip(labels.label, labels.n_rows, strict=True))
+    chances = np.stack(scored.probabilities)
+    assert chances.sum(axis=1) == pytest.approx(1) and all(chances.argmax(axis=1) == scored.prediction)
+    tested = scored.split_name == "test"
+    for status, lowest_auc in (("Charged Off", 0.6), ("Current", 0.68)):
+        label = labels.label[status]
+        assert lowest_auc < pairwise_auc(scored.label[tested] == label, chances[tested, label]) < 0.9
+
+
+def test_chained_stages_score_like_the_plain_model(run):
+    alike = ["loan_id", "label", "split_name", "prediction"]
+    both = run("model_stage_chain").merge(run("train_boosted_trees"), on=alike)
+    assert len(both) == len(run("train_boosted_trees"))
+    np.testing.assert_array_equal(np.stack(both.raw_prediction), np.outer(both.margin, [-1, 1]))
+
+
+def test_worse_grades_are_expected_to_lose_more(run):
+    grades = run("portfolio_risk_job").set_index("grade")
+    risk = grades.expected_charge_offs / grades.n_loans
+    assert risk["A"] < risk["C"] and risk["B"] < risk["D"]
+
+
+def test_models_hold_up_in_later_years(run):
+    years = run("yearly_backtest_job").query("n_train >= 4000 and n_test >= 1500")
+    assert len(years) and years.roc_auc.between(0.67, 0.9).all()
+    assert (abs(years.mean_risk - years.n_charged_off / years.n_test) < 0.07).all()
+
+
+def test_contributions_add_up_and_point_the_right_way(run, medium_dir):
+    keys, explained = ["loan_id", "revision"], run("score_explanations")
+    versions = explained.groupby([*keys, "base_margin", "margin"]).contribution.agg(["sum", "size"]).reset_index()
+    versions = versions.merge(run("stream_scoring"), on=keys, how="outer")
+    assert set(versions["size"]) == {26}
+    np.testing.assert_allclose(versions.base_margin + versions["sum"], versions.margin, atol=1e-9)
+    np.testing.assert_allclose(1 / (1 + np.exp(-versions.margin)), versions.probability)
+
+    fields = explained.merge(pd.read_parquet(f"{medium_dir}/incoming_loans.parquet").drop_duplicates(keys), on=keys)
+    for name, direction in (("dti", 1), ("annual_inc", -1)):
+        ranks = fields[fields.field_name == name][[name, "contribution"]].dropna().rank()
+        assert direction * ranks[name].corr(ranks.contribution) > 0.5
+
+
+@pytest.mark.parametrize(
+    ("name", "space"), [("random_search_boosting", BOOSTING_SPACE), ("random_search_forest", FOREST_SPACE)]
+)
+def test_the_full_searches(spark, small_dir, name, space):
+    trials = named_queries()[name](spark, small_dir).toPandas().sort_values("trial_no")
+    assert trials.trial_no.tolist() == list(range(1, 61))
+    assert all(trials[setting].between(min(values), max(values)).all() for setting, values in space.items())
+    assert trials.mean_auc.tolist() == pytest.approx(trials[["auc_1", "auc_2", "auc_3"]].mean(axis=1).tolist())
+    [best] = trials[trials.is_best].itertuples()
+    assert best.mean_auc == trials.mean_auc.max() and trials.test_auc.count() == 1 and 0.65 < best.test_auc < 0.9
