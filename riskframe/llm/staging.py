@@ -4,21 +4,27 @@ from pyspark.sql import DataFrame
 
 from riskframe.storage import scratch_path
 
-RELEASE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    # Otherwise the shuffle files of all steps pile up until the next garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder, where it survives the loss of executors, and return the written table.
 
     Spark then knows the table's size, and can split its hot keys in a join, which it cannot for a fresh aggregate.
-    The shuffle files that led to the table are released at once. Otherwise those of all steps would pile up until
-    the next garbage collection.
+    ``STEP_SETTINGS`` hold for the session while the table is written.
     """
     spark = df.sparkSession
-    path, before = scratch_path(spark, purpose), spark.conf.get(RELEASE_SETTING)
-    spark.conf.set(RELEASE_SETTING, "true")
+    path, before = scratch_path(spark, purpose), {name: spark.conf.get(name) for name in STEP_SETTINGS}
     try:
+        for name, value in STEP_SETTINGS.items():
+            spark.conf.set(name, value)
         df.write.parquet(path, compression="zstd")
     finally:
-        spark.conf.set(RELEASE_SETTING, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
     return spark.read.schema(df.schema).parquet(path)

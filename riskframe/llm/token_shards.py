@@ -38,7 +38,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def write_token_shards(
     docs: DataFrame, folder: str, tokenizer_path: str, end_id: int, shard_bytes: int = SHARD_BYTES
 ) -> None:
-    """Encode the whole ``text`` of each row, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
+    """Encode each whole ``text``, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the submitting machine needs. A null
     text counts as empty, and so is its end id alone. Every row is written: repeated rows follow one another, rows
@@ -71,7 +71,7 @@ def write_token_shards(
 
 
 def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: ``doc_id``, the ``start`` of its ids among all, ``n_tokens``, and ``ids`` as little-endian uint32."""
+    """Per document: ``doc_id``, its ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
 
     def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards = (memoryview(content.as_buffer()) for batch in batches for content in batch["content"])
@@ -95,7 +95,7 @@ def _tokenize(
 ) -> Iterator[pa.RecordBatch]:
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder has seen.
     if "encoder" not in shared.value:
-        shared.value["encoder"] = TextEncoder(shared.value["definition"])
+        shared.value["encoder"] = TextEncoder(shared.value["definition"], id_type)
     types = {"doc_id": pa.int64(), "offset": pa.int64(), "ids": pa.binary(), "token": pa.int64(), "n": pa.int64()}
 
     def rows(n_rows: int, **columns) -> pa.RecordBatch:
@@ -105,7 +105,7 @@ def _tokenize(
     counts, position = np.zeros(n_ids, np.int64), 0
     for batch in chunked(batches):
         ids, offsets = shared.value["encoder"].encode(batch["text"])
-        ids, offsets = np.insert(ids.astype(id_type), offsets[1:], end_id), offsets + np.arange(len(offsets))
+        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
         packed = binary_array(ids, ids.itemsize * offsets).cast(pa.binary())
         yield rows(len(batch), doc_id=batch["doc_id"], offset=position + offsets[:-1], ids=packed)
         counts += np.bincount(ids, minlength=n_ids)

@@ -1,34 +1,45 @@
 """Encoding batches of texts with a ``tokenizers`` vocabulary, without encoding the same word again and again."""
 
+import codecs
 import json
+import re
+from functools import reduce
 from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
 
-from riskframe.llm.words import NON_SPACE, binary_array, flat_bytes, offsets_of
+from riskframe.llm.words import NON_SPACE, binary_array, flat_bytes, offsets_of, scramble
 
-MAX_CACHED_PIECES = 2**20
-MAX_CACHED_PIECE_BYTES = 32
-PIECES_PER_CALL = 2**13
+CACHE_SLOTS, KEY_BYTES, MAX_CACHED_IDS = 3 * 2**20, 24, 11
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
+MARKS = b".,;:!?"
+ASCII_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# Latin, Greek and Cyrillic letters, which every version of Unicode agrees on.
+PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+# A byte-level vocabulary writes a visible byte as its Latin-1 character, and numbers the others from 256.
+_INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+BYTE_CHARS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A plain byte-level BPE starts a new pre-token at the last white-space character before a word, and no token spans
-    two pre-tokens. Its texts are cut there, and only the pieces not seen before go to the tokenizer. Any other
-    vocabulary is given whole texts.
+    A plain byte-level BPE starts a new pre-token at the last white-space character before a word and at a punctuation
+    mark after one, and no token spans two pre-tokens. Its texts are cut there, and only the pieces not seen before go
+    to the tokenizer. Any other vocabulary is given whole texts.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, id_type: np.dtype = np.uint32):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
+        self._model = self._tokenizer.model
+        self._id_type, self._cache = id_type, PieceCache(id_type)
         self._word_starts = _word_start_bytes(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -37,40 +48,75 @@ class TextEncoder:
         if self._word_starts is None:
             wholes = (data[start:end].tobytes().decode(errors="replace") for start, end in pairwise(offsets))
             ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in wholes]
-            return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
+            return np.fromiter(chain.from_iterable(ids), self._id_type), offsets_of(list(map(len, ids)))
 
         cuts = self._cuts(data, offsets)
         pieces = binary_array(data, cuts).dictionary_encode()
-        known = self._look_up(pieces.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_offsets = flat_bytes(pa.array(known, pa.large_binary()).take(pieces.indices))
-        return ids.view(np.uint32), id_offsets[np.searchsorted(cuts, offsets)] // 4
+        held, known = self._cache.get(pieces.dictionary)
+        missing = pieces.dictionary.filter(~held)
+        learned = pa.array(map(self._tokenize, missing.to_numpy(zero_copy_only=False)), known.type)
+        self._cache.put(missing, learned)
+        places = np.where(held, np.cumsum(held), len(known) + np.cumsum(~held)) - 1
+        ids = pa.concat_arrays([known, learned]).take(places[pieces.indices.to_numpy()])
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        spaces = np.flatnonzero(data[:-1] <= ord(" "))
-        spaces = spaces[~NON_SPACE[data[spaces]] & self._word_starts[data[spaces + 1]]]
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[offsets] = is_cut[spaces] = True
+        is_cut[offsets] = True
+        spaces = np.flatnonzero(data[:-1] <= ord(" "))
+        spaces = spaces[~NON_SPACE[data[spaces]] & self._word_starts[data[spaces + 1]] & ~is_cut[spaces + 1]]
+        is_cut[spaces] = True
         # Only a blank joins the word after it.
         is_cut[spaces[data[spaces] != ord(" ")] + 1] = True
+        marks = 1 + np.flatnonzero(reduce(np.logical_or, (data[1:] == mark for mark in MARKS)))
+        is_cut[marks[ASCII_LETTERS[data[marks - 1]]]] = True
         return np.flatnonzero(is_cut)
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        """The ids of each piece, as the bytes of 32-bit numbers."""
-        if len(self._cache) > MAX_CACHED_PIECES:
-            self._cache.clear()
-        known = list(map(self._cache.get, pieces))
-        missing = [at for at, ids in enumerate(known) if ids is None]
-        for first in range(0, len(missing), PIECES_PER_CALL):
-            places = missing[first : first + PIECES_PER_CALL]
-            words = [pieces[at].decode(errors="replace") for at in places]
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, np.uint32).tobytes()
-            borders = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-            for at, (start, end) in zip(places, pairwise(borders.tolist()), strict=True):
-                known[at] = ids[start:end]
-                if len(pieces[at]) <= MAX_CACHED_PIECE_BYTES:
-                    self._cache[pieces[at]] = known[at]
-        return known
+    def _tokenize(self, piece: bytes) -> list[int]:
+        text = piece.decode(errors="replace")
+        if not PLAIN_WORD.fullmatch(text):
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+        # This is one pre-token already, and the model alone takes half the time of the whole tokenizer.
+        return [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, "strict", BYTE_CHARS)[0])]
+
+
+class PieceCache:
+    """The ids of short pieces, in a table of fixed size. A piece has one slot, and displaces what was there."""
+
+    def __init__(self, id_type: np.dtype):
+        self._keys = np.zeros((CACHE_SLOTS, KEY_BYTES // 8), np.uint64)
+        # The number of ids, and then the ids.
+        self._values = np.zeros((CACHE_SLOTS, 1 + MAX_CACHED_IDS), id_type)
+
+    def get(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Which of the pieces are held, and the ids of those."""
+        keys, slots = self._address(pieces)
+        held = (self._keys.take(slots, axis=0) == keys).all(axis=1)
+        n_ids, ids = np.hsplit(self._values.take(slots[held], axis=0), [1])
+        return held, pa.LargeListArray.from_arrays(offsets_of(n_ids), ids[np.arange(MAX_CACHED_IDS) < n_ids])
+
+    def put(self, pieces: pa.Array, ids: pa.Array) -> None:
+        (keys, slots), offsets = self._address(pieces), ids.offsets.to_numpy()
+        n_ids = np.diff(offsets)
+        fitting = np.flatnonzero((pc.binary_length(pieces).to_numpy() < KEY_BYTES) & (n_ids <= MAX_CACHED_IDS))
+        slots, firsts = np.unique(slots[fitting], return_index=True)
+        self._keys[slots] = keys[fitting[firsts]]
+        values = np.column_stack([n_ids, _padded(ids.values.to_numpy(), offsets, MAX_CACHED_IDS)])
+        self._values[slots] = values[fitting[firsts]]
+
+    def _address(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """A key is the piece itself and its length. That of a longer piece equals no key that is ever stored."""
+        data, offsets = flat_bytes(pieces)
+        keys = _padded(data, offsets, KEY_BYTES)
+        keys[:, -1] = np.minimum(np.diff(offsets), KEY_BYTES)
+        hashes = reduce(lambda mixed, word: scramble(mixed + word), keys.view(np.uint64).T, np.uint64(0))
+        return keys.view(np.uint64), (hashes % len(self._keys)).view(np.int64)
+
+
+def _padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
+    """Each run of values as a line, cut off or filled up with zeros."""
+    lines = sliding_window_view(np.append(values, np.zeros(width, values.dtype)), width)[offsets[:-1]]
+    return lines * np.tri(width + 1, width, -1, values.dtype).take(np.diff(offsets), axis=0, mode="clip")
 
 
 def _word_start_bytes(definition: dict) -> np.ndarray | None:
@@ -82,7 +128,8 @@ def _word_start_bytes(definition: dict) -> np.ndarray | None:
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
         and not definition["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and all(re.fullmatch(r"[<\[][\w|/]+[>\]]", token["content"]) for token in added)
     )
     if not plain:
         return None
