@@ -115,7 +115,8 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
 def _anchor_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     pairs = members.select(F.explode("anchors").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    # The anchor comes last, when the rows are wide enough for Spark to see that it is hot, and to split it.
+    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
     sizes = (F.size(each).cast("long") for each in (F.array_intersect("set_a", "set_b"), "set_a", "set_b"))
     return both.where(similarity.links(*sizes)).select("a", "b")
 
@@ -145,23 +146,7 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
     block = F.expr(f"(running_load - load) div {BLOCK_SHINGLES}").alias("block")
     placed = stage(ordered.select("pool", block, "node", "component", "size", "shared"), "blocks")
 
-    summary = F.struct(
-        "block",
-        F.min("component").alias("first"),
-        F.max("component").alias("last"),
-        F.min("size").alias("least_size"),
-        F.max(similarity.largest_partner(F.col("shared"), F.col("size"))).alias("largest_partner"),
-    )
-    blocks = stage(placed.groupBy("pool", "block").agg(summary.alias("summary")).drop("block"), "block-summaries")
-    # Blocks are in the order of their components, so x.first = y.last means that both hold only one, the same.
-    tiles = (
-        blocks.toDF("pool", "x")
-        .join(blocks.toDF("pool", "y"), "pool")
-        .where("x.block <= y.block AND x.first < y.last")
-        .where("x.least_size <= y.largest_partner AND y.least_size <= x.largest_partner")
-        .select("pool", F.array_distinct(F.array("x.block", "y.block")).alias("tile"))
-    )
-    sides = tiles.withColumn("block", F.explode("tile"))
+    sides = _tiles(placed, similarity).withColumn("block", F.explode("tile"))
     filled = sides.join(placed, ["pool", "block"]).join(sets, "node").select("pool", "tile", "component", "shingles")
 
     def spanning_links(tile: pa.Table) -> pa.Table:
@@ -174,6 +159,28 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
     return filled.groupBy("pool", "tile").applyInArrow(spanning_links, "a long, b long")
 
 
+def _tiles(placed: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs of a pool's blocks, and the single blocks, whose components and set sizes allow a new link."""
+    blocks = placed.groupBy("pool", "block").agg(
+        F.min("component").alias("first"),
+        F.max("component").alias("last"),
+        F.min("size").alias("least_size"),
+        F.max(similarity.largest_partner(F.col("shared"), F.col("size"))).alias("largest_partner"),
+    )
+    blocks, span = stage(blocks, "block-summaries"), ["pool", "first", "last"]
+    # Blocks are in the order of their components. All that hold only one and the same have the same span, so going
+    # through the spans never pairs them with each other.
+    return (
+        blocks.select("pool", F.struct("*").alias("earlier"))
+        .join(blocks.select(span).distinct(), "pool")
+        .where("earlier.first <= first AND earlier.first < last")
+        .join(blocks, span)
+        .where("earlier.block <= block")
+        .where("earlier.least_size <= largest_partner AND least_size <= earlier.largest_partner")
+        .select("pool", F.array_distinct(F.array("earlier.block", "block")).alias("tile"))
+    )
+
+
 def _sketch(batches: Iterable[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches):
         sets = shingle_sets(batch["text"], similarity.shingle)
