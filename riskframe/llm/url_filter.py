@@ -80,7 +80,8 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     spark = labelled.sparkSession
     verdict = F.when(F.col("unwanted"), BLOCK).otherwise(ALLOW).alias("verdict")
     examples = labelled.where(F.col("unwanted").isNotNull()).groupBy(url_tokens(F.col("url")).alias("tokens"), verdict)
-    examples = stage(examples.agg(F.count("*").alias("n")), "url-examples")
+    url = F.md5(F.array_join("tokens", " "))
+    examples = stage(examples.agg(F.count("*").alias("n")).withColumn("url", url), "url-examples")
     n_blocked = F.sum(F.when(F.col("verdict") == BLOCK, F.col("n")).otherwise(0))
     total, total_blocked = examples.agg(F.sum("n"), n_blocked).first()
     if not total or total < mining.min_rows:
@@ -88,8 +89,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     # Half a row less, so that rounding cannot raise the count that FP-growth derives from the share.
     support = max(mining.min_support, (mining.min_rows - 0.5) / total)
 
-    url = F.md5(F.array_join("tokens", " ")).alias("url")
-    occurrences = examples.select(url, "verdict", "n", F.explode_outer("tokens"))
+    occurrences = examples.select("url", "verdict", "n", F.explode_outer("tokens"))
     telling = F.abs(n_blocked / F.sum("n") - total_blocked / total)
     tokens = occurrences.groupBy("col").agg(F.sum("n").alias("frequency"), telling.alias("telling"))
     tokens = stage(tokens.where(F.col("frequency") >= support * total), "url-tokens")
@@ -133,6 +133,7 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: s
     terms = urls.withColumn("term", F.explode(F.concat(F.array(F.lit(""), *sites), "tokens")))
     best = (
         terms.join(stage(index, "url-index"), "term", "left")
+        .where("term = '' OR listed IS NOT NULL OR mined IS NOT NULL")
         .groupBy("page_id", "host", "path", F.xxhash64("tokens"))
         .agg(
             F.max(F.when(F.startswith("path", "listed.path"), F.col("listed"))).alias("listed"),
