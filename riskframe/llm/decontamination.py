@@ -75,7 +75,7 @@ class Contamination:
         hits = self.spans.withColumn("new", new_words).groupBy("key").agg(F.sum("new").alias("n_hit"))
         found = self.spans.select("key", "phrase").distinct().join(self.items, "phrase")
         items = found.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        return self.documents.join(hits.join(items, "key"), "key", "left").select(
+        return self.documents.join(stage(hits.join(items, "key"), "benchmark-hits"), "key", "left").select(
             "key.doc_id",
             "n_words",
             F.coalesce("n_hit", F.lit(0)).alias("n_hit"),

@@ -20,8 +20,6 @@ from riskframe.llm.binary_files import read_files, write_files
 from riskframe.llm.staging import stage
 
 SUFFIX = ".warc.zst"
-# The dictionary is trained on so many whole records at most, of pages up to this size. Larger ones gain little from it.
-SAMPLE_RECORDS, SAMPLE_PAGE_BYTES = 1024, 2**15
 BATCH_BYTES = 2**22
 RECORDS = pa.schema(
     {
@@ -42,11 +40,17 @@ RECORDS = pa.schema(
 
 @dataclass(frozen=True)
 class Archiving:
-    """A file is closed once it has ``file_bytes``. Payloads below ``min_revisit_bytes`` are always stored."""
+    """A file is closed once it has ``file_bytes``. Payloads below ``min_revisit_bytes`` are always stored.
+
+    The dictionary is trained on at most ``sample_records`` whole records, of pages up to ``sample_page_bytes``; larger
+    ones gain little from it. The sample bears only on how small the files get.
+    """
 
     min_revisit_bytes: int = 100
     file_bytes: int = 2**25
     dictionary_bytes: int = 112_640
+    sample_records: int = 1024
+    sample_page_bytes: int = 2**15
     level: int = 3
 
 
@@ -112,9 +116,9 @@ def resolve_revisits(records: DataFrame, *derived: Column) -> DataFrame:
 def _train_dictionary(captures: DataFrame, archiving: Archiving, date: str) -> bytes:
     draw = F.pmod(F.xxhash64("page_id", "url", "n_bytes"), F.lit(2**52))
     # Thinning first keeps every task from sending a full sample of its own.
-    drawn = captures.where(draw < 2**52 * min(2 * SAMPLE_RECORDS / max(captures.count(), 1), 1.0))
-    small = drawn.where(F.col("n_bytes") + F.coalesce(F.octet_length("url"), F.lit(0)) <= SAMPLE_PAGE_BYTES)
-    sample = small.distinct().orderBy(draw, "digest").limit(SAMPLE_RECORDS).collect()
+    drawn = captures.where(draw < 2**52 * min(2 * archiving.sample_records / max(captures.count(), 1), 1.0))
+    small = drawn.where(F.col("n_bytes") + F.zeroifnull(F.octet_length("url")) <= archiving.sample_page_bytes)
+    sample = small.distinct().orderBy(draw, "digest").limit(archiving.sample_records).collect()
     records = [_record(date, **page.asDict()) for page in sample]
     return warc_format.train_dictionary(records, archiving.dictionary_bytes, archiving.level)
 
