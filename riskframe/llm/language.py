@@ -5,7 +5,7 @@ probabilities whose size depends on the number of languages alone. It is broadca
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.words import first_of_runs, offsets_of, text_chunks
+from riskframe.storage import VersionedFolder, read_json, write_json
 
 UNDETERMINED = "und"
 MAX_MODEL_BYTES = 2**28
@@ -77,6 +78,23 @@ class LanguageModel:
 
         return predict_texts(text.cast("string"))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Save to a folder, superseding any earlier save there."""
+        lines = pa.array(map(np.ndarray.tobytes, self.log_likelihoods.astype("<f4")), pa.binary())
+        summary = {"languages": self.languages, "log_priors": self.log_priors.tolist(), "ngrams": asdict(self.ngrams)}
+        with VersionedFolder(spark, path).new_version() as version:
+            matrix = spark.createDataFrame(pa.table({"number": np.arange(len(lines)), "line": lines}))
+            matrix.write.parquet(f"{version}/log_likelihoods")
+            write_json(spark, f"{version}/languages.json", summary)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        version = VersionedFolder(spark, path).latest()
+        summary = read_json(spark, f"{version}/languages.json")
+        lines, ngrams = sorted(spark.read.parquet(f"{version}/log_likelihoods").collect()), Ngrams(**summary["ngrams"])
+        matrix = np.frombuffer(b"".join(line for _, line in lines), "<f4").reshape(-1, 2**ngrams.bits)
+        return cls(summary["languages"], np.array(summary["log_priors"]), matrix, ngrams)
+
 
 def fit_language_model(docs: DataFrame, ngrams: Ngrams = Ngrams(), smoothing: float = 0.1) -> LanguageModel:
     """Learn from the whole ``text`` of every row that has a ``lang`` and a letter. Repeated rows count each time.

@@ -104,7 +104,7 @@ def _targets(lengths: DataFrame, weights: DataFrame, budget: Budget) -> DataFram
 
     # In the order in which sources fill up, suppose that all before one are full. That never overstates the level,
     # and is right for one of them.
-    order = [F.try_divide("cap", "weight").asc_nulls_last(), "origin"]
+    order = [F.col("weight") == 0, F.try_divide("cap", "weight"), "origin"]
     running = running_totals(sources, [], order, ["source_size", "cap", "weight"])
     tokens_left = F.col("total_source_size") * budget.share - (F.col("running_cap") - F.col("cap"))
     weight_left = F.col("total_weight") - F.col("running_weight") + F.col("weight")

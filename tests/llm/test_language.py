@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from riskframe.llm import language
-from riskframe.llm.language import Ngrams, fit_language_model, identify_languages
+from riskframe.llm.language import LanguageModel, Ngrams, fit_language_model, identify_languages
 from riskframe.llm.queries import document_languages
 from riskframe.sources.tables import read_table
 from tests.llm.corpus import AWKWARD_ROWS, document, prose
@@ -17,9 +17,11 @@ def ngrams_of(text):
     return Counter(text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1))
 
 
-def test_scores_are_those_of_naive_bayes_without_hashing(documents):
+def test_a_saved_model_scores_like_naive_bayes_without_hashing(spark, documents, tmp_path):
     training = [("abba cab", "aa"), ("bad cab", "aa"), ("dab bac", "bb"), ("ignored", None), ("123", "cc")]
-    model = fit_language_model(documents([document(0, text, lang=lang) for text, lang in training]), smoothing=0.5)
+    fitted = fit_language_model(documents([document(0, text, lang=lang) for text, lang in training]), smoothing=0.5)
+    fitted.save(spark, str(tmp_path))
+    model = LanguageModel.load(spark, str(tmp_path))
 
     def joint(text, lang):
         texts = [own for own, own_lang in training if own_lang == lang]
