@@ -228,7 +228,7 @@ def _score_steps(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     """The labels counted per distinct score, with running totals from the highest score down."""
     steps = usable_scores(scores).groupBy(*by, "score").agg(*_class_counts())
     counted = steps.withColumn("steps", F.lit(1).cast("long"))
-    return running_totals(counted, by, [F.desc("score")], ["ones", "zeros", "steps"])
+    return running_totals(counted, by, [-F.col("score")], ["ones", "zeros", "steps"])
 
 
 def _ranking_aggregates() -> list[Column]:

@@ -1,6 +1,6 @@
 """Running totals and row numbers over groups too large for one task.
 
-A plain window sends a whole group to one task. Here the rows are range-partitioned by group and
+A plain window sends a whole group to one task. Here the rows are cut into ranges by group and
 sort key, so a large group spans many ranges of similar size. Each range is then summed on its own,
 starting from an opening balance: the total of the group's earlier ranges.
 """
@@ -9,10 +9,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from riskframe.functions.columns import col
 from riskframe.operators.joins import Lookup
 from riskframe.storage import checkpoint
 
+SAMPLES_PER_RANGE = 100
+_KEY = "_key"
 _RANGE = "_range"
 _OPENING = "_opening"
 _PLACE = "_place"
@@ -23,14 +27,32 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<amount>``, up to and including the row, and ``total_<amount>`` per group.
 
-    ``order`` must tell the rows of a group apart, so aggregate equal keys first. That also keeps
-    a frequent key from overloading its range.
+    Rows ascend by the values of ``order``, nulls first. These must tell the rows of a group apart, so
+    aggregate equal keys first. That also keeps a frequent key from overloading its range.
     """
-    # Range borders come from sampling; the checkpoint makes every later use see the same ones.
-    ranged = checkpoint(df.repartitionByRange(*by, *order).withColumn(_RANGE, F.spark_partition_id()))
-    # Spark merges the ranges of a small table into one, which needs no opening balances.
-    add_totals = _within_one_range if ranged.rdd.getNumPartitions() <= 1 else _across_ranges
-    return add_totals(ranged, by, order, amounts).drop(_RANGE)
+    rows = checkpoint(df)
+    n_ranges = rows.rdd.getNumPartitions()
+    # Spark merges the partitions of a small table into one, which needs no opening balances.
+    if n_ranges <= 1:
+        return _within_one_range(rows.withColumn(_RANGE, F.spark_partition_id()), by, order, amounts).drop(_RANGE)
+    return _across_ranges(_with_ranges(rows, [*by, *order], n_ranges), by, order, amounts).drop(_RANGE)
+
+
+def _with_ranges(rows: DataFrame, order: Sequence[Column | str], n_ranges: int) -> DataFrame:
+    """Give each row its range by a binary search among sampled borders, so that only the window has to shuffle it."""
+    parts = (col(part) if isinstance(part, str) else part for part in order)
+    keyed = rows.withColumn(_KEY, F.struct(*(part.alias(f"k{i}") for i, part in enumerate(parts))))
+    sample = keyed.select(_KEY).sample(min(SAMPLES_PER_RANGE * n_ranges / max(rows.count(), 1), 1.0), seed=0)
+    firsts = sample.repartitionByRange(n_ranges, _KEY).groupBy(F.spark_partition_id()).agg(F.min(_KEY).alias(_KEY))
+    as_json = firsts.agg(F.to_json(F.sort_array(F.collect_list(_KEY)))).first()[0]
+    borders = F.from_json(F.lit(as_json), ArrayType(keyed.schema[_KEY].dataType))
+
+    ranged = keyed.withColumn(_RANGE, F.lit(0))
+    for bit in reversed(range((n_ranges - 1).bit_length())):
+        higher = F.col(_RANGE) + 2**bit
+        is_reached = F.get(borders, higher) <= F.col(_KEY)
+        ranged = ranged.withColumn(_RANGE, F.when(is_reached, higher).otherwise(F.col(_RANGE)))
+    return ranged.drop(_KEY)
 
 
 def _within_one_range(

@@ -27,7 +27,7 @@ MAX_OPEN_BYTES = 2**20
 _OPENED = r'"(?:[^"]++|"")*+'
 _FIELD = rf'(?:{_OPENED}"|(?!")[^,]*+)'
 _BLOCK = "path string, file_name string, block long"
-_SURVEYED = f"{_BLOCK}, start long, ways array<struct<state int, head string, tail string>>"
+_FOLLOWED = f"{_BLOCK}, start long, ways array<struct<state int, head string, tail string>>"
 _WAY = pa.struct({"state": pa.int32(), "head": pa.string(), "tail": pa.string()})
 _CHAINED = f"{_BLOCK}, is_regular boolean, starts_inside boolean, record_text string"
 
@@ -47,7 +47,7 @@ def join_lines(lines: DataFrame, line_end: str) -> tuple[DataFrame, list[str]]:
         _state_after(F.concat(F.lit('"'), "value"), line_end).alias("from_inside"),
         "value",
     )
-    chained = placed.mapInArrow(_survey, _SURVEYED).groupBy("path").applyInArrow(_chain, _CHAINED)
+    chained = placed.mapInArrow(_follow, _FOLLOWED).groupBy("path").applyInArrow(_chain, _CHAINED)
     blocks = scratch_table(chained, "csv-blocks")
     irregular, inside = blocks.agg(
         F.expr("collect_set(path) FILTER (WHERE NOT is_regular)"),
@@ -107,7 +107,7 @@ def _by_block(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator
     return groupby(pieces(), key=lambda piece: piece["block"][0].as_py())
 
 
-def _survey(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _follow(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block with its two ``ways``: the outcome if it starts outside quotes, and if it starts inside."""
     for _, pieces in _by_block(batches):
         readers = _Reader(OUTSIDE), _Reader(INSIDE)

@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from riskframe.operators.ordering import running_totals
 from riskframe.plans.catalog import named_queries
 from tests.support import physical_plan
 
@@ -37,3 +39,12 @@ def test_counts_take_one_scan_and_aggregate_before_their_one_shuffle(plan_of, na
 
 def test_top_values_are_cut_before_they_are_gathered(plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of("top_values"))
+
+
+def test_running_totals_shuffle_their_rows_once_and_split_a_large_group(spark, many_partitions):
+    rows = spark.range(8_000, numPartitions=40).selectExpr("id AS wide", "id * 7919 % 8000 AS place", "1L AS n")
+    totals = running_totals(rows, [], ["place"], ["n"])
+    plan = spark._jvm.PythonSQLUtils.explainString(totals._jdf.queryExecution(), "formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*wide", plan)) == 1
+    assert totals.where("running_n = place + 1 AND total_n = 8000").count() == 8_000
+    assert totals.groupBy(F.spark_partition_id()).agg(F.count("running_n").alias("n")).where("n > 3000").isEmpty()

@@ -25,7 +25,7 @@ def test_running_totals_equal_a_plain_window(spark, configure, merge_small_parti
     rows = spark.range(900).selectExpr("id", "nullif(if(id % 3 = 0, 99, id % 7), 5) AS k", "id % 11 AS x")
     group = Window.partitionBy("k")
     expected = rows.select("*", F.sum("x").over(group.orderBy(F.desc("id"))), F.sum("x").over(group))
-    assert rows_of(running_totals(rows, ["k"], [F.desc("id")], ["x"])) == rows_of(expected)
+    assert rows_of(running_totals(rows, ["k"], [-F.col("id")], ["x"])) == rows_of(expected)
 
 
 @few_examples
