@@ -2,8 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that its predecessor kept. All but the last return rows
 of ``docs`` with their columns as they are, whatever those are called. An empty table passes through every stage.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED --conf spark.riskframe.shards.dir=NEW corpus_pipeline.py DATA
 """
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.llm.decontamination import drop_contaminated
@@ -13,9 +18,13 @@ from riskframe.llm.quality import drop_low_quality
 from riskframe.llm.queries import SOURCE_WEIGHTS, tokenize_and_verify
 from riskframe.llm.staging import stage
 from riskframe.reporting import log
+from riskframe.session import build_session
 from riskframe.sources.tables import read_table
 from riskframe.storage import scratch_path
 
+# The new folder for the shards. Unless it is set, they go to the shared folder like the tables of the stages.
+SHARD_SETTING = "spark.riskframe.shards.dir"
+
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short and repetitive documents; null and empty texts are short."""
@@ -39,8 +48,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write every row, repeats included, as token ids, and return each one's place and checksum in the shards."""
-    folder = scratch_path(spark, "token-shards")
-    log.info("writing token shards to %s", folder)
+    folder = spark.conf.get(SHARD_SETTING, None) or scratch_path(spark, "token-shards")
+    log.info("Writing token shards to %s", folder)
     return tokenize_and_verify(docs, folder)
 
 
@@ -58,4 +67,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
+        log.info("After %s: %d rows", name, docs.count())
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder that holds documents.parquet and benchmark.parquet")
+    data_dir = parser.parse_args().data
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    log.setLevel(logging.INFO)
+    run(build_session("riskframe-corpus"), data_dir)
