@@ -109,14 +109,18 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
             sets = [shingles.view(np.int64) for shingles in shingle_sets(batch["text"], similarity.shingle)]
             yield pa.record_batch({"node": batch["node"], "shingles": pa.array(sets, pa.list_(pa.int64()))})
 
-    wanted = collapse_repeats(texts).drop("n_rows").mapInArrow(prefilter, texts.schema).join(nodes, "key")
+    # A broadcast join would put both steps into one task, which then needs two Python workers.
+    wanted = collapse_repeats(texts).drop("n_rows").mapInArrow(prefilter, texts.schema).join(nodes.hint("merge"), "key")
     return stage(wanted.select("node", "text").mapInArrow(shingle, "node long, shingles array<long>"), "sets")
 
 
 def _anchor_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    pairs = members.select(F.explode("anchors").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
-    # The anchor comes last, when the rows are wide enough for Spark to see that it is hot, and to split it.
-    both = pairs.join(sets.toDF("b", "set_b"), "b").join(sets.toDF("a", "set_a"), "a")
+    """The links between anchors ``a`` and members ``b``. An anchor is salted by the size of its bucket."""
+    listed = members.select(F.explode("anchors").alias("a"), F.col("node").alias("b"), "n_members").where("a != b")
+    salt = F.pmod(F.xxhash64("b"), F.ceil(F.max("n_members") / BLOCK_NODES)).alias("salt")
+    pairs = stage(listed.groupBy("a", "b").agg(salt), "anchor-pairs")
+    anchors = pairs.select("a", "salt").distinct().join(sets.toDF("a", "set_a"), "a")
+    both = pairs.join(anchors, ["a", "salt"]).join(sets.toDF("b", "set_b"), "b")
     sizes = (F.size(each).cast("long") for each in (F.array_intersect("set_a", "set_b"), "set_a", "set_b"))
     return both.where(similarity.links(*sizes)).select("a", "b")
 
@@ -152,7 +156,8 @@ def _block_links(unsettled: DataFrame, sets: DataFrame, similarity: Similarity)
     def spanning_links(tile: pa.Table) -> pa.Table:
         components, shingles = tile["component"].to_numpy(), tile["shingles"].combine_chunks()
         sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-        linked = similarity.links(overlaps(shingles.flatten().to_numpy(), sizes), sizes[:, None], sizes)
+        lines = zip(overlaps(shingles.flatten().to_numpy(), sizes), sizes, strict=True)
+        linked = np.array([similarity.links(shared, size, sizes) for shared, size in lines])
         partners = components[first_reachable(linked)]
         return pa.table({"a": components, "b": partners}).filter(components != partners)
 

@@ -1,7 +1,6 @@
 """Encoding batches of texts with a ``tokenizers`` vocabulary, without encoding the same word again and again."""
 
 import codecs
-import json
 import re
 from functools import reduce
 from itertools import chain, pairwise
@@ -11,10 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from riskframe.llm.words import NON_SPACE, binary_array, flat_bytes, offsets_of, scramble
 
-CACHE_SLOTS, KEY_BYTES, MAX_CACHED_IDS = 3 * 2**20, 24, 11
+CACHE_SLOTS, KEY_BYTES, MAX_CACHED_IDS = 3 * 2**19, 24, 7
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
 MARKS = b".,;:!?"
@@ -40,7 +40,7 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._id_type, self._cache = id_type, PieceCache(id_type)
-        self._word_starts = _word_start_bytes(json.loads(definition))
+        self._word_starts = _word_start_bytes(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the texts' offsets in them. Null counts as empty."""
@@ -119,20 +119,20 @@ def _padded(values: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
     return lines * np.tri(width + 1, width, -1, values.dtype).take(np.diff(offsets), axis=0, mode="clip")
 
 
-def _word_start_bytes(definition: dict) -> np.ndarray | None:
+def _word_start_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
     """The bytes that surely start a word when they follow white space; None if texts must not be cut at all."""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     plain = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and all(re.fullmatch(r"[<\[][\w|/]+[>\]]", token["content"]) for token in added)
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and not getattr(tokenizer.model, "dropout", None)
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added)
+        and all(re.fullmatch(r"[<\[][\w|/]+[>\]]", token.content) for token in added)
     )
     if not plain:
         return None
     starts = np.arange(256) > ord(" ")
-    starts[[*SPACE_LEAD_BYTES, *(token["content"].encode()[0] for token in added)]] = False
+    starts[[*SPACE_LEAD_BYTES, *(ord(token.content[0]) for token in added)]] = False
     return starts
