@@ -211,7 +211,7 @@ def _is_header(layout: CsvLayout) -> Column:
     starts_right = first.isin(names[0], BYTE_ORDER_MARK + names[0])
     if not layout.checks_headers:
         return starts_right
-    found = F.array(F.ltrim(first, F.lit(BYTE_ORDER_MARK)), *others)
+    found = F.array(F.replace(first, F.lit(BYTE_ORDER_MARK)), *others)
     is_reordered = found[0].isin(names) & (F.sort_array(found) == F.sort_array(F.lit(names)))
     message = F.concat(F.lit("a header of "), "file_name", F.lit(f" differs from the columns {','.join(names)}"))
     return F.when(starts_right | is_reordered, F.when(found == F.lit(names), True).otherwise(F.raise_error(message)))

@@ -5,7 +5,12 @@ import pandas as pd
 import pytest
 
 from riskframe.lending import OUTCOMES, OUTLIER_BOUNDS
+from riskframe.models.blocks import uniform_draws
+from riskframe.models.boosting import fit_boosted_trees
+from riskframe.models.trees import descend, sigmoid
 from riskframe.models.tuning import BOOSTING_SPACE, FOREST_SPACE
+from riskframe.operators.splits import lot
+from riskframe.plans import modelling
 from riskframe.plans.catalog import named_queries
 from tests.support import auc_of, computed_ahead, pairwise_auc
 
@@ -181,3 +186,23 @@ def test_the_full_searches(spark, small_dir, name, space):
     assert trials.mean_auc.tolist() == pytest.approx(trials[["auc_1", "auc_2", "auc_3"]].mean(axis=1).tolist())
     [best] = trials[trials.is_best].itertuples()
     assert best.mean_auc == trials.mean_auc.max() and trials.test_auc.count() == 1 and 0.65 < best.test_auc < 0.9
+
+
+def test_every_regularized_leaf_has_the_least_hessian_sum(spark, small_dir, monkeypatch):
+    fits = []
+
+    def recorded(rows, key, settings):
+        fits.append((rows, settings, fit_boosted_trees(rows, key, settings)))
+        return fits[-1][-1]
+
+    monkeypatch.setattr(modelling, "fit_boosted_trees", recorded)
+    modelling.train_regularized_boosting(spark, small_dir)
+    [(rows, settings, model)] = fits
+    block = model.bins.pack(rows.withColumn("lot", lot("loan_id", settings.seed, "boosting")).toArrow())
+
+    margins, weights = model.base_margins[0], np.where(block.labels, settings.positive_weight, 1)
+    for tree_no, tree in enumerate(model.trees):
+        [leaf], chance = descend(tree, block.codes, 1), sigmoid(margins)
+        hessians = weights * chance * (1 - chance) * (uniform_draws(block.lots, tree_no) < settings.row_share)
+        assert np.bincount(leaf, hessians)[leaf].min() >= 5 - 1e-4
+        margins = margins + tree["value"][leaf].astype(float)
