@@ -26,9 +26,9 @@ def duckdb_tables(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 @contextmanager
-def computed_ahead(job, names):
+def computed_ahead(job, names, n_at_once=3):
     """Yield a function that gives ``job(name)``. Small queries mostly wait, so the next ones run meanwhile."""
-    pool = ThreadPoolExecutor(3)
+    pool = ThreadPoolExecutor(n_at_once)
     futures = {name: pool.submit(job, name) for name in names}
     try:
         yield lambda name: job(name) if name not in futures or futures[name].cancel() else futures[name].result()

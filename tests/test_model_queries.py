@@ -41,7 +41,10 @@ TRAINING_QUERIES = (
 
 @pytest.fixture(scope="module")
 def run(spark, medium_dir):
-    with computed_ahead(lambda name: named_queries()[name](spark, medium_dir).toPandas(), TRAINING_QUERIES) as result:
+    def as_pandas(name):
+        return named_queries()[name](spark, medium_dir).toPandas()
+
+    with computed_ahead(as_pandas, TRAINING_QUERIES, n_at_once=5) as result:
         yield result
 
 
