@@ -25,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.bloom import broadcast_filter, may_contain
-from riskframe.llm.documents import KEY_FIELD, keyed_rows, keyed_texts
-from riskframe.llm.staging import stage
+from riskframe.llm.documents import KEY_FIELD, keyed_rows, keyed_texts, without_keys
+from riskframe.llm.staging import stage, stage_result
 from riskframe.llm.words import ALPHANUMERIC, RollingHash, Words, chunked, offsets_of, ranges
 
 PROBES = f"{KEY_FIELD}, n_words long, shingle long, position long, context_start long, context string"
@@ -115,9 +115,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, with all their columns."""
-    spans = find_contamination(docs, benchmark, matching).spans
-    contaminated = stage(spans.select("key").distinct(), "contaminated")
-    return keyed_rows(docs).join(contaminated, "key", "anti").select("row.*")
+
+    def contaminated() -> DataFrame:
+        return find_contamination(docs, benchmark, matching).spans.select("key").distinct()
+
+    return without_keys(keyed_rows(docs), stage_result(contaminated, "contaminated")).select("row.*")
 
 
 def _rarest_shingles(windows: DataFrame, texts: DataFrame, sizes: list[int]) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.staging import stage
+from riskframe.operators.joins import broadcast_limit
 
 KEY_FIELD = "key struct<no_id: boolean, doc_id: long, text_hash: long>"
+# What a key takes in a broadcast hash table.
+KEY_BYTES = 128
 
 
 def document_key() -> Column:
@@ -28,6 +31,12 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     return docs.select(document_key(), F.struct("*").alias("row"))
 
 
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is not in a stored table of keys. They move only if that is too large to broadcast."""
+    is_small = keys.count() * KEY_BYTES <= broadcast_limit(rows.sparkSession)
+    return rows.join(F.broadcast(keys) if is_small else keys, "key", "anti")
+
+
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says, without that column."""
     others = [name for name in rows.columns if name != times]

@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.bloom import broadcast_filter, may_contain
 from riskframe.llm.components import connected_components, relabel
-from riskframe.llm.documents import KEY_FIELD, collapse_repeats, keyed_rows, keyed_texts
+from riskframe.llm.documents import KEY_FIELD, collapse_repeats, keyed_rows, keyed_texts, without_keys
 from riskframe.llm.similarity import Similarity, first_reachable, overlaps, shingle_sets
-from riskframe.llm.staging import stage
+from riskframe.llm.staging import stage, stage_result
 from riskframe.llm.words import chunked
 from riskframe.operators.ordering import running_totals
 
@@ -43,7 +43,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     component keeps the document with its least id; missing ids come last, and a hash of the text breaks ties.
     Repeated rows get equal results. An empty table gives an empty result.
     """
-    return _group(docs, similarity).select(
+    return stage_result(lambda: _group(docs, similarity), "groups").select(
         "key.doc_id",
         F.col("size").alias("n_shingles"),
         F.col("leader.doc_id").alias("component_id"),
@@ -53,8 +53,8 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns. Of repeated rows, one stays."""
-    dropped = stage(_group(docs, similarity).where("key != leader").select("key"), "near-duplicates")
-    return collapse_repeats(keyed_rows(docs)).join(dropped, "key", "anti").select("row.*")
+    dropped = stage_result(lambda: _group(docs, similarity).where("key != leader").select("key"), "near-duplicates")
+    return without_keys(collapse_repeats(keyed_rows(docs)), dropped).select("row.*")
 
 
 def _group(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,5 +1,8 @@
 """Intermediate tables for jobs with many steps."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
 from riskframe.storage import scratch_path
@@ -11,6 +14,8 @@ STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
+_made_on_the_way: ContextVar[list[str]] = ContextVar("made_on_the_way")
+
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder, where it survives the loss of executors, and return the written table.
@@ -27,4 +32,19 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+    _made_on_the_way.get([]).append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def stage_result(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage what ``steps`` returns, and then remove the new tables that :func:`stage` wrote for it on the way."""
+    made: list[str] = []
+    outer = _made_on_the_way.set(made)
+    try:
+        result = steps()
+    finally:
+        _made_on_the_way.reset(outer)
+    staged, spark = stage(result, purpose), result.sparkSession
+    for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+        location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+    return staged
