@@ -1,9 +1,10 @@
 """Intermediate tables for jobs with many steps."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.storage import scratch_path
 
@@ -38,13 +39,33 @@ def stage(df: DataFrame, purpose: str) -> DataFrame:
 
 def stage_result(steps: Callable[[], DataFrame], purpose: str) -> DataFrame:
     """Stage what ``steps`` returns, and then remove the new tables that :func:`stage` wrote for it on the way."""
+    with _recorded() as made:
+        result = steps()
+    staged = stage(result, purpose)
+    _remove(result.sparkSession, made)
+    return staged
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the new tables that :func:`stage` writes inside the block when it ends, with or without an error."""
+    with _recorded() as made:
+        try:
+            yield
+        finally:
+            _remove(spark, made)
+
+
+@contextmanager
+def _recorded() -> Iterator[list[str]]:
     made: list[str] = []
     outer = _made_on_the_way.set(made)
     try:
-        result = steps()
+        yield made
     finally:
         _made_on_the_way.reset(outer)
-    staged, spark = stage(result, purpose), result.sparkSession
+
+
+def _remove(spark: SparkSession, made: list[str]) -> None:
     for location in map(spark._jvm.org.apache.hadoop.fs.Path, made):
         location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
-    return staged

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from riskframe.llm import token_format
 from riskframe.llm.binary_files import read_files, write_files
 from riskframe.llm.documents import keyed_texts
-from riskframe.llm.staging import stage
+from riskframe.llm.staging import stage, temporary_tables
 from riskframe.llm.tokenizing import TextEncoder
 from riskframe.llm.words import binary_array, chunked, flat_bytes, offsets_of, text_chunks
 
@@ -43,7 +43,7 @@ def write_token_shards(
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, which only the submitting machine needs. A null
     text counts as empty, and so is its end id alone. Every row is written: repeated rows follow one another, rows
     that share an id are ordered by a hash of their text, and rows without an id come last. Equally frequent tokens
-    are ranked by id. An empty table gives no shard.
+    are ranked by id. An empty table gives no shard. Nothing but the shards is left behind.
     """
     spark = docs.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
@@ -55,8 +55,12 @@ def write_token_shards(
     ordered = texts.repartitionByRange("key", "origin").sortWithinPartitions("key").select("key.doc_id", "text")
     shared = spark.sparkContext.broadcast({"definition": definition})
     tokenize = partial(_tokenize, shared=shared, end_id=end_id, n_ids=n_ids, id_type=id_type)
-    tokenized = stage(ordered.mapInArrow(tokenize, TOKENIZED), "tokenized")
+    with temporary_tables(spark):
+        _write_ranked(stage(ordered.mapInArrow(tokenize, TOKENIZED), "tokenized"), folder, id_type, shard_bytes)
 
+
+def _write_ranked(tokenized: DataFrame, folder: str, id_type: np.dtype, shard_bytes: int) -> None:
+    """Rank the tokens by frequency, and code the stored ids as shards."""
     counts = tokenized.where(F.col("token").isNotNull())
     frequencies = counts.groupBy("token").agg(F.sum("n").alias("n")).toArrow()
     vocabulary = frequencies.sort_by([("n", "descending"), ("token", "ascending")])["token"].to_numpy()

@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from riskframe.llm import warc_format
 from riskframe.llm.binary_files import read_files, write_files
-from riskframe.llm.staging import stage
+from riskframe.llm.staging import stage, temporary_tables
 
 SUFFIX = ".warc.zst"
 BATCH_BYTES = 2**22
@@ -78,13 +78,14 @@ def write_warc(
     identity = F.struct(F.col("page_id").isNull().alias("no_id"), "page_id", "url")
     copies = captures.where(F.col("n_bytes") >= archiving.min_revisit_bytes).groupBy("digest")
     originals = copies.agg(F.min(identity).alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-    records = (
-        captures.join(stage(originals, "warc-originals"), "digest", "left")
-        .withColumn("original", F.when(F.col("original") != identity, F.col("original")))
-        .withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
-    )
     pack = partial(_pack_archives, dictionary=dictionary, archiving=archiving, date=date)
-    write_files(records.mapInArrow(pack, "content binary"), folder, SUFFIX)
+    with temporary_tables(pages.sparkSession):
+        records = (
+            captures.join(stage(originals, "warc-originals"), "digest", "left")
+            .withColumn("original", F.when(F.col("original") != identity, F.col("original")))
+            .withColumn("payload", F.when(F.col("original").isNull(), F.col("payload")))
+        )
+        write_files(records.mapInArrow(pack, "content binary"), folder, SUFFIX)
 
 
 def read_warc(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,6 @@
-from riskframe.llm.staging import STEP_SETTINGS, stage, stage_result
+import pytest
+
+from riskframe.llm.staging import STEP_SETTINGS, stage, stage_result, temporary_tables
 from riskframe.storage import exists
 
 
@@ -13,3 +15,11 @@ def test_only_the_tables_made_on_the_way_to_a_result_are_removed(spark):
     assert stage_result(steps, "result").count() == 3 and earlier.count() == 5
     assert files and not any(exists(spark, path) for path in files)
     assert list(map(spark.conf.get, STEP_SETTINGS)) == settings
+
+
+def test_temporary_tables_are_removed_after_an_error_too(spark):
+    earlier = stage(spark.range(5), "earlier")
+    with pytest.raises(ConnectionError), temporary_tables(spark):
+        files = stage(earlier, "between").inputFiles()
+        raise ConnectionError("a failure staged by the test")
+    assert files and not any(exists(spark, path) for path in files) and earlier.count() == 5
