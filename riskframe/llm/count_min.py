@@ -14,6 +14,8 @@ import zstandard
 
 from riskframe.llm.words import ODD_MULTIPLIER, first_of_runs, scramble
 
+FOLDED_BYTES_PER_CELL = 8
+
 
 @dataclass(frozen=True)
 class CountMin:
@@ -27,18 +29,20 @@ class CountMin:
         """The sparse sketch of these values."""
         return np.concatenate([add([self._cells(hashes, row)]) for row in range(self.depth)])
 
-    def estimated_repeats(self, hashes: np.ndarray, full_cells: np.ndarray) -> np.ndarray:
-        """The positions of the values whose least count is two, given the sorted cells that have reached two."""
+    def estimated_repeats(self, hashes: np.ndarray, folded: np.ndarray) -> np.ndarray:
+        """The positions of the values that seem to count two in every row, given :func:`fold` of the full cells."""
         positions = np.arange(len(hashes))
         for row in range(self.depth):
-            positions = positions[is_among(self._cells(hashes[positions], row), full_cells)]
+            places, bits = _addresses(self._cells(hashes[positions], row), folded)
+            positions = positions[np.flatnonzero(folded.take(places) & bits != 0)]
         return positions
 
     def split(self, cells: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Sorted cells by shard, numbered from the start of their shard."""
-        shards, places = np.divmod(cells, self.shard_cells)
-        for start, end in pairwise([*np.flatnonzero(first_of_runs(shards)), len(cells)]):
-            yield int(shards[start]), places[start:end].astype(np.uint32)
+        firsts = np.arange(0, self.depth * self.width, self.shard_cells)
+        for shard, (start, end) in enumerate(pairwise([*np.searchsorted(cells, firsts), len(cells)])):
+            if start < end:
+                yield shard, (cells[start:end] - firsts[shard]).astype(np.uint32)
 
     def join(self, parts: Iterable[tuple[int, np.ndarray]]) -> np.ndarray:
         """The inverse of :meth:`split`, for parts in any order."""
@@ -61,6 +65,17 @@ def full(sketch: np.ndarray) -> np.ndarray:
     return sketch[~first_of_runs(sketch)]
 
 
+def fold(cells: np.ndarray) -> np.ndarray:
+    """The cells as a bitmap that wraps around. It shows all of them, and at most one in 64 of the others."""
+    folded = np.zeros(2 ** (FOLDED_BYTES_PER_CELL * len(cells)).bit_length(), np.uint8)
+    np.bitwise_or.at(folded, *_addresses(cells, folded))
+    return folded
+
+
+def _addresses(cells: np.ndarray, folded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return (cells >> 3) & (len(folded) - 1), 1 << (cells.astype(np.uint8) & 7)
+
+
 def is_among(cells: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(cells), bool)

@@ -114,6 +114,6 @@ def tokenize_and_verify(docs: DataFrame, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to earlier twenty-word windows, and a digest of the words that stay."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
-    single_spaced = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s\s+|[\t-\r]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"), keep_spacing=False)
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

@@ -38,7 +38,7 @@ CANDIDATES = f"high long, low long, position int, block int, {KEY_FIELD}, copies
 REWRITTEN = "doc_id long, n_words long, n_removed long, text string, n_rows long"
 
 
-def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window: int = 20, keep_spacing: bool = True) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_removed``, and the ``text`` that is left.
 
     A word goes, with the white space after it, if it lies in ``window`` consecutive words that also start earlier: in
@@ -48,13 +48,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     Texts that are null, empty or shorter than a window come back as they are. Rows without an id come last, and rows
     that share one are ordered by a hash of their text. Of repeated rows one comes first, and the others repeat it.
     An empty table gives an empty result.
+
+    Without ``keep_spacing``, the words that stay in any text are joined by single spaces.
     """
     if window < 1:
         raise ValueError("a window must hold at least one word")
     texts = collapse_repeats(keyed_texts(docs))
     n_bytes = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()[0] or ROW_BYTES
     n_blocks, sketch = _dimensions(n_bytes, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    passes = _Passes(window, sketch)
+    passes = _Passes(window, sketch, keep_spacing)
 
     def by_block(rows: DataFrame) -> GroupedData:
         return rows.repartitionById(n_blocks, "block").groupBy("block")
@@ -109,6 +111,7 @@ class _Passes:
 
     window: int
     sketch: CountMin
+    keep_spacing: bool
 
     def count(self, block: pa.Table) -> pa.Table:
         hashes = np.concatenate([self._windows(words)[1] for _, words, _ in _chunks(block)])
@@ -122,7 +125,7 @@ class _Passes:
         window, which may be a hot key.
         """
         unpacked = map(count_min.unpack, parts["cells"].to_pylist())
-        full_cells = self.sketch.join(zip(parts["shard"].to_pylist(), unpacked, strict=True))
+        full_cells = count_min.fold(self.sketch.join(zip(parts["shard"].to_pylist(), unpacked, strict=True)))
         digests, positions, keys = [], [], []
         for rows, words, first_word in _chunks(block):
             starts, hashes = self._windows(words)
@@ -152,11 +155,15 @@ class _Passes:
         for rows, words, first_word in _chunks(block):
             starts = positions[slice(*np.searchsorted(positions, [first_word, first_word + len(words)]))] - first_word
             removed = words.covered(starts, self.window)
+            if self.keep_spacing:
+                left = _without(words, removed)
+            else:
+                left = words.phrases(np.flatnonzero(~removed), words.totals(~removed))
             columns = {
                 "doc_id": rows["key"].field("doc_id"),
                 "n_words": words.counts(),
                 "n_removed": words.totals(removed),
-                "text": pc.if_else(rows["text"].is_valid(), _without(words, removed), None),
+                "text": pc.if_else(rows["text"].is_valid(), left, None),
                 "n_rows": rows["n_rows"],
             }
             results.append(pa.record_batch(columns))
@@ -168,8 +175,9 @@ class _Passes:
 
     def _digests(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """The two halves of a digest of each window's words, joined by single spaces."""
-        spaced = flat_bytes(words.phrases(np.arange(len(words)), [len(words)]))[0].tobytes()
-        offsets = offsets_of(words.ends - words.starts + 1)
+        needed = words.covered(starts, self.window)
+        spaced = flat_bytes(words.phrases(np.flatnonzero(needed), [needed.sum()]))[0].tobytes()
+        offsets = offsets_of((words.ends - words.starts + 1) * needed)
         spans = zip(offsets[starts].tolist(), (offsets[starts + self.window] - 1).tolist(), strict=True)
         digests = b"".join([xxhash.xxh3_128_digest(spaced[start:end]) for start, end in spans])
         return np.frombuffer(digests, "<i8").reshape(-1, 2)

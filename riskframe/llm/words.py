@@ -7,7 +7,6 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 # Working arrays take some tens of times the text, so batches are worked off in chunks that fit a CPU cache.
 CHUNK_BYTES = 2**20
@@ -17,13 +16,17 @@ NON_SPACE = np.array([byte not in b" \t\n\v\f\r" for byte in range(256)])
 ALPHANUMERIC = np.array([byte > 127 or chr(byte).isalnum() for byte in range(256)])
 
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
+_FIRST_BYTES = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 finalizer: a permutation of 64-bit numbers in which every bit affects every other."""
-    values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9
-    values = (values ^ (values >> 27)) * 0x94D049BB133111EB
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    values *= 0xBF58476D1CE4E5B9
+    values ^= values >> 27
+    values *= 0x94D049BB133111EB
+    values ^= values >> 31
+    return values
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -123,11 +126,22 @@ class Words:
         return pc.binary_join(lists, pa.scalar(b" ", pa.large_binary())).cast(pa.binary()).view(pa.string())
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word that is the same in every batch."""
-        encoded = self.take(np.arange(len(self))).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        return hashes[encoded.indices.to_numpy()]
+        """A 64-bit hash of each whole word that is the same in every batch.
+
+        It is a sum over the word's pieces of eight bytes, each scrambled together with its distance from the end.
+        """
+        eights = np.ndarray(len(self.data), "<u8", np.append(self.data, np.zeros(8, np.uint8)), strides=(1,))
+
+        def pieces(starts: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+            own_bytes = eights[starts] & _FIRST_BYTES.take(n_left, mode="clip")
+            return scramble(own_bytes + n_left.view(np.uint64) * ODD_MULTIPLIER)
+
+        lengths = self.ends - self.starts
+        hashes, longer = pieces(self.starts, lengths), np.flatnonzero(lengths > 8)
+        n_further = (lengths[longer] - 1) // 8
+        owners, skipped = np.repeat(longer, n_further), 8 * ranges(np.ones_like(longer), n_further)
+        np.add.at(hashes, owners, pieces(self.starts[owners] + skipped, lengths[owners] - skipped))
+        return hashes
 
     def window_starts(self, size: int) -> np.ndarray:
         """The words at which ``size`` consecutive words of one text begin."""

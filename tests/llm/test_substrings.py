@@ -28,6 +28,11 @@ def test_awkward_rows(awkward, awkward_in_order):
     assert_same_rows(remove_repeated_passages(awkward).collect(), plain_removal(awkward_in_order, 20))
 
 
+def test_the_words_that_stay_can_be_joined_by_single_spaces(awkward, awkward_in_order):
+    expected = [(*counts, left and " ".join(words_of(left))) for *counts, left in plain_removal(awkward_in_order, 20)]
+    assert_same_rows(remove_repeated_passages(awkward, keep_spacing=False).collect(), expected)
+
+
 @pytest.mark.parametrize("cells_per_byte", [substrings.CELLS_PER_BYTE, 0.001])
 def test_the_result_is_exact_however_crowded_the_sketch_is(documents, many_partitions, monkeypatch, cells_per_byte):
     monkeypatch.setattr(substrings, "CELLS_PER_BYTE", cells_per_byte)
@@ -44,7 +49,7 @@ def test_merged_sketches_miss_no_repeat_and_pass_few_others():
     parts = [values[:6_000], values[5_000:], values[[0, 0, 0, 1]]]
     sent = [[(no, count_min.pack(cells)) for no, cells in sketch.split(sketch.count(part))] for part in parts]
     merged = count_min.add([sketch.join((no, count_min.unpack(cells)) for no, cells in own) for own in sent])
-    passing = set(sketch.estimated_repeats(values, count_min.full(merged)))
+    passing = set(sketch.estimated_repeats(values, count_min.fold(count_min.full(merged))))
     assert passing >= {0, 1, *range(5_000, 6_000)} and len(passing) < 1_002 + 90
 
 

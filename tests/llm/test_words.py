@@ -26,6 +26,14 @@ def test_windows_have_equal_hashes_exactly_if_they_have_equal_words(texts, size)
     assert len(set(hashes)) == len(set(windows)) == len(set(zip(hashes, windows, strict=True)))
 
 
+def test_a_word_hash_depends_on_every_byte_and_its_place_but_not_on_the_neighbours():
+    changed = [f"{'a' * at}b{'a' * (size - at)}" for size in range(40) for at in range(size + 1)]
+    distinct = [*changed, *("\0" * size for size in range(1, 40)), "12345678abcdefgh", "abcdefgh12345678"]
+    hashes = Words.split(pa.array(distinct)).hashes().tolist()
+    assert len(set(hashes)) == len(distinct)
+    assert Words.split(pa.array([" ".join(reversed(distinct))])).hashes().tolist() == hashes[::-1]
+
+
 def test_chunks_hold_whole_texts(monkeypatch):
     monkeypatch.setattr(words, "CHUNK_BYTES", 4)
     texts = pa.array(["ab", None, "c", "long text", "", "d"])
