@@ -2,6 +2,7 @@
 
 import codecs
 import re
+from collections.abc import Iterator
 from functools import reduce
 from itertools import chain, pairwise
 
@@ -20,7 +21,7 @@ SPACE_LEAD_BYTES = b"\xc2\xe1\xe2\xe3"
 MARKS = b".,;:!?"
 ASCII_LETTERS = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Latin, Greek and Cyrillic letters, which every version of Unicode agrees on.
-PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+")
+PLAIN_WORD = r"\A ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ώЀ-ҁ]+\z"
 # A byte-level vocabulary writes a visible byte as its Latin-1 character, and numbers the others from 256.
 _INVISIBLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
 BYTE_CHARS = "".join(chr(256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte) for byte in range(256))
@@ -54,7 +55,7 @@ class TextEncoder:
         pieces = binary_array(data, cuts).dictionary_encode()
         held, known = self._cache.get(pieces.dictionary)
         missing = pieces.dictionary.filter(~held)
-        learned = pa.array(map(self._tokenize, missing.to_numpy(zero_copy_only=False)), known.type)
+        learned = pa.array(self._tokenize(missing), known.type)
         self._cache.put(missing, learned)
         places = np.where(held, np.cumsum(held), len(known) + np.cumsum(~held)) - 1
         ids = pa.concat_arrays([known, learned]).take(places[pieces.indices.to_numpy()])
@@ -72,12 +73,17 @@ class TextEncoder:
         is_cut[marks[ASCII_LETTERS[data[marks - 1]]]] = True
         return np.flatnonzero(is_cut)
 
-    def _tokenize(self, piece: bytes) -> list[int]:
-        text = piece.decode(errors="replace")
-        if not PLAIN_WORD.fullmatch(text):
-            return self._tokenizer.encode(text, add_special_tokens=False).ids
-        # This is one pre-token already, and the model alone takes half the time of the whole tokenizer.
-        return [token.id for token in self._model.tokenize(codecs.charmap_decode(piece, "strict", BYTE_CHARS)[0])]
+    def _tokenize(self, pieces: pa.Array) -> Iterator[list[int]]:
+        data, offsets = flat_bytes(pieces)
+        raw, tokenize, encode = data.tobytes(), self._model.tokenize, self._tokenizer.encode
+        visible = codecs.charmap_decode(raw, "strict", BYTE_CHARS)[0]
+        plain = pc.match_substring_regex(pieces.view(pa.large_string()), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        for (start, end), is_plain in zip(pairwise(offsets.tolist()), plain.tolist(), strict=True):
+            # A plain word is one pre-token already, and the model alone takes half the time of the whole tokenizer.
+            if is_plain:
+                yield [token.id for token in tokenize(visible[start:end])]
+            else:
+                yield encode(raw[start:end].decode(errors="replace"), add_special_tokens=False).ids
 
 
 class PieceCache:
