@@ -1,6 +1,6 @@
 """URL filtering by listed rules, and by association rules for the URLs that no listed rule fits.
 
-Spark's FP-growth mines the combinations of URL tokens that go with a label. Those with enough support and confidence
+FP-growth mines the combinations of URL tokens that go with a label. Those with enough support and confidence
 become rules, and the most confident rule that a URL matches decides (Liu, Hsu and Ma, "Integrating Classification
 and Association Rule Mining", 1998). URLs meet rules of both kinds through one inverted index, which files a listed
 rule under its host and a mined rule under its rarest token.
@@ -10,7 +10,6 @@ import string
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +21,8 @@ ALLOW, BLOCK = "allow", "block"
 MINED_RULES = "tokens array<string>, rarest string, verdict string, support double, confidence double"
 URL_PARTS = r"://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
 SITE = "site="
+# How many labelled rows hold some tokens, and how many of those are unwanted.
+COUNTS = ("n", "n_blocked")
 
 
 @dataclass(frozen=True)
@@ -29,17 +30,13 @@ class Mining:
     """Which combinations of at most ``max_rule_tokens`` tokens become rules.
 
     A rule must hold for ``min_support`` of the labelled rows and for ``min_rows`` of them, and be right for
-    ``min_confidence`` of the rows that it matches.
-
-    FP-growth lists every subset of a frequent basket, so one long and frequent URL could keep it busy for ever. The
-    basket of a URL therefore holds its ``basket_size`` most telling frequent tokens. Matching uses all tokens.
+    ``min_confidence`` of the rows that it matches. Both are counted on all tokens of every URL.
     """
 
     min_support: float = 0.002
     min_rows: int = 10
     min_confidence: float = 0.7
     max_rule_tokens: int = 3
-    basket_size: int = 10
 
 
 def listed_rules(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -78,31 +75,30 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     extends is at least as confident. Too few labels, or none, give no rules.
     """
     spark = labelled.sparkSession
-    verdict = F.when(F.col("unwanted"), BLOCK).otherwise(ALLOW).alias("verdict")
-    examples = labelled.where(F.col("unwanted").isNotNull()).groupBy(url_tokens(F.col("url")).alias("tokens"), verdict)
-    url = F.md5(F.array_join("tokens", " "))
-    examples = stage(examples.agg(F.count("*").alias("n")).withColumn("url", url), "url-examples")
-    n_blocked = F.sum(F.when(F.col("verdict") == BLOCK, F.col("n")).otherwise(0))
-    total, total_blocked = examples.agg(F.sum("n"), n_blocked).first()
+    examples = labelled.where(F.col("unwanted").isNotNull()).groupBy(url_tokens(F.col("url")).alias("tokens"))
+    examples = examples.agg(F.count("*").alias("n"), F.count_if("unwanted").alias("n_blocked"))
+    examples = stage(examples.withColumn("url", F.md5(F.array_join("tokens", " "))), "url-examples")
+    total = examples.agg(F.sum("n")).first()[0]
     if not total or total < mining.min_rows:
         return literal_table(spark, [], MINED_RULES)
-    # Half a row less, so that rounding cannot raise the count that FP-growth derives from the share.
-    support = max(mining.min_support, (mining.min_rows - 0.5) / total)
-
-    occurrences = examples.select("url", "verdict", "n", F.explode_outer("tokens"))
-    telling = F.abs(n_blocked / F.sum("n") - total_blocked / total)
-    tokens = occurrences.groupBy("col").agg(F.sum("n").alias("frequency"), telling.alias("telling"))
-    tokens = stage(tokens.where(F.col("frequency") >= support * total), "url-tokens")
-    ranked = F.expr("sort_array(collect_list((telling, col)) FILTER (WHERE telling IS NOT NULL), false).col")
-    basket = F.array_append(F.slice(ranked, 1, mining.basket_size), F.col("verdict")).alias("items")
-    baskets = occurrences.join(tokens, "col", "left").groupBy("url", "verdict", "n").agg(basket).select("items", "n")
-    baskets = stage(repeat_rows(baskets, "n"), "url-baskets")
-
-    found = FPGrowth(minSupport=support, minConfidence=mining.min_confidence).fit(baskets).associationRules
-    rules = found.select(
-        F.sort_array("antecedent").alias("tokens"), F.col("consequent")[0].alias("verdict"), "support", "confidence"
-    ).where(F.col("verdict").isin(ALLOW, BLOCK) & (F.size("tokens") <= mining.max_rule_tokens))
-    return stage(_prune_and_file(stage(rules, "url-associations"), tokens), "url-rules")
+    least = max(mining.min_support * total, mining.min_rows)
+
+    occurrences = examples.select("url", *COUNTS, F.explode("tokens"))
+    tokens = stage(_frequent(_add_up(occurrences, "col"), least), "url-tokens")
+    frequencies = tokens.select("col", F.col("n").alias("frequency"))
+    ranked = F.expr("sort_array(collect_list((frequency, col)), false).col").alias("branch")
+    baskets = occurrences.join(frequencies, "col").groupBy("url", *COUNTS).agg(ranked)
+    patterns = _grow_patterns(baskets, tokens, least, mining.max_rule_tokens)
+
+    by_verdict = F.create_map(F.lit(BLOCK), "n_blocked", F.lit(ALLOW), F.col("n") - F.col("n_blocked"))
+    rules = (
+        patterns.select("tokens", "n", F.explode(by_verdict).alias("verdict", "n_right"))
+        .withColumns({"support": F.col("n_right") / total, "confidence": F.col("n_right") / F.col("n")})
+        .where((F.col("n_right") >= least) & (F.col("confidence") >= mining.min_confidence))
+        .where(F.size("tokens") <= mining.max_rule_tokens)
+        .select(F.sort_array("tokens").alias("tokens"), "verdict", "support", "confidence")
+    )
+    return stage(_prune_and_file(rules, frequencies), "url-rules")
 
 
 def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: str = ALLOW) -> DataFrame:
@@ -154,6 +150,43 @@ def judge_urls(pages: DataFrame, listed: DataFrame, mined: DataFrame, default: s
     return repeat_rows(judged, "n_rows")
 
 
+def _grow_patterns(baskets: DataFrame, tokens: DataFrame, least: float, max_tokens: int) -> DataFrame:
+    """The frequent combinations of up to ``max_tokens`` ``tokens``, with their exact ``COUNTS``.
+
+    MLlib's FP-growth lists every subset of a frequent basket, which for a long URL never ends. Here the trees are
+    tables, and a pass makes all patterns one token longer, so the growth can stop at any length. A row is a node of
+    a pattern's tree, and its ``branch`` holds the more frequent tokens above it.
+
+    A pattern does not grow by a token that all its rows have, since that token adds confidence to no rule with it.
+    """
+    patterns = grown = tokens.select(F.array("col").alias("tokens"), *COUNTS)
+    branches = baskets.withColumn("tokens", F.array().cast("array<string>"))
+    longer = F.array_append("tokens", F.col("col")).alias("tokens")
+    for _ in range(1, max_tokens):
+        steps = branches.select("tokens", "branch", *COUNTS, F.posexplode("branch")).where("pos > 0")
+        nodes = steps.select(longer, F.slice("branch", 1, F.col("pos")).alias("branch"), *COUNTS)
+        nodes = stage(_add_up(nodes, "tokens", "branch"), "url-trees")
+
+        counted = _frequent(_add_up(nodes.select("tokens", *COUNTS, F.explode("branch")), "tokens", "col"), least)
+        counted = counted.join(grown.select("tokens", F.col("n").alias("n_without")), "tokens")
+        additions = stage(counted.where("n < n_without"), "url-patterns")
+        grown = additions.select(longer, *COUNTS)
+        patterns = patterns.union(grown)
+
+        usable = additions.groupBy("tokens").agg(F.collect_list("col").alias("usable"))
+        branches = nodes.join(usable, "tokens").withColumn("branch", F.array_intersect("branch", "usable"))
+    return patterns
+
+
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in COUNTS))
+
+
+def _frequent(counted: DataFrame, least: float) -> DataFrame:
+    """What goes with one of the verdicts in at least so many rows."""
+    return counted.where(F.greatest("n_blocked", F.col("n") - F.col("n_blocked")) >= least)
+
+
 def _prune_and_file(rules: DataFrame, tokens: DataFrame) -> DataFrame:
     """Keep the rules to which every token adds confidence, and name the rarest token of each."""
     shorter = rules.select(F.col("tokens").alias("rest"), "verdict", F.col("confidence").alias("without"))

@@ -93,10 +93,36 @@ def test_mined_rules_judge_unseen_urls_but_yield_to_listed_ones(spark, table, mi
     assert set(judged.verdict[judged.rule.notna()]) == {"allow"}
 
 
-def test_a_frequent_url_with_many_tokens_is_mined_in_bounded_time(table):
+def test_a_frequent_url_with_many_tokens_is_mined_in_bounded_time_and_blocked(spark, table):
     url = "http://spam.example/" + "/".join("w" * n for n in range(1, 60))
     rules = mine_rules(table(LABELLED, [(1, url, True)] * 50 + [(2, "http://fine.example/", False)] * 100))
-    assert rules.where("verdict = 'block' AND confidence = 1").count() == Mining.basket_size
+    assert rules.where("verdict = 'block' AND confidence = 1").count() == 60
+    assert [row.tokens for row in rules.where("verdict = 'allow'").collect()] == [["host:fine"]]
+    judged = judge_urls(table("page_id long, url string", [(1, url)]), listed_rules(spark, {}), rules)
+    assert judged.first().verdict == "block"
+
+
+@pytest.mark.parametrize("max_rule_tokens", [3, 4])
+def test_rules_of_long_urls_equal_counting_all_combinations(table, max_rule_tokens):
+    source, mining, rows, matches = random.Random(0), Mining(max_rule_tokens=max_rule_tokens), [], Counter()
+    for page_id in range(300):
+        words = set(source.sample("abcdefghijklmn", source.choice([3, 7, 12])))
+        words |= {"x", "y"} if "a" in words else {"y"}
+        unwanted = ({"a", "b", "c"} <= words) != (source.random() < 0.1)
+        rows.append((page_id, "file:///" + "/".join(sorted(words)), unwanted))
+        for size in range(1, max_rule_tokens + 1):
+            own = combinations(sorted(f"path:{word}" for word in words), size)
+            matches.update((tokens, "block" if unwanted else "allow") for tokens in own)
+    confidence = {rule: n / (matches[rule[0], "allow"] + matches[rule[0], "block"]) for rule, n in matches.items()}
+    expected = {
+        (tokens, verdict, matches[tokens, verdict] / len(rows), own)
+        for (tokens, verdict), own in confidence.items()
+        if own >= mining.min_confidence and matches[tokens, verdict] >= mining.min_rows
+        if all(own > confidence.get((rest, verdict), 0) for rest in combinations(tokens, len(tokens) - 1))
+    }
+    assert max(len(rule[0]) for rule in expected) == max_rule_tokens
+    found = mine_rules(table(LABELLED, rows), mining).drop("rarest").collect()
+    assert sorted((tuple(tokens), *others) for tokens, *others in found) == sorted(expected)
 
 
 def test_empty_tables(spark, table):
