@@ -1,4 +1,4 @@
-"""Known licence wordings: the full texts of short licences, and the usual notices of these and others."""
+"""Known licence wordings: the full texts in ``license_texts``, and the usual notices of these and other licences."""
 
 from importlib.resources import files
 

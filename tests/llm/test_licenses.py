@@ -49,6 +49,30 @@ def test_only_entire_texts_match(scan):
     assert [row.licenses for row in scan(texts)] == [["BSD-3-Clause"], [], [], []]
 
 
+@pytest.mark.parametrize(
+    ("license_id", "category", "last_words"),
+    [
+        ("Apache-2.0", "permissive", "limitations under the License."),
+        ("CC-BY-SA-4.0", "copyleft", "may be contacted at creativecommons.org."),
+        ("CC0-1.0", "public_domain", "this CC0 or use of the Work."),
+        ("GPL-2.0", "copyleft", "instead of this License."),
+        ("GPL-3.0", "copyleft", "why-not-lgpl.html>."),
+        ("LGPL-2.1", "copyleft", "That's all there is to it!"),
+        ("LGPL-3.0", "copyleft", "choose that version for the Library."),
+        ("MPL-2.0", "copyleft", "defined by the Mozilla Public License, v. 2.0."),
+        ("Unlicense", "public_domain", "<http://unlicense.org/>"),
+    ],
+)
+def test_the_query_knows_entire_licence_files(spark, documents, tmp_path, license_id, category, last_words):
+    text = (files("riskframe.llm") / f"license_texts/{license_id}.txt").read_text(encoding="utf-8")
+    assert " ".join(text.split()).endswith(last_words)
+    texts = [text, "Copyright 2020 Jo Example\r\n" + text.upper().replace("\n", "\r\n"), text[: len(text) // 2]]
+    documents([document(*row) for row in enumerate(texts)]).write.parquet(f"{tmp_path}/documents.parquet")
+    *entire, half = document_licenses(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [(row.license_id, row.category) for row in entire] == [(license_id, category)] * 2
+    assert half.license_id is None
+
+
 def test_notices_are_found_as_lines_or_wrapped_paragraphs(scan):
     texts = [
         f"{LONG_TEXT}\nReleased under the MIT Licence",
