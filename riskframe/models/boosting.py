@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.recoding import predicted_class
 from riskframe.models import gradients
 from riskframe.models.binning import MAX_BINS, Bins
-from riskframe.models.blocks import Block, Blocks, class_sizes, float_features, joined, packed, task_count, to_vectors
+from riskframe.models.blocks import Block, Blocks, class_sizes, float_features, packed, task_count, to_vectors
 from riskframe.models.gradients import Step, gradient_unit
 from riskframe.models.trees import (
     MAX_DEPTH,
@@ -184,31 +184,6 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
     return [BoostedTrees(bins, fit.base_margins, fit.trees) for fit in fits]
 
 
-def fit_side_by_side(rows: DataFrame, key: str, wanted: Sequence[Wanted]) -> list[BoostedTrees]:
-    """The very models of :func:`fit_together`, each from a task of its own. The rows must be few enough to broadcast.
-
-    A search asks for so many models that a small table's histograms would dwarf the table.
-    """
-    bins, fits, packed_rows = _prepare(rows, key, wanted, n_classes=2)
-    context, n_cuts = rows.sparkSession.sparkContext, bins.n_cuts
-    shared = context.broadcast(packed_rows.map(lambda block: (block.fold, joined([block]))).collect())
-
-    def grow(fit: _Fit) -> list[np.ndarray]:
-        own = joined([block for fold, block in shared.value if fold in fit.folds])
-        block = gradients.prepared(own, n_cuts, min(fit.folds))
-        while not fit.is_done:
-            gradients.with_new_margins({0: fit.hand_over()}, block)
-            steps, growing = {0: fit.next_step(BYTES_PER_PASS)}, {0: (fit.settings, len(fit.trees))}
-            for part in gradients.histograms(steps, n_cuts.sum() + 1, [block]):
-                fit.advance(_best_splits(n_cuts, growing, *part))
-        return fit.trees
-
-    longest_first = sorted(range(len(fits)), key=lambda no: -fits[no].settings.n_trees * fits[no].settings.max_depth)
-    trees = context.parallelize(longest_first, len(fits)).map(lambda no: (no, grow(fits[no]))).collectAsMap()
-    shared.destroy()
-    return [BoostedTrees(bins, fit.base_margins, trees[no]) for no, fit in enumerate(fits)]
-
-
 def _prepare(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes: int) -> tuple[Bins, list["_Fit"], RDD]:
     if not 2 <= n_classes <= MAX_CLASSES:
         raise ValueError(f"boosting tells 2 to {MAX_CLASSES} classes apart")

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from riskframe.models import blocks, boosting, importance
 from riskframe.models.binning import Bins
-from riskframe.models.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees, fit_side_by_side, fit_together
+from riskframe.models.boosting import BoostedTrees, BoostingSettings, fit_boosted_trees, fit_together
 from riskframe.models.importance import field_importance
 from riskframe.models.trees import inner_nodes, softmax
+from riskframe.models.tuning import cross_validate_boosting
 from tests.support import collected_sizes, in_id_order, planted_rows, pretend_cores, rows_of, vector_table
 
 FEATURES, LABELS = planted_rows(3_000)
@@ -121,10 +122,20 @@ def test_many_partitions_send_the_session_only_their_chosen_splits(spark, monkey
     assert len(sizes) == 3 and max(sizes) < 1_000
 
 
-def test_models_grown_side_by_side_equal_those_grown_in_shared_passes(rows):
+def test_models_grown_alone_equal_those_grown_in_shared_passes(rows):
     folded = rows.withColumn("fold_no", F.expr("int(id % 3)"))
     wanted = [(FEW_TREES, [0, 2]), (replace(FEW_TREES, n_trees=2, max_depth=8, row_share=0.8), [1])]
-    assert all(map(same_trees, fit_side_by_side(folded, "id", wanted), fit_together(folded, "id", wanted)))
+    alone = [fit_together(folded, "id", [each])[0] for each in wanted]
+    assert all(map(same_trees, alone, fit_together(folded, "id", wanted)))
+
+
+def test_a_search_leaves_the_rows_of_a_small_table_in_their_tasks(spark, monkeypatch):
+    columns = "id", "int(id % 2) AS label", "int(id % 3 + 1) AS fold_no", "array(float(id % 2)) AS features"
+    trials = [BoostingSettings(n_trees=n, max_depth=1) for n in (1, 2)]
+    with collected_sizes(monkeypatch) as sizes:
+        scores = cross_validate_boosting(spark.range(30_000).selectExpr(*columns), "id", trials, n_folds=3)
+    assert max(sizes) < 10_000
+    assert scores.where("(score > 0.5) = (label = 1)").count() == 60_000
 
 
 def test_full_blocks_do_not_overflow_their_sums(spark):
