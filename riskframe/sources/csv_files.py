@@ -20,14 +20,14 @@ from riskframe.functions.text import is_decimal_number, parse_number
 from riskframe.lending import LOAN_ID, LOAN_TYPES
 from riskframe.operators.reshaping import literal_table
 from riskframe.reporting import log
-from riskframe.sources.csv_lines import join_lines
 from riskframe.storage import estimated_bytes
 
 HEADER, MALFORMED, DATA = "header", "malformed", "data"
 BYTE_ORDER_MARK = "\ufeff"
-# The largest file that a single task reads. Unless set, it is twice a core's share, within these limits.
+# The largest file whose records stay in one task. Unless set, it is twice a core's share, within these limits.
 WHOLE_FILE_SETTING = "spark.riskframe.csv.maxWholeFileBytes"
 WHOLE_FILE_LIMITS = (32 * 2**20, 2**30)
+BYTES_PER_TASK = 128 * 2**20
 
 _RECORD_KEY = r"\A[0-9]{1,18}\z"
 _UNSPLIT = "unsplit"
@@ -77,24 +77,20 @@ def write_files(records: DataFrame, folder: str) -> None:
 def read_files(spark: SparkSession, path: str, layout: CsvLayout) -> DataFrame:
     """The split records of a file, or of all files below a folder.
 
-    A large file is read by many tasks, and gives the same records as if one task had read it.
+    Each file is parsed by one task, since only its start is known to lie outside quotes, so a huge export is best
+    delivered in parts. If any file is large, the parsed records are spread over many tasks for all further work.
     """
-    all_lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    is_small = F.col("_metadata.file_size") <= _largest_whole_file(spark, estimated_bytes(all_lines))
-    lines = all_lines.where(~is_small)
-    if lines.isEmpty():
-        return _read_whole_files(spark.read, path, layout, is_small)
-    texts, irregular = join_lines(lines.withColumn("file_name", _file_name()), layout.line_end)
-    is_read_whole = is_small | F.col("_metadata.file_path").isin(irregular)
-    of_whole_files = _read_whole_files(spark.read, path, layout, is_read_whole)
-    if layout.line_end == "\r\n":
-        texts = texts.withColumn("record_text", F.regexp_replace("record_text", r"\r\z", ""))
-    return of_whole_files.unionByName(split_records(texts.where("record_text != ''"), layout))
+    texts = _parse_files(spark.read, path, layout)
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    n_bytes = estimated_bytes(lines)
+    if not lines.where(F.col("_metadata.file_size") > _largest_whole_file(spark, n_bytes)).isEmpty():
+        texts = texts.repartition(max(spark.sparkContext.defaultParallelism, n_bytes // BYTES_PER_TASK + 1))
+    return _split_parsed(texts, layout)
 
 
 def stream_files(reader: DataStreamReader, path: str, layout: CsvLayout) -> DataFrame:
     """The split records of the files below a folder, as they arrive. Each file is read by one task."""
-    return _read_whole_files(reader, path, layout, F.lit(True))
+    return _split_parsed(_parse_files(reader, path, layout), layout)
 
 
 def split_records(records: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -167,24 +163,27 @@ def infer_types(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 
 def _largest_whole_file(spark: SparkSession, total_bytes: int) -> int:
-    """Dividing a file takes extra scans, which pay only if it would hold up the job."""
+    """Spreading the records takes a shuffle, which pays only if a file would hold up the job."""
     lowest, highest = WHOLE_FILE_LIMITS
     fitting = min(max(2 * total_bytes // spark.sparkContext.defaultParallelism, lowest), highest)
     return int(spark.conf.get(WHOLE_FILE_SETTING, str(fitting)))
 
 
-def _read_whole_files(
-    reader: DataFrameReader | DataStreamReader, path: str, layout: CsvLayout, is_wanted: Column
-) -> DataFrame:
+def _parse_files(reader: DataFrameReader | DataStreamReader, path: str, layout: CsvLayout) -> DataFrame:
     options = {"multiLine": True, "lineSep": layout.line_end, "recursiveFileLookup": True}
     # With column pruning, Spark would not notice records that have too few or too many fields.
     texts = reader.options(**_DIALECT, **options, columnPruning=False).csv(path, _text_schema(layout))
-    fields = F.struct(*texts.columns[:-1])
+    return texts.select(_file_name().alias("file_name"), *texts.columns)
+
+
+def _split_parsed(texts: DataFrame, layout: CsvLayout) -> DataFrame:
+    names = texts.drop("file_name").columns
+    fields = F.struct(*names[:-1])
     as_written = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    records = texts.where(is_wanted).select(
-        _file_name().alias("file_name"),
+    records = texts.select(
+        "file_name",
         F.coalesce(_UNSPLIT, F.to_csv(fields, as_written)).alias("record_text"),
-        F.struct(*texts.columns).alias("fields"),
+        F.struct(*names).alias("fields"),
     )
     return _classify(records, layout)
 

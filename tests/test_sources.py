@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.sources.csv_files import WHOLE_FILE_SETTING, CsvLayout, load_files, read_files, write_files
 from riskframe.sources.tables import read_data
-from tests.support import rows_of
+from tests.support import physical_plan, rows_of
 
 LAYOUT = CsvLayout({"id": "bigint", "amount": "double", "note": "string"}, key="id")
 RECORDS = [
@@ -34,7 +34,7 @@ def test_files_round_trip_and_malformed_records_are_set_aside(spark, table, tmp_
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_large_files_are_read_by_many_tasks(spark, tmp_path, configure, line_end):
+def test_the_records_of_large_files_are_spread_over_many_tasks(spark, tmp_path, configure, line_end):
     source, layout = random.Random(0), CsvLayout(LAYOUT.types, LAYOUT.key, line_end)
     scraps = ['"', ",", "\n", "\r\n", "\n\n", "é", "\\", '7,1,"looks like a record"']
     rows = [(i, i / 2, "".join(source.choices(scraps, k=source.randint(1, 12)))) for i in range(1_500)]
@@ -52,7 +52,7 @@ def test_large_files_are_read_by_many_tasks(spark, tmp_path, configure, line_end
 
 
 @pytest.mark.parametrize(
-    ("note", "is_divided"),
+    ("note", "is_regular"),
     [
         ('55" tv', True),
         ('a ""b"" "c', True),
@@ -63,7 +63,7 @@ def test_large_files_are_read_by_many_tasks(spark, tmp_path, configure, line_end
     ],
     ids=lambda value: str(value)[:16],
 )
-def test_stray_quotes_give_the_same_records_at_any_file_size(spark, tmp_path, configure, note, is_divided):
+def test_stray_quotes_give_the_same_records_at_any_file_size(spark, tmp_path, configure, note, is_regular):
     lines = [f"{i},1,{note if i == 9 else 'plain'}\n" for i in range(1_000)]
     (tmp_path / "export.csv").write_text("".join(lines))
     whole = rows_of(read_files(spark, str(tmp_path), LAYOUT))
@@ -72,8 +72,16 @@ def test_stray_quotes_give_the_same_records_at_any_file_size(spark, tmp_path, co
     configure("spark.sql.files.maxPartitionBytes", "2000")
     records = read_files(spark, str(tmp_path), LAYOUT)
     assert rows_of(records) == whole
-    assert (records.select(F.spark_partition_id()).distinct().count() > 1) == is_divided
-    assert len(whole) == 1_000 or not is_divided
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    assert len(whole) == 1_000 or not is_regular
+
+
+def test_a_large_file_is_parsed_by_one_scan_without_python(spark, tmp_path, configure):
+    (tmp_path / "export.csv").write_text("".join(f'{i},1,"two\nlines"\n' for i in range(100)))
+    configure(WHOLE_FILE_SETTING, "0")
+    rows = read_files(spark, str(tmp_path), LAYOUT).select(*LAYOUT.typed_columns())
+    assert physical_plan(rows).count("FileScan") == 1 and "Arrow" not in physical_plan(rows)
+    assert rows_of(rows) == [(i, 1.0, "two\nlines") for i in range(100)]
 
 
 @pytest.mark.parametrize("header", ["loan_id,annual_inc,dti", "dti,loan_id,annual_inc", "loan_id,dti,income"])
