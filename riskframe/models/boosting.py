@@ -45,6 +45,8 @@ MAX_CLASSES = 100
 BYTES_PER_PASS = 128 * 2**20
 # Tasks replay finished trees in every pass until they are folded into the cached margins.
 PASSES_PER_UPDATE = 18
+# A pass spends so little on each margin of a row that another task pays off only for many rows.
+WORK_PER_MARGIN = 1 / 8
 
 # A node's best split, and the gradient and hessian sums of the node and of its two children.
 _CHOICE = np.dtype([("feature", "i4"), ("cut", "i4"), ("gain", "f8"), ("sums", "f8", (3, 2))])
@@ -168,7 +170,7 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
     """
     bins, fits, packed_rows = _prepare(rows, key, wanted, n_classes)
     n_cuts = bins.n_cuts
-    with Blocks(rows.sparkSession, packed_rows) as blocks:
+    with Blocks(rows.sparkSession, packed_rows, len(fits)) as blocks:
         n_passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
             if n_passes and n_passes % PASSES_PER_UPDATE == 0:
@@ -196,7 +198,8 @@ def _prepare(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes: int
         return Block(**vars(bins.pack(table)), fold=table[FOLD][0].as_py())
 
     narrow = rows.select(float_features(), "label", FOLD, lot(key, seed, "boosting").alias("lot"))
-    n_tasks = task_count(rows.sparkSession, sum(sizes.values()))
+    n_margins = sum(len(fit.base_margins) for fit in fits)
+    n_tasks = task_count(rows.sparkSession, sum(sizes.values()), n_margins * WORK_PER_MARGIN)
     binned = packed(narrow.repartition(n_tasks).sortWithinPartitions(FOLD), pack, apart=FOLD)
     with_lots = any(settings.row_share < 1 for settings, _ in wanted)
     return bins, fits, binned.mapPartitions(partial(gradients.prepared, with_lots))
