@@ -26,3 +26,8 @@ def test_a_long_training_on_few_rows_stops_collecting_histograms(rows, monkeypat
     with collected_sizes(monkeypatch) as sizes:
         fit_boosted_trees(rows, "id", BoostingSettings(n_trees=4, max_depth=1))
     assert len(sizes) == 4 and sum(sizes) < 100_000
+
+
+def test_the_last_tasks_of_a_pass_leave_no_core_idle(spark, monkeypatch):
+    pretend_cores(monkeypatch, 12)
+    assert [blocks.task_count(spark, n * blocks.MAX_ROWS_PER_TASK) for n in (12, 13, 30)] == [12, 24, 36]
