@@ -7,17 +7,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from riskframe.functions.columns import col, is_number, nan_to_null, present, quote
+from riskframe.operators.partitioning import HAND, dealt, tasks_for
 from riskframe.operators.reshaping import literal_table
 
+# A task that merges copies holds about so many different rows at most.
+ROWS_PER_TASK = 200_000
+
 
 def dedupe_rows(df: DataFrame, key: str | None = None) -> DataFrame:
     """One row per set of copies, with ``n_copies``. A key is not compared; the smallest is kept.
 
-    Each task merges its own copies before the shuffle, so a large set costs no more than a small.
+    The copies within each input partition are merged first, so a large set never meets in one task. The number
+    of tasks follows the number of rows, which are counted beforehand.
     """
-    fields = [quote(name) for name in df.columns if name != key]
+    fields, n_tasks = [quote(name) for name in df.columns if name != key], tasks_for(df, ROWS_PER_TASK)
+    hashable = [quote(name) for name, data_type in df.dtypes if name != key and "map<" not in data_type]
     smallest_key = [] if key is None else [F.min(col(key)).alias(key)]
-    merged = nan_to_null(df).groupBy(*fields).agg(F.count("*").alias("n_copies"), *smallest_key)
+    hands = dealt(nan_to_null(df), n_tasks, F.spark_partition_id(), *hashable)
+    parts = hands.groupBy(HAND, *fields).agg(F.count("*").alias("n_copies"), *smallest_key)
+    n_copies = F.zeroifnull(F.sum("n_copies")).alias("n_copies")
+    merged = parts.repartition(n_tasks, *fields).groupBy(*fields).agg(n_copies, *smallest_key)
     return merged.select(*map(quote, df.columns), "n_copies")
 
 
