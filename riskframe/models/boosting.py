@@ -5,13 +5,16 @@ classes. Trees grow strictly one after the other, a level per Spark job: tasks s
 and bin, the sums are added up by node, and one chosen split per node comes back. Models that learn
 from the same table, such as the folds of a cross-validation, share these passes.
 
+On a large table only the lighter child of each split is counted. The sums of the other are its parent's
+less its sibling's, and the shuffles of the earlier levels still hold what that takes.
+
 The sums are exact (see :mod:`riskframe.models.gradients`), so the same rows and seed give the same
 trees in any partitioning, and also when tasks are lost and run again.
 """
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,14 @@ from riskframe.functions.recoding import predicted_class
 from riskframe.models import gradients
 from riskframe.models.binning import MAX_BINS, Bins
 from riskframe.models.blocks import Block, Blocks, class_sizes, float_features, packed, task_count, to_vectors
-from riskframe.models.gradients import Step, gradient_unit
+from riskframe.models.gradients import Histograms, Step, add_histograms, gradient_unit
 from riskframe.models.trees import (
     MAX_DEPTH,
     add_trees,
     from_columns,
     inner_nodes,
     leaves,
+    parents_of,
     softmax,
     split,
     to_columns,
@@ -47,6 +51,12 @@ BYTES_PER_PASS = 128 * 2**20
 PASSES_PER_UPDATE = 18
 # A pass spends so little on each margin of a row that another task pays off only for many rows.
 WORK_PER_MARGIN = 1 / 8
+# One task adds up the histograms of a part of the open nodes, and searches them for splits. Histograms are
+# subtracted within a part, which then consists of the descendants of a node over at most so many levels.
+LEVELS_PER_PART = 6
+NODES_PER_PART = 2 ** (LEVELS_PER_PART - 1)
+# Fewer rows are counted faster than earlier histograms are read again.
+MIN_ROWS_TO_SUBTRACT = 256_000
 
 # A node's best split, and the gradient and hessian sums of the node and of its two children.
 _CHOICE = np.dtype([("feature", "i4"), ("cut", "i4"), ("gain", "f8"), ("sums", "f8", (3, 2))])
@@ -169,7 +179,7 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
     The models also share their bins and the rows' lots, so ``max_bins`` and ``seed`` must agree.
     """
     bins, fits, packed_rows = _prepare(rows, key, wanted, n_classes)
-    n_cuts = bins.n_cuts
+    n_cuts, n_reducers = bins.n_cuts, sum(fit.most_parts for fit in fits)
     with Blocks(rows.sparkSession, packed_rows, len(fits)) as blocks:
         n_passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
@@ -177,11 +187,17 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
                 finished = {no: fit.hand_over() for no, fit in active.items()}
                 blocks.update(partial(gradients.with_new_margins, finished))
             steps = {no: fit.next_step(BYTES_PER_PASS // len(active)) for no, fit in active.items()}
-            growing = {no: (fit.settings, len(fit.trees)) for no, fit in active.items()}
-            n_bytes = sum(len(step.open_nodes) * active[no].node_bytes for no, step in steps.items())
-            count, choose = partial(gradients.histograms, steps, n_cuts), partial(_best_splits, n_cuts, growing)
-            for (no, _), choices in sorted(blocks.decide(count, np.add, choose, n_bytes).items()):
-                active[no].advance(choices)
+            growing = {no: (fit.settings, fit.tree, steps[no].open_parts) for no, fit in active.items()}
+            count, choose = partial(gradients.histograms, steps, n_cuts), partial(_choices, n_cuts, growing)
+            if fits[0].subtracts:
+                keys = {(no, step.tree_no, part) for no, step in steps.items() for part in step.open_parts}
+                n_earlier = max(fit.n_earlier for fit in active.values())
+                chosen = blocks.decide_with_earlier(count, add_histograms, choose, keys, n_earlier, n_reducers)
+            else:
+                n_bytes = sum(len(step.counted) * active[no].node_bytes for no, step in steps.items())
+                chosen = blocks.decide(count, add_histograms, choose, n_bytes)
+            for no, step in steps.items():
+                active[no].advance(np.concatenate([chosen[no, step.tree_no, part] for part in step.open_parts]))
             n_passes += 1
     return [BoostedTrees(bins, fit.base_margins, fit.trees) for fit in fits]
 
@@ -192,7 +208,11 @@ def _prepare(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes: int
     [(max_bins, seed)] = {(settings.max_bins, settings.seed) for settings, _ in wanted}
     sizes = class_sizes(rows, FOLD, n_classes=n_classes)
     bins = Bins.fit(rows, max_bins)
-    fits = [_Fit(each, bins.n_cuts, set(folds), _base_margins(each, folds, sizes, n_classes)) for each, folds in wanted]
+    subtracts = sum(sizes.values()) > MIN_ROWS_TO_SUBTRACT
+    fits = [
+        _Fit(each, bins.n_cuts, set(folds), _base_margins(each, folds, sizes, n_classes), subtracts)
+        for each, folds in wanted
+    ]
 
     def pack(table: pa.Table) -> Block:
         return Block(**vars(bins.pack(table)), fold=table[FOLD][0].as_py())
@@ -217,11 +237,28 @@ def _base_margins(
     return (np.diff(logarithms) if n_classes == 2 else logarithms).tolist()
 
 
-def _best_splits(
-    n_cuts: np.ndarray, growing: Mapping[int, tuple[BoostingSettings, int]], key: tuple, histograms: np.ndarray
-) -> np.ndarray:
-    """The choice for each node of some complete histograms. ``growing`` has each model's settings and tree number."""
-    settings, tree_no = growing[key[0]]
+def _choices(n_cuts: np.ndarray, growing: Mapping[int, tuple], key: tuple, counted: Histograms) -> np.ndarray:
+    """The choice for each open node of a part. ``growing`` has each model's settings, tree and open nodes by part."""
+    model_no, tree_no, part = key
+    settings, tree, open_parts = growing[model_no]
+    parents = parents_of(tree)
+
+    def histogram(node: int) -> np.ndarray:
+        siblings = []
+        while node not in counted:
+            siblings.append(counted[_siblings(tree, parents, node)])
+            node = parents[node]
+        return reduce(np.subtract, siblings, counted[node])
+
+    return _best_splits(n_cuts, settings, tree_no, np.stack(list(map(histogram, open_parts[part])), axis=1))
+
+
+def _siblings(tree: np.ndarray, parents: np.ndarray, nodes: np.ndarray | int) -> np.ndarray:
+    return 2 * tree["left"][parents[nodes]] + 1 - nodes
+
+
+def _best_splits(n_cuts: np.ndarray, settings: BoostingSettings, tree_no: int, histograms: np.ndarray) -> np.ndarray:
+    """The choice for each node of an array by gradient and hessian, node and slot."""
     unit, nodes = gradient_unit(settings.positive_weight), np.arange(histograms.shape[1])
     choices, totals = np.zeros(len(nodes), _CHOICE), histograms[:, :, 0] * unit
     choices["sums"][:, 0] = totals.T
@@ -247,12 +284,16 @@ def _best_splits(
 
 @dataclass
 class _Fit:
-    """One model in training: its finished trees, and the one being grown with the nodes that wait for a split."""
+    """One model in training: its finished trees, and the one being grown with the nodes that wait for a split.
+
+    If it ``subtracts``, the last ``n_earlier`` passes give the histograms of as many ancestors of each waiting node.
+    """
 
     settings: BoostingSettings
     n_cuts: np.ndarray
     folds: set[int]
     base_margins: list[float]
+    subtracts: bool
     trees: list[np.ndarray] = field(default_factory=list)
     n_applied: int = 0
 
@@ -264,8 +305,18 @@ class _Fit:
     def is_done(self) -> bool:
         return len(self.trees) == self.settings.n_trees
 
+    @property
+    def most_parts(self) -> int:
+        """How many full parts the widest level can have."""
+        return len(self.base_margins) * 2 ** max(self.settings.max_depth - LEVELS_PER_PART, 0)
+
     def next_step(self, n_bytes: int) -> Step:
         """The coming pass, for as many waiting nodes as have histograms of ``n_bytes``."""
+        nodes, open_parts = self.waiting[: max(n_bytes // self.node_bytes, 1)], {}
+        needed, parts = self._sources(nodes)
+        for node, part in zip(nodes.tolist(), parts.tolist(), strict=True):
+            open_parts.setdefault(part, []).append(node)
+        counted, places = np.unique(needed, return_index=True)
         return Step(
             folds=self.folds,
             base_margins=self.base_margins,
@@ -274,7 +325,9 @@ class _Fit:
             unapplied_trees=self.trees[self.n_applied :],
             tree_no=len(self.trees),
             tree=self.tree,
-            open_nodes=self.waiting[: max(n_bytes // self.node_bytes, 1)],
+            counted=counted,
+            parts=parts[places],
+            open_parts=open_parts,
         )
 
     def hand_over(self) -> Step:
@@ -295,9 +348,21 @@ class _Fit:
             tree["weight"][own], tree["value"][own] = hessian, settings.leaf_value(gradient, hessian)
         may_split = (tree["depth"][children] < settings.max_depth) & (child_sums[:, 1] >= 2 * settings.min_child_weight)
         self.tree, self.waiting = tree, np.concatenate([others, children[may_split]])
+        self.n_earlier = (self.n_earlier + 1) % LEVELS_PER_PART if self.subtracts and not len(others) else 0
         if not len(self.waiting):
             self.trees.append(tree)
             self._plant()
 
+    def _sources(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each of some waiting nodes, the node to count for it, and its part. The nodes of a part are adjacent."""
+        if not self.n_earlier:
+            return nodes, nodes if self.subtracts else np.arange(len(nodes)) // NODES_PER_PART
+        parents, ancestors, weights = parents_of(self.tree), nodes, self.tree["weight"]
+        for _ in range(self.n_earlier):
+            ancestors = parents[ancestors]
+        left = self.tree["left"][parents[nodes]]
+        return left + (weights[left + 1] < weights[left]), ancestors
+
     def _plant(self) -> None:
+        self.n_earlier = 0
         self.tree, self.waiting = leaves(len(self.base_margins)), np.arange(len(self.base_margins))

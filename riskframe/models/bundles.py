@@ -4,6 +4,8 @@ The indicators of a category, or a few features with few bins, take at most 256
 *bundle* stores the number of each row's combination, and loses nothing.
 """
 
+from collections.abc import Iterator
+from itertools import count
 from types import SimpleNamespace
 
 import numpy as np
@@ -11,6 +13,10 @@ import numpy as np
 from riskframe.models.trees import gather
 
 BUNDLE_SIZE = 256
+# Putting every split of a small tree to all rows is faster than following each row, given so many rows for each leaf.
+MAX_SIFTED_LEAVES, ROWS_PER_SIFTED_LEAF = 64, 256
+# So many comparisons of a whole line cost less than looking up each of its bytes.
+_FEW_CHANGES = 4
 
 # ``bundle_of`` each feature, and a line of ``bins`` per feature: its bin in each combination of its bundle.
 Layout = SimpleNamespace
@@ -42,10 +48,52 @@ class BundledTree:
     def __init__(self, tree: np.ndarray, layout: Layout):
         self.bundles, self.depth = layout.bundle_of[tree["feature"]], int(tree["depth"].max())
         self.children = tree["left"].astype(np.intp)[:, None] + (layout.bins[tree["feature"]] > tree["cut"][:, None])
-        self.values = tree["value"].astype(np.float64)
-
-    def descend(self, lines: np.ndarray, root: int) -> np.ndarray:
-        """The leaf that each row reaches from a root."""
+        self.values, self.lefts = tree["value"].astype(np.float64), tree["left"].tolist()
+        self._leaves, self._tests = {}, {}
+
+    def look_up(self, per_node: np.ndarray, lines: np.ndarray, root: int) -> np.ndarray:
+        """For each row, the entry of the leaf that it reaches from a root."""
+        most_leaves = min(lines.shape[1] // ROWS_PER_SIFTED_LEAF, MAX_SIFTED_LEAVES)
+        if self.depth < most_leaves and 1 < len(leaves := self._leaves_below(root)) <= most_leaves:
+            return gather(per_node[leaves], self._sift(lines, root, count()))
+        return gather(per_node, self._descend(lines, root))
+
+    def _leaves_below(self, root: int) -> list[int]:
+        """From left to right."""
+        if root not in self._leaves:
+            self._leaves[root], waiting = [], [root]
+            while waiting:
+                if (left := self.lefts[node := waiting.pop()]) == node:
+                    self._leaves[root].append(node)
+                else:
+                    waiting += [left + 1, left]
+        return self._leaves[root]
+
+    def _sift(self, lines: np.ndarray, node: int, numbers: Iterator[int]) -> np.ndarray | int:
+        """The number of each row's leaf, if the leaves below a node take the next ``numbers`` from left to right."""
+        if (left := self.lefts[node]) == node:
+            return next(numbers)
+        if_left, if_right = self._sift(lines, left, numbers), self._sift(lines, left + 1, numbers)
+        reached = self._goes_right(lines[self.bundles[node]], node).view(np.uint8)
+        if_right -= if_left
+        if not isinstance(if_right, int):
+            reached *= if_right
+        reached += if_left
+        return reached
+
+    def _goes_right(self, line: np.ndarray, node: int) -> np.ndarray:
+        if node not in self._tests:
+            table = self.children[node] != self.lefts[node]
+            self._tests[node] = table.tobytes(), np.flatnonzero(table[1:] != table[:-1]).tolist()
+        table, changes = self._tests[node]
+        if not 1 <= len(changes) <= _FEW_CHANGES:
+            return np.frombuffer(bytearray(line).translate(table), bool)
+        goes_right = line <= changes[0] if table[0] else line > changes[0]
+        for change in changes[1:]:
+            goes_right ^= line > change
+        return goes_right
+
+    def _descend(self, lines: np.ndarray, root: int) -> np.ndarray:
         node = gather(self.children[root], lines[self.bundles[root]])
         starts, rows = self.bundles * lines.shape[1], np.arange(lines.shape[1])
         for _ in range(self.depth - 1):

@@ -5,7 +5,8 @@ A task learns what to do from a *step* per model, a plain bundle of
 * ``folds``: those that the model trains on. No block mixes folds;
 * ``base_margins``, ``positive_weight`` and ``row_share``;
 * ``unapplied_trees``: the finished trees that the blocks' stored margins still lack;
-* ``tree_no`` and ``tree``: the tree being grown, with a root per margin, and its ``open_nodes``.
+* ``tree_no`` and ``tree``: the tree being grown, with a root per margin;
+* ``counted``: the leaves of that tree whose rows are summed, and the ``parts`` that they belong to.
 
 A node's histogram has its totals in slot 0, and then a slot for every bin but the first of every
 feature. First bins follow from the totals. Rows are counted once per bundle of features (see
@@ -15,6 +16,7 @@ Gradients count in whole units as fine as a 32-bit float. Whole numbers add up a
 """
 
 from collections.abc import Iterable, Iterator, Mapping
+from itertools import groupby, islice
 from types import SimpleNamespace
 
 import numpy as np
@@ -24,9 +26,13 @@ from riskframe.models.bundles import BUNDLE_SIZE, BundledTree, Layout, bundled,
 from riskframe.models.trees import gather, sigmoid, softmax
 
 Step = SimpleNamespace
+# By node, an array by gradient and hessian, and slot.
+Histograms = dict[int, np.ndarray]
 
-# The histograms of so many nodes are added up, and searched for splits, by the same task.
-NODES_PER_PART = 32
+# So many blocks are cached as one, which leaves long arrays when only some of their rows are counted.
+BLOCKS_PER_JOIN = 4
+# The cells and gradients of so many rows stay in the processor's cache while all bundles are counted.
+_ROWS_PER_SUM = 16_000
 _UNITS_PER_GRADIENT = 2**24
 
 
@@ -39,10 +45,12 @@ def prepared(with_lots: bool, blocks: Iterable[Block]) -> Iterator[Block]:
     """The blocks of a task with their codes as ``bundles``, all in one ``layout``."""
     if blocks := list(blocks):
         layout, lines = bundled(np.concatenate([block.codes for block in blocks], axis=1))
-        borders = np.cumsum([len(block.labels) for block in blocks[:-1]], dtype=int)
-        for block, own in zip(blocks, np.split(lines, borders, axis=1), strict=True):
-            lots = block.lots if with_lots else None
-            yield Block(layout=layout, bundles=own.copy(), labels=block.labels, lots=lots, fold=block.fold, margins={})
+        for fold, alike in groupby(blocks, key=lambda block: block.fold):
+            while run := list(islice(alike, BLOCKS_PER_JOIN)):
+                labels = np.concatenate([block.labels for block in run])
+                lots = np.concatenate([block.lots for block in run]) if with_lots else None
+                own, lines = np.split(lines, [len(labels)], axis=1)
+                yield Block(layout=layout, bundles=own.copy(), labels=labels, lots=lots, fold=fold, margins={})
 
 
 def with_new_margins(steps: Mapping[int, Step], block: Block) -> Block:
@@ -54,8 +62,8 @@ def with_new_margins(steps: Mapping[int, Step], block: Block) -> Block:
 
 def histograms(
     steps: Mapping[int, Step], n_cuts: np.ndarray, blocks: Iterable[Block]
-) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
-    """Arrays by gradient and hessian, node and slot. Their keys are the model and the place of their first node."""
+) -> Iterator[tuple[tuple[int, int, int], Histograms]]:
+    """The histograms of the counted nodes, by model, number of the tree and part."""
     tallies = {}
     for block in blocks:
         for no, step in steps.items():
@@ -64,39 +72,69 @@ def histograms(
                     tallies[no] = _Tally(no, step, block.layout)
                 tallies[no].count(block)
     for no, tally in tallies.items():
-        own = unbundled(tally.sums, tally.layout, n_cuts)[:-1]
-        whole = np.stack([own.real, own.imag], dtype=np.int64, casting="unsafe")
-        for first in range(0, len(own), NODES_PER_PART):
-            yield (no, first), whole[:, first : first + NODES_PER_PART]
+        own, step, parts = unbundled(tally.sums, tally.layout, n_cuts), tally.step, {}
+        whole = np.stack([own.real, own.imag], axis=1, dtype=np.int64, casting="unsafe")
+        for node, part, histogram in zip(step.counted.tolist(), step.parts.tolist(), whole, strict=True):
+            parts.setdefault((no, step.tree_no, part), {})[node] = histogram
+        yield from parts.items()
+
+
+def add_histograms(a: Histograms, b: Histograms) -> Histograms:
+    return a | {node: a[node] + own if node in a else own for node, own in b.items()}
 
 
 class _Tally:
-    """One model's step in one task, and its ``sums`` by bundle, open node and combination."""
+    """One model's step in one task, and its ``sums`` by bundle, counted node and combination."""
 
     def __init__(self, model_no: int, step: Step, layout: Layout):
         self.model_no, self.step, self.layout = model_no, step, layout
         self.tree, *self.unapplied = (BundledTree(tree, layout) for tree in (step.tree, *step.unapplied_trees))
         # A gradient is the real part of a number and its hessian the imaginary one, so one loop adds both.
-        # The rows of other nodes are counted in a spare histogram after the last.
-        n_open = len(step.open_nodes)
-        self.sums = np.zeros((layout.bundle_of.max() + 1, n_open + 1, BUNDLE_SIZE), complex)
-        self.starts = np.full(len(step.tree), n_open * BUNDLE_SIZE)
-        self.starts[step.open_nodes] = np.arange(n_open) * BUNDLE_SIZE
+        self.sums = np.zeros((layout.bundle_of.max() + 1, len(step.counted), BUNDLE_SIZE), complex)
+        self.starts = np.full(len(step.tree), -1, np.int32)
+        self.starts[step.counted] = np.arange(len(step.counted)) * BUNDLE_SIZE
 
     def margins(self, block: Block) -> np.ndarray:
         margins = np.empty((len(self.step.base_margins), len(block.labels)))
         margins[:] = block.margins.get(self.model_no, np.array(self.step.base_margins)[:, None])
         for tree in self.unapplied:
             for root, own in enumerate(margins):
-                own += gather(tree.values, tree.descend(block.bundles, root))
+                own += tree.look_up(tree.values, block.bundles, root)
         return margins
 
     def count(self, block: Block) -> None:
-        cells = np.empty(len(block.labels), np.intp)
-        for root, amounts in enumerate(_amounts(self.step, block, self.margins(block))):
-            starts = gather(self.starts, self.tree.descend(block.bundles, root))
-            for sums, line in zip(self.sums, block.bundles, strict=True):
-                np.add.at(sums.ravel(), np.add(starts, line, out=cells), amounts)
+        n_roots = len(self.step.base_margins)
+        # Each class counts other rows, and their gradients depend on the margins of all classes.
+        by_class = self._amounts(block) if n_roots > 1 else None
+        for root in range(n_roots):
+            starts = self.tree.look_up(self.starts, block.bundles, root)
+            rows = np.flatnonzero(starts >= 0)
+            own = self._narrowed(block, rows)
+            amounts = self._amounts(own)[0] if by_class is None else _taken(by_class[root], rows)
+            self._add(_taken(starts, rows), own.bundles, amounts)
+
+    def _narrowed(self, block: Block, rows: np.ndarray) -> Block:
+        margins = {no: _taken(own, rows) for no, own in block.margins.items() if no == self.model_no and len(own) == 1}
+        lots = _taken(block.lots, rows) if self.step.row_share < 1 else None
+        return Block(bundles=_taken(block.bundles, rows), labels=_taken(block.labels, rows), lots=lots, margins=margins)
+
+    def _amounts(self, block: Block) -> np.ndarray:
+        return _amounts(self.step, block, self.margins(block))
+
+    def _add(self, starts: np.ndarray, lines: np.ndarray, amounts: np.ndarray) -> None:
+        for first in range(0, len(starts), _ROWS_PER_SUM):
+            own = slice(first, first + _ROWS_PER_SUM)
+            cells = starts[own].astype("<i8")
+            # Starts are multiples of 256, so a row's combination is the lowest byte of its cell.
+            combinations = cells.view(np.uint8)[::8]
+            for sums, line in zip(self.sums, lines[:, own], strict=True):
+                combinations[:] = line
+                np.add.at(sums.ravel(), cells, amounts[own])
+
+
+def _taken(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The entries of ascending, distinct rows, which lie along the last axis."""
+    return values if len(rows) == values.shape[-1] else values.take(rows, axis=-1, mode="wrap")
 
 
 def _amounts(step: Step, block: Block, margins: np.ndarray) -> np.ndarray:
