@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.models.blocks import float_features, task_count, to_vectors
 from riskframe.models.boosting import BoostedTrees
+from riskframe.models.trees import Descent, descend, gather, inner_nodes
 from riskframe.operators.metrics import evaluate
 from riskframe.operators.ordering import head
 from riskframe.operators.reshaping import literal_table
@@ -28,17 +29,13 @@ def field_importance(
     rank, because trees also gain on fields with many values when those are only noise.
     """
     fields = {name: np.flatnonzero(np.array(sources) == name) for name in sources}
+    scrambler = Scrambler(model, list(fields.values()))
 
     def scrambled_margins(hand: pa.Table) -> pa.Table:
         # In the order of their lots, taking over a neighbour's value is taking over a random row's.
         hand = hand.sort_by("lot")
-        codes = model.bins.encode(hand["features"])
-        margins = [model.margins(codes)]
-        for own in fields.values():
-            scrambled = codes.copy()
-            scrambled[own] = np.roll(codes[own], 1, axis=1)
-            margins.append(model.margins(scrambled))
-        return pa.table({"label": hand["label"], "margins": to_vectors(np.concatenate(margins).T)})
+        margins = scrambler.margins(model.bins.encode(hand["features"]))
+        return pa.table({"label": hand["label"], "margins": to_vectors(margins.T)})
 
     spark, n_rows = held_out.sparkSession, held_out.count()
     narrow = held_out.select(float_features(), F.col("label").cast("int"), lot(key, seed, "importance").alias("lot"))
@@ -56,3 +53,47 @@ def field_importance(
     ]
     table = literal_table(spark, lines, "field_name string, n_splits bigint, gain_share double, auc_drop double")
     return head(table, [F.desc("auc_drop"), F.desc("gain_share"), "field_name"], len(lines))
+
+
+class Scrambler:
+    """Scores variants of some rows: first as they are, then with each field taken over from the row before.
+
+    A variant goes down a tree only if the row's own way there asks for the field that has changed.
+    """
+
+    def __init__(self, model: BoostedTrees, fields: Sequence[np.ndarray]):
+        self.model, self.fields = model, fields
+        self.variant_of = np.zeros(len(model.bins.edges), np.intp)
+        for variant, own in enumerate(fields, start=1):
+            self.variant_of[own] = variant
+        self.asked = list(map(self._asked, model.trees))
+
+    def margins(self, codes: np.ndarray) -> np.ndarray:
+        """A line per variant and margin, with a column for each binned row."""
+        (n_features, n_rows), base_margins = codes.shape, np.array(self.model.base_margins)
+        variants = np.repeat(codes.T[None], 1 + len(self.fields), axis=0)
+        for variant, own in zip(variants[1:], self.fields, strict=True):
+            variant[:, own] = np.roll(codes[own], 1, axis=1).T
+        has_changed, flat = (variants != variants[0]).any(axis=2), variants.ravel()
+
+        margins = base_margins[:, None] + np.zeros(has_changed.size)
+        for tree, asked in zip(self.model.trees, self.asked, strict=True):
+            descent, values, depth = Descent(tree), tree["value"].astype(np.float64), int(tree["depth"].max())
+            for own, reached in zip(margins, descend(tree, codes, len(margins)), strict=True):
+                added = np.tile(gather(values, reached), len(variants))
+                forks = asked.take(reached, axis=1, mode="wrap")
+                moved = np.flatnonzero((forks >= 0) & has_changed)
+                starts = gather(forks, moved).astype(np.intp)
+                added[moved] = gather(values, descent.go_down(flat, moved * n_features, starts, depth))
+                own += added
+        return margins.reshape(len(margins), -1, n_rows).swapaxes(0, 1).reshape(-1, n_rows)
+
+    def _asked(self, tree: np.ndarray) -> np.ndarray:
+        """By variant and node, the first split on the way there that asks for the variant's field, or -1."""
+        asked = np.full((1 + len(self.fields), len(tree)), -1, np.min_scalar_type(-len(tree)))
+        for node in inner_nodes(tree):
+            variant, left = self.variant_of[tree["feature"][node]], tree["left"][node]
+            asked[:, left : left + 2] = asked[:, node, None]
+            if asked[variant, node] < 0:
+                asked[variant, left : left + 2] = node
+        return asked
