@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from riskframe.functions.recoding import predicted_class
 from riskframe.models import gradients
 from riskframe.models.binning import MAX_BINS, Bins
-from riskframe.models.blocks import Block, Blocks, class_sizes, float_features, packed, task_count, to_vectors
+from riskframe.models.blocks import (
+    Block,
+    Blocks,
+    class_sizes,
+    float_features,
+    packed,
+    pickled_once,
+    task_count,
+    to_vectors,
+)
 from riskframe.models.gradients import Histograms, Step, add_histograms, gradient_unit
 from riskframe.models.trees import (
     MAX_DEPTH,
@@ -180,7 +189,8 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
     """
     bins, fits, packed_rows = _prepare(rows, key, wanted, n_classes)
     n_cuts, n_reducers = bins.n_cuts, sum(fit.most_parts for fit in fits)
-    with Blocks(rows.sparkSession, packed_rows, len(fits)) as blocks:
+    histograms, choices = pickled_once(gradients.histograms), pickled_once(_choices)
+    with Blocks(rows.sparkSession, packed_rows, len(fits), dense=True) as blocks:
         n_passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
             if n_passes and n_passes % PASSES_PER_UPDATE == 0:
@@ -188,7 +198,7 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
                 blocks.update(partial(gradients.with_new_margins, finished))
             steps = {no: fit.next_step(BYTES_PER_PASS // len(active)) for no, fit in active.items()}
             growing = {no: (fit.settings, fit.tree, steps[no].open_parts) for no, fit in active.items()}
-            count, choose = partial(gradients.histograms, steps, n_cuts), partial(_choices, n_cuts, growing)
+            count, choose = partial(histograms, steps, n_cuts), partial(choices, n_cuts, growing)
             if fits[0].subtracts:
                 keys = {(no, step.tree_no, part) for no, step in steps.items() for part in step.open_parts}
                 n_earlier = max(fit.n_earlier for fit in active.values())

@@ -31,3 +31,16 @@ def test_a_long_training_on_few_rows_stops_collecting_histograms(rows, monkeypat
 def test_the_last_tasks_of_a_pass_leave_no_core_idle(spark, monkeypatch):
     pretend_cores(monkeypatch, 12)
     assert [blocks.task_count(spark, n * blocks.MAX_ROWS_PER_TASK) for n in (12, 13, 30)] == [12, 24, 36]
+
+
+def test_a_boosting_pass_reads_its_rows_without_unpacking_them(spark, rows, monkeypatch):
+    cached, levels = spark.sparkContext._jsc.getPersistentRDDs, []
+    others = set(cached())
+
+    def decide_and_look(self, *arguments, decide=blocks.Blocks.decide):
+        levels.extend(rdd.getStorageLevel() for no, rdd in cached().items() if no not in others)
+        return decide(self, *arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "decide", decide_and_look)
+    fit_boosted_trees(rows, "id", BoostingSettings(n_trees=1, max_depth=1))
+    assert [(level.deserialized(), level.useDisk()) for level in levels] == [(True, True)]
