@@ -58,6 +58,8 @@ MAX_CLASSES = 100
 BYTES_PER_PASS = 128 * 2**20
 # Tasks replay finished trees in every pass until they are folded into the cached margins.
 PASSES_PER_UPDATE = 18
+# A task with so many margins rewrites them faster than it replays a tree, and does so as soon as all models have one.
+MANY_MARGINS, FEWEST_PASSES_PER_UPDATE = 300_000, 6
 # A pass spends so little on each margin of a row that another task pays off only for many rows.
 WORK_PER_MARGIN = 1 / 8
 # One task adds up the histograms of a part of the open nodes, and searches them for splits. Histograms are
@@ -193,9 +195,10 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
     with Blocks(rows.sparkSession, packed_rows, len(fits), dense=True) as blocks:
         n_passes = 0
         while active := {no: fit for no, fit in enumerate(fits) if not fit.is_done}:
-            if n_passes and n_passes % PASSES_PER_UPDATE == 0:
+            if _is_time_to_update(active.values(), n_passes, blocks.n_tasks):
                 finished = {no: fit.hand_over() for no, fit in active.items()}
-                blocks.update(partial(gradients.with_new_margins, finished))
+                blocks.update(partial(gradients.with_new_margins, finished), effort=n_passes / PASSES_PER_UPDATE)
+                n_passes = 0
             steps = {no: fit.next_step(BYTES_PER_PASS // len(active)) for no, fit in active.items()}
             growing = {no: (fit.settings, fit.tree, steps[no].open_parts) for no, fit in active.items()}
             count, choose = partial(histograms, steps, n_cuts), partial(choices, n_cuts, growing)
@@ -212,6 +215,14 @@ def fit_together(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes:
     return [BoostedTrees(bins, fit.base_margins, fit.trees) for fit in fits]
 
 
+def _is_time_to_update(fits: Collection["_Fit"], n_passes: int, n_tasks: int) -> bool:
+    """Whether to fold the finished trees into the cached margins, so many passes after the last time."""
+    if sum(fit.n_rows * len(fit.base_margins) for fit in fits) >= MANY_MARGINS * n_tasks:
+        if n_passes >= FEWEST_PASSES_PER_UPDATE and all(fit.n_applied < len(fit.trees) for fit in fits):
+            return True
+    return n_passes >= PASSES_PER_UPDATE
+
+
 def _prepare(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes: int) -> tuple[Bins, list["_Fit"], RDD]:
     if not 2 <= n_classes <= MAX_CLASSES:
         raise ValueError(f"boosting tells 2 to {MAX_CLASSES} classes apart")
@@ -219,10 +230,11 @@ def _prepare(rows: DataFrame, key: str, wanted: Sequence[Wanted], n_classes: int
     sizes = class_sizes(rows, FOLD, n_classes=n_classes)
     bins = Bins.fit(rows, max_bins)
     subtracts = sum(sizes.values()) > MIN_ROWS_TO_SUBTRACT
-    fits = [
-        _Fit(each, bins.n_cuts, set(folds), _base_margins(each, folds, sizes, n_classes), subtracts)
-        for each, folds in wanted
-    ]
+    fits = []
+    for each, folds in wanted:
+        base_margins = _base_margins(each, folds, sizes, n_classes)
+        n_rows = sum(n for (fold, _), n in sizes.items() if fold in folds)
+        fits.append(_Fit(each, bins.n_cuts, set(folds), base_margins, subtracts, n_rows))
 
     def pack(table: pa.Table) -> Block:
         return Block(**vars(bins.pack(table)), fold=table[FOLD][0].as_py())
@@ -304,6 +316,7 @@ class _Fit:
     folds: set[int]
     base_margins: list[float]
     subtracts: bool
+    n_rows: int = 0
     trees: list[np.ndarray] = field(default_factory=list)
     n_applied: int = 0
 

@@ -4,8 +4,6 @@ The indicators of a category, or a few features with few bins, take at most 256
 *bundle* stores the number of each row's combination, and loses nothing.
 """
 
-from collections.abc import Iterator
-from itertools import count
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,7 +12,9 @@ from riskframe.models.trees import gather
 
 BUNDLE_SIZE = 256
 # Putting every split of a small tree to all rows is faster than following each row, given so many rows for each leaf.
-MAX_SIFTED_LEAVES, ROWS_PER_SIFTED_LEAF = 64, 256
+ROWS_PER_SIFTED_LEAF = 256
+# The turns that a row takes in such a tree make one byte.
+_MAX_SIFTED_DEPTH = 8
 # So many comparisons of a whole line cost less than looking up each of its bytes.
 _FEW_CHANGES = 4
 
@@ -42,66 +42,67 @@ def bundled(codes: np.ndarray) -> tuple[Layout, np.ndarray]:
     return layout, np.stack(lines)
 
 
+class Sieve:
+    """The rows that splits send right, as a bit per row. All trees that share a sieve put each split only once."""
+
+    def __init__(self, layout: Layout, lines: np.ndarray):
+        self.layout, self.lines, self._answers = layout, lines, {}
+
+    def above(self, feature: int, cut: int) -> np.ndarray:
+        if (feature, cut) not in self._answers:
+            goes_right = _looked_up(self.layout.bins[feature] > cut, self.lines[self.layout.bundle_of[feature]])
+            self._answers[feature, cut] = np.packbits(goes_right, bitorder="little")
+        return self._answers[feature, cut]
+
+
 class BundledTree:
-    """A tree as a table of where each combination goes from each node."""
+    """A tree for taking rows down it that are stored as bundles."""
 
     def __init__(self, tree: np.ndarray, layout: Layout):
-        self.bundles, self.depth = layout.bundle_of[tree["feature"]], int(tree["depth"].max())
-        self.children = tree["left"].astype(np.intp)[:, None] + (layout.bins[tree["feature"]] > tree["cut"][:, None])
-        self.values, self.lefts = tree["value"].astype(np.float64), tree["left"].tolist()
-        self._leaves, self._tests = {}, {}
-
-    def look_up(self, per_node: np.ndarray, lines: np.ndarray, root: int) -> np.ndarray:
-        """For each row, the entry of the leaf that it reaches from a root."""
-        most_leaves = min(lines.shape[1] // ROWS_PER_SIFTED_LEAF, MAX_SIFTED_LEAVES)
-        if self.depth < most_leaves and 1 < len(leaves := self._leaves_below(root)) <= most_leaves:
-            return gather(per_node[leaves], self._sift(lines, root, count()))
-        return gather(per_node, self._descend(lines, root))
-
-    def _leaves_below(self, root: int) -> list[int]:
-        """From left to right."""
-        if root not in self._leaves:
-            self._leaves[root], waiting = [], [root]
-            while waiting:
-                if (left := self.lefts[node := waiting.pop()]) == node:
-                    self._leaves[root].append(node)
-                else:
-                    waiting += [left + 1, left]
-        return self._leaves[root]
-
-    def _sift(self, lines: np.ndarray, node: int, numbers: Iterator[int]) -> np.ndarray | int:
-        """The number of each row's leaf, if the leaves below a node take the next ``numbers`` from left to right."""
-        if (left := self.lefts[node]) == node:
-            return next(numbers)
-        if_left, if_right = self._sift(lines, left, numbers), self._sift(lines, left + 1, numbers)
-        reached = self._goes_right(lines[self.bundles[node]], node).view(np.uint8)
-        if_right -= if_left
-        if not isinstance(if_right, int):
-            reached *= if_right
-        reached += if_left
-        return reached
-
-    def _goes_right(self, line: np.ndarray, node: int) -> np.ndarray:
-        if node not in self._tests:
-            table = self.children[node] != self.lefts[node]
-            self._tests[node] = table.tobytes(), np.flatnonzero(table[1:] != table[:-1]).tolist()
-        table, changes = self._tests[node]
-        if not 1 <= len(changes) <= _FEW_CHANGES:
-            return np.frombuffer(bytearray(line).translate(table), bool)
-        goes_right = line <= changes[0] if table[0] else line > changes[0]
-        for change in changes[1:]:
-            goes_right ^= line > change
-        return goes_right
+        self.tree, self.layout, self.depth = tree, layout, int(tree["depth"].max())
+        self.values, self._routes, self._children = tree["value"].astype(np.float64), {}, None
+
+    def look_up(
+        self,
+        per_node: np.ndarray,
+        lines: np.ndarray,
+        root: int,
+        sieve: Sieve | None = None,
+        rows: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """For each row, or each of some ``rows``, the entry of the leaf that it reaches from a root."""
+        most_leaves = lines.shape[1] // ROWS_PER_SIFTED_LEAF
+        if self.depth <= _MAX_SIFTED_DEPTH and self.depth < most_leaves:
+            levels, leaf_after = self._route(root)
+            if sum(map(len, levels)) < most_leaves:
+                turns = _turns(levels, sieve or Sieve(self.layout, lines))
+                return gather(gather(per_node, leaf_after), taken(turns, rows))
+        return gather(per_node, self._descend(taken(lines, rows), root))
+
+    def _route(self, root: int) -> tuple[list[list[tuple]], np.ndarray]:
+        """Level by level, the splits below a root as node, feature, cut and left child; and the leaf for any turns."""
+        if root not in self._routes:
+            features, cuts, lefts = (self.tree[name].tolist() for name in ("feature", "cut", "left"))
+            levels, reached = [], [root]
+            while inner := [node for node in reached if lefts[node] != node]:
+                levels.append([(node, features[node], cuts[node], lefts[node]) for node in inner])
+                reached = [lefts[node] + turn for node in reached for turn in (0, lefts[node] != node)]
+            self._routes[root] = levels, np.array(reached)
+        return self._routes[root]
 
     def _descend(self, lines: np.ndarray, root: int) -> np.ndarray:
-        node = gather(self.children[root], lines[self.bundles[root]])
-        starts, rows = self.bundles * lines.shape[1], np.arange(lines.shape[1])
+        tree, bundles = self.tree, self.layout.bundle_of[self.tree["feature"]]
+        if self._children is None:
+            goes_right = self.layout.bins[tree["feature"]] > tree["cut"][:, None]
+            self._children = tree["left"].astype(np.intp)[:, None] + goes_right
+        node = gather(self._children[root], lines[bundles[root]])
+        starts, rows = bundles * lines.shape[1], np.arange(lines.shape[1])
         for _ in range(self.depth - 1):
             places = gather(starts, node)
             places += rows
             node *= BUNDLE_SIZE
             node += gather(lines, places)
-            node = gather(self.children, node)
+            node = gather(self._children, node)
         return node
 
 
@@ -117,5 +118,36 @@ def unbundled(sums: np.ndarray, layout: Layout, n_cuts: np.ndarray) -> np.ndarra
     return by_slot
 
 
+def taken(values: np.ndarray, rows: np.ndarray | None) -> np.ndarray:
+    """The entries of all rows, or of some ascending, distinct ones. Rows lie along the last axis."""
+    return values if rows is None or len(rows) == values.shape[-1] else values.take(rows, axis=-1, mode="wrap")
+
+
+def _turns(levels: list[list[tuple]], sieve: Sieve) -> np.ndarray:
+    """For each row a bit per level, the last one lowest, that is set if the row goes right there."""
+    turns, members = np.zeros(sieve.lines.shape[1], np.uint8), {}
+    for level in levels:
+        all_right = 0
+        for node, feature, cut, left in level:
+            own = members.pop(node, 255)
+            members[left + 1] = right = sieve.above(feature, cut) & own
+            members[left] = own ^ right
+            all_right |= right
+        turns += turns
+        turns += np.unpackbits(all_right, count=len(turns), bitorder="little")
+    return turns
+
+
+def _looked_up(table: np.ndarray, line: np.ndarray) -> np.ndarray:
+    """``table[line]`` for a table of truth values."""
+    changes = (table[1:] != table[:-1]).nonzero()[0].tolist()
+    if not 1 <= len(changes) <= _FEW_CHANGES:
+        return np.frombuffer(bytearray(line).translate(table.tobytes()), bool)
+    found = line <= changes[0] if table[0] else line > changes[0]
+    for change in changes[1:]:
+        found ^= line > change
+    return found
+
+
 def _present(numbers: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.bincount(numbers) > 0)

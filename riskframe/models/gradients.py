@@ -21,9 +21,9 @@ from types import SimpleNamespace
 
 import numpy as np
 
-from riskframe.models.blocks import Block, uniform_draws
-from riskframe.models.bundles import BUNDLE_SIZE, BundledTree, Layout, bundled, unbundled
-from riskframe.models.trees import gather, sigmoid, softmax
+from riskframe.models.blocks import Block, strips, uniform_draws
+from riskframe.models.bundles import BUNDLE_SIZE, BundledTree, Layout, Sieve, bundled, taken, unbundled
+from riskframe.models.trees import sigmoid, softmax
 
 Step = SimpleNamespace
 # By node, an array by gradient and hessian, and slot.
@@ -56,7 +56,8 @@ def prepared(with_lots: bool, blocks: Iterable[Block]) -> Iterator[Block]:
 def with_new_margins(steps: Mapping[int, Step], block: Block) -> Block:
     """The block with the margins of exactly these models, brought up to date."""
     own = {no: step for no, step in steps.items() if block.fold in step.folds}
-    block.margins = {no: _Tally(no, step, block.layout).margins(block) for no, step in own.items()}
+    sieve = Sieve(block.layout, block.bundles)
+    block.margins = {no: _Tally(no, step, block.layout).margins(block, sieve) for no, step in own.items()}
     return block
 
 
@@ -66,11 +67,12 @@ def histograms(
     """The histograms of the counted nodes, by model, number of the tree and part."""
     tallies = {}
     for block in blocks:
+        sieve = Sieve(block.layout, block.bundles)
         for no, step in steps.items():
             if block.fold in step.folds:
                 if no not in tallies:
                     tallies[no] = _Tally(no, step, block.layout)
-                tallies[no].count(block)
+                tallies[no].count(block, sieve)
     for no, tally in tallies.items():
         own, step, parts = unbundled(tally.sums, tally.layout, n_cuts), tally.step, {}
         whole = np.stack([own.real, own.imag], axis=1, dtype=np.int64, casting="unsafe")
@@ -94,36 +96,33 @@ class _Tally:
         self.starts = np.full(len(step.tree), -1, np.int32)
         self.starts[step.counted] = np.arange(len(step.counted)) * BUNDLE_SIZE
 
-    def margins(self, block: Block) -> np.ndarray:
-        margins = np.empty((len(self.step.base_margins), len(block.labels)))
-        margins[:] = block.margins.get(self.model_no, np.array(self.step.base_margins)[:, None])
+    def margins(self, block: Block, sieve: Sieve, rows: np.ndarray | None = None) -> np.ndarray:
+        """A line per margin for all rows of the block, or for some."""
+        if self.model_no in block.margins:
+            margins = taken(block.margins[self.model_no], rows).copy()
+        else:
+            margins = np.array(self.step.base_margins)[:, None].repeat(len(taken(block.labels, rows)), axis=1)
         for tree in self.unapplied:
             for root, own in enumerate(margins):
-                own += tree.look_up(tree.values, block.bundles, root)
+                own += tree.look_up(tree.values, block.bundles, root, sieve, rows)
         return margins
 
-    def count(self, block: Block) -> None:
+    def count(self, block: Block, sieve: Sieve) -> None:
         n_roots = len(self.step.base_margins)
         # Each class counts other rows, and their gradients depend on the margins of all classes.
-        by_class = self._amounts(block) if n_roots > 1 else None
+        by_class = self._amounts(block, sieve) if n_roots > 1 else None
         for root in range(n_roots):
-            starts = self.tree.look_up(self.starts, block.bundles, root)
+            starts = self.tree.look_up(self.starts, block.bundles, root, sieve)
             rows = np.flatnonzero(starts >= 0)
-            own = self._narrowed(block, rows)
-            amounts = self._amounts(own)[0] if by_class is None else _taken(by_class[root], rows)
-            self._add(_taken(starts, rows), own.bundles, amounts)
+            amounts = self._amounts(block, sieve, rows)[0] if by_class is None else taken(by_class[root], rows)
+            self._add(taken(starts, rows), taken(block.bundles, rows), amounts)
 
-    def _narrowed(self, block: Block, rows: np.ndarray) -> Block:
-        margins = {no: _taken(own, rows) for no, own in block.margins.items() if no == self.model_no and len(own) == 1}
-        lots = _taken(block.lots, rows) if self.step.row_share < 1 else None
-        return Block(bundles=_taken(block.bundles, rows), labels=_taken(block.labels, rows), lots=lots, margins=margins)
-
-    def _amounts(self, block: Block) -> np.ndarray:
-        return _amounts(self.step, block, self.margins(block))
+    def _amounts(self, block: Block, sieve: Sieve, rows: np.ndarray | None = None) -> np.ndarray:
+        own = Block(labels=taken(block.labels, rows), lots=taken(block.lots, rows) if self.step.row_share < 1 else None)
+        return _amounts(self.step, own, self.margins(block, sieve, rows))
 
     def _add(self, starts: np.ndarray, lines: np.ndarray, amounts: np.ndarray) -> None:
-        for first in range(0, len(starts), _ROWS_PER_SUM):
-            own = slice(first, first + _ROWS_PER_SUM)
+        for own in strips(len(starts), _ROWS_PER_SUM):
             cells = starts[own].astype("<i8")
             # Starts are multiples of 256, so a row's combination is the lowest byte of its cell.
             combinations = cells.view(np.uint8)[::8]
@@ -132,11 +131,6 @@ class _Tally:
                 np.add.at(sums.ravel(), cells, amounts[own])
 
 
-def _taken(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """The entries of ascending, distinct rows, which lie along the last axis."""
-    return values if len(rows) == values.shape[-1] else values.take(rows, axis=-1, mode="wrap")
-
-
 def _amounts(step: Step, block: Block, margins: np.ndarray) -> np.ndarray:
     """Per margin and row, the weighted gradient and hessian of logistic loss, or softmax loss for several margins."""
     extra = 0 if step.positive_weight == 1 else (block.labels == 1) * (step.positive_weight - 1)

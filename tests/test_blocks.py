@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
-from riskframe.models import blocks
+from riskframe.models import blocks, boosting
 from riskframe.models.boosting import BoostingSettings, fit_boosted_trees
 from tests.support import collected_sizes, pretend_cores, vector_table
+from tests.test_boosting import same_trees
 
 
 @pytest.fixture(scope="module")
@@ -44,3 +46,28 @@ def test_a_boosting_pass_reads_its_rows_without_unpacking_them(spark, rows, monk
     monkeypatch.setattr(blocks.Blocks, "decide", decide_and_look)
     fit_boosted_trees(rows, "id", BoostingSettings(n_trees=1, max_depth=1))
     assert [(level.deserialized(), level.useDisk()) for level in levels] == [(True, True)]
+
+
+def test_a_large_table_replays_no_finished_tree_and_writes_no_more_checkpoints(spark, monkeypatch):
+    columns = "id", "int(id % 8 > id % 9) AS label", "array(float(id % 8), float(id % 18 div 2)) AS features"
+    rows, settings = spark.range(600_000).selectExpr(*columns), BoostingSettings(n_trees=3)
+    n_replayed, checkpoints = [], []
+
+    def step_and_look(self, n_bytes, next_step=boosting._Fit.next_step):
+        step = next_step(self, n_bytes)
+        n_replayed.append(len(step.unapplied_trees) if n_bytes else 0)
+        return step
+
+    def checkpoint_and_note(rdd, checkpoint=RDD.checkpoint):
+        checkpoints.append(rdd.id())
+        checkpoint(rdd)
+
+    monkeypatch.setattr(boosting, "task_count", lambda *_: 2)
+    monkeypatch.setattr(blocks, "UPDATES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting._Fit, "next_step", step_and_look)
+    monkeypatch.setattr(RDD, "checkpoint", checkpoint_and_note)
+    prompt = fit_boosted_trees(rows, "id", settings)
+    assert max(n_replayed) == 0 and len(checkpoints) == 1
+
+    monkeypatch.setattr(boosting, "MANY_MARGINS", 600_000)
+    assert same_trees(fit_boosted_trees(rows, "id", settings), prompt) and max(n_replayed) == 2
