@@ -108,19 +108,20 @@ class _Tally:
         return margins
 
     def count(self, block: Block, sieve: Sieve) -> None:
-        n_roots = len(self.step.base_margins)
-        # Each class counts other rows, and their gradients depend on the margins of all classes.
-        by_class = self._amounts(block, sieve) if n_roots > 1 else None
+        step, n_roots = self.step, len(self.step.base_margins)
+        # Each class counts other rows, and their chances depend on the margins of all classes.
+        by_class = _to_chances(self.margins(block, sieve)) if n_roots > 1 else None
         for root in range(n_roots):
             starts = self.tree.look_up(self.starts, block.bundles, root, sieve)
             rows = np.flatnonzero(starts >= 0)
-            amounts = self._amounts(block, sieve, rows)[0] if by_class is None else taken(by_class[root], rows)
+            if by_class is None:
+                chances, truths = _to_chances(self.margins(block, sieve, rows))[0], taken(block.labels, rows)
+            else:
+                chances, truths = taken(by_class[root], rows), taken(block.labels, rows) == root
+            # Twice the diagonal bounds the full hessian, which lets all classes step at once.
+            amounts = _amounts(chances, truths, _weights(step, block, rows), curvature=min(n_roots, 2))
             self._add(taken(starts, rows), taken(block.bundles, rows), amounts)
 
-    def _amounts(self, block: Block, sieve: Sieve, rows: np.ndarray | None = None) -> np.ndarray:
-        own = Block(labels=taken(block.labels, rows), lots=taken(block.lots, rows) if self.step.row_share < 1 else None)
-        return _amounts(self.step, own, self.margins(block, sieve, rows))
-
     def _add(self, starts: np.ndarray, lines: np.ndarray, amounts: np.ndarray) -> None:
         for own in strips(len(starts), _ROWS_PER_SUM):
             cells = starts[own].astype("<i8")
@@ -131,18 +132,26 @@ class _Tally:
                 np.add.at(sums.ravel(), cells, amounts[own])
 
 
-def _amounts(step: Step, block: Block, margins: np.ndarray) -> np.ndarray:
-    """Per margin and row, the weighted gradient and hessian of logistic loss, or softmax loss for several margins."""
-    extra = 0 if step.positive_weight == 1 else (block.labels == 1) * (step.positive_weight - 1)
+def _to_chances(margins: np.ndarray) -> np.ndarray:
+    """Overwrite each line of margins with the probability of its class."""
+    link = sigmoid if len(margins) == 1 else softmax
+    for strip in strips(margins.shape[1]):
+        margins[:, strip] = link(margins[:, strip])
+    return margins
+
+
+def _weights(step: Step, block: Block, rows: np.ndarray) -> np.ndarray | float:
+    """The units that a gradient of 1 counts for in some rows."""
+    extra = 0 if step.positive_weight == 1 else (taken(block.labels, rows) == 1) * (step.positive_weight - 1)
     weights = (1 + extra) / gradient_unit(step.positive_weight)
     if step.row_share < 1:
-        weights *= uniform_draws(block.lots, step.tree_no) < step.row_share
-    if len(margins) == 1:
-        chances, truths, curvature = sigmoid(margins), block.labels, 1
-    else:
-        # Twice the diagonal bounds the full hessian, which lets all classes step at once.
-        chances, truths, curvature = softmax(margins), block.labels == np.arange(len(margins))[:, None], 2
-    amounts = np.empty(margins.shape, complex)
+        weights *= uniform_draws(taken(block.lots, rows), step.tree_no) < step.row_share
+    return weights
+
+
+def _amounts(chances: np.ndarray, truths: np.ndarray, weights: np.ndarray | float, curvature: int) -> np.ndarray:
+    """Per row, the weighted gradient and hessian of logistic or softmax loss for one margin."""
+    amounts = np.empty(len(chances), complex)
     np.rint((chances - truths) * weights, out=amounts.real)
     np.rint(curvature * chances * (1 - chances) * weights, out=amounts.imag)
     return amounts
