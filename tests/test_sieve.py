@@ -39,3 +39,22 @@ def test_some_rows_reach_the_same_leaves_as_among_all(depth, rows):
     layout, lines = bundles.bundled(CODES)
     found = bundles.BundledTree(tree, layout).look_up(np.arange(len(tree)), lines, 0, rows=rows)
     np.testing.assert_array_equal(found, descend(tree, CODES, 1)[0, rows])
+
+
+@pytest.mark.parametrize("rows", [np.arange(20_003), np.arange(2, 20_003, 5)])
+def test_a_deep_tree_puts_only_its_upper_splits_to_all_rows(monkeypatch, rows):
+    random, tree, asked = np.random.default_rng(2), leaves(1), []
+    for level in range(6):
+        nodes = np.flatnonzero(tree["depth"] == level)
+        features = random.choice([0, 5], len(nodes))
+        tree = split(tree, nodes, features, random.integers(0, N_BINS[features] - 1))
+
+    def recorded(table, line, looked_up=bundles._looked_up):
+        asked.append(table)
+        return looked_up(table, line)
+
+    monkeypatch.setattr(bundles, "_looked_up", recorded)
+    layout, lines = bundles.bundled(CODES)
+    found = bundles.BundledTree(tree, layout).look_up(np.arange(len(tree)), lines, 0, rows=rows)
+    np.testing.assert_array_equal(found, descend(tree, CODES, 1)[0, rows])
+    assert 1 <= len(asked) <= 15
